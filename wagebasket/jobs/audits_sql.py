@@ -17,12 +17,18 @@ LEFT JOIN payroll_units u ON u.code = unit_code
 GROUP BY ALL
 """
 
-SOURCE_PROFILE = " UNION ALL ".join(
-    f"""
+
+def column_profile(table: str, column: str) -> str:
+    """The profile row of one column."""
+    return f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
            count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count
     FROM {table}
     """
+
+
+SOURCE_PROFILE = " UNION ALL ".join(
+    column_profile(table, column)
     for table in ("payroll", "industries", "prices", "categories", "economies", "countries")
     for column in SCHEMAS[table].names
 )
@@ -88,9 +94,12 @@ FROM cells LEFT JOIN dated
 GROUP BY cells.step, industry, value_type, calculation HAVING count(value) = 0
 """
 
-RECONCILE_PRICE_TOTALS = f"""
+
+def price_reconciliation(two_keys: str) -> str:
+    """National against regional prices, grouped by a select list of two keys."""
+    return f"""
 WITH sides AS (
-    SELECT category_code, date_from,
+    SELECT {two_keys},
            count(value) FILTER (region_code IS NULL) AS national_count,
            count(value) FILTER (region_code IS NOT NULL) AS regional_count,
            avg(value) FILTER (region_code IS NULL) AS national_price,
@@ -105,6 +114,9 @@ SELECT * EXCLUDE (stated, found),
 FROM sides
 """
 
+
+RECONCILE_PRICE_TOTALS = price_reconciliation("category_code, date_from")
+
 RECONCILE_WAGE_TOTALS = f"""
 WITH branches AS (
     SELECT payroll_year, payroll_quarter, calculation_code, industry_branch_code AS industry,

@@ -96,10 +96,17 @@ SELECT year,
 FROM nation_steps WHERE wage0 + price0 + gdp0 + gdp00 IS NOT NULL ORDER BY year
 """
 
+
+def ratio_label(ratio: str) -> str:
+    """The word for a ratio to GDP growth."""
+    return f"""
+    CASE WHEN {ratio} < 0 THEN 'opposite' WHEN {ratio} < 1 THEN 'slower'
+         WHEN {ratio} = 1 THEN 'equal' WHEN {ratio} > 1 THEN 'faster' END
+    """
+
+
 GROWTH_RATIO_LABELS = f"""
-SELECT year, ratio_name, ratio,
-       CASE WHEN ratio < 0 THEN 'opposite' WHEN ratio < 1 THEN 'slower'
-            WHEN ratio = 1 THEN 'equal' WHEN ratio > 1 THEN 'faster' END AS label
+SELECT year, ratio_name, ratio, {ratio_label("ratio")} AS label
 FROM ({GDP_GROWTH_RATIOS})
 UNPIVOT INCLUDE NULLS (ratio FOR ratio_name IN (COLUMNS(* EXCLUDE (year))))
 """

@@ -1,6 +1,6 @@
 """The two marts from which the study's questions are answered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket import codes
@@ -25,20 +25,19 @@ MART_COLUMNS = {
 MART_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MART_COLUMNS.items())
 
 
+def industry_label(total_label: str = codes.TOTAL_LABEL) -> Column:
+    """Every industry without a name gets the total's label, so tell the total by its null code."""
+    return F.coalesce("industry_branch_name", F.lit(total_label)).alias("industry_branch_name")
+
+
 def align_on_year(
     prices: DataFrame, wages: DataFrame, total_label: str = codes.TOTAL_LABEL
 ) -> DataFrame:
     """Put each annual price beside each annual wage of its year.
 
-    Every industry without a name is shown as `total_label`, so tell the total by its null code.
     `wages` is measured before it is joined; pin it if it is computed from the facts.
     """
-    named = wages.select(
-        "year",
-        "industry_branch_code",
-        F.coalesce("industry_branch_name", F.lit(total_label)).alias("industry_branch_name"),
-        "avg_salary",
-    )
+    named = wages.select("year", "industry_branch_code", industry_label(total_label), "avg_salary")
     return join_skewed(prices, named, ["year"]).select(*MART_COLUMNS)
 
 

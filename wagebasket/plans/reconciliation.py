@@ -1,5 +1,7 @@
 """Whether the totals delivered inside the fact tables agree with their detail rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,13 @@ TOLERANCE_PCT = 1
 _ROUNDING_SLACK = 1 + 1e-12
 
 
-def price_period_totals(prices: DataFrame) -> DataFrame:
+def price_period_totals(prices: DataFrame, key: Sequence[str] = PERIOD_KEY) -> DataFrame:
     """Per food and period, the sum and number of its national and of its regional values."""
     national = F.when(facts.is_national_price(), F.col("value"))
     regional = F.when(~facts.is_national_price(), F.col("value"))
     return (
-        prices.where(not_null(*PERIOD_KEY))
-        .groupBy(*PERIOD_KEY)
+        prices.where(not_null(*key))
+        .groupBy(*key)
         .agg(
             F.sum(national).alias("national_total"),
             F.count(national).alias("national_count"),
@@ -31,7 +33,9 @@ def price_period_totals(prices: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_price_totals(totals: DataFrame, tolerance_pct: int = TOLERANCE_PCT) -> DataFrame:
+def reconcile_price_totals(
+    totals: DataFrame, key: Sequence[str] = PERIOD_KEY, tolerance_pct: int = TOLERANCE_PCT
+) -> DataFrame:
     """Compare each national price in `price_period_totals` with the mean of the regional ones."""
     national = (F.col("national_total"), F.col("national_count"))
     regional = (F.col("regional_total"), F.col("regional_count"))
@@ -43,7 +47,7 @@ def reconcile_price_totals(totals: DataFrame, tolerance_pct: int = TOLERANCE_PCT
         .otherwise("mismatch")
     )
     return totals.select(
-        *PERIOD_KEY,
+        *key,
         "national_count",
         "regional_count",
         unrounded_mean(*national).alias("national_price"),
