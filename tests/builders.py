@@ -75,7 +75,10 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
     """Add one file of rows to a source table."""
     location = Path(folder, f"{name}.parquet")
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), location / f"part-{next(_ids)}.parquet")
+    # A running stream must not see the file before it is complete.
+    hidden = location / ".incoming"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(location / f"part-{next(_ids)}.parquet")
 
 
 def write_sources(folder: Path, **tables: list[dict]) -> str:

@@ -23,3 +23,21 @@ def sample_dir() -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """Small source tables in which nulls, copies, ties, gaps and stray codes are the rule."""
     return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings until the end of the test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in reversed(earlier.items()):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

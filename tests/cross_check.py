@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame
 
 from wagebasket.sources.schemas import SCHEMAS
 
+SORTED_JOBS = {
+    "gdp_growth_ratios",
+    "price_list",
+    "price_wage_gap",
+    "ten_slowest_growing_foods",
+    "wage_declines",
+    "wage_league_table",
+}
+
 
 def statement_for(job: Callable) -> str | None:
     """The constant named after `job` in the SQL module beside its own, if there is one."""
@@ -50,5 +59,8 @@ def assert_same_rows(result: DataFrame, expected: pa.Table, ordered: bool = Fals
             assert found.to_pylist() == wanted.to_pylist(), name
 
 
-def assert_agrees_with_sql(job: Callable, result: DataFrame, source_dir: str) -> None:
-    assert_same_rows(result, run_sql(statement_for(job), source_dir))
+def assert_agrees_with_sql(job: Callable, result: DataFrame, source_dir: str) -> int:
+    """Check `result` against the statement of `job`, and return its number of rows."""
+    expected = run_sql(statement_for(job), source_dir)
+    assert_same_rows(result, expected, ordered=job.__name__ in SORTED_JOBS)
+    return expected.num_rows

@@ -25,7 +25,7 @@ def _divide_once(wide_numerator: Column, denominator: Column, places: int) -> Co
     """Scale the divisor so that Spark's own rounding of the quotient is the only rounding."""
     shift = 10 ** (_QUOTIENT_SCALE - places)
     quotient = F.try_divide(wide_numerator, denominator.cast(_FIGURE_PRODUCT) * shift)
-    return (quotient * shift).cast(DecimalType(FIGURE.precision, places))
+    return quotient * shift
 
 
 def to_figure(value: Column, places: int = 2) -> Column:
@@ -43,7 +43,7 @@ def to_whole_units(value: Column, scale: int) -> Column:
 
 def divide_rounded(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """Divide a raw value, total or figure by a figure or count."""
-    return _divide_once(numerator.cast(_RAW_TOTAL), denominator, places)
+    return to_figure(_divide_once(numerator.cast(_RAW_TOTAL), denominator, places), places)
 
 
 def rounded_mean(value: Column | str) -> Column:
@@ -74,7 +74,7 @@ def percent_change(value: Column, previous: Column) -> Column:
 def rate_difference(a: Column, previous_a: Column, b: Column, previous_b: Column) -> Column:
     """The unrounded growth of figure `a` minus that of figure `b`, in percentage points."""
     numerator = (a * previous_b - b * previous_a) * 100
-    return _divide_once(numerator.cast(_FIGURE_PRODUCT), previous_a * previous_b, 2)
+    return to_figure(_divide_once(numerator.cast(_FIGURE_PRODUCT), previous_a * previous_b, 2))
 
 
 def rate_ratio(a: Column, previous_a: Column, b: Column, previous_b: Column) -> Column:

@@ -7,7 +7,7 @@ hundredths and convert them only in their last step.
 
 def whole_units(raw: str) -> str:
     """A raw ten-place value as a whole number."""
-    return f"CAST(({raw}) * 10000000000 AS HUGEINT)"
+    return f"CAST(replace(CAST({raw} AS VARCHAR), '.', '') AS HUGEINT)"
 
 
 def nearest(numerator: str, denominator: str) -> str:
