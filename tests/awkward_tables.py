@@ -86,7 +86,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {
             "country": country,
             "year": usually([year], [None], 0.03),
-            "gdp": exact(usually([10**12, f"{rng.randint(95, 105)}0000000000.005"], [None, 0], 0.04)),
+            "gdp": exact(usually([10**12, rng.randint(95, 105) * 10**10 + 0.005], [None, 0], 0.04)),
             "gini": exact(rng.choice([None, None, "25.125", 30])),
             "population": usually([1000], [None, 0, -5]),
         }

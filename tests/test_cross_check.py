@@ -1,5 +1,7 @@
 """Every job that SQL can state, against the DuckDB statement beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import write_sources
@@ -10,9 +12,23 @@ JOBS = find_jobs()
 STATED = sorted(name for name, job in JOBS.items() if statement_for(job))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Start the selected comparisons side by side; alone, each leaves most cores idle."""
+
+    def compare(name):
+        return assert_agrees_with_sql(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_sql_on_awkward_rows(spark, awkward_dir, name):
-    assert assert_agrees_with_sql(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir) > 0
+def test_job_agrees_with_sql_on_awkward_rows(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,7 @@
 """Fitted results against dense linear algebra, planted patterns and held-out years."""
 
 import math
-from datetime import date, datetime
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ from tests.cross_check import run_sql
 from wagebasket.jobs import basket as basket_jobs
 from wagebasket.jobs import stages_sql
 from wagebasket.operators.clustering import k_means
+from wagebasket.operators.regression import correlation, fit_plane
 from wagebasket.plans import forecasts, monthly, regional, shifts
 from wagebasket.sources.tables import Sources
 
@@ -69,6 +70,36 @@ def test_price_levels_and_imputed_prices_match_dense_least_squares(spark):
     assert sorted_rows(regional.impute_regional_prices(prices)) == sorted(imputed)
 
 
+def test_planes_match_least_squares_and_degenerate_ones_are_null(spark):
+    x, z, y = [0.1, 0.7, -0.3, 2.9, 1.3], [1.1, 0.1, 0.7, -0.3, 2.9], [3, -1.25, 4, 1, 5.5]
+    cases = {
+        "collinear": (y, x, [3 * value + 0.1 for value in x]),
+        "constant": ([0.1] * 5, x, z),
+        "huge": ([value * 1e19 for value in y], x, z),
+        "plain": (y, x, z),
+    }
+    rows = [
+        (name, *(exact(f"{value:.2f}") for value in point))
+        for name, columns in cases.items()
+        for point in zip(*columns)
+    ]
+    schema = "name string, y decimal(28,2), x decimal(28,2), z decimal(28,2)"
+    points = spark.createDataFrame(rows, schema)
+    fits = [row[2:] for row in sorted_rows(fit_plane(points, ["name"], "y", "x", "z"))]
+    correlations = dict(rows_of(points.groupBy("name").agg(correlation("x", "y"))))
+
+    plane, (residual,), *_ = np.linalg.lstsq(np.c_[np.ones(5), x, z], y)
+    r_squared = 1 - residual / (5 * np.var(y))
+    assert fits == [
+        (None, None, None, None),
+        (0.1, 0, 0, None),
+        pytest.approx((*plane * 1e19, r_squared)),
+        pytest.approx((*plane, r_squared)),
+    ]
+    assert correlations.pop("constant") is None
+    assert list(correlations.values()) == pytest.approx([np.corrcoef(x, y)[0, 1]] * 3)
+
+
 def test_the_trend_matches_dense_least_squares(spark):
     rng = np.random.default_rng(2)
     months = {1: range(12), 2: range(0, 150, 3), 3: [-400, *range(20), *range(70, 140)]}

@@ -1,4 +1,4 @@
-"""The plans for hot groups and large sides give the same rows, and plans have the intended shape."""
+"""The fallbacks for hot groups and large tables, and the shape of the physical plans."""
 
 import itertools
 import random
@@ -14,7 +14,7 @@ from wagebasket.jobs.common import as_report
 from wagebasket.operators.joins import join_skewed
 from wagebasket.operators.ordering import running_total
 from wagebasket.operators.skew import Limits
-from wagebasket.plans import marts, quotes, revisions
+from wagebasket.plans import marts, quotes, revisions, shifts
 from wagebasket.sources.tables import Sources
 from wagebasket.study import MART_SOURCES
 
@@ -50,7 +50,8 @@ def plan_of(settings, capsys):
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, like_a_large_run, how):
     key = F.when(F.col("id") < 900, 1).when(F.col("id") < 990, F.col("id"))
     left = spark.range(1000).withColumn("key", key)
-    right = spark.createDataFrame([(1, "a"), (1, "b"), (950, "c"), (None, "d")], "key long, v string")
+    partners = [(1, "a"), (1, "b"), (950, "c"), (None, "d")]
+    right = spark.createDataFrame(partners, "key long, name string")
 
     joined = join_skewed(left, right, ["key"], how, Limits(group_rows=20, broadcast_bytes=0))
     assert sorted_rows(joined) == sorted_rows(left.join(right, "key", how))
@@ -76,7 +77,8 @@ def test_running_totals_continue_across_slices(spark, like_a_large_run):
         _, steps, weights = zip(*members)
         expected += zip(steps, itertools.accumulate(weights), [*steps[1:], None])
 
-    shuffled = spark.createDataFrame(rng.sample(rows, len(rows)), "key string, step int, weight int")
+    rng.shuffle(rows)
+    shuffled = spark.createDataFrame(rows, "key string, step int, weight int")
     walked = running_total(shuffled, ["key"], ["step"], F.col("weight"))
     assert sorted_rows(walked.select("step", "running_total", "following.step")) == expected
 
@@ -92,6 +94,12 @@ def test_versions_are_the_same_for_often_revised_quotes(spark, like_a_large_run,
     assert_agrees_with_sql(JOBS["price_versions"], as_report(versions), awkward_dir)
 
 
+def test_jumps_are_the_same_in_long_series(spark, like_a_large_run, awkward_dir):
+    points = shifts.price_points(Sources(spark, awkward_dir)["prices"])
+    jumps = shifts.price_jumps(points, limits=Limits(group_rows=200))
+    assert_agrees_with_sql(JOBS["stream_price_jumps"], jumps, awkward_dir)
+
+
 def test_the_ranking_needs_no_single_partition(spark, like_a_large_run, plan_of, sample_dir):
     ranking = JOBS["price_growth_ranking"](spark, sample_dir)
     assert "SinglePartition" not in plan_of(ranking)

@@ -10,9 +10,11 @@ import pytest
 from tests.builders import rows_of, sorted_rows
 from tests.interruptions import stopped_while_writing
 from wagebasket import folders
+from wagebasket.parallel import map_concurrently
 from wagebasket.sources.catalog import drop_mart, save_mart
 from wagebasket.sources.schemas import SourceError, conform
 from wagebasket.sources.stored import StoredTable
+from wagebasket.sources.tables import Sources
 
 SCHEMA = "code string, amount int"
 
@@ -40,6 +42,26 @@ def test_compatible_types_are_converted_without_float_noise(spark):
     assert tuple(conform(delivered, "prices").first()) == expected
 
 
+def test_sources_can_be_catalog_views(spark, awkward_dir):
+    payroll = Sources(spark, awkward_dir)["payroll"]
+    fingerprints = []
+    for view in (payroll, payroll.where("value > 0")):
+        view.createOrReplaceGlobalTempView("payroll")
+        sources = Sources(spark, "catalog:global_temp")
+        assert sorted_rows(sources["payroll"]) == sorted_rows(view)
+        fingerprints.append(sources.fingerprint("payroll"))
+    assert fingerprints[0] != fingerprints[1]
+
+
+def test_concurrent_actions_stay_in_the_job_group_of_their_caller(spark):
+    context, group = spark.sparkContext, "spark.jobGroup.id"
+    context.setLocalProperty(group, "nightly")
+    try:
+        assert map_concurrently(spark, context.getLocalProperty, [group] * 2) == ["nightly"] * 2
+    finally:
+        context.setLocalProperty(group, None)
+
+
 def test_a_stopped_write_leaves_the_earlier_rows(spark, rows, tmp_path):
     table = StoredTable(spark, f"{tmp_path}/amounts")
     with pytest.raises(FileNotFoundError):
@@ -51,6 +73,12 @@ def test_a_stopped_write_leaves_the_earlier_rows(spark, rows, tmp_path):
     assert rows_of(table.replace(rows(("c", 3)))) == [("c", 3)]
 
 
+def test_a_path_may_look_like_a_pattern(spark, rows, tmp_path):
+    path = f"{tmp_path}/trial [2] {{final}}*"
+    assert rows_of(save_mart(rows(("a", 1)), "oddly_placed", path)) == [("a", 1)]
+    assert rows_of(StoredTable(spark, path, SCHEMA).read()) == [("a", 1)]
+
+
 def test_a_labelled_append_happens_once(spark, rows, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     assert rows_of(table.read()) == []

@@ -1,7 +1,8 @@
 """What the loading, repair and revision jobs store, also when they are run again."""
 
-from datetime import datetime
+from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
@@ -76,14 +77,16 @@ def test_a_second_repair_changes_nothing(spark, awkward_dir, tmp_path):
 def test_revisions_merge_in_any_batches_and_survive_a_stop(spark, awkward_dir, tmp_path):
     prices, corrections = Sources(spark, awkward_dir).require("prices", "price_revisions")
     oldest, middle, newest = (corrections.where(F.day("revised_at") == day) for day in (1, 2, 3))
-    merged = RevisedPrices(f"{tmp_path}/merged", prices)
+    merged = RevisedPrices(spark, f"{tmp_path}/merged")
+    merged.add(prices.where(F.year("loaded_at") < 2013))
     merged.merge(middle)
     before = sorted_rows(merged.read())
     with stopped_while_writing("merged"):
         merged.merge(newest)
 
-    merged = RevisedPrices(f"{tmp_path}/merged", prices)
+    merged = RevisedPrices(spark, f"{tmp_path}/merged")
     assert sorted_rows(merged.read()) == before
+    merged.add(prices)
     for batch in (newest, oldest, middle):
         merged.merge(batch)
     assert_agrees_with_sql(upkeep.apply_price_revisions, as_report(merged.read()), awkward_dir)
@@ -124,6 +127,13 @@ def test_a_refresh_needs_only_the_increment_and_counts_it_once(spark, tmp_path):
         assert_agrees_with_sql(study.wage_price_mart, take_in(half), source_dir)
 
 
+def test_a_refresh_refuses_a_mart_that_was_cut_off_elsewhere(spark, awkward_dir, tmp_path):
+    with stopped_while_writing("wage_totals", occurrence=2):
+        upkeep.refresh_mart(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="another cut-off"):
+        upkeep.refresh_mart(spark, awkward_dir, str(tmp_path), cutoff=date(2012, 1, 1))
+
+
 def test_the_cleaned_mart_is_stored_with_all_mart_columns(spark, awkward_dir, tmp_path):
     shown = upkeep.cleaned_mart(spark, awkward_dir, str(tmp_path))
     mart = stored(spark, tmp_path, "cleaned_mart")

@@ -7,7 +7,9 @@ from datetime import date
 
 from wagebasket.jobs import find_jobs
 from wagebasket.session import cluster_session, local_session
+from wagebasket.sources.schemas import SourceError
 from wagebasket.streaming.runner import Pace
+from wagebasket.study import Scope
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -18,7 +20,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = {name: value for name, value in vars(options).items() if name in parameters and value}
     if "pace" in parameters:
         given["pace"] = Pace(options.files_per_batch, options.every)
-    result = options.job(spark, **given)
+    if "scope" in parameters:
+        given["scope"] = Scope(options.country, options.continent, tuple(options.foods))
+    try:
+        result = options.job(spark, **given)
+    except SourceError as error:
+        raise SystemExit(str(error)) from error
 
     if options.export:
         result.write.format(options.format).option("header", True).save(options.export)
@@ -28,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("source_dir", help="the folder with the source tables")
+    common.add_argument("source_dir", help="the folder of the source tables, or catalog:DATABASE")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     common.add_argument("--export", metavar="FOLDER", help="write the whole result to a new folder")
@@ -49,11 +56,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("table", help="the name to publish under")
         if "cutoff" in parameters:
             command.add_argument("--cutoff", type=date.fromisoformat, metavar="YYYY-MM-DD")
+        if "scope" in parameters:
+            command.add_argument("--country", default=Scope.country_code, metavar="ISO3")
+            command.add_argument("--continent", default=Scope.continent)
+            command.add_argument("--foods", nargs="+", default=Scope.foods, metavar="NAME")
         if "pace" in parameters:
             command.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 hour"')
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     return parser
-
-
-if __name__ == "__main__":
-    main()

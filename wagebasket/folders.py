@@ -1,5 +1,6 @@
 """Paths on the cluster's file systems, and the shared folder for intermediate results."""
 
+import re
 import tempfile
 import uuid
 
@@ -46,21 +47,18 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def literal_pattern(location: str) -> str:
+    """Spark reads a path as a pattern. This is the pattern that matches only `location` itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The names of the direct subfolders of `folder` that hold a file called `file_name`."""
-    file_system, pattern = _resolve(spark, f"{folder}/*/{file_name}")
+    file_system, pattern = _resolve(spark, f"{literal_pattern(folder)}/*/{file_name}")
     matches = file_system.globStatus(pattern) or []
     return [match.getPath().getParent().getName() for match in matches]
 
 
-def change_stamp(spark: SparkSession, location: str) -> tuple[int, int, int]:
-    """File count, size and modification time: enough to notice a new delivery."""
-    file_system, path = _resolve(spark, location)
-    content = file_system.getContentSummary(path)
-    modified = file_system.getFileStatus(path).getModificationTime()
-    return content.getFileCount(), content.getLength(), modified
-
-
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -16,8 +16,8 @@ def payroll_code_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count rows, nulls and different values in each column that the study reads."""
-    sources = Sources(spark, source_dir)
-    return audits.profile_tables({name: sources[name] for name in (*MART_SOURCES, *MACRO_SOURCES)})
+    names = (*MART_SOURCES, *MACRO_SOURCES)
+    return audits.profile_tables(dict(zip(names, Sources(spark, source_dir).require(*names))))
 
 
 def source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,9 +28,8 @@ def source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lookup_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the codes that are used but not listed, or listed but not used."""
-    sources = Sources(spark, source_dir)
-    names = {name for link in audits.LINKS for name in (link.table, link.code_list)}
-    return audits.lookup_link_audit({name: sources[name] for name in names})
+    names = [name for link in audits.LINKS for name in (link.table, link.code_list)]
+    return audits.lookup_link_audit(dict(zip(names, Sources(spark, source_dir).require(*names))))
 
 
 def repeated_price_keys(spark: SparkSession, source_dir: str) -> DataFrame:

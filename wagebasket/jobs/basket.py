@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.folders import pin
 from wagebasket.jobs.common import (
     annual_prices_of,
-    annual_wages_of,
+    annual_tables_of,
     as_report,
     mart_of,
-    reusable_mart_of,
+    national_mart_of,
 )
+from wagebasket.operators.skew import all_partitions
 from wagebasket.plans import basket, marts
 from wagebasket.sources.tables import Sources
 
@@ -21,44 +21,45 @@ def annual_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_growth_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order all foods by their mean yearly price growth, and add the compound rate."""
-    return as_report(basket.price_growth_ranking(mart_of(Sources(spark, source_dir))))
+    return as_report(basket.price_growth_ranking(national_mart_of(Sources(spark, source_dir))))
 
 
 def basket_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the years in which a food has no price and so drops out of the national mean."""
     sources = Sources(spark, source_dir)
-    return basket.basket_gaps(reusable_mart_of(sources), sources["categories"])
+    return basket.basket_gaps(mart_of(sources), sources["categories"])
 
 
 def chained_food_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chain a food-price index that is blind to pack sizes and to changes of the basket."""
-    return basket.chained_food_index(mart_of(Sources(spark, source_dir)))
+    return basket.chained_food_index(national_mart_of(Sources(spark, source_dir)))
 
 
 def price_change_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attribute each year's growth of the mean price to foods that stayed, entered or left."""
-    return basket.price_change_contributions(reusable_mart_of(Sources(spark, source_dir)))
+    mart = national_mart_of(Sources(spark, source_dir), reused=True)
+    return basket.price_change_contributions(mart)
 
 
 def industry_purchasing_power(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how much of each food each industry's wage bought at both ends of the mart."""
-    sources = Sources(spark, source_dir)
-    mart = _mart_by_food(sources, pin(annual_prices_of(sources)))
+    mart = _mart_by_food(Sources(spark, source_dir))
     return as_report(basket.industry_purchasing_power(mart))
 
 
 def category_industry_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the years in which a food outgrew an industry's wage by over ten points."""
-    sources = Sources(spark, source_dir)
-    mart = _mart_by_food(sources, annual_prices_of(sources))
+    mart = _mart_by_food(Sources(spark, source_dir))
     return as_report(basket.category_industry_gaps(mart))
 
 
 def price_pattern_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sort the foods into four groups whose prices moved alike over the years."""
-    return basket.price_pattern_clusters(reusable_mart_of(Sources(spark, source_dir)))
+    return basket.price_pattern_clusters(national_mart_of(Sources(spark, source_dir), reused=True))
 
 
-def _mart_by_food(sources: Sources, prices: DataFrame) -> DataFrame:
-    """Partitioned before the industries multiply the rows, so work per food shuffles no more."""
-    return marts.align_on_year(prices.repartition("category_code"), pin(annual_wages_of(sources)))
+def _mart_by_food(sources: Sources) -> DataFrame:
+    """The mart, partitioned by food before the industries multiply its rows."""
+    prices, wages = annual_tables_of(sources, reused=True)
+    by_food = prices.repartition(all_partitions(sources.spark), "category_code")
+    return marts.align_on_year(by_food, wages)

@@ -29,7 +29,8 @@ FROM food_growth LEFT JOIN compound USING (food)
 BASKET_GAPS = f"""
 WITH {MART},
 priced AS (SELECT DISTINCT food, year FROM mart WHERE price IS NOT NULL),
-gaps AS (SELECT code AS food, year FROM categories, (SELECT DISTINCT year FROM mart) EXCEPT FROM priced),
+years AS (SELECT DISTINCT year FROM mart),
+gaps AS (SELECT code AS food, year FROM categories, years EXCEPT FROM priced),
 lives AS (SELECT food, min(year) AS born, max(year) AS gone FROM priced GROUP BY food)
 SELECT food AS category_code, year, name AS category_name,
        CASE WHEN year < born THEN 'before_first' WHEN year > gone THEN 'after_last'

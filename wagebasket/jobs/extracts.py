@@ -29,7 +29,7 @@ def labelled_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     rows = sources["payroll"]
     for prefix, code_list in _PAYROLL_CODE_LISTS.items():
-        rows = facts.with_name(rows, prefix, sources[code_list])
+        rows = facts.name_facts(rows, prefix, sources[code_list])
     names = [f"{prefix}_name" for prefix in _PAYROLL_CODE_LISTS]
     return as_report(rows.select("id", "payroll_year", "payroll_quarter", *names, "value"))
 
@@ -42,7 +42,7 @@ def wage_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 def named_wage_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add industry names to `wage_returns`; a code without a name is the total or unlisted."""
     payroll, industries = Sources(spark, source_dir).require("payroll", "industries")
-    return as_report(facts.with_name(annual.wage_returns(payroll), "industry_branch", industries))
+    return as_report(facts.name_facts(annual.wage_returns(payroll), "industry_branch", industries))
 
 
 def swapped_unit_flags(spark: SparkSession, source_dir: str) -> DataFrame:

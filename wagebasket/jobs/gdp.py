@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.folders import pin
 from wagebasket.jobs.common import (
-    annual_prices_of,
-    annual_wages_of,
+    annual_tables_of,
     as_report,
-    both_marts_of,
+    gdp_inputs_of,
+    indicators_of,
     macro_of,
-    mart_of,
 )
 from wagebasket.plans import gdp, marts
 from wagebasket.sources.tables import Sources
@@ -17,12 +15,12 @@ from wagebasket.sources.tables import Sources
 
 def national_growth_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the yearly GDP, wage and food price, and the rates that the GDP ratios divide."""
-    return as_report(gdp.national_growth_rates(*both_marts_of(Sources(spark, source_dir))))
+    return as_report(gdp.national_growth_rates(*gdp_inputs_of(Sources(spark, source_dir))))
 
 
 def category_gdp_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Express each food's price growth as a multiple of this and last year's GDP growth."""
-    return as_report(gdp.category_gdp_ratios(*both_marts_of(Sources(spark, source_dir))))
+    return as_report(gdp.category_gdp_ratios(*gdp_inputs_of(Sources(spark, source_dir))))
 
 
 def gdp_growth_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,11 +35,10 @@ def gdp_response_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def europe_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank Europe's countries by GDP per head each year, with GDP growth and the latest Gini."""
-    sources = Sources(spark, source_dir)
-    return as_report(gdp.country_comparison(macro_of(sources, mart_of(sources))))
+    return as_report(gdp.country_comparison(macro_of(Sources(spark, source_dir))))
 
 
 def _series_and_national_rates(sources: Sources) -> tuple[DataFrame, DataFrame]:
-    wages, prices = pin(annual_wages_of(sources)), pin(annual_prices_of(sources))
-    mart = marts.align_on_year(prices, wages)
-    return gdp.yearly_rates(wages, prices), gdp.national_growth_rates(mart, macro_of(sources, mart))
+    prices, wages = annual_tables_of(sources, reused=True)
+    national = gdp.national_growth_rates(marts.national_rows(prices, wages), indicators_of(sources))
+    return gdp.yearly_rates(wages, prices), national

@@ -45,4 +45,4 @@ def price_level_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _monthly_prices(sources: Sources) -> DataFrame:
-    return monthly.monthly_prices(sources["prices"], sources["categories"])
+    return monthly.monthly_prices(*sources.require("prices", "categories"))

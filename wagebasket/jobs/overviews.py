@@ -11,9 +11,9 @@ from wagebasket.jobs.common import (
     annual_prices_of,
     annual_wages_of,
     as_report,
-    both_marts_of,
+    gdp_inputs_of,
     mart_of,
-    reusable_mart_of,
+    national_mart_of,
 )
 from wagebasket.operators import series
 from wagebasket.operators.joins import join_calendar
@@ -156,7 +156,8 @@ def prices_against_last_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Express each annual price in percent of the food's price in the latest year of all."""
     prices = pin(_dated_prices(Sources(spark, source_dir)))
     last_year = series.boundary_years(prices).where("is_last")
-    base = join_calendar(prices, last_year, "year").select("category_code", PRICE.value.alias("base"))
+    last_prices = join_calendar(prices, last_year, "year")
+    base = last_prices.select("category_code", PRICE.value.alias("base"))
     index = divide_rounded(PRICE.value * 100, F.col("base")).alias("price_index")
     return as_report(prices.join(base, "category_code").select(*PRICE_KEY, index))
 
@@ -173,13 +174,14 @@ def consecutive_year_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ten_slowest_growing_foods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name the ten foods whose prices grew least, to show how clear the winner's lead is."""
-    return as_report(questions.slowest_price_growth(mart_of(Sources(spark, source_dir)), k=10))
+    mart = national_mart_of(Sources(spark, source_dir))
+    return as_report(questions.slowest_price_growth(mart, k=10))
 
 
 def units_per_national_wage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Divide the national wage by every food's price in every year; null for a price of zero."""
     units = divide_rounded(SALARY.value, PRICE.value, places=0).alias("purchasable_units")
-    mart = mart_of(Sources(spark, source_dir))
+    mart = national_mart_of(Sources(spark, source_dir))
     return as_report(mart.where(facts.is_total_wage()).select(*PRICE_KEY, units))
 
 
@@ -191,14 +193,14 @@ def food_cost_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def food_ratio_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Say for each food and year whether its price moved faster than GDP, slower or against it."""
-    ratios = gdp.category_gdp_ratios(*both_marts_of(Sources(spark, source_dir)))
+    ratios = gdp.category_gdp_ratios(*gdp_inputs_of(Sources(spark, source_dir)))
     columns = ("price_vs_gdp_growth", "price_vs_gdp_growth_lag")
     return as_report(questions.classify_growth_ratio(ratios, columns))
 
 
 def mart_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count rows, nulls and different values in each column of the wage-price mart."""
-    return audits.profile_tables({"wage_price_mart": reusable_mart_of(Sources(spark, source_dir))})
+    return audits.profile_tables({"wage_price_mart": mart_of(Sources(spark, source_dir))})
 
 
 def _dated_wages(sources: Sources) -> DataFrame:

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.folders import output_folder
-from wagebasket.jobs.common import as_report, macro_of, mart_of
+from wagebasket.jobs.common import as_report, macro_of
 from wagebasket.plans import marts
 from wagebasket.sources.catalog import drop_mart, save_mart
 from wagebasket.sources.tables import Sources
@@ -30,9 +30,8 @@ def republish_macro_mart(
     """Withdraw a faulty macro mart from the catalog at once, then rebuild and publish it."""
     table = table or _unused_name("macro_mart")
     drop_mart(spark, table)
-    sources = Sources(spark, source_dir)
     path = f"{output_folder(spark, output_dir)}/macro_mart"
-    return as_report(save_mart(macro_of(sources, mart_of(sources)), table, path))
+    return as_report(save_mart(macro_of(Sources(spark, source_dir)), table, path))
 
 
 def _unused_name(prefix: str) -> str:

@@ -18,7 +18,7 @@ def trimmed_annual_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pick three quotes per food and year at random, the same ones each time, for a manual check."""
+    """Pick three random quotes per food and year for a manual check, the same ones each time."""
     return as_report(quotes.price_audit_sample(Sources(spark, source_dir)["prices"]))
 
 

@@ -1,10 +1,17 @@
 """The study's intermediate results, for tracing an answer back step by step."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wagebasket import codes
-from wagebasket.jobs.common import as_report, both_marts_of, mart_of, reusable_mart_of
+from wagebasket.functions.predicates import not_null
+from wagebasket.jobs.common import (
+    as_report,
+    gdp_inputs_of,
+    indicators_of,
+    industry_years_of,
+    mart_of,
+    national_mart_of,
+)
 from wagebasket.operators import series
 from wagebasket.plans import marts, questions
 from wagebasket.plans.facts import GDP, PRICE, SALARY
@@ -18,12 +25,12 @@ def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the years that have both wages and prices."""
-    return series.covered_years(mart_of(Sources(spark, source_dir)))
+    return series.covered_years(industry_years_of(Sources(spark, source_dir)))
 
 
 def mart_end_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name the two years between which purchasing power is compared."""
-    return series.boundary_years(mart_of(Sources(spark, source_dir)))
+    return series.boundary_years(industry_years_of(Sources(spark, source_dir)))
 
 
 def european_countries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,14 +40,12 @@ def european_countries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def european_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the macro mart's indicators for all years, also those without wages or prices."""
-    economies, countries = Sources(spark, source_dir).require("economies", "countries")
-    members, years = marts.continent_members(countries), series.covered_years(economies)
-    return as_report(marts.country_indicators(economies, countries, members, years))
+    return as_report(indicators_of(Sources(spark, source_dir)).where(not_null("year")))
 
 
 def staple_purchasing_power(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the bread and milk that the national wage bought in every year of the mart."""
-    mart = reusable_mart_of(Sources(spark, source_dir))
+    mart = national_mart_of(Sources(spark, source_dir), reused=True)
     years = series.covered_years(mart)
     return as_report(questions.affordable_units(mart, codes.STAPLE_FOODS, years))
 
@@ -68,22 +73,22 @@ def food_price_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mean_food_price_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the mean yearly growth of every food that competes for the slowest."""
-    return as_report(questions.mean_price_growth(mart_of(Sources(spark, source_dir))))
+    return as_report(questions.mean_price_growth(national_mart_of(Sources(spark, source_dir))))
 
 
 def national_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the national wage and the mean food price of each year."""
-    return as_report(questions.national_series(mart_of(Sources(spark, source_dir))))
+    return as_report(questions.national_series(national_mart_of(Sources(spark, source_dir))))
 
 
 def yearly_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the lead of price growth over wage growth in every year, also when it is negative."""
-    return as_report(questions.yearly_gaps(mart_of(Sources(spark, source_dir))))
+    return as_report(questions.yearly_gaps(national_mart_of(Sources(spark, source_dir))))
 
 
 def national_levels_with_gdp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the national wage and food price for the years that also have a GDP row."""
-    mart, macro = both_marts_of(Sources(spark, source_dir))
+    mart, macro = gdp_inputs_of(Sources(spark, source_dir))
     return as_report(questions.attach_gdp(questions.national_series(mart), macro))
 
 
@@ -107,8 +112,8 @@ def lagged_gdp_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _food_history(sources: Sources) -> DataFrame:
-    return questions.food_price_history(mart_of(sources))
+    return questions.food_price_history(national_mart_of(sources))
 
 
 def _national_history(sources: Sources) -> DataFrame:
-    return questions.national_history(*both_marts_of(sources))
+    return questions.national_history(*gdp_inputs_of(sources))

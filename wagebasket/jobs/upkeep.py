@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.folders import output_folder, pin
-from wagebasket.jobs.common import annual_prices_of, annual_wages_of, as_report, store
+from wagebasket.jobs.common import annual_tables_of, as_report, store
+from wagebasket.parallel import map_concurrently
 from wagebasket.plans import annual, cleaning, marts, revisions
 from wagebasket.sources import price_files
 from wagebasket.sources.tables import Sources
 from wagebasket.streaming.mart import IncrementalMart
 from wagebasket.streaming.revisions import RevisedPrices
+from wagebasket.study import MART_SOURCES
 
 FIRST_LOAD_CUTOFF = date(2016, 1, 1)
 
@@ -20,24 +22,28 @@ def load_price_files(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the readable lines of delivered price files as quotes, and quarantine the rest."""
-    parsed = price_files.parse_price_lines(Sources(spark, source_dir)["price_file_lines"])
+    parsed = pin(price_files.parse_price_lines(Sources(spark, source_dir)["price_file_lines"]))
     price_files.store_price_lines(parsed, output_folder(spark, output_dir))
     return as_report(parsed.select("line_id", "status", *price_files.FIELDS))
 
 
-def validate_facts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_facts(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store clean and quarantined copies of prices and payroll, and list the rejected ids."""
     sources, folder = Sources(spark, source_dir), output_folder(spark, output_dir)
-
-    def split(name: str, checked: DataFrame) -> DataFrame:
-        store(cleaning.passed(checked), folder, f"clean_{name}")
-        quarantine = store(cleaning.rejected(checked), folder, f"quarantined_{name}")
+    payroll_lists = ("industries", "payroll_value_types", "payroll_calculations", "payroll_units")
+    checked = {
+        "payroll": cleaning.check_payroll(*sources.require("payroll", *payroll_lists)),
+        "prices": cleaning.check_prices(*sources.require("prices", "categories", "price_regions")),
+    }
+
+    def split(name: str) -> DataFrame:
+        store(cleaning.passed(checked[name]), folder, f"clean_{name}")
+        quarantine = store(cleaning.rejected(checked[name]), folder, f"quarantined_{name}")
         return quarantine.select(F.lit(name).alias("table_name"), "id", "copies", "reason")
 
-    payroll_lists = ("industries", "payroll_value_types", "payroll_calculations", "payroll_units")
-    payroll = cleaning.check_payroll(*sources.require("payroll", *payroll_lists))
-    prices = cleaning.check_prices(*sources.require("prices", "categories", "price_regions"))
-    return split("prices", prices).union(split("payroll", payroll))
+    return DataFrame.union(*map_concurrently(spark, split, checked))
 
 
 def swap_unit_codes(
@@ -62,14 +68,18 @@ def apply_price_revisions(
 ) -> DataFrame:
     """Merge the revisions into a stored copy of the prices, and show the quotes in force."""
     prices, corrections = Sources(spark, source_dir).require("prices", "price_revisions")
-    table = RevisedPrices(f"{output_folder(spark, output_dir)}/revised_prices", prices)
+    table = RevisedPrices(spark, f"{output_folder(spark, output_dir)}/revised_prices")
+    table.add(prices)
     table.merge(corrections)
     return as_report(table.read())
 
 
-def price_versions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_versions(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every version of every quote with the time in which it was valid."""
-    history = revisions.price_versions(*Sources(spark, source_dir).require("prices", "price_revisions"))
+    prices, corrections = Sources(spark, source_dir).require("prices", "price_revisions")
+    history = revisions.price_versions(prices, corrections)
     return as_report(store(history, output_folder(spark, output_dir), "price_versions"))
 
 
@@ -87,24 +97,30 @@ def refresh_mart(
 ) -> DataFrame:
     """Store the mart as of a cut-off date, add all later rows to it, and show what changed."""
     sources = Sources(spark, source_dir)
-    payroll, prices = sources.require("payroll", "prices")
-    code_lists = sources.require("industries", "categories")
-    mart = IncrementalMart(output_folder(spark, output_dir), *code_lists)
+    payroll, industries, prices, categories = sources.require(*MART_SOURCES)
+    mart = IncrementalMart(output_folder(spark, output_dir), industries, categories)
+    first_load = f"before-{cutoff}-{sources.fingerprint(*MART_SOURCES)}"
+    if mart.table.labels()[:1] not in ([], [first_load]):
+        raise ValueError(f"{output_dir} holds a mart of other sources or of another cut-off")
 
     is_early = F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    first_load = f"before-{cutoff}"
     mart.take_in(payroll.where(is_early), prices.where(is_early), first_load)
     mart.take_in(payroll.where(~is_early), prices.where(~is_early), f"since-{cutoff}")
-    return as_report(marts.mart_changes(mart.table.read(as_of=first_load), mart.table.read()))
+    return as_report(mart.changes_since(first_load))
 
 
 def cleaned_mart(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a mart built from revised and repaired sources, and compare it with the raw one."""
     sources = Sources(spark, source_dir)
-    quotes = cleaning.clean_prices(sources["prices"], sources["price_revisions"])
-    returns = cleaning.clean_payroll(sources["payroll"], sources["industries"])
-    prices = pin(annual.annual_prices(quotes, sources["categories"]))
-    wages = pin(annual.annual_wages(returns, sources["industries"]))
-    store(marts.sorted_mart(prices, wages), output_folder(spark, output_dir), "cleaned_mart")
-    raw = annual_prices_of(sources), annual_wages_of(sources)
-    return as_report(cleaning.clean_beside_raw(prices, wages, *raw))
+    payroll, industries, prices, categories, corrections = sources.require(
+        *MART_SOURCES, "price_revisions"
+    )
+    clean = [
+        annual.annual_prices(cleaning.clean_prices(prices, corrections), categories),
+        annual.annual_wages(cleaning.clean_payroll(payroll, industries), industries),
+    ]
+    clean = map_concurrently(spark, pin, clean)
+    store(marts.sorted_mart(*clean), output_folder(spark, output_dir), "cleaned_mart")
+    raw_figures = {f"raw_{name}": F.col("other")[name] for name in ("avg_price", "avg_salary")}
+    compared = marts.side_by_side(*clean, *annual_tables_of(sources))
+    return as_report(compared.withColumns(raw_figures).drop("other"))

@@ -55,7 +55,8 @@ WITH verdicts AS (
                 WHEN ifnull(value, 0) <= 0 THEN 'bad_value' END
     FROM payroll
 )
-SELECT table_name, id, count(*) AS copies, reason FROM verdicts WHERE reason IS NOT NULL GROUP BY ALL
+SELECT table_name, id, count(*) AS copies, reason
+FROM verdicts WHERE reason IS NOT NULL GROUP BY ALL
 """
 
 SWAP_UNIT_CODES = """

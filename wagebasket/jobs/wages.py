@@ -27,5 +27,5 @@ def real_wages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deflate each industry's wage by the chained food index."""
     sources = Sources(spark, source_dir)
     nominal = pin(annual_wages_of(sources))
-    index = basket.chained_food_index(marts.align_on_year(annual_prices_of(sources), nominal))
+    index = basket.chained_food_index(marts.national_rows(annual_prices_of(sources), nominal))
     return as_report(wages.real_wages(nominal, index))

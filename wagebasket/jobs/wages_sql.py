@@ -19,7 +19,8 @@ steps AS (
 )
 SELECT industry AS industry_branch_code, year, industry_name AS industry_branch_name,
        {shown("wage")} AS avg_salary, prev_year, {shown("wage0")} AS prev_salary,
-       {shown("wage - wage0")} AS salary_diff, {shown(growth("wage", "wage0"))} AS salary_growth_pct,
+       {shown("wage - wage0")} AS salary_diff,
+       {shown(growth("wage", "wage0"))} AS salary_growth_pct,
        if(wage < wage0, 1, 0) AS salary_decline_flag
 FROM steps WHERE wage0 IS NOT NULL
 """

@@ -31,31 +31,31 @@ _GROUP_BASE = 10**10
 _GROUP_PAIRS = tuple(itertools.combinations_with_replacement(range(3), 2))
 
 
-def clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int) -> DataFrame:
-    """Clip groups that are known to fit in a task, in a single pass over the data."""
+def clip(rows: DataFrame, keys: Sequence[str], value: str, identity: str, sigmas: int) -> DataFrame:
+    """Clip groups that each fit in a task. Copies, which share an `identity`, count once."""
 
     @F.pandas_udf("kept_total string, kept_count long, removed_count long, passes int")
-    def clip_lists(groups: pd.Series) -> pd.DataFrame:
-        outcomes = [_clip_sorted(sorted(map(int, units)), sigmas) for units in groups]
-        return pd.DataFrame(outcomes, columns=["kept_total", "kept_count", "removed_count", "passes"])
+    def clip_lists(identities: pd.Series, units: pd.Series) -> pd.DataFrame:
+        groups = (dict(zip(*group)).values() for group in zip(identities, units))
+        return pd.DataFrame(_clip_sorted(sorted(map(int, group)), sigmas) for group in groups)
 
-    units = F.collect_list(to_whole_units(F.col(value), RAW_SCALE).cast("string"))
+    units = to_whole_units(F.col(value), RAW_SCALE).cast("string").alias("units")
     return (
         rows.groupBy(*keys)
-        .agg(units.alias("units"))
-        .select(*keys, clip_lists("units").alias("outcome"))
+        .agg(F.collect_list(F.struct(identity, units)).alias("members"))
+        .select(*keys, clip_lists(f"members.{identity}", "members.units").alias("outcome"))
         .select(*keys, "outcome.*")
         .withColumn("kept_total", F.col("kept_total").cast(DecimalType(38, RAW_SCALE)))
     )
 
 
 def clip_hot_groups(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int) -> DataFrame:
-    """Clip groups of any size, with one aggregation over their different values for each pass."""
+    """Clip groups of any size that have no copies, with one aggregation for each pass."""
     units, count = F.col("units"), F.col("count")
     counts = pin(
-        rows.groupBy(*keys, to_whole_units(F.col(value), RAW_SCALE).alias("units")).agg(
-            F.count("*").alias("count"), F.sum(value).alias("total")
-        )
+        rows.groupBy(*keys, to_whole_units(F.col(value), RAW_SCALE).alias("units"))
+        .agg(F.count("*").alias("count"), F.sum(value).alias("total"))
+        .withColumn("digits", _digit_groups(units))
     )
     unsettled = pin(
         counts.groupBy(*keys).agg(
@@ -71,7 +71,7 @@ def clip_hot_groups(rows: DataFrame, keys: Sequence[str], value: str, sigmas: in
                 F.sum(count).alias("kept_count"),
                 F.min(units).alias("least"),
                 F.max(units).alias("greatest"),
-                _allowed_range_of(units, count, sigmas).alias("allowed"),
+                _allowed_range_of(units, F.col("digits"), count, sigmas).alias("allowed"),
             )
         )
         is_settled = F.expr("allowed.low <= least AND greatest <= allowed.high")
@@ -113,7 +113,15 @@ def _clip_sorted(units: list[int], sigmas: int) -> tuple[str, int, int, int]:
         start, stop = first, end
 
 
-def _allowed_range_of(units: Column, count: Column, sigmas: int) -> Column:
+def _digit_groups(units: Column) -> Column:
+    """A whole number as three signed groups of ten digits, the lowest first."""
+    upper = F.call_function("div", units, F.lit(_GROUP_BASE))
+    highest = F.call_function("div", upper, F.lit(_GROUP_BASE))
+    groups = [part % _GROUP_BASE for part in (units, upper, highest)]
+    return F.array([group.cast(DecimalType(10, 0)) for group in groups])
+
+
+def _allowed_range_of(units: Column, digits: Column, count: Column, sigmas: int) -> Column:
     """Aggregate: `_allowed_range` of whole numbers that each occur `count` times."""
 
     @F.pandas_udf("low decimal(38,0), high decimal(38,0)")
@@ -124,9 +132,6 @@ def _allowed_range_of(units: Column, count: Column, sigmas: int) -> Column:
         ]
         return pd.DataFrame(found, columns=["low", "high"])
 
-    upper = F.call_function("div", units, F.lit(_GROUP_BASE))
-    highest = F.call_function("div", upper, F.lit(_GROUP_BASE))
-    digits = [(part % _GROUP_BASE).cast(DecimalType(10, 0)) for part in (units, upper, highest)]
     products = [F.sum(digits[i] * digits[j] * count) for i, j in _GROUP_PAIRS]
     return ranges(F.sum(count), F.sum(units * count), F.array(products))
 

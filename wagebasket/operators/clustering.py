@@ -4,24 +4,62 @@ MLlib's k-means draws its start per partition, so it would give a different answ
 cluster or the files changed. Each pass here is one aggregation that returns only the centres.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from wagebasket.folders import pin
 from wagebasket.operators.ordering import running_total
 
-# Decimal sums, unlike floating-point ones, come out the same in any order.
-_COORDINATE = DecimalType(38, 18)
+# Executors then need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Coordinates are summed as whole multiples of this and of its square, because whole numbers add up
+# alike in any order.
+_GRID = 2.0**-32
+_BATCH_SUMS = (
+    "cluster int, axis int, size long, coarse long, fine long, lowest_id long, newcomers long"
+)
+
+
+class _Runs(NamedTuple):
+    """A split by position: each cluster starts at one of `starts`."""
+
+    starts: list[int]
+
+    def assign(self, points: pd.DataFrame) -> np.ndarray:
+        return np.searchsorted(self.starts, points["position"], side="right") - 1
+
+
+class _Centres(NamedTuple):
+    """A split that gives each point its nearest centre."""
+
+    centres: list[list[float]]
+
+    def distances(self, points: pd.DataFrame) -> np.ndarray:
+        return np.linalg.norm(np.stack(points["vector"])[:, None] - self.centres, axis=2)
+
+    def assign(self, points: pd.DataFrame) -> np.ndarray:
+        return self.distances(points).argmin(axis=1)
+
+
+_Split = _Runs | _Centres
 
 
 class _Cluster(NamedTuple):
     index: int
-    centre: list[float]
     lowest_id: int
     newcomers: int
+    mean: list[float]
 
 
 def k_means(
@@ -38,78 +76,87 @@ def k_means(
     `unsettled_share` of the points would change cluster. Returns each id with its `cluster_no`,
     counted from 1 in order of the clusters' lowest ids, and its `distance` from the cluster's mean.
     """
-    points = points.select(F.col(id_column).alias("id"), F.col(vector).alias("vector"), start_order)
-    points = pin(running_total(points, [], [start_order, "id"], F.lit(1)).drop("following"))
-    count, different, dimensions = points.agg(
-        F.count("*"), F.count_distinct("vector"), F.max(F.size("vector"))
-    ).first()
-    if count == 0:
-        return _labelled(points, id_column, F.lit(0), F.lit(0.0))
-
+    points = pin(
+        running_total(points, [], [start_order, id_column], F.lit(1)).select(
+            F.col(id_column).alias("id"),
+            F.col(vector).alias("vector"),
+            (F.col("running_total") - 1).alias("position"),
+        )
+    )
+    count, different = points.agg(F.count("*"), F.count_distinct("vector")).first()
     k = min(k, different)
-    assignment = _equal_runs(F.col("running_total") - 1, count, k)
-    clusters = _summarise(points, assignment, assignment, dimensions)
-    while True:
-        proposal, improved = _reassign(points, assignment, clusters, dimensions)
+
+    split = _Runs([run * (count // k) + min(run, count % k) for run in range(k)])
+    clusters = _summarise(points, split, split)
+    while clusters:
+        proposal, improved = _reassign(points, split, clusters)
         if sum(cluster.newcomers for cluster in improved) <= unsettled_share * count:
             break
-        assignment, clusters = proposal, improved
-
-    lowest_ids = sorted(cluster.lowest_id for cluster in clusters)
-    numbers = F.lit([lowest_ids.index(cluster.lowest_id) + 1 for cluster in clusters])
-    distances = _squared_distances([cluster.centre for cluster in clusters])
-    return _labelled(
-        points, id_column, F.get(numbers, assignment), F.sqrt(F.get(distances, assignment))
+        split, clusters = proposal, improved
+
+    numbers = np.argsort([cluster.lowest_id for cluster in clusters]).argsort() + 1
+    means = _Centres([cluster.mean for cluster in clusters])
+    return _placed(points, split, means).select(
+        F.col("id").alias(id_column),
+        F.get(F.lit(numbers.astype(np.int32)), "index").alias("cluster_no"),
+        "distance",
     )
 
 
-def _labelled(points: DataFrame, id_column: str, number: Column, distance: Column) -> DataFrame:
-    return points.select(
-        F.col("id").alias(id_column), number.alias("cluster_no"), distance.alias("distance")
-    )
-
-
-def _equal_runs(position: Column, count: int, k: int) -> Column:
-    """The run that a position from 0 falls in when `count` rows are cut in `k`, longer runs first."""
-    length, longer = divmod(count, k)
-    starts = [run * length + min(run, longer) for run in range(k)]
-    return F.size(F.filter(F.lit(starts), lambda start: start <= position)) - 1
-
-
 def _reassign(
-    points: DataFrame, assignment: Column, clusters: list[_Cluster], dimensions: int
-) -> tuple[Column, list[_Cluster]]:
-    """Give each point its nearest centre. A centre that gets none moves to the worst-served point."""
-    centres = [cluster.centre for cluster in clusters]
-    while True:
-        distances = _squared_distances(centres)
-        proposal = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        improved = _summarise(points, proposal, assignment, dimensions)
-        empty = set(range(len(centres))) - {cluster.index for cluster in improved}
-        if not empty:
-            return proposal, improved
-        centres[min(empty)] = points.orderBy(F.array_min(distances).desc(), "id").first()["vector"]
-
-
-def _squared_distances(centres: list[list[float]]) -> Column:
-    def from_centre(centre: Column) -> Column:
-        squares = F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    return F.transform(F.lit(centres), from_centre)
-
-
-def _summarise(
-    points: DataFrame, assignment: Column, earlier: Column, dimensions: int
-) -> list[_Cluster]:
-    sums = [F.sum(F.col("vector")[axis].cast(_COORDINATE)) for axis in range(dimensions)]
-    summary = (
-        points.withColumns({"index": assignment, "earlier": earlier})
-        .groupBy("index")
+    points: DataFrame, split: _Split, clusters: list[_Cluster]
+) -> tuple[_Centres, list[_Cluster]]:
+    """Give each point its nearest mean. A mean that gets none moves to the worst-served point."""
+    proposal = _Centres([cluster.mean for cluster in clusters])
+    while len(improved := _summarise(points, proposal, split)) < len(clusters):
+        unused = min(set(range(len(clusters))) - {cluster.index for cluster in improved})
+        worst = _placed(points, proposal, proposal).orderBy(F.desc("distance"), "id").first()
+        proposal.centres[unused] = worst["vector"]
+    return proposal, improved
+
+
+def _placed(points: DataFrame, split: _Split, centres: _Centres) -> DataFrame:
+    """Add each point's cluster `index` and its `distance` from that cluster's centre."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            index = split.assign(batch)
+            distance = centres.distances(batch)[np.arange(len(batch)), index]
+            yield batch.assign(index=index, distance=distance)
+
+    return points.mapInPandas(place, f"{points.schema.toDDL()}, index int, distance double")
+
+
+def _summarise(points: DataFrame, split: _Split, earlier: _Split) -> list[_Cluster]:
+    """The non-empty clusters of `split`, with the number of points each has gained on `earlier`."""
+    coarse, fine = (F.sum(F.col(part).cast("decimal(38,0)")) for part in ("coarse", "fine"))
+    axes = (
+        points.mapInPandas(partial(_batch_sums, split, earlier), _BATCH_SUMS)
+        .groupBy("cluster", "axis")
         .agg(
-            F.array([total.cast("double") / F.count("*") for total in sums]),
-            F.min("id"),
-            F.count_if(F.col("index") != F.col("earlier")),
+            F.min("lowest_id").alias("lowest_id"),
+            F.sum("newcomers").alias("newcomers"),
+            ((coarse + fine * _GRID) * _GRID / F.sum("size")).alias("mean"),
         )
     )
-    return sorted(_Cluster(*row) for row in summary.collect())
+    by_cluster = groupby(sorted(axes.collect()), attrgetter("cluster", "lowest_id", "newcomers"))
+    return [_Cluster(*facts, [axis.mean for axis in own]) for facts, own in by_cluster]
+
+
+def _batch_sums(
+    split: _Split, earlier: _Split, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for cluster, members in batch.groupby(split.assign(batch)):
+            rest, coarse = np.modf(np.stack(members["vector"]) / _GRID)
+            yield pd.DataFrame(
+                {
+                    "cluster": cluster,
+                    "axis": np.arange(coarse.shape[1]),
+                    "size": len(members),
+                    "coarse": coarse.astype(np.int64).sum(axis=0),
+                    "fine": (rest / _GRID).astype(np.int64).sum(axis=0),
+                    "lowest_id": members["id"].min(),
+                    "newcomers": (earlier.assign(members) != cluster).sum(),
+                }
+            )

@@ -46,7 +46,7 @@ def join_skewed(
     repeated = right.join(sizes, list(keys), "left").select(
         *right.columns, every_share.alias("_salt")
     )
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_calendar(rows: DataFrame, periods: DataFrame, on: str, how: str = "inner") -> DataFrame:

@@ -29,13 +29,15 @@ def array_median(values: Column) -> Column:
     return (lower + upper) / 2
 
 
-def with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add each group's `group_size` and the `median` of its non-null `value`, one task per group."""
-    ascending = Window.partitionBy(*keys).orderBy(value)
+def with_median(rows: DataFrame, keys: Sequence[str], value: str, identity: str) -> DataFrame:
+    """Add each group's `group_size` and the `median` of its non-null `value`, one task per group.
+
+    Copies, which share an `identity`, count once.
+    """
+    ascending = Window.partitionBy(*keys).orderBy(value, identity)
     group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = rows.withColumns(
-        {"_position": F.row_number().over(ascending), "group_size": F.count("*").over(group)}
-    )
+    placed = rows.withColumn("_position", F.dense_rank().over(ascending).cast("long"))
+    placed = placed.withColumn("group_size", F.max("_position").over(group))
     middle = [
         F.max(F.when(F.col("_position") == position, F.col(value))).over(group)
         for position in _middle_positions(F.col("group_size"))
@@ -44,7 +46,7 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def with_median_of_hot_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """`with_median` for groups of any size, from running counts of their different values."""
+    """`with_median` for groups of any size that have no copies, from running counts of values."""
     rows = pin(rows)
     counts = pin(rows.groupBy(*keys, value).count())
     sizes = pin(counts.groupBy(*keys).agg(F.sum("count").alias("group_size")))
@@ -53,4 +55,5 @@ def with_median_of_hot_groups(rows: DataFrame, keys: Sequence[str], value: str)
         F.min(F.when(F.col("running_total") >= position, F.col(value)))
         for position in _middle_positions(F.col("group_size"))
     ]
-    return join_skewed(rows, pin(reached.groupBy(*keys, "group_size").agg(_midpoint(*middle))), keys)
+    medians = pin(reached.groupBy(*keys, "group_size").agg(_midpoint(*middle)))
+    return join_skewed(rows, medians, keys)

@@ -9,10 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Sums beyond this cannot be squared in 38 digits and fall back on floating point.
+_EXACT_BELOW = 10**16
+
 
 def _co_moment(a: str, b: str) -> Column:
     """Aggregate: the covariance of two non-null columns times the squared number of rows."""
-    return (F.count("*") * F.sum(F.col(a) * F.col(b)) - F.sum(a) * F.sum(b)).cast("double")
+    rows = F.count("*")
+    exact = rows * F.try_sum(F.try_multiply(a, b)) - F.sum(a) * F.sum(b)
+    fits = F.greatest(F.max(F.abs(a)), F.max(F.abs(b))) * rows < _EXACT_BELOW
+    return F.when(fits, exact.cast("double")).otherwise(F.covar_pop(a, b) * rows * rows)
 
 
 def correlation(a: str, b: str) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -53,8 +53,21 @@ class Measured:
         return self.size_bytes <= limits.broadcast_bytes
 
     def join_side(self, limits: Limits) -> DataFrame:
-        """The rows, marked for broadcast if they are small enough."""
-        return F.broadcast(self.rows) if self.fits(limits) else self.rows
+        """The rows, marked for a broadcast if they are small enough and against one if not."""
+        return F.broadcast(self.rows) if self.fits(limits) else self.rows.hint("merge")
+
+
+def join_side(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Decide on a broadcast by measuring. Spark goes by file size, which a mart far exceeds."""
+    return Measured.of(rows).join_side(limits)
+
+
+def all_partitions(spark: SparkSession) -> int:
+    """The number of partitions to state for rows that a join is about to multiply.
+
+    Left to itself, Spark would merge the partitions to suit the small input.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limits: Limits) -> Measured:

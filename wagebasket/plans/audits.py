@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagebasket.folders import pin
 from wagebasket.functions import periods
 from wagebasket.functions.predicates import not_null
-from wagebasket.operators.joins import join_null_safe
+from wagebasket.operators.joins import join_null_safe, join_skewed
 from wagebasket.plans import facts
 
 
@@ -154,7 +154,12 @@ def repeated_price_keys(prices: DataFrame) -> DataFrame:
     therefore gives both distinct counts without gathering the rows of any key.
     """
     key = ("category_code", "region_code", "date_from")
-    by_id = prices.groupBy(*key, "value", "id").agg(F.count("*").alias("rows"))
+    # Most keys occur once. Counting their hashes rules those out with a shuffle of a single number.
+    hashed = prices.select(*key, "value", "id", F.xxhash64(*key).alias("key_hash"))
+    repeated = pin(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
+    suspects = join_skewed(hashed, repeated, ["key_hash"])
+
+    by_id = suspects.groupBy(*key, "value", "id").agg(F.count("*").alias("rows"))
     by_value = by_id.groupBy(*key, "value").agg(
         F.sum("rows").alias("rows"), F.count("*").alias("ids")
     )

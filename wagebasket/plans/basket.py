@@ -67,7 +67,7 @@ def industry_purchasing_power(mart: DataFrame) -> DataFrame:
 
 
 def category_industry_gaps(mart: DataFrame, threshold: int = SIGNIFICANT_GAP) -> DataFrame:
-    """Per food and industry, how often the price led the wage by over `threshold`, and the worst."""
+    """Per food and industry, the count of price leads over `threshold` and the widest lead."""
     history = series.previous_value(mart, [PRICE, SALARY], _FOOD_AND_INDUSTRY)
     gap = F.col("diff_growth_pct")
     # The greatest struct has the widest gap and, among equal gaps, the earliest year.

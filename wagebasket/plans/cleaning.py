@@ -9,10 +9,8 @@ from wagebasket import codes
 from wagebasket.folders import pin
 from wagebasket.functions.exact import rounded_mean
 from wagebasket.functions.predicates import not_null
-from wagebasket.operators.joins import join_null_safe, join_skewed
+from wagebasket.operators.joins import join_skewed
 from wagebasket.plans import facts
-from wagebasket.plans.annual import PRICE_KEY, WAGE_KEY
-from wagebasket.plans.marts import MART_KEY
 from wagebasket.plans.revisions import revised_quotes
 
 UNIT_EXCHANGE = {codes.CURRENCY: codes.THOUSAND_PERSONS, codes.THOUSAND_PERSONS: codes.CURRENCY}
@@ -56,17 +54,17 @@ def unit_repair_effect(payroll: DataFrame) -> DataFrame:
 
 
 def _with_unlisted(rows: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `unlisted`: whether any of the columns has a code that is not on its short code list."""
+    """Add `unlisted`: whether any of the columns has a code that is not on its code list."""
     flagged = rows.withColumn("unlisted", F.lit(False))
     for column, code_list in code_lists.items():
-        listed = code_list.select(F.col("code").alias("_listed"))
+        listed = code_list.select(F.col("code").alias(column), F.lit(True).alias("_listed"))
         is_unlisted = not_null(column) & F.col("_listed").isNull()
         flagged = (
-            flagged.join(listed, F.col(column) == F.col("_listed"), "left")
+            join_skewed(flagged, listed, [column], "left")
             .withColumn("unlisted", F.col("unlisted") | is_unlisted)
             .drop("_listed")
         )
-    return flagged
+    return flagged.select(*rows.columns, "unlisted")
 
 
 def _has_bad_value() -> Column:
@@ -130,27 +128,6 @@ def clean_prices(prices: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def clean_payroll(payroll: DataFrame, industries: DataFrame) -> DataFrame:
-    """Each return once with its unit repaired, without non-positive values or unknown industries."""
+    """The positive returns of the total and of listed industries, once each, units repaired."""
     flagged = _with_unlisted(repair_units(payroll), {"industry_branch_code": industries})
     return flagged.where((F.col("value") > 0) & ~F.col("unlisted")).drop("unlisted").distinct()
-
-
-def clean_beside_raw(
-    prices: DataFrame, wages: DataFrame, raw_prices: DataFrame, raw_wages: DataFrame
-) -> DataFrame:
-    """The mart of clean annual `prices` and `wages`, with the raw mart's figures for the same key.
-
-    The raw figures are attached to the annual tables, which avoids joining one mart to another.
-    """
-    raw_price = raw_prices.select(*PRICE_KEY, F.struct("avg_price").alias("raw_price"))
-    raw_wage = raw_wages.select(*WAGE_KEY, F.struct("avg_salary").alias("raw_wage"))
-    price_pairs = prices.select(*PRICE_KEY, "avg_price").join(raw_price, list(PRICE_KEY), "left")
-    wage_pairs = join_null_safe(wages.select(*WAGE_KEY, "avg_salary"), raw_wage, WAGE_KEY, "left")
-    in_raw_mart = not_null("raw_price", "raw_wage")
-    return join_skewed(price_pairs, pin(wage_pairs), ["year"]).select(
-        *MART_KEY,
-        "avg_price",
-        "avg_salary",
-        F.when(in_raw_mart, F.col("raw_price.avg_price")).alias("raw_avg_price"),
-        F.when(in_raw_mart, F.col("raw_wage.avg_salary")).alias("raw_avg_salary"),
-    )

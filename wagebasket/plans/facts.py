@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wagebasket import codes
 from wagebasket.functions.predicates import not_null
+from wagebasket.operators.joins import join_skewed
 from wagebasket.operators.series import Measure
 
 # The quotes of one food in one region form a price series.
@@ -61,7 +62,7 @@ def quote_year() -> Column:
 
 
 def listed_only(rows: DataFrame, column: str, code_list: DataFrame) -> DataFrame:
-    """The rows whose `column` is a code of the list."""
+    """The aggregated rows whose `column` is a code of the list."""
     listed = code_list.select(F.col("code").alias("_listed"))
     return rows.join(listed, F.col(column) == F.col("_listed"), "left_semi")
 
@@ -74,5 +75,10 @@ def names_of(code_list: DataFrame, prefix: str) -> DataFrame:
 
 
 def with_name(rows: DataFrame, prefix: str, code_list: DataFrame) -> DataFrame:
-    """Add `PREFIX_name` for `PREFIX_code`; null for a null or unlisted code."""
+    """Add `PREFIX_name` to aggregated rows; null for a null or unlisted `PREFIX_code`."""
     return rows.join(names_of(code_list, prefix), f"{prefix}_code", "left")
+
+
+def name_facts(rows: DataFrame, prefix: str, code_list: DataFrame) -> DataFrame:
+    """`with_name` for fact rows, among which one code may be very frequent."""
+    return join_skewed(rows, names_of(code_list, prefix), [f"{prefix}_code"], "left")

@@ -29,7 +29,9 @@ _DRIFT_MONTHS = 24
 _SIGNAL_LIMIT = 0.2
 
 
-def price_forecast(monthly: DataFrame, year: int = HELD_OUT_YEAR, min_months: int = 24) -> DataFrame:
+def price_forecast(
+    monthly: DataFrame, year: int = HELD_OUT_YEAR, min_months: int = 24
+) -> DataFrame:
     """Forecast the monthly prices of `year` from each food's earlier level, drift and seasons.
 
     `baseline_price`, the last earlier price, is the naive forecast that this one has to beat.

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from wagebasket import codes
 from wagebasket.folders import pin
 from wagebasket.functions.exact import FIGURE, to_figure
+from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_calendar, join_null_safe, join_skewed
 from wagebasket.operators.series import covered_years
-from wagebasket.plans.annual import PRICE_KEY, annual_prices, annual_wages
+from wagebasket.operators.skew import all_partitions
+from wagebasket.parallel import map_concurrently
+from wagebasket.plans.annual import PRICE_KEY, WAGE_KEY, annual_prices, annual_wages
+from wagebasket.plans.facts import is_total_wage
 
 MART_KEY = ("year", "category_code", "industry_branch_code")
 MART_COLUMNS = {
@@ -30,6 +34,10 @@ def industry_label(total_label: str = codes.TOTAL_LABEL) -> Column:
     return F.coalesce("industry_branch_name", F.lit(total_label)).alias("industry_branch_name")
 
 
+def _labelled(wages: DataFrame, total_label: str) -> DataFrame:
+    return wages.select(*WAGE_KEY, industry_label(total_label), "avg_salary")
+
+
 def align_on_year(
     prices: DataFrame, wages: DataFrame, total_label: str = codes.TOTAL_LABEL
 ) -> DataFrame:
@@ -37,8 +45,7 @@ def align_on_year(
 
     `wages` is measured before it is joined; pin it if it is computed from the facts.
     """
-    named = wages.select("year", "industry_branch_code", industry_label(total_label), "avg_salary")
-    return join_skewed(prices, named, ["year"]).select(*MART_COLUMNS)
+    return join_skewed(prices, _labelled(wages, total_label), ["year"]).select(*MART_COLUMNS)
 
 
 def sorted_mart(prices: DataFrame, wages: DataFrame) -> DataFrame:
@@ -47,7 +54,8 @@ def sorted_mart(prices: DataFrame, wages: DataFrame) -> DataFrame:
     The prices are split into ranges before the industries multiply them. That already satisfies
     the sort, so the much larger mart itself is not shuffled.
     """
-    mart = align_on_year(prices.repartitionByRange(*PRICE_KEY), wages)
+    ranges = prices.repartitionByRange(all_partitions(prices.sparkSession), *PRICE_KEY)
+    mart = align_on_year(ranges, wages)
     return mart.orderBy(*PRICE_KEY, F.asc_nulls_last("industry_branch_code"))
 
 
@@ -55,20 +63,37 @@ def wage_price_mart(
     payroll: DataFrame, industries: DataFrame, prices: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """One row per year, food and industry, for the years that have both prices and wages."""
-    return sorted_mart(annual_prices(prices, categories), pin(annual_wages(payroll, industries)))
+    annual = [annual_prices(prices, categories), annual_wages(payroll, industries)]
+    return sorted_mart(*map_concurrently(prices.sparkSession, pin, annual))
 
 
-def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The figures of the mart `after`, each inserted, updated or unchanged since `before`."""
-    figures = F.struct("avg_price", "avg_salary")
-    change_kind = (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(figures.eqNullSafe(F.col("earlier")), "unchanged")
-        .otherwise("updated")
-    )
-    earlier = before.select(*MART_KEY, figures.alias("earlier"))
-    return join_null_safe(after, earlier, MART_KEY, "left").select(
-        *MART_KEY, "avg_price", "avg_salary", change_kind.alias("change_kind")
+def national_rows(prices: DataFrame, wages: DataFrame) -> DataFrame:
+    """The rows of `align_on_year` that carry the all-industry wage: one per food and year."""
+    totals = _labelled(wages.where(is_total_wage()), codes.TOTAL_LABEL)
+    return join_calendar(prices, totals, "year").select(*MART_COLUMNS)
+
+
+def industry_years(prices: DataFrame, wages: DataFrame) -> DataFrame:
+    """`align_on_year` reduced to one row per industry and year, with the year's `food_count`."""
+    food_counts = prices.groupBy("year").agg(F.count("*").alias("food_count"))
+    return join_calendar(_labelled(wages, codes.TOTAL_LABEL), food_counts, "year")
+
+
+def side_by_side(
+    prices: DataFrame, wages: DataFrame, other_prices: DataFrame, other_wages: DataFrame
+) -> DataFrame:
+    """The keys and figures of one mart, beside the figures of another in the struct `other`.
+
+    `other` is null where that mart lacks the row. The annual tables are matched before they
+    multiply each other, which avoids a join of two marts.
+    """
+    other_price = other_prices.select(*PRICE_KEY, F.struct("avg_price").alias("price"))
+    other_wage = other_wages.select(*WAGE_KEY, F.struct("avg_salary").alias("wage"))
+    price_pairs = prices.select(*PRICE_KEY, "avg_price").join(other_price, list(PRICE_KEY), "left")
+    wage_pairs = join_null_safe(wages.select(*WAGE_KEY, "avg_salary"), other_wage, WAGE_KEY, "left")
+    other = F.when(not_null("price", "wage"), F.struct("price.avg_price", "wage.avg_salary"))
+    return join_skewed(price_pairs, pin(wage_pairs), ["year"]).select(
+        *MART_KEY, "avg_price", "avg_salary", other.alias("other")
     )
 
 
@@ -77,16 +102,13 @@ def continent_members(countries: DataFrame, continent: str = codes.HOME_CONTINEN
     return countries.where(F.col("continent") == continent).select("country")
 
 
-def country_indicators(
-    economies: DataFrame, countries: DataFrame, members: DataFrame, years: DataFrame
-) -> DataFrame:
-    """GDP, Gini and population of `members` in `years`, with country code and continent.
+def country_indicators(economies: DataFrame, countries: DataFrame, members: DataFrame) -> DataFrame:
+    """GDP, Gini and population of the countries in `members`, with country code and continent.
 
     Nothing is deduplicated: a row appears once per listing in `countries` and per row of `members`.
     """
-    in_years = join_calendar(economies, years, "year", "left_semi")
     return (
-        in_years.join(members, "country")
+        economies.join(members, "country")
         .join(countries, "country")
         .select(
             "year",
@@ -107,6 +129,6 @@ def macro_mart(
     continent: str = codes.HOME_CONTINENT,
 ) -> DataFrame:
     """The indicators of a continent's countries in the years of the wage-price mart."""
-    members = continent_members(countries, continent)
-    indicators = country_indicators(economies, countries, members, covered_years(mart))
+    in_years = join_calendar(economies, covered_years(mart), "year", "left_semi")
+    indicators = country_indicators(in_years, countries, continent_members(countries, continent))
     return indicators.orderBy(F.asc_nulls_last("country_code"), F.desc("year"))

@@ -63,7 +63,7 @@ def monthly_price_inflation(monthly: DataFrame) -> DataFrame:
 
 
 def _latest_wage_by_quarter(payroll: DataFrame) -> DataFrame:
-    """For every calendar `quarter`, the national wage of the latest earlier quarter that has one."""
+    """For every `quarter`, the national wage of the latest earlier quarter that has one."""
     is_national_wage = (
         facts.is_total_wage()
         & facts.reports(codes.GROSS_WAGE)
@@ -123,7 +123,7 @@ def fill_monthly_prices(prices: DataFrame) -> DataFrame:
 
 
 def seasonal_price_factors(monthly: DataFrame) -> DataFrame:
-    """Per food and month of the year, the median ratio of its price to the centred 12-month mean."""
+    """Per food and calendar month, the median ratio of its price to the centred 12-month mean."""
     # Whole hundredths add up exactly as doubles, and much faster than decimals.
     priced = monthly.where(PRICE.value > 0).select(
         _FOOD, "month", to_whole_units(PRICE.value, 2).cast("double").alias("price")
@@ -180,8 +180,9 @@ def price_trend(
         F.map_from_arrays("months", "prices").alias("price_in"),
         smooth_trend(F.col("months"), log_prices, stiffness).alias("trend"),
     )
+    # No trend is empty, but a plain explode would make Spark fit each one twice to find that out.
     return (
-        fitted.select("*", F.posexplode("trend").alias("step", "log_trend"))
+        fitted.select("*", F.posexplode_outer("trend").alias("step", "log_trend"))
         .withColumn("month", F.col("first_month") + F.col("step"))
         .select(
             _FOOD,

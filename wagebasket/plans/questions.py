@@ -23,18 +23,20 @@ SIGNIFICANT_GAP = 10
 
 
 def wage_declines(mart: DataFrame) -> DataFrame:
-    """Per industry name, how often its wage fell from one mart year to the next, and when.
+    """Per industry name, how often its wage fell from one mart year to the next, and when."""
+    industries = mart.groupBy("industry_branch_code", "industry_branch_name", "year", "avg_salary")
+    return declines_by_name(industries.agg(F.count("*").alias("food_count")))
+
+
+def declines_by_name(industry_years: DataFrame) -> DataFrame:
+    """`wage_declines` for a mart that is already reduced to industries and years.
 
     Codes that share a name are pooled. An industry is listed once one of its wages is followed by
     another of its mart rows, be it in a later year or beside a second food of the same year.
     """
-    industry_years = (
-        mart.where(~is_total_wage())
-        .groupBy("industry_branch_code", "industry_branch_name", "year", "avg_salary")
-        .agg(F.count("*").alias("food_count"))
-    )
+    wages = industry_years.where(~is_total_wage())
     own_wage = F.when(F.col("food_count") > 1, SALARY.value)
-    compared = series.previous_value(industry_years, [SALARY], ["industry_branch_code"]).withColumn(
+    compared = series.previous_value(wages, [SALARY], ["industry_branch_code"]).withColumn(
         SALARY.previous_column, F.coalesce(SALARY.previous, own_wage)
     )
     flagged = series.change_flags(compared, SALARY)
@@ -126,7 +128,7 @@ def significant_gap_years(gaps: DataFrame, threshold: int = SIGNIFICANT_GAP) ->
 def attach_gdp(
     rows: DataFrame, macro: DataFrame, country_code: str = codes.HOME_COUNTRY
 ) -> DataFrame:
-    """Add a country's `gdp`, keeping the years it has. Of repeated years the greatest GDP counts."""
+    """Add a country's `gdp`, keeping the years it has. In a repeated year the greatest counts."""
     country = macro.where(F.col("country_code") == country_code)
     return join_calendar(rows, country.groupBy("year").agg(F.max("gdp").alias("gdp")), "year")
 
@@ -156,7 +158,7 @@ def gdp_growth_ratios(
 def classify_growth_ratio(ratios: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `COLUMN_label` for each ratio to GDP growth: opposite, slower, equal or faster.
 
-    The label looks at the ratio alone, so "faster" means a faster fall when both rates are negative.
+    The label looks at the ratio alone, so "faster" is a faster fall if both rates are negative.
     """
     return ratios.withColumns(
         {

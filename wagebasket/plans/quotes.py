@@ -1,7 +1,7 @@
 """Statistics of the single quotes behind each food's annual price.
 
 A food's year can hold any share of the table, so the exact statistics treat large groups apart.
-Rows that share an id are copies, which makes `distinct` the way to count each quote once.
+Rows that share an id are copies of one quote.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +24,7 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
 
-def _dated_quotes(prices: DataFrame, *columns: str) -> DataFrame:
+def _dated_quotes(prices: DataFrame, *columns: Column | str) -> DataFrame:
     dated = prices.where(not_null("category_code", "date_from"))
     return dated.select("category_code", quote_year(), *columns)
 
@@ -33,13 +33,22 @@ def price_outliers(
     prices: DataFrame, factor: int = 5, min_quotes: int = 5, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The quotes more than `factor` times above or below the median of their food and year."""
-    placed = by_group_size(
-        _dated_quotes(prices.where(not_null("value")), "id", "region_code", "value"),
-        _FOOD_YEAR,
-        ordinary=lambda quotes: with_median(quotes.distinct(), _FOOD_YEAR, "value"),
-        hot=lambda quotes: with_median_of_hot_groups(quotes.distinct(), _FOOD_YEAR, "value"),
-        limits=limits,
-    )
+
+    def place_ordinary(quotes: DataFrame) -> DataFrame:
+        # Only a group whose extremes are `factor` apart can have an outlier and is worth sorting.
+        suspects = (
+            quotes.groupBy(*_FOOD_YEAR)
+            .agg(F.collect_list(F.struct("id", "region_code", "value")).alias("members"))
+            .where(F.array_max("members.value") > F.array_min("members.value") * factor)
+            .select(*_FOOD_YEAR, F.inline("members"))
+        )
+        return with_median(suspects, _FOOD_YEAR, "value", "id")
+
+    def place_hot(quotes: DataFrame) -> DataFrame:
+        return with_median_of_hot_groups(quotes.distinct(), _FOOD_YEAR, "value")
+
+    quotes = _dated_quotes(prices.where(not_null("value")), "id", "region_code", "value")
+    placed = by_group_size(quotes, _FOOD_YEAR, place_ordinary, place_hot, limits)
     value, median = F.col("value"), F.col("median")
     direction = F.when(value > median * factor, "high").when(value * factor < median, "low")
     return (
@@ -53,17 +62,18 @@ def price_outliers(
             direction.alias("direction"),
         )
         .where(not_null("direction"))
+        .distinct()
     )
 
 
 def trimmed_annual_prices(
     prices: DataFrame, sigmas: int = 3, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Each food's annual mean after dropping quotes beyond `sigmas` deviations until none is left."""
+    """Each food's annual mean once no remaining quote lies beyond `sigmas` deviations."""
     clipped = by_group_size(
         _dated_quotes(prices.where(not_null("value")), "id", "value"),
         _FOOD_YEAR,
-        ordinary=lambda quotes: clip(quotes.distinct(), _FOOD_YEAR, "value", sigmas),
+        ordinary=lambda quotes: clip(quotes, _FOOD_YEAR, "value", "id", sigmas),
         hot=lambda quotes: clip_hot_groups(quotes.distinct(), _FOOD_YEAR, "value", sigmas),
         limits=limits,
     )
@@ -83,13 +93,17 @@ def price_audit_sample(
 
     The draw takes the lowest hashes of the ids, so it changes only with the `seed`.
     """
-    lottery = [F.xxhash64(F.lit(seed), "id"), "id"]
+    lottery = ("ticket", "id")
 
     def draw_ordinary(quotes: DataFrame) -> DataFrame:
         in_draw_order = Window.partitionBy(*_FOOD_YEAR).orderBy(*lottery)
         stratum = in_draw_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sized = quotes.distinct().withColumn("stratum_size", F.count("*").over(stratum))
-        return first_in_group(sized, _FOOD_YEAR, lottery, picks, "pick_no")
+        return (
+            quotes.withColumn("pick_no", F.dense_rank().over(in_draw_order))
+            .withColumn("stratum_size", F.max("pick_no").over(stratum).cast("long"))
+            .where(F.col("pick_no") <= picks)
+            .distinct()
+        )
 
     def draw_hot(quotes: DataFrame) -> DataFrame:
         different = quotes.distinct()
@@ -97,7 +111,8 @@ def price_audit_sample(
         drawn = first_in_group(different, _FOOD_YEAR, lottery, picks, "pick_no")
         return drawn.join(sizes, list(_FOOD_YEAR))
 
-    quotes = _dated_quotes(prices, "id", "region_code", "value")
+    ticket = F.xxhash64(F.lit(seed), "id").alias("ticket")
+    quotes = _dated_quotes(prices, ticket, "id", "region_code", "value")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(picks))
     return by_group_size(quotes, _FOOD_YEAR, draw_ordinary, draw_hot, limits).select(
         *_FOOD_YEAR, "pick_no", "stratum_size", weight.alias("weight"), "id", "region_code", "value"

@@ -10,6 +10,7 @@ from wagebasket.operators import series
 from wagebasket.operators.fixed_effects import place_effects
 from wagebasket.operators.joins import join_calendar, join_skewed
 from wagebasket.operators.ordering import first_in_group
+from wagebasket.operators.skew import join_side
 from wagebasket.plans.annual import wage_returns
 from wagebasket.plans.facts import (
     PRICE,
@@ -32,7 +33,8 @@ def regional_prices(
         .groupBy(*SERIES_KEY, quote_year())
         .agg(rounded_mean("value").alias("avg_price"), *also)
     )
-    return listed_only(listed_only(means, "region_code", regions), "category_code", categories)
+    in_regions = listed_only(means, "region_code", join_side(regions.select("code")))
+    return listed_only(in_regions, "category_code", categories)
 
 
 def regional_price_growth(regional: DataFrame) -> DataFrame:

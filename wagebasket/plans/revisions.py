@@ -70,9 +70,10 @@ def price_versions(
 
 def _short_histories(versions: DataFrame) -> DataFrame:
     history = Window.partitionBy("id").orderBy(*_VERSION_ORDER)
-    return _history(
-        versions.distinct(), F.row_number().over(history), F.lead("valid_from").over(history)
-    )
+    # Copies lie side by side once sorted, and only the first has a row number equal to its rank.
+    is_copy = F.row_number().over(history) > F.rank().over(history)
+    different = versions.withColumn("is_copy", is_copy).where("NOT is_copy")
+    return _history(different, F.row_number().over(history), F.lead("valid_from").over(history))
 
 
 def _long_histories(versions: DataFrame) -> DataFrame:

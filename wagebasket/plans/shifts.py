@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wagebasket.functions.exact import comparable_means, unrounded_mean
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.medians import array_median
-from wagebasket.operators.series import Measure, previous_value
+from wagebasket.operators.ordering import running_total
+from wagebasket.operators.series import series_window
+from wagebasket.operators.skew import DEFAULT_LIMITS, Limits, by_group_size
 from wagebasket.plans.annual import value_totals
 from wagebasket.plans.facts import SERIES_KEY, with_name
 from wagebasket.plans.monthly import first_of_month, food_by_month, seasonally_adjusted
@@ -34,20 +36,31 @@ def price_points(prices: DataFrame) -> DataFrame:
     return value_totals(usable, POINT_KEY)
 
 
-def price_jumps(points: DataFrame, min_change_pct: int = 25) -> DataFrame:
-    """The `price_points` whose mean lies at least `min_change_pct` from that of the one before."""
-    moment = Measure("date_from", "date_from")
-    total, count = Measure("value_total", "total"), Measure("value_count", "count")
-    now, before = comparable_means(total.value, count.value, total.previous, count.previous)
-    return (
-        previous_value(points, [moment, total, count], SERIES_KEY, order="date_from")
-        .where(F.abs(now - before) * 100 >= before * min_change_pct)
-        .select(
-            *POINT_KEY,
-            unrounded_mean(total.value, count.value).alias("price"),
-            moment.previous,
-            unrounded_mean(total.previous, count.previous).alias("prev_price"),
-        )
+def price_jumps(
+    points: DataFrame, min_change_pct: int = 25, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The `price_points` whose mean lies at least `min_change_pct` from that of the one before.
+
+    Periods start at any instant, so the calendar does not bound a series here.
+    """
+    point = ("date_from", "value_total", "value_count")
+    next_point = F.lead(F.struct(*point)).over(series_window(SERIES_KEY, "date_from"))
+    pairs = by_group_size(
+        points,
+        ["category_code"],
+        ordinary=lambda rows: rows.withColumn("following", next_point),
+        hot=lambda rows: running_total(rows, SERIES_KEY, point, F.lit(1)).drop("running_total"),
+        limits=limits,
+    )
+    earlier = (F.col("value_total"), F.col("value_count"))
+    later = (F.col("following.value_total"), F.col("following.value_count"))
+    now, before = comparable_means(*later, *earlier)
+    return pairs.where(F.abs(now - before) * 100 >= before * min_change_pct).select(
+        *SERIES_KEY,
+        "following.date_from",
+        unrounded_mean(*later).alias("price"),
+        F.col("date_from").alias("prev_date_from"),
+        unrounded_mean(*earlier).alias("prev_price"),
     )
 
 
@@ -95,7 +108,7 @@ def price_level_breaks(
 
 
 def _level_steps(monthly: DataFrame) -> DataFrame:
-    """Each adjusted month's `position` from 0, its raw `move`, and its `step` without lone spikes."""
+    """Each month's `position` from 0, its raw `move`, and its `step` without lone spikes."""
     months = food_by_month()
     neighbours = [F.coalesce(side("level").over(months), "level") for side in (F.lag, F.lead)]
     despiked = F.sort_array(F.array("level", *neighbours))[1]
@@ -114,7 +127,7 @@ def _level_steps(monthly: DataFrame) -> DataFrame:
 
 
 def _block_median(field: str, block: int) -> Column:
-    """The median of a run of priced months. Block 0 starts at `position`, block -1 ends before it."""
+    """The median of a block of priced months; block 0 starts at `position`."""
     start = F.col("position") + block * _LEVEL_MONTHS
     run = F.filter("history", lambda _, index: index.between(start, start + _LEVEL_MONTHS - 1))
     return array_median(run[field].cast("array<double>"))

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     # Lets Spark delete pinned intermediate results once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression slows the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 

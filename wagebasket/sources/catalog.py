@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagebasket.folders import literal_pattern
 from wagebasket.sources.stored import StoredTable
 
 
@@ -12,7 +13,7 @@ def save_mart(mart: DataFrame, name: str, path: str) -> DataFrame:
     stored = table.replace(mart)
     (folder,) = table.folders()
     drop_mart(spark, name)
-    return spark.catalog.createTable(name, path=folder, source="parquet", schema=stored.schema)
+    return spark.catalog.createTable(name, literal_pattern(folder), "parquet", stored.schema)
 
 
 def drop_mart(spark: SparkSession, name: str) -> None:

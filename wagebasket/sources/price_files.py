@@ -23,7 +23,7 @@ _LINE = r"\A *+" + " *+; *+".join([_CODE, _DATE, _DATE, _CODE, _REGION, _VALUE])
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
-    """Add a `status` of header, ok or bad to each line, and the typed fields of those that are ok."""
+    """Add a `status` of header, ok or bad to each line, and the typed fields if it is ok."""
 
     def field(name: str) -> Column:
         return F.trim(F.get("fields", FIELDS.index(name)))

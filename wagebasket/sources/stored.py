@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagebasket.folders import subfolders_with
+from wagebasket.folders import literal_pattern, subfolders_with
 from wagebasket.operators.joins import join_null_safe
+from wagebasket.operators.skew import join_side
 
 _FULL, _APPENDED, _UPSERTED = "full", "appended", "upserted"
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
@@ -84,13 +85,17 @@ class StoredTable:
         upserts = [version for version in versions if version.kind == _UPSERTED]
         return self._overlay(rows, upserts) if upserts else rows
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in all of its columns."""
+        return join_null_safe(self.read(), join_side(wanted), wanted.columns, "left_semi")
+
     def rows_written(self, label: str) -> DataFrame:
         """The rows of the write labelled `label`. A cleared key shows as a row of nulls."""
         return self._scan([version for version in self._versions() if version.label == label])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store `rows` in place of all earlier ones, and return them as stored."""
-        self._write(rows, _FULL, label or "unlabelled")
+        self._write(rows, _FULL, label)
         return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -98,9 +103,11 @@ class StoredTable:
         if self.key:
             raise ValueError(f"{self.path} has a key; change it with upsert")
         if label not in self.labels():
-            self._write(rows, _APPENDED, label or "unlabelled")
+            self._write(rows, _APPENDED, label)
 
-    def upsert(self, rows: DataFrame, label: str, cleared: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None
+    ) -> None:
         """Put `rows` in place of the stored rows with the same key; null equals null.
 
         Keys in `cleared` lose their stored rows even if `rows` has none for them. Only the changes
@@ -113,7 +120,7 @@ class StoredTable:
             self._write(rows, _FULL, label)
             return
         if len(_in_use(versions)) > self._upserts_per_rewrite:
-            self._write(self.read(), _FULL, "rewritten")
+            self._write(self.read(), _FULL, None)
         changes = rows.withColumn(_CLEARED, F.lit(False))
         if cleared is not None:
             marks = cleared.select(*self.key, F.lit(True).alias(_CLEARED))
@@ -121,23 +128,25 @@ class StoredTable:
         self._write(changes, _UPSERTED, label)
 
     def _overlay(self, rows: DataFrame, upserts: list[_Version]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(rows.schema)).add(_CLEARED, "boolean"))
+        schema = StructType(list(rows.schema)).add(_CLEARED, "boolean")
         numbered = [
-            reader.parquet(self._location(version)).withColumn("_number", F.lit(version.number))
+            self._scan([version], schema).withColumn("_number", F.lit(version.number))
             for version in upserts
         ]
         changes = latest = reduce(DataFrame.unionByName, numbered)
         if len(upserts) > 1:
             newest = F.max("_number").over(Window.partitionBy(self.key))
             latest = changes.withColumn("_newest", newest).where("_number = _newest")
-        untouched = join_null_safe(rows, changes.select(self.key), self.key, "left_anti")
+        untouched = join_null_safe(rows, join_side(changes.select(self.key)), self.key, "left_anti")
         return untouched.unionByName(latest.where(~F.col(_CLEARED)).select(rows.columns))
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*map(self._location, versions))
+    def _scan(self, versions: list[_Version], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schema
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[literal_pattern(self._location(version)) for version in versions])
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        label = label or "unlabelled"
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label has only letters, digits, '_' and '-', unlike {label!r}")
         number = max((version.number for version in self._versions()), default=0) + 1

@@ -1,28 +1,37 @@
-"""Access to a folder of source tables."""
+"""Access to the source tables."""
+
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagebasket.folders import is_file
+from wagebasket.parallel import map_concurrently
 from wagebasket.sources.schemas import SCHEMAS, SourceError, conform
 
+_CATALOG_PREFIX = "catalog:"
+
 
 class Sources:
-    """The source tables in `folder`, each a Parquet file or folder called `NAME.parquet`."""
+    """The source tables at `location`.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    That is either a folder with a Parquet file or folder `NAME.parquet` for each table, or
+    `catalog:DATABASE` for the tables and views `DATABASE.NAME` that the session knows.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = folder
+        self._in_catalog = str(location).startswith(_CATALOG_PREFIX)
+        self._root = str(location).removeprefix(_CATALOG_PREFIX)
         self._checked: dict[str, DataFrame] = {}
 
-    def location(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
     def __getitem__(self, name: str) -> DataFrame:
         """Table `name` in its declared columns and types, or a `SourceError`."""
         if name not in self._checked:
+            read = self.spark.table if self._in_catalog else self.spark.read.parquet
             try:
-                delivered = self.spark.read.parquet(self.location(name))
+                delivered = read(self._address(name))
             except AnalysisException as error:
                 raise SourceError(f"Source table {name} cannot be read: {error}") from error
             self._checked[name] = conform(delivered, name)
@@ -30,13 +39,36 @@ class Sources:
 
     def require(self, *names: str) -> list[DataFrame]:
         """Several tables at once, so that a job can refuse bad input before it writes anything."""
+        unchecked = set(names) - self._checked.keys()
+        map_concurrently(self.spark, self.__getitem__, sorted(unchecked))
         return [self[name] for name in names]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """Table `name` as a stream of its present and future files."""
-        location = self.location(name)
-        if is_file(self.spark, location):
+        if self._in_catalog:
+            raise SourceError(f"Source table {name} can be streamed only from a folder")
+        address = self._address(name)
+        if is_file(self.spark, address):
             # A file stream takes a folder or a pattern, so a lone file is written as a pattern.
-            location = f"{self.folder}/{{{name}}}.parquet"
+            address = self._address("{" + name + "}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(address)
+
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes with the tables' files, or in a catalog with their sizes."""
+        if self._in_catalog:
+            state = [table.count() for table in self.require(*names)]
+        else:
+            listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            files = listing.load([self._address(name) for name in names])
+            stamp = F.xxhash64("path", "length", "modificationTime")
+            state = files.agg(F.bit_xor(stamp)).first()[0]
+        return short_digest((self._root, state))
+
+    def _address(self, name: str) -> str:
+        return f"{self._root}.{name}" if self._in_catalog else f"{self._root}/{name}.parquet"
+
+
+def short_digest(value: object) -> str:
+    """Twelve hexadecimal digits that stand for `value` in the label of a write."""
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:12]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagebasket.folders import pin
 from wagebasket.functions.predicates import not_null
-from wagebasket.operators.joins import join_null_safe
 from wagebasket.plans import reconciliation
 from wagebasket.plans.facts import SERIES_KEY
 from wagebasket.plans.shifts import POINT_KEY, price_jumps, price_points
@@ -12,6 +12,11 @@ from wagebasket.sources.stored import StoredTable
 from wagebasket.streaming.runner import CATCH_UP, Pace, consume_rows, consume_updates
 from wagebasket.streaming.totals import accumulated
 
+_JUMP_SCHEMA = (
+    "category_code bigint, region_code string, date_from timestamp_ntz, price double, "
+    "prev_date_from timestamp_ntz, prev_price double"
+)
+
 
 def follow_price_jumps(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep `price_jumps`, the large moves between a series' consecutive periods, and return it.
@@ -21,14 +26,15 @@ def follow_price_jumps(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
     """
     spark = prices.sparkSession
     points = StoredTable(spark, f"{folder}/price_points", price_points(prices).schema, POINT_KEY)
-    schema = price_jumps(points.read()).schema
-    alerts = StoredTable(spark, f"{folder}/price_jumps", schema, SERIES_KEY)
+    alerts = StoredTable(spark, f"{folder}/price_jumps", _JUMP_SCHEMA, SERIES_KEY)
 
     def store(batch: DataFrame, label: str) -> None:
         points.upsert(accumulated(points, price_points(batch)), label)
-        concerned = points.rows_written(label).select(*SERIES_KEY).distinct()
-        histories = join_null_safe(points.read(), concerned, SERIES_KEY, "left_semi")
-        alerts.upsert(price_jumps(histories), label, cleared=concerned)
+        if alerts.labels():
+            concerned = pin(points.rows_written(label).select(*SERIES_KEY).distinct())
+            alerts.upsert(price_jumps(points.read_matching(concerned)), label, cleared=concerned)
+        else:
+            alerts.upsert(price_jumps(points.read()), label)
 
     consume_rows(prices, store, folder, pace)
     return alerts.read()

@@ -1,20 +1,15 @@
 """The table of received price quotes, each exactly once."""
 
-import itertools
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.functions.periods import month_number
-from wagebasket.operators.joins import join_skewed, without_known
-from wagebasket.plans import facts
-from wagebasket.sources.schemas import SCHEMAS
+from wagebasket.operators.joins import without_known
+from wagebasket.plans.facts import is_national_price, name_facts
 from wagebasket.sources.stored import StoredTable
 from wagebasket.streaming.runner import CATCH_UP, Pace, consume_rows
 
-_ADDED_COLUMNS = "category_name string, region_name string, is_national boolean"
+_ADDED_COLUMNS = "category_name string, region_name string, is_national boolean, arrival_month int"
 
 
 def take_in_prices(
@@ -24,41 +19,26 @@ def take_in_prices(
 
     The table itself remembers which ids were seen, so a copy is recognised however late it comes.
     """
-    schema = f"{SCHEMAS['prices'].toDDL()}, {_ADDED_COLUMNS}"
+    schema = f"{prices.schema.toDDL()}, {_ADDED_COLUMNS}"
     received = StoredTable(prices.sparkSession, f"{folder}/received_prices", schema)
+    arrival_month = month_number("loaded_at")
 
     def append_new(batch: DataFrame, label: str) -> None:
         quotes = batch.distinct()
         if received.labels():
-            quotes = without_known(quotes, received.read().where(_arrived_with(batch)), ["id"])
-        foods = facts.names_of(categories, "category")
-        named = join_skewed(quotes, foods, ["category_code"], "left")
-        rows = facts.with_name(named, "region", regions).select(
+            # A copy keeps the time of its first arrival, so Parquet can skip all other months.
+            months = batch.agg(F.collect_set(arrival_month)).first()[0]
+            candidates = received.read().where(F.col("arrival_month").isin(months))
+            quotes = without_known(quotes, candidates, ["id"])
+        named = name_facts(name_facts(quotes, "category", categories), "region", regions)
+        rows = named.select(
             *batch.columns,
             "category_name",
             "region_name",
-            facts.is_national_price().alias("is_national"),
+            is_national_price().alias("is_national"),
+            arrival_month.alias("arrival_month"),
         )
         received.append(rows, label)
 
     consume_rows(prices, append_new, folder, pace)
-    return received.read()
-
-
-def _arrived_with(batch: DataFrame) -> Column:
-    """Whether `loaded_at` lies in one of the runs of consecutive months that the batch covers.
-
-    A copy keeps the time of its first arrival, so no other stored quote can be one. Parquet's
-    statistics let the scan skip those, and one old copy does not widen it to all history.
-    """
-    months = (
-        batch.groupBy(month_number("loaded_at").alias("month"))
-        .agg(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string"))
-        .collect()
-    )
-    spans = []
-    for _, run in itertools.groupby(enumerate(sorted(months)), lambda row: row[1].month - row[0]):
-        times = [time for _, (_, first, last) in run for time in (first, last)]
-        since, until = (F.lit(time).cast("timestamp_ntz") for time in (times[0], times[-1]))
-        spans.append(F.col("loaded_at").between(since, until))
-    return reduce(operator.or_, spans, F.lit(False))
+    return received.read().drop("arrival_month")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.folders import pin
-from wagebasket.operators.joins import join_null_safe
+from wagebasket.parallel import map_concurrently
 from wagebasket.plans import annual, marts
 from wagebasket.sources.stored import StoredTable
 from wagebasket.streaming.runner import CATCH_UP, Pace, consume_rows
@@ -49,24 +48,44 @@ class IncrementalMart:
 
         consume_rows(returns.unionByName(quotes, allowMissingColumns=True), add, self._folder, pace)
 
+    def changes_since(self, label: str) -> DataFrame:
+        """The mart's figures, each inserted, updated or unchanged since the increment `label`."""
+        compared = marts.side_by_side(*self._annual_tables(None), *self._annual_tables(label))
+        change_kind = (
+            F.when(F.col("other").isNull(), "inserted")
+            .when(F.struct("avg_price", "avg_salary").eqNullSafe(F.col("other")), "unchanged")
+            .otherwise("updated")
+        )
+        return compared.withColumn("change_kind", change_kind).drop("other")
+
     def _add(self, returns: DataFrame, quotes: DataFrame, label: str) -> None:
-        written = self.table.labels()
-        if label in written:
+        taken_in = self.table.labels()
+        if label in taken_in:
             return
-        for totals, rows in ((self._wages, returns), (self._prices, quotes)):
-            totals.upsert(accumulated(totals, annual.value_totals(rows, totals.key)), label)
-
-        all_wages = self._mean_wages(self._wages.read())
-        new_totals = self._prices.rows_written(label)
-        changes = marts.sorted_mart(self._mean_prices(new_totals), all_wages)
-        if written:
-            old_totals = self._prices.read().join(new_totals, self._prices.key, "left_anti")
-            new_wages = self._mean_wages(self._wages.rows_written(label))
-            changes = changes.union(marts.align_on_year(self._mean_prices(old_totals), new_wages))
+        increments = {self._wages: returns, self._prices: quotes}
+
+        def update(totals: StoredTable) -> DataFrame:
+            increment = annual.value_totals(increments[totals], totals.key)
+            totals.upsert(accumulated(totals, increment), label)
+            return totals.rows_written(label)
+
+        new_wages, new_prices = map_concurrently(self.table.spark, update, increments)
+        changes = self._mart_rows(new_prices, self._wages.read())
+        if taken_in:
+            other_prices = self._prices.read().join(new_prices, self._prices.key, "left_anti")
+            changes = changes.union(self._mart_rows(other_prices, new_wages))
         self.table.upsert(changes, label)
 
-    def _mean_wages(self, totals: DataFrame) -> DataFrame:
-        return pin(annual.wages_from_totals(totals, self._industries))
+    def _mart_rows(self, price_totals: DataFrame, wage_totals: DataFrame) -> DataFrame:
+        return marts.sorted_mart(*self._means(price_totals, wage_totals))
+
+    def _annual_tables(self, as_of: str | None) -> tuple[DataFrame, DataFrame]:
+        return self._means(self._prices.read(as_of), self._wages.read(as_of))
 
-    def _mean_prices(self, totals: DataFrame) -> DataFrame:
-        return annual.prices_from_totals(totals, self._categories)
+    def _means(
+        self, price_totals: DataFrame, wage_totals: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        return (
+            annual.prices_from_totals(price_totals, self._categories),
+            annual.wages_from_totals(wage_totals, self._industries),
+        )

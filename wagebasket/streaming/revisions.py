@@ -4,24 +4,31 @@ Both tables of quotes remember the revision that counts for each id, withdrawals
 revision that arrives later, or one that arrives twice, therefore changes nothing.
 """
 
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagebasket.folders import pin
 from wagebasket.functions.exact import divide_rounded
 from wagebasket.functions.predicates import not_null
+from wagebasket.operators.joins import without_known
 from wagebasket.plans import facts
 from wagebasket.plans.annual import PRICE_KEY, value_totals
 from wagebasket.plans.revisions import RECENCY, latest_revisions, newer_revisions
-from wagebasket.sources.schemas import QUOTE_COLUMNS
+from wagebasket.sources.schemas import QUOTE_COLUMNS, SCHEMAS
 from wagebasket.sources.stored import StoredTable
 from wagebasket.streaming.runner import CATCH_UP, Pace, consume_rows
 from wagebasket.streaming.totals import accumulated
 
 _FIRST_LOAD = "delivered"
 
+_REVISED_SCHEMA = StructType(
+    [
+        SCHEMAS["prices"]["id"],
+        *(SCHEMAS["price_revisions"][name] for name in (*QUOTE_COLUMNS, *RECENCY, "withdrawn")),
+    ]
+).add("delivered", "boolean")
+
 
 def _never_revised(quotes: DataFrame) -> DataFrame:
     return quotes.distinct().withColumns(
@@ -30,23 +37,36 @@ def _never_revised(quotes: DataFrame) -> DataFrame:
 
 
 class RevisedPrices:
-    """A stored copy of `prices`, made on first use of `path`, into which revisions are merged."""
+    """A stored copy of the prices into which revisions are merged.
 
-    def __init__(self, path: str, prices: DataFrame):
-        copy = _never_revised(prices.select("id", *QUOTE_COLUMNS)).withColumns(
-            {"withdrawn": F.lit(False), "delivered": F.lit(True)}
-        )
-        self._table = StoredTable(prices.sparkSession, path, copy.schema, ["id"])
-        self._table.upsert(copy, _FIRST_LOAD)
+    Quotes and revisions may come in any order and any batches. Each call is one atomic write of
+    only the rows that change.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = StoredTable(spark, path, _REVISED_SCHEMA, ["id"])
+
+    def add(self, prices: DataFrame) -> None:
+        """Copy in the quotes not delivered before. One that was revised meanwhile stays revised."""
+        quotes = _never_revised(prices.select("id", *QUOTE_COLUMNS))
+        changes = quotes.withColumn("withdrawn", F.lit(False))
+        if self._table.labels():
+            stored = self._table.read()
+            revised_early = stored.where(~F.col("delivered")).join(quotes, "id", "left_semi")
+            changes = without_known(changes, stored, ["id"]).unionByName(
+                revised_early.drop("delivered")
+            )
+        self._store(changes.withColumn("delivered", F.lit(True)))
 
     def merge(self, revisions: DataFrame) -> None:
-        """Apply any set of revisions in one atomic write of only the quotes that change."""
-        stored = self._table.read()
-        known = stored.select("id", *RECENCY, "delivered")
-        changes = newer_revisions(pin(latest_revisions(revisions)), known).withColumn(
-            "delivered", F.coalesce("superseded.delivered", F.lit(False))
-        )
-        self._table.upsert(changes.select(stored.columns), f"merge-{uuid.uuid4().hex}")
+        """Apply the revisions that are newer than what is stored."""
+        known = self._table.read().select("id", *RECENCY, "delivered")
+        changes = newer_revisions(pin(latest_revisions(revisions)), known)
+        delivered = F.coalesce("superseded.delivered", F.lit(False))
+        self._store(changes.withColumn("delivered", delivered))
+
+    def _store(self, changes: DataFrame) -> None:
+        self._table.upsert(changes.select(_REVISED_SCHEMA.names))
 
     def read(self) -> DataFrame:
         """The quotes in force, with their `origin` and the revision they stem from."""

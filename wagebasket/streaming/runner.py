@@ -4,6 +4,7 @@ No stream here has a watermark, because statistics arrive years late and must st
 therefore kept on disk, in RocksDB or in a stored table, and never on the heap.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start at the same time must not see each other's temporary settings.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -48,7 +52,7 @@ def consume_rows(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pac
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=pace.interval)
-    with _state_on_disk(stream.sparkSession):
+    with _starting, _state_on_disk(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.operators.joins import join_null_safe
+from wagebasket.folders import pin
 from wagebasket.sources.stored import StoredTable
 
 TOTALS_SCHEMA = "value_total decimal(38,10), value_count bigint"
@@ -13,7 +13,7 @@ def accumulated(table: StoredTable, increment: DataFrame) -> DataFrame:
     """The totals of `increment`, which has one row per key, plus those stored for the same keys."""
     if not table.labels():
         return increment
-    stored = table.read().select(increment.columns)
-    concerned = join_null_safe(stored, increment.select(table.key), table.key, "left_semi")
+    increment = pin(increment)
+    concerned = table.read_matching(increment.select(table.key)).select(increment.columns)
     amounts = [F.sum(name).alias(name) for name in increment.columns if name not in table.key]
     return increment.unionByName(concerned).groupBy(table.key).agg(*amounts)

@@ -1,6 +1,5 @@
 """The whole study as one resumable run: two marts, then five answers read from them."""
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -9,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket import codes
-from wagebasket.folders import change_stamp
+from wagebasket.parallel import map_concurrently
 from wagebasket.plans import marts, questions
 from wagebasket.sources.stored import StoredTable
-from wagebasket.sources.tables import Sources
+from wagebasket.sources.tables import Sources, short_digest
 
 MART_SOURCES = ("payroll", "industries", "prices", "categories")
 MACRO_SOURCES = ("economies", "countries")
@@ -55,14 +54,18 @@ class Study:
     def answer_questions(self, run: str | None = None) -> dict[str, DataFrame]:
         """Store the five answers and return them by name. Reads only the two stored marts."""
         mart, macro = self.table("wage_price_mart").read(), self.table("macro_mart").read()
+        foods, country = self.scope.foods, self.scope.country_code
         steps = {
             "wage_declines": (questions.wage_declines, mart),
-            "purchasing_power": (questions.purchasing_power, mart, self.scope.foods),
+            "purchasing_power": (questions.purchasing_power, mart, foods),
             "slowest_price_growth": (questions.slowest_price_growth, mart),
             "price_wage_gap": (questions.price_wage_gap, mart),
-            "gdp_growth_ratios": (questions.gdp_growth_ratios, mart, macro, self.scope.country_code),
+            "gdp_growth_ratios": (questions.gdp_growth_ratios, mart, macro, country),
         }
-        return {name: self._produce(name, run, *step) for name, step in steps.items()}
+        answers = map_concurrently(
+            self.spark, lambda name: self._produce(name, run, *steps[name]), steps
+        )
+        return dict(zip(steps, answers))
 
     def run(self, sources: Sources) -> DataFrame:
         """Produce all seven outputs and return the size and the years of each.
@@ -82,10 +85,9 @@ class Study:
         """Check the sources, then name the run. A run ends by storing its summary."""
         names = (*MART_SOURCES, *MACRO_SOURCES)
         sources.require(*names)
-        locations = [sources.location(name) for name in names]
-        inputs = (self.scope, [(path, change_stamp(self.spark, path)) for path in locations])
+        inputs = short_digest((self.scope, sources.fingerprint(*names)))
         finished_runs = len(self.table(_SUMMARY).labels())
-        return f"run-{finished_runs + 1}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:12]}"
+        return f"run-{finished_runs + 1}-{inputs}"
 
     def _produce(
         self, name: str, run: str | None, plan: Callable[..., DataFrame], *inputs: object
