@@ -11,6 +11,7 @@ from tests.builders import code_list, deliver, quote, revision, rows_of, wage, w
 from tests.cross_check import assert_agrees_with_sql
 from tests.interruptions import stopped_while_writing
 from wagebasket.jobs import streams
+from wagebasket.sources.schemas import SourceError
 from wagebasket.streaming.runner import Pace
 
 # Each job, the tables it streams, and the table that it writes last in a batch.
@@ -59,6 +60,13 @@ def test_a_late_quote_between_two_periods_cancels_their_jump(feed):
     assert feed(job, "prices", quote(1, 2011, "100.0000000001")) == []
 
 
+def test_a_new_period_is_compared_with_the_last_and_leaves_older_jumps(feed):
+    job = streams.stream_price_jumps
+    feed(job, "prices", quote(1, 2009, 50), quote(1, 2010, 200), quote(1, 2011, 100))
+    alerts = feed(job, "prices", quote(1, 2015, 75))
+    assert sorted(alert[2].year for alert in alerts) == [2010, 2011, 2015]
+
+
 def test_a_late_return_withdraws_a_decline(feed):
     job = streams.stream_wage_declines
     declines = feed(job, "payroll", wage("A", 2010, 100), wage("A", 2012, 90))
@@ -80,6 +88,15 @@ def test_an_older_revision_does_not_undo_a_withdrawal(feed):
     assert feed(job, "price_revisions", revision(3, missed, day=5)) == []
 
 
+def test_a_stream_accepts_an_empty_folder_but_not_wrong_columns(spark, tmp_path):
+    payroll = tmp_path / "payroll.parquet"
+    payroll.mkdir()
+    assert rows_of(streams.stream_wage_declines(spark, str(tmp_path))) == []
+    spark.range(1).write.mode("append").parquet(str(payroll))
+    with pytest.raises(SourceError, match="payroll_year is missing"):
+        streams.stream_wage_declines(spark, str(tmp_path))
+
+
 def test_a_stream_with_an_interval_waits_for_new_files(spark, tmp_path):
     source_dir = write_sources(tmp_path / "sources", categories=code_list(1))
     arguments = (spark, source_dir, str(tmp_path / "output"), Pace(interval="200 milliseconds"))

@@ -128,6 +128,7 @@ SELECT payroll_year, payroll_quarter, calculation_code,
        avg(wage) FILTER (industry IS NOT NULL) AS plain_mean,
        sum(wage * heads) FILTER (industry IS NOT NULL AND heads > 0)
            / sum(heads) FILTER (industry IS NOT NULL AND heads > 0) AS weighted_mean,
-       100 * abs(total_wage - weighted_mean) <= abs(weighted_mean) AS is_match
+       total_wage = weighted_mean
+           OR round(abs(total_wage / weighted_mean - 1), 14) <= 0.01 AS is_match
 FROM branches WHERE wage IS NOT NULL GROUP BY 1, 2, 3
 """

@@ -1,7 +1,8 @@
 """Streaming jobs.
 
 Each reads the files of a source table that it has not seen yet, updates its stored tables and
-returns their state. Give every job an `output_dir` of its own and reuse it to resume.
+returns their state. It keeps them under `output_dir` in a folder of its own name, and resumes
+when it is given the same `output_dir` again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ def stream_price_intake(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each arriving quote once, with the names of its food and region."""
-    sources, folder = Sources(spark, source_dir), output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_price_intake"
+    sources = Sources(spark, source_dir)
     prices = sources.stream("prices", pace.files_per_batch)
     code_lists = sources.require("categories", "price_regions")
     return as_report(intake.take_in_prices(prices, *code_lists, folder, pace).drop("loaded_at"))
@@ -28,7 +30,8 @@ def stream_annual_prices(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the mean, lowest and highest national price per food and year."""
-    sources, folder = Sources(spark, source_dir), output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_annual_prices"
+    sources = Sources(spark, source_dir)
     prices = sources.stream("prices", pace.files_per_batch)
     return as_report(annual.follow_annual_prices(prices, sources["categories"], folder, pace))
 
@@ -37,7 +40,8 @@ def stream_wage_price_mart(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the wage-price mart from a stream of payroll returns and a stream of quotes."""
-    sources, folder = Sources(spark, source_dir), output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_wage_price_mart"
+    sources = Sources(spark, source_dir)
     payroll, prices = (sources.stream(name, pace.files_per_batch) for name in ("payroll", "prices"))
     mart = IncrementalMart(folder, sources["industries"], sources["categories"])
     mart.follow(payroll, prices, pace)
@@ -48,31 +52,35 @@ def stream_wage_declines(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the list of annual wage falls, dropping those that later returns undo."""
+    folder = f"{output_folder(spark, output_dir)}/stream_wage_declines"
     payroll = Sources(spark, source_dir).stream("payroll", pace.files_per_batch)
-    return as_report(annual.follow_wage_declines(payroll, output_folder(spark, output_dir), pace))
+    return as_report(annual.follow_wage_declines(payroll, folder, pace))
 
 
 def stream_price_jumps(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain alerts for prices that moved by 25% or more from one period to the next."""
+    folder = f"{output_folder(spark, output_dir)}/stream_price_jumps"
     prices = Sources(spark, source_dir).stream("prices", pace.files_per_batch)
-    return alerts.follow_price_jumps(prices, output_folder(spark, output_dir), pace)
+    return alerts.follow_price_jumps(prices, folder, pace)
 
 
 def stream_total_mismatches(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the list of national prices that differ from their regions' mean by over 1%."""
+    folder = f"{output_folder(spark, output_dir)}/stream_total_mismatches"
     prices = Sources(spark, source_dir).stream("prices", pace.files_per_batch)
-    return alerts.follow_total_mismatches(prices, output_folder(spark, output_dir), pace)
+    return alerts.follow_total_mismatches(prices, folder, pace)
 
 
 def stream_revised_prices(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the annual national prices under a stream of revisions to the quotes."""
-    sources, folder = Sources(spark, source_dir), output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_revised_prices"
+    sources = Sources(spark, source_dir)
     prices, categories = sources.require("prices", "categories")
     corrections = sources.stream("price_revisions", pace.files_per_batch)
     return as_report(revisions.follow_revised_prices(prices, corrections, categories, folder, pace))

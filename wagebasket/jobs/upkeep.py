@@ -98,10 +98,11 @@ def refresh_mart(
     """Store the mart as of a cut-off date, add all later rows to it, and show what changed."""
     sources = Sources(spark, source_dir)
     payroll, industries, prices, categories = sources.require(*MART_SOURCES)
-    mart = IncrementalMart(output_folder(spark, output_dir), industries, categories)
+    folder = f"{output_folder(spark, output_dir)}/refresh_mart"
+    mart = IncrementalMart(folder, industries, categories)
     first_load = f"before-{cutoff}-{sources.fingerprint(*MART_SOURCES)}"
     if mart.table.labels()[:1] not in ([], [first_load]):
-        raise ValueError(f"{output_dir} holds a mart of other sources or of another cut-off")
+        raise ValueError(f"{folder} holds a mart of other sources or of another cut-off")
 
     is_early = F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     mart.take_in(payroll.where(is_early), prices.where(is_early), first_load)

@@ -22,7 +22,7 @@ class Limits:
     They choose between plans and never change a result.
     """
 
-    group_rows: int = 1_000_000
+    group_rows: int = 250_000
     broadcast_bytes: int = 64 * 2**20
 
 

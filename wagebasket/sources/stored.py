@@ -3,7 +3,6 @@
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +15,9 @@ from wagebasket.operators.skew import join_side
 
 _FULL, _APPENDED, _UPSERTED = "full", "appended", "upserted"
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
-_CLEARED = "_cleared"
+
+# An upsert stores two more columns: whether a row only clears its key, and the write's number.
+_CLEARED, _NUMBER = "_cleared", "_number"
 
 
 class _Version(NamedTuple):
@@ -62,6 +63,7 @@ class StoredTable:
         self.key = list(key)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._upserts_per_rewrite = upserts_per_rewrite
+        self._known_versions: list[_Version] | None = None
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
@@ -85,10 +87,6 @@ class StoredTable:
         upserts = [version for version in versions if version.kind == _UPSERTED]
         return self._overlay(rows, upserts) if upserts else rows
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted` in all of its columns."""
-        return join_null_safe(self.read(), join_side(wanted), wanted.columns, "left_semi")
-
     def rows_written(self, label: str) -> DataFrame:
         """The rows of the write labelled `label`. A cleared key shows as a row of nulls."""
         return self._scan([version for version in self._versions() if version.label == label])
@@ -125,18 +123,14 @@ class StoredTable:
         if cleared is not None:
             marks = cleared.select(*self.key, F.lit(True).alias(_CLEARED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._write(changes, _UPSERTED, label)
+        self._write(changes.withColumn(_NUMBER, F.lit(self._next_number())), _UPSERTED, label)
 
     def _overlay(self, rows: DataFrame, upserts: list[_Version]) -> DataFrame:
-        schema = StructType(list(rows.schema)).add(_CLEARED, "boolean")
-        numbered = [
-            self._scan([version], schema).withColumn("_number", F.lit(version.number))
-            for version in upserts
-        ]
-        changes = latest = reduce(DataFrame.unionByName, numbered)
+        schema = StructType(list(rows.schema)).add(_CLEARED, "boolean").add(_NUMBER, "integer")
+        changes = latest = self._scan(upserts, schema)
         if len(upserts) > 1:
-            newest = F.max("_number").over(Window.partitionBy(self.key))
-            latest = changes.withColumn("_newest", newest).where("_number = _newest")
+            is_newest = F.col(_NUMBER) == F.max(_NUMBER).over(Window.partitionBy(self.key))
+            latest = changes.withColumn("_is_newest", is_newest).where("_is_newest")
         untouched = join_null_safe(rows, join_side(changes.select(self.key)), self.key, "left_anti")
         return untouched.unionByName(latest.where(~F.col(_CLEARED)).select(rows.columns))
 
@@ -149,15 +143,22 @@ class StoredTable:
         label = label or "unlabelled"
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label has only letters, digits, '_' and '-', unlike {label!r}")
-        number = max((version.number for version in self._versions()), default=0) + 1
-        version = _Version(number, kind, label, attempt=uuid.uuid4().hex[:8])
+        version = _Version(self._next_number(), kind, label, attempt=uuid.uuid4().hex[:8])
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        earlier, self._known_versions = self._versions(), None
         writer.parquet(self._location(version))
+        self._known_versions = [*earlier, version]
         if kind == _FULL:
             self._schema = rows.schema
 
     def _versions(self) -> list[_Version]:
-        return sorted(map(_Version.parse, subfolders_with(self.spark, self.path, "_SUCCESS")))
+        """The finished writes. The writer knows them, which spares a long stream the listing."""
+        return self._known_versions or sorted(
+            map(_Version.parse, subfolders_with(self.spark, self.path, "_SUCCESS"))
+        )
+
+    def _next_number(self) -> int:
+        return max((version.number for version in self._versions()), default=0) + 1
 
     def _location(self, version: _Version) -> str:
         return f"{self.path}/{version.folder}"

@@ -1,6 +1,7 @@
 """Access to the source tables."""
 
 import hashlib
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,10 @@ from wagebasket.sources.schemas import SCHEMAS, SourceError, conform
 _CATALOG_PREFIX = "catalog:"
 
 
+class _NoFilesYet(SourceError):
+    """A table's folder is empty, which only a stream can wait out."""
+
+
 class Sources:
     """The source tables at `location`.
 
@@ -33,7 +38,9 @@ class Sources:
             try:
                 delivered = read(self._address(name))
             except AnalysisException as error:
-                raise SourceError(f"Source table {name} cannot be read: {error}") from error
+                no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+                problem = _NoFilesYet if no_files else SourceError
+                raise problem(f"Source table {name} cannot be read: {error}") from error
             self._checked[name] = conform(delivered, name)
         return self._checked[name]
 
@@ -47,6 +54,8 @@ class Sources:
         """Table `name` as a stream of its present and future files."""
         if self._in_catalog:
             raise SourceError(f"Source table {name} can be streamed only from a folder")
+        with suppress(_NoFilesYet):
+            self.require(name)
         address = self._address(name)
         if is_file(self.spark, address):
             # A file stream takes a folder or a pattern, so a lone file is written as a pattern.

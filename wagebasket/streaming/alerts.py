@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from wagebasket.folders import pin
 from wagebasket.functions.predicates import not_null
+from wagebasket.operators.joins import join_null_safe
+from wagebasket.operators.skew import join_side
 from wagebasket.plans import reconciliation
 from wagebasket.plans.facts import SERIES_KEY
 from wagebasket.plans.shifts import POINT_KEY, price_jumps, price_points
@@ -22,17 +24,19 @@ def follow_price_jumps(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
     """Keep `price_jumps`, the large moves between a series' consecutive periods, and return it.
 
     A late quote can land between any two periods, so the totals per period are stored as a table
-    in which its neighbours can be found. Only the series that a batch touches are judged again.
+    in which its neighbours can be found. A series is judged again only from its first change on.
     """
     spark = prices.sparkSession
     points = StoredTable(spark, f"{folder}/price_points", price_points(prices).schema, POINT_KEY)
-    alerts = StoredTable(spark, f"{folder}/price_jumps", _JUMP_SCHEMA, SERIES_KEY)
+    alerts = StoredTable(spark, f"{folder}/price_jumps", _JUMP_SCHEMA, POINT_KEY)
 
     def store(batch: DataFrame, label: str) -> None:
         points.upsert(accumulated(points, price_points(batch)), label)
         if alerts.labels():
-            concerned = pin(points.rows_written(label).select(*SERIES_KEY).distinct())
-            alerts.upsert(price_jumps(points.read_matching(concerned)), label, cleared=concerned)
+            recent = _from_before_changes(points.read(), points.rows_written(label))
+            # The first recent point of a series has no predecessor here, so its alert must stay.
+            outdated = join_null_safe(alerts.read(), recent.where("reopened"), POINT_KEY, "semi")
+            alerts.upsert(price_jumps(recent), label, cleared=outdated)
         else:
             alerts.upsert(price_jumps(points.read()), label)
 
@@ -40,6 +44,18 @@ def follow_price_jumps(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
     return alerts.read()
 
 
+def _from_before_changes(points: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each changed series' points, `reopened` from its first change on, and the one before."""
+    series, moment = list(SERIES_KEY), F.col("date_from")
+    changes = pin(changed.groupBy(series).agg(F.min(moment).alias("first_change")))
+    history = join_null_safe(points, join_side(changes), series, "inner").select(
+        *points.columns, (moment >= F.col("first_change")).alias("reopened")
+    )
+    start = F.coalesce(F.max(F.when(~F.col("reopened"), moment)), F.min(moment))
+    starts = join_side(pin(history.groupBy(series).agg(start.alias("start"))))
+    return pin(join_null_safe(history, starts, series, "inner").where("date_from >= start"))
+
+
 def follow_total_mismatches(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep `total_mismatches`, the national prices at odds with their regions, and return it.
 
