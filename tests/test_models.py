@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import code_list, exact, quote, rows_of, sorted_rows, table
-from tests.cross_check import run_sql
+from tests.cross_check import assert_same_rows, run_sql
 from wagebasket.jobs import basket as basket_jobs
-from wagebasket.jobs import stages_sql
+from wagebasket.jobs import common_sql, stages_sql
+from wagebasket.jobs import monthly as monthly_jobs
+from wagebasket.jobs import regional as regional_jobs
 from wagebasket.operators.clustering import k_means
 from wagebasket.operators.regression import correlation, fit_plane
 from wagebasket.plans import forecasts, monthly, regional, shifts
@@ -171,6 +173,33 @@ def test_forecasts_beat_the_last_price_without_seeing_the_year(spark, sample_dir
     assert real.forecast_price.equals(altered.forecast_price)
 
 
+def test_every_eligible_month_has_a_forecast(spark, awkward_dir):
+    expected = f"""
+        WITH {common_sql.MONTHLY}
+        SELECT category_code, month_start, price / 100 AS actual_price, last / 100 AS baseline_price
+        FROM months JOIN (
+            SELECT category_code, arg_max(price, month_start) AS last
+            FROM months WHERE year(month_start) < 2018 GROUP BY 1 HAVING count(*) >= 24
+        ) USING (category_code)
+        WHERE year(month_start) = 2018
+    """
+    usable = monthly_jobs.price_forecast(spark, awkward_dir).where(
+        "forecast_price > 0 AND forecast_price < double('infinity')"
+    )
+    assert_same_rows(usable.drop("forecast_price"), run_sql(expected, awkward_dir))
+
+
+def test_every_series_priced_in_both_years_has_a_fall_risk(spark, awkward_dir):
+    expected = f"""
+        WITH {common_sql.REGIONAL}
+        SELECT category_code, region_code, price < price0 AS fell
+        FROM regional_steps WHERE year = 2018 AND year0 = 2017
+    """
+    risks = regional_jobs.price_fall_risk(spark, awkward_dir)
+    usable = risks.where("fall_probability BETWEEN 0 AND 1")
+    assert_same_rows(usable.drop("fall_probability"), run_sql(expected, awkward_dir))
+
+
 def test_forecasts_need_two_years_of_prices_but_not_every_season(spark):
     summers = {12 * year + month: 4 for year in range(8) for month in (5, 6, 7)}
     series = {1: summers | {96: 5, 108: 6}, 2: dict.fromkeys(range(73, 100), 4)}

@@ -9,7 +9,7 @@ from wagebasket.jobs.common import (
     mart_of,
     national_mart_of,
 )
-from wagebasket.operators.skew import all_partitions
+from wagebasket.operators.skew import partitions_before_fan_out
 from wagebasket.plans import basket, marts
 from wagebasket.sources.tables import Sources
 
@@ -61,5 +61,5 @@ def price_pattern_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def _mart_by_food(sources: Sources) -> DataFrame:
     """The mart, partitioned by food before the industries multiply its rows."""
     prices, wages = annual_tables_of(sources, reused=True)
-    by_food = prices.repartition(all_partitions(sources.spark), "category_code")
+    by_food = prices.repartition(partitions_before_fan_out(prices), "category_code")
     return marts.align_on_year(by_food, wages)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -62,12 +62,12 @@ def join_side(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return Measured.of(rows).join_side(limits)
 
 
-def all_partitions(spark: SparkSession) -> int:
+def partitions_before_fan_out(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> int:
     """The number of partitions to state for rows that a join is about to multiply.
 
-    Left to itself, Spark would merge the partitions to suit the small input.
+    Left to itself, Spark would merge the partitions to suit the small input and leave cores idle.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // limits.group_rows)
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limits: Limits) -> Measured:

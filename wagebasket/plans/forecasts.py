@@ -19,57 +19,87 @@ HELD_OUT_YEAR = 2018
 
 _FOOD = "category_code"
 
-# The current level of a price is the median of this many of its latest months.
-_LEVEL_MONTHS = 5
+# A food is expected to keep this share of the lead that its long-run drift has over other foods.
+_DRIFT_PERSISTENCE = 0.5
 
-# A price is assumed to keep its drift for at most this many months after it was last seen.
-_DRIFT_MONTHS = 24
+# A price is extrapolated for at most this many months after its last known level.
+_TREND_MONTHS = 24
 
-# Signals are log changes. Limiting them keeps misplaced decimal points from steering the fit.
+# Limits on log changes, which keep misplaced decimal points from steering the models.
+_MONTHLY_LIMIT = 0.05
 _SIGNAL_LIMIT = 0.2
 
 
 def price_forecast(
     monthly: DataFrame, year: int = HELD_OUT_YEAR, min_months: int = 24
 ) -> DataFrame:
-    """Forecast the monthly prices of `year` from each food's earlier level, drift and seasons.
+    """Forecast the monthly prices of `year` from the months before it.
 
-    `baseline_price`, the last earlier price, is the naive forecast that this one has to beat.
+    Each food starts from its recent level, moves at the recent pace of the whole market plus part
+    of its own drift, and follows its own seasons. `baseline_price`, the last earlier price, is the
+    naive forecast that this one has to beat.
     """
+    january = year * 12
     priced = pin(monthly.where(PRICE.value > 0))
-    calendar_month = month_of_year(F.col("month"))
-    newest_first = F.sort_array(F.collect_list(F.struct("month", "level", "avg_price")), asc=False)
-    models = (
-        seasonally_adjusted(priced.where(F.col("month") < year * 12))
-        .groupBy(_FOOD, "drift")
-        .agg(
-            newest_first.alias("history"),
-            F.map_from_entries(F.collect_set(F.struct(calendar_month, "season"))).alias("seasons"),
-        )
-        .where(F.size("history") >= min_months)
+    foods = pin(_food_states(priced.where(F.col("month") < january), min_months))
+
+    own_pace = _DRIFT_PERSISTENCE * F.col("drift")
+    # A mean of decimals does not depend on the order of the rows.
+    shared_pace = _limited(F.col("recent_pace") - own_pace, _MONTHLY_LIMIT).cast("decimal(13,12)")
+    market = foods.where(F.col("last_month") >= january - 3).agg(F.avg(shared_pace).cast("double"))
+    pace = F.coalesce(own_pace + market.scalar(), "drift")
+
+    horizon = F.least(F.col("month") - F.col("level_month"), F.lit(_TREND_MONTHS))
+    season = F.coalesce(F.try_element_at("seasons", month_of_year(F.col("month"))), F.lit(0.0))
+    return (
+        priced.where(F.col("month").between(january, january + 11))
+        .join(foods, _FOOD)
         .select(
             _FOOD,
-            "drift",
-            "seasons",
-            F.col("history")[0].alias("latest"),
-            array_median(F.slice("history.level", 1, _LEVEL_MONTHS)).alias("level"),
+            first_of_month(),
+            PRICE.value.alias("actual_price"),
+            F.col("last_price").alias("baseline_price"),
+            F.exp(F.col("log_level") + pace * horizon + season).alias("forecast_price"),
         )
     )
-    drifted_until = F.least("month", F.col("latest.month") + _DRIFT_MONTHS)
-    season = F.coalesce(F.try_element_at("seasons", calendar_month), F.lit(0.0))
+
+
+def _food_states(history: DataFrame, min_months: int) -> DataFrame:
+    """Each food's drift and seasons, and its level and monthly pace in its last priced months."""
+    newest_first = F.sort_array(F.collect_list(F.struct("month", "level", "avg_price")), asc=False)
+    seasons = F.collect_set(F.struct(month_of_year(F.col("month")), "season"))
+
+    def level(skipped: int, months: int) -> Column:
+        return array_median(F.slice("points.level", skipped + 1, months))
+
+    def month(skipped: int) -> Column:
+        return F.get("points.month", skipped)
+
     return (
-        priced.where(F.col("month").between(year * 12, year * 12 + 11))
-        .join(models, _FOOD)
+        seasonally_adjusted(history)
+        .groupBy(_FOOD, "drift")
+        .agg(newest_first.alias("points"), F.map_from_entries(seasons).alias("seasons"))
+        .where(F.size("points") >= min_months)
         .select(
             _FOOD,
-            first_of_month(),
-            PRICE.value.alias("actual_price"),
-            F.col("latest.avg_price").alias("baseline_price"),
-            F.exp(F.col("level") + F.col("drift") * drifted_until + season).alias("forecast_price"),
+            "drift",
+            "seasons",
+            month(0).alias("last_month"),
+            F.get("points.avg_price", 0).alias("last_price"),
+            month(2).alias("level_month"),
+            (level(0, 5) + F.col("drift") * month(2)).alias("log_level"),
+            (F.col("drift") + (level(0, 3) - level(3, 3)) / (month(1) - month(4))).alias(
+                "recent_pace"
+            ),
         )
     )
 
 
+def _limited(change: Column, limit: float) -> Column:
+    """A change cut off at plus and minus `limit`; zero if it is unknown."""
+    return F.least(F.greatest(F.coalesce(change, F.lit(0.0)), F.lit(-limit)), F.lit(limit))
+
+
 def price_fall_risk(
     prices: DataFrame, categories: DataFrame, regions: DataFrame, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
@@ -77,18 +107,22 @@ def price_fall_risk(
 
     One logistic regression over all foods and regions learns from the falls of the earlier years.
     """
-    first_half = F.month("date_from") <= 6
-    tilt = F.log(_positive_mean(~first_half)) - F.log(_positive_mean(first_half))
-    cases = pin(_fall_cases(regional_prices(prices, categories, regions, tilt.alias("tilt"))))
+    moves = [_move_into(3).alias("summer_move"), _move_into(4).alias("autumn_move")]
+    cases = pin(_fall_cases(regional_prices(prices, categories, regions, *moves)))
     log_odds = _fit_log_odds(cases.where(F.col("next_year") < year))
     return cases.where(F.col("next_year") == year).select(
         *SERIES_KEY, "fell", (1 / (1 + F.exp(-log_odds))).alias("fall_probability")
     )
 
 
-def _positive_mean(selected: Column) -> Column:
-    value = F.when(selected & (F.col("value") > 0), F.col("value"))
-    return unrounded_mean(F.sum(value), F.count(value))
+def _move_into(quarter: int) -> Column:
+    """Aggregate: the log change of the mean positive quote from the quarter before."""
+
+    def log_mean(number: int) -> Column:
+        value = F.when((F.quarter("date_from") == number) & (F.col("value") > 0), F.col("value"))
+        return F.log(unrounded_mean(F.sum(value), F.count(value)))
+
+    return log_mean(quarter) - log_mean(quarter - 1)
 
 
 def _fall_cases(regional: DataFrame) -> DataFrame:
@@ -102,7 +136,7 @@ def _fall_cases(regional: DataFrame) -> DataFrame:
         return F.col(column) - F.lag(column).over(history)
 
     def above_usual(column: str) -> Column:
-        return F.col(column) - F.avg(column).over(before_now)
+        return F.col(column) - F.percentile(column, 0.5).over(before_now)
 
     compared = (
         regional.repartition(_FOOD)
@@ -111,29 +145,27 @@ def _fall_cases(regional: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "food_growth": F.median("growth").over(all_regions),
-                "food_tilt": F.median("tilt").over(all_regions),
+                "summer_move": F.median("summer_move").over(all_regions),
+                "autumn_move": F.median("autumn_move").over(all_regions),
                 "markup": F.col("log_price") - F.median("log_price").over(all_regions),
             }
         )
     )
     signals = [
-        # The food's growth: this year, the year before, and in the long run.
-        F.col("food_growth"),
-        F.lag("food_growth").over(history),
-        F.avg("food_growth").over(until_now),
-        # A price that sank during the year starts the next one below its own mean.
-        above_usual("food_tilt"),
+        # How much the food gains in a usual year.
+        F.percentile("food_growth", 0.5).over(until_now),
+        # A price that sank late in the year starts the next one below its own mean.
+        above_usual("summer_move"),
+        above_usual("autumn_move"),
         # A region that was unusually dear tends to fall back into line.
         above_usual("markup"),
     ]
-    limit = F.lit(_SIGNAL_LIMIT)
-    limited = [F.least(F.greatest(F.coalesce(s, F.lit(0.0)), -limit), limit) for s in signals]
     next_year = F.lead("year").over(history)
     return compared.select(
         *SERIES_KEY,
         F.when(next_year == F.col("year") + 1, next_year).alias("next_year"),
         (F.lead("avg_price").over(history) < PRICE.value).alias("fell"),
-        F.array(limited).alias("signals"),
+        F.array([_limited(signal, _SIGNAL_LIMIT) for signal in signals]).alias("signals"),
     ).where(not_null("next_year"))
 
 

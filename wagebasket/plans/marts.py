@@ -9,7 +9,7 @@ from wagebasket.functions.exact import FIGURE, to_figure
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_calendar, join_null_safe, join_skewed
 from wagebasket.operators.series import covered_years
-from wagebasket.operators.skew import all_partitions
+from wagebasket.operators.skew import partitions_before_fan_out
 from wagebasket.parallel import map_concurrently
 from wagebasket.plans.annual import PRICE_KEY, WAGE_KEY, annual_prices, annual_wages
 from wagebasket.plans.facts import is_total_wage
@@ -52,9 +52,10 @@ def sorted_mart(prices: DataFrame, wages: DataFrame) -> DataFrame:
     """`align_on_year` in the mart's storage order.
 
     The prices are split into ranges before the industries multiply them. That already satisfies
-    the sort, so the much larger mart itself is not shuffled.
+    the sort, so the much larger mart itself is not shuffled. Both inputs are read more than
+    once, so they should be pinned or stored.
     """
-    ranges = prices.repartitionByRange(all_partitions(prices.sparkSession), *PRICE_KEY)
+    ranges = prices.repartitionByRange(partitions_before_fan_out(prices), *PRICE_KEY)
     mart = align_on_year(ranges, wages)
     return mart.orderBy(*PRICE_KEY, F.asc_nulls_last("industry_branch_code"))
 
