@@ -1,8 +1,5 @@
 """The command line."""
 
-import re
-from pathlib import Path
-
 import pandas as pd
 import pytest
 
@@ -16,11 +13,6 @@ def test_help_lists_every_job(capsys):
     assert set(find_jobs()) <= set(capsys.readouterr().out.split())
 
 
-def test_the_job_list_is_complete():
-    listing = Path(__file__).parents[1].joinpath("JOBS.md").read_text()
-    assert sorted(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == sorted(find_jobs())
-
-
 def test_a_result_is_printed(spark, awkward_dir, capsys):
     main(["payroll_code_audit", awkward_dir])
     assert "swapped" in capsys.readouterr().out

@@ -12,7 +12,7 @@ from tests.awkward_tables import awkward_tables
 from tests.builders import quote, rows_of, sorted_rows, table
 from tests.cross_check import run_sql
 from wagebasket.jobs import quotes as jobs
-from wagebasket.operators.skew import Limits
+from wagebasket.operators.sizing import Limits
 from wagebasket.plans import quotes
 
 

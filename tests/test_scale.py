@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import sorted_rows
 from tests.cross_check import assert_agrees_with_sql
+from wagebasket.folders import pin
 from wagebasket.jobs import find_jobs
 from wagebasket.jobs.common import as_report
 from wagebasket.operators.joins import join_skewed
 from wagebasket.operators.ordering import running_total
-from wagebasket.operators.skew import Limits
+from wagebasket.operators.sizing import Limits
 from wagebasket.plans import marts, quotes, revisions, shifts
 from wagebasket.sources.tables import Sources
 from wagebasket.study import MART_SOURCES
@@ -59,6 +60,16 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, like_a_large_r
     assert max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize("hot_key", [1, None])
+def test_a_salted_join_also_spreads_copies_and_null_keys(spark, like_a_large_run, hot_key):
+    copies = spark.range(1000, numPartitions=40).select(F.lit(hot_key).cast("long").alias("id"))
+    limits = Limits(group_rows=20, broadcast_bytes=0)
+    joined = join_skewed(pin(copies), spark.range(3), ["id"], "left", limits)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) < 1000 / 3
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark, like_a_large_run, plan_of):
     def join_names_of(length):
         names = spark.range(3).withColumn("name", F.repeat(F.lit("x"), length))

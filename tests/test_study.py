@@ -10,6 +10,7 @@ from tests.awkward_tables import awkward_tables
 from tests.builders import deliver, quote, wage, write_sources
 from tests.cross_check import assert_agrees_with_sql
 from tests.interruptions import stopped_while_writing
+from wagebasket.jobs import find_jobs
 from wagebasket.jobs import study as jobs
 from wagebasket.jobs.common import as_report
 from wagebasket.sources.schemas import SourceError
@@ -54,6 +55,36 @@ def test_a_missing_source_is_refused_before_anything_is_written(spark, tmp_path)
     assert not (tmp_path / "study").exists()
 
 
+@pytest.fixture(scope="module")
+def stored_marts(spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("marts")
+    jobs.macro_mart(spark, awkward_dir, str(folder))
+    return f"marts:{folder}"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "wage_declines",
+        "purchasing_power",
+        "slowest_price_growth",
+        "price_wage_gap",
+        "gdp_growth_ratios",
+        "category_industry_gaps",
+        "price_change_contributions",
+        "europe_comparison",
+    ],
+)
+def test_the_stored_marts_alone_give_the_same_answer(spark, awkward_dir, stored_marts, name):
+    job = find_jobs()[name]
+    assert assert_agrees_with_sql(job, job(spark, stored_marts), awkward_dir) > 0
+
+
+def test_a_job_that_needs_the_facts_refuses_the_stored_marts(spark, stored_marts):
+    with pytest.raises(SourceError, match="needs the source tables"):
+        find_jobs()["annual_wages"](spark, stored_marts)
+
+
 def test_marts_are_stored_in_order_and_as_decimals(spark, settings, awkward_dir, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     jobs.macro_mart(spark, awkward_dir, str(tmp_path))

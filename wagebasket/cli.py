@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("source_dir", help="the folder of the source tables, or catalog:DATABASE")
+    common.add_argument("source_dir", help="a source folder, catalog:DATABASE or marts:FOLDER")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     common.add_argument("--export", metavar="FOLDER", help="write the whole result to a new folder")

@@ -4,6 +4,9 @@ A job takes a session and the folder of the source tables and returns its result
 place of decimals. A job that stores tables also takes an `output_dir`; without one it writes to a
 new folder under `spark.checkpoint.dir` that is removed when the application ends.
 
+A job that needs only the marts also accepts `marts:FOLDER` in place of the source tables, and then
+reads the marts that a study stored there.
+
 Each `*_sql` module states the results of the module beside it as DuckDB queries, which the tests
 use as a second opinion.
 """
@@ -22,6 +25,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     for entry in pkgutil.iter_modules(__path__, prefix=f"{__name__}."):
         module = importlib.import_module(entry.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]:
+            leading = list(inspect.signature(function).parameters)[:2]
+            if leading == ["spark", "source_dir"] and not name.startswith("_"):
                 found[name] = function
     return found

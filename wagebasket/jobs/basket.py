@@ -2,15 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.jobs.common import (
-    annual_prices_of,
-    annual_tables_of,
-    as_report,
-    mart_of,
-    national_mart_of,
-)
-from wagebasket.operators.skew import partitions_before_fan_out
-from wagebasket.plans import basket, marts
+from wagebasket.jobs.common import annual_prices_of, as_report
+from wagebasket.mart_views import DerivedMarts, marts_at
+from wagebasket.plans import basket
 from wagebasket.sources.tables import Sources
 
 
@@ -21,45 +15,38 @@ def annual_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_growth_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order all foods by their mean yearly price growth, and add the compound rate."""
-    return as_report(basket.price_growth_ranking(national_mart_of(Sources(spark, source_dir))))
+    return as_report(basket.price_growth_ranking(marts_at(spark, source_dir).national()))
 
 
 def basket_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the years in which a food has no price and so drops out of the national mean."""
     sources = Sources(spark, source_dir)
-    return basket.basket_gaps(mart_of(sources), sources["categories"])
+    return basket.basket_gaps(DerivedMarts(sources).whole(), sources["categories"])
 
 
 def chained_food_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chain a food-price index that is blind to pack sizes and to changes of the basket."""
-    return basket.chained_food_index(national_mart_of(Sources(spark, source_dir)))
+    return basket.chained_food_index(marts_at(spark, source_dir).national())
 
 
 def price_change_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attribute each year's growth of the mean price to foods that stayed, entered or left."""
-    mart = national_mart_of(Sources(spark, source_dir), reused=True)
+    mart = marts_at(spark, source_dir).national(reused=True)
     return basket.price_change_contributions(mart)
 
 
 def industry_purchasing_power(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how much of each food each industry's wage bought at both ends of the mart."""
-    mart = _mart_by_food(Sources(spark, source_dir))
+    mart = marts_at(spark, source_dir).by_food()
     return as_report(basket.industry_purchasing_power(mart))
 
 
 def category_industry_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the years in which a food outgrew an industry's wage by over ten points."""
-    mart = _mart_by_food(Sources(spark, source_dir))
+    mart = marts_at(spark, source_dir).by_food()
     return as_report(basket.category_industry_gaps(mart))
 
 
 def price_pattern_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sort the foods into four groups whose prices moved alike over the years."""
-    return basket.price_pattern_clusters(national_mart_of(Sources(spark, source_dir), reused=True))
-
-
-def _mart_by_food(sources: Sources) -> DataFrame:
-    """The mart, partitioned by food before the industries multiply its rows."""
-    prices, wages = annual_tables_of(sources, reused=True)
-    by_food = prices.repartition(partitions_before_fan_out(prices), "category_code")
-    return marts.align_on_year(by_food, wages)
+    return basket.price_pattern_clusters(marts_at(spark, source_dir).national(reused=True))

@@ -1,19 +1,12 @@
-"""Steps that many jobs begin or end with.
-
-An analysis that starts from the sources does not need a stored mart. It gets the part of the mart
-that it reads, built so that each fact table is scanned once.
-"""
+"""Steps that many jobs begin or end with."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from wagebasket.folders import pin
-from wagebasket.parallel import map_concurrently
-from wagebasket.plans import annual, marts
+from wagebasket.plans import annual
 from wagebasket.sources.stored import StoredTable
 from wagebasket.sources.tables import Sources
-from wagebasket.study import MACRO_SOURCES, MART_SOURCES
 
 
 def as_report(result: DataFrame) -> DataFrame:
@@ -33,43 +26,3 @@ def annual_wages_of(sources: Sources) -> DataFrame:
 
 def annual_prices_of(sources: Sources) -> DataFrame:
     return annual.annual_prices(*sources.require("prices", "categories"))
-
-
-def annual_tables_of(sources: Sources, reused: bool = False) -> list[DataFrame]:
-    """The annual prices and wages, pinned if they are to be `reused` within one analysis."""
-    sources.require(*MART_SOURCES)
-    tables = [annual_prices_of(sources), annual_wages_of(sources)]
-    return map_concurrently(sources.spark, pin, tables) if reused else tables
-
-
-def mart_of(sources: Sources) -> DataFrame:
-    """The whole wage-price mart, unsorted and unstored."""
-    return marts.align_on_year(*annual_tables_of(sources, reused=True))
-
-
-def national_mart_of(sources: Sources, reused: bool = False) -> DataFrame:
-    """The rows of the wage-price mart that carry the all-industry wage."""
-    return marts.national_rows(*annual_tables_of(sources, reused))
-
-
-def industry_years_of(sources: Sources) -> DataFrame:
-    """The wage-price mart reduced to one row per industry and year."""
-    return marts.industry_years(*annual_tables_of(sources))
-
-
-def macro_of(sources: Sources) -> DataFrame:
-    """The macro mart, unstored."""
-    economies, countries, *_ = sources.require(*MACRO_SOURCES, *MART_SOURCES)
-    return marts.macro_mart(economies, countries, industry_years_of(sources))
-
-
-def indicators_of(sources: Sources) -> DataFrame:
-    """The macro mart for all years. Joined to the wage-price mart by year, it is the same."""
-    economies, countries = sources.require(*MACRO_SOURCES)
-    return marts.country_indicators(economies, countries, marts.continent_members(countries))
-
-
-def gdp_inputs_of(sources: Sources) -> tuple[DataFrame, DataFrame]:
-    """What a comparison with GDP reads of the two marts."""
-    sources.require(*MART_SOURCES, *MACRO_SOURCES)
-    return national_mart_of(sources), indicators_of(sources)

@@ -2,25 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.jobs.common import (
-    annual_tables_of,
-    as_report,
-    gdp_inputs_of,
-    indicators_of,
-    macro_of,
-)
+from wagebasket.jobs.common import as_report
+from wagebasket.mart_views import DerivedMarts, marts_at
 from wagebasket.plans import gdp, marts
 from wagebasket.sources.tables import Sources
 
 
 def national_growth_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the yearly GDP, wage and food price, and the rates that the GDP ratios divide."""
-    return as_report(gdp.national_growth_rates(*gdp_inputs_of(Sources(spark, source_dir))))
+    return as_report(gdp.national_growth_rates(*marts_at(spark, source_dir).gdp_inputs()))
 
 
 def category_gdp_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Express each food's price growth as a multiple of this and last year's GDP growth."""
-    return as_report(gdp.category_gdp_ratios(*gdp_inputs_of(Sources(spark, source_dir))))
+    return as_report(gdp.category_gdp_ratios(*marts_at(spark, source_dir).gdp_inputs()))
 
 
 def gdp_growth_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,10 +30,11 @@ def gdp_response_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def europe_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank Europe's countries by GDP per head each year, with GDP growth and the latest Gini."""
-    return as_report(gdp.country_comparison(macro_of(Sources(spark, source_dir))))
+    return as_report(gdp.country_comparison(marts_at(spark, source_dir).macro()))
 
 
 def _series_and_national_rates(sources: Sources) -> tuple[DataFrame, DataFrame]:
-    prices, wages = annual_tables_of(sources, reused=True)
-    national = gdp.national_growth_rates(marts.national_rows(prices, wages), indicators_of(sources))
+    derived = DerivedMarts(sources)
+    prices, wages = derived.annual_tables(reused=True)
+    national = gdp.national_growth_rates(marts.national_rows(prices, wages), derived.indicators())
     return gdp.yearly_rates(wages, prices), national

@@ -7,14 +7,8 @@ from wagebasket import codes
 from wagebasket.folders import pin
 from wagebasket.functions.exact import RAW_VALUE, divide_rounded, percent_change, rounded_mean
 from wagebasket.functions.predicates import not_null
-from wagebasket.jobs.common import (
-    annual_prices_of,
-    annual_wages_of,
-    as_report,
-    gdp_inputs_of,
-    mart_of,
-    national_mart_of,
-)
+from wagebasket.jobs.common import annual_prices_of, annual_wages_of, as_report
+from wagebasket.mart_views import marts_at
 from wagebasket.operators import series
 from wagebasket.operators.joins import join_calendar
 from wagebasket.plans import annual, audits, cleaning, facts, gdp, questions, reconciliation
@@ -174,33 +168,33 @@ def consecutive_year_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ten_slowest_growing_foods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name the ten foods whose prices grew least, to show how clear the winner's lead is."""
-    mart = national_mart_of(Sources(spark, source_dir))
+    mart = marts_at(spark, source_dir).national()
     return as_report(questions.slowest_price_growth(mart, k=10))
 
 
 def units_per_national_wage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Divide the national wage by every food's price in every year; null for a price of zero."""
     units = divide_rounded(SALARY.value, PRICE.value, places=0).alias("purchasable_units")
-    mart = national_mart_of(Sources(spark, source_dir))
+    mart = marts_at(spark, source_dir).national()
     return as_report(mart.where(facts.is_total_wage()).select(*PRICE_KEY, units))
 
 
 def food_cost_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show what one unit of each food costs in thousandths of each industry's monthly wage."""
     share = divide_rounded(PRICE.value * 1000, SALARY.value).alias("wage_per_mille")
-    return as_report(mart_of(Sources(spark, source_dir)).select(*MART_KEY, share))
+    return as_report(marts_at(spark, source_dir).whole().select(*MART_KEY, share))
 
 
 def food_ratio_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Say for each food and year whether its price moved faster than GDP, slower or against it."""
-    ratios = gdp.category_gdp_ratios(*gdp_inputs_of(Sources(spark, source_dir)))
+    ratios = gdp.category_gdp_ratios(*marts_at(spark, source_dir).gdp_inputs())
     columns = ("price_vs_gdp_growth", "price_vs_gdp_growth_lag")
     return as_report(questions.classify_growth_ratio(ratios, columns))
 
 
 def mart_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count rows, nulls and different values in each column of the wage-price mart."""
-    return audits.profile_tables({"wage_price_mart": mart_of(Sources(spark, source_dir))})
+    return audits.profile_tables({"wage_price_mart": marts_at(spark, source_dir).whole()})
 
 
 def _dated_wages(sources: Sources) -> DataFrame:

@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.folders import output_folder
-from wagebasket.jobs.common import as_report, macro_of
+from wagebasket.jobs.common import as_report
+from wagebasket.mart_views import marts_at
 from wagebasket.plans import marts
 from wagebasket.sources.catalog import drop_mart, save_mart
 from wagebasket.sources.tables import Sources
@@ -31,7 +32,7 @@ def republish_macro_mart(
     table = table or _unused_name("macro_mart")
     drop_mart(spark, table)
     path = f"{output_folder(spark, output_dir)}/macro_mart"
-    return as_report(save_mart(macro_of(Sources(spark, source_dir)), table, path))
+    return as_report(save_mart(marts_at(spark, source_dir).macro(), table, path))
 
 
 def _unused_name(prefix: str) -> str:

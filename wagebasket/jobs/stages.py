@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket import codes
 from wagebasket.functions.predicates import not_null
-from wagebasket.jobs.common import (
-    as_report,
-    gdp_inputs_of,
-    indicators_of,
-    industry_years_of,
-    mart_of,
-    national_mart_of,
-)
+from wagebasket.jobs.common import as_report
+from wagebasket.mart_views import DerivedMarts, marts_at
 from wagebasket.operators import series
 from wagebasket.plans import marts, questions
 from wagebasket.plans.facts import GDP, PRICE, SALARY
@@ -20,17 +14,17 @@ from wagebasket.sources.tables import Sources
 
 def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the wage-price mart without storing it."""
-    return as_report(mart_of(Sources(spark, source_dir)))
+    return as_report(marts_at(spark, source_dir).whole())
 
 
 def mart_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the years that have both wages and prices."""
-    return series.covered_years(industry_years_of(Sources(spark, source_dir)))
+    return series.covered_years(marts_at(spark, source_dir).industry_years())
 
 
 def mart_end_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name the two years between which purchasing power is compared."""
-    return series.boundary_years(industry_years_of(Sources(spark, source_dir)))
+    return series.boundary_years(marts_at(spark, source_dir).industry_years())
 
 
 def european_countries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,80 +34,81 @@ def european_countries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def european_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the macro mart's indicators for all years, also those without wages or prices."""
-    return as_report(indicators_of(Sources(spark, source_dir)).where(not_null("year")))
+    indicators = DerivedMarts(Sources(spark, source_dir)).indicators()
+    return as_report(indicators.where(not_null("year")))
 
 
 def staple_purchasing_power(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the bread and milk that the national wage bought in every year of the mart."""
-    mart = national_mart_of(Sources(spark, source_dir), reused=True)
+    mart = marts_at(spark, source_dir).national(reused=True)
     years = series.covered_years(mart)
     return as_report(questions.affordable_units(mart, codes.STAPLE_FOODS, years))
 
 
 def food_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Put each food's price beside the earlier price that its growth is measured from."""
-    return as_report(_food_history(Sources(spark, source_dir)))
+    return as_report(_food_history(spark, source_dir))
 
 
 def food_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each food's yearly price change in money, and flag the falls."""
-    return as_report(series.change_flags(_food_history(Sources(spark, source_dir)), PRICE))
+    return as_report(series.change_flags(_food_history(spark, source_dir), PRICE))
 
 
 def food_price_declines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the years in which each food got cheaper, and name the first and the last."""
-    history = _food_history(Sources(spark, source_dir))
+    history = _food_history(spark, source_dir)
     return series.decline_summary(history, ["category_code"], PRICE.value < PRICE.previous)
 
 
 def food_price_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the yearly rates from which each food's mean growth is taken."""
-    return as_report(series.growth_pct(_food_history(Sources(spark, source_dir)), [PRICE]))
+    return as_report(series.growth_pct(_food_history(spark, source_dir), [PRICE]))
 
 
 def mean_food_price_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the mean yearly growth of every food that competes for the slowest."""
-    return as_report(questions.mean_price_growth(national_mart_of(Sources(spark, source_dir))))
+    return as_report(questions.mean_price_growth(marts_at(spark, source_dir).national()))
 
 
 def national_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the national wage and the mean food price of each year."""
-    return as_report(questions.national_series(national_mart_of(Sources(spark, source_dir))))
+    return as_report(questions.national_series(marts_at(spark, source_dir).national()))
 
 
 def yearly_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the lead of price growth over wage growth in every year, also when it is negative."""
-    return as_report(questions.yearly_gaps(national_mart_of(Sources(spark, source_dir))))
+    return as_report(questions.yearly_gaps(marts_at(spark, source_dir).national()))
 
 
 def national_levels_with_gdp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the national wage and food price for the years that also have a GDP row."""
-    mart, macro = gdp_inputs_of(Sources(spark, source_dir))
+    mart, macro = marts_at(spark, source_dir).gdp_inputs()
     return as_report(questions.attach_gdp(questions.national_series(mart), macro))
 
 
 def national_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Put the national wage, food price and GDP beside their preceding values."""
-    return as_report(_national_history(Sources(spark, source_dir)))
+    return as_report(_national_history(spark, source_dir))
 
 
 def same_year_gdp_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the same-year GDP ratios, also for years that have no lagged ones."""
-    history = _national_history(Sources(spark, source_dir))
+    history = _national_history(spark, source_dir)
     ratios = series.growth_ratio(history, [SALARY, PRICE], GDP)
     return as_report(ratios.select("year", "salary_vs_gdp_growth", "price_vs_gdp_growth"))
 
 
 def lagged_gdp_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the ratios to last year's GDP growth, also for years that have no same-year ones."""
-    history = _national_history(Sources(spark, source_dir))
+    history = _national_history(spark, source_dir)
     ratios = series.lagged_growth_ratio(history, [SALARY, PRICE], GDP)
     return as_report(ratios.select("year", "salary_vs_gdp_growth_lag", "price_vs_gdp_growth_lag"))
 
 
-def _food_history(sources: Sources) -> DataFrame:
-    return questions.food_price_history(national_mart_of(sources))
+def _food_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return questions.food_price_history(marts_at(spark, source_dir).national())
 
 
-def _national_history(sources: Sources) -> DataFrame:
-    return questions.national_history(*gdp_inputs_of(sources))
+def _national_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return questions.national_history(*marts_at(spark, source_dir).gdp_inputs())

@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.folders import output_folder
-from wagebasket.jobs.common import (
-    as_report,
-    gdp_inputs_of,
-    industry_years_of,
-    mart_of,
-    national_mart_of,
-)
+from wagebasket.jobs.common import as_report
+from wagebasket.mart_views import marts_at
 from wagebasket.plans import questions
 from wagebasket.sources.tables import Sources
 from wagebasket.study import DEFAULT_SCOPE, MACRO_SOURCES, MART_SOURCES, Scope, Study
@@ -44,36 +39,36 @@ def macro_mart(spark: SparkSession, source_dir: str, output_dir: str | None = No
 
 def wage_declines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the years in which each industry's wage fell, and name the first and the last."""
-    return questions.declines_by_name(industry_years_of(Sources(spark, source_dir)))
+    return questions.declines_by_name(marts_at(spark, source_dir).industry_years())
 
 
 def purchasing_power(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the bread and milk that the national wage bought at both ends of the mart."""
-    return as_report(questions.purchasing_power(mart_of(Sources(spark, source_dir))))
+    return as_report(questions.purchasing_power(marts_at(spark, source_dir).whole()))
 
 
 def slowest_price_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name the food whose price grew least in an average year."""
-    return as_report(questions.slowest_price_growth(national_mart_of(Sources(spark, source_dir))))
+    return as_report(questions.slowest_price_growth(marts_at(spark, source_dir).national()))
 
 
 def price_wage_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the years in which food outgrew the national wage, with both rates and the gap."""
-    return as_report(questions.price_wage_gap(national_mart_of(Sources(spark, source_dir))))
+    return as_report(questions.price_wage_gap(marts_at(spark, source_dir).national()))
 
 
 def significant_gap_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mark the years of `price_wage_gap` in which the gap exceeds ten percentage points."""
-    gaps = questions.price_wage_gap(national_mart_of(Sources(spark, source_dir)))
+    gaps = questions.price_wage_gap(marts_at(spark, source_dir).national())
     return as_report(questions.significant_gap_years(gaps))
 
 
 def gdp_growth_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Express wage and price growth as multiples of this and last year's GDP growth."""
-    return as_report(questions.gdp_growth_ratios(*gdp_inputs_of(Sources(spark, source_dir))))
+    return as_report(questions.gdp_growth_ratios(*marts_at(spark, source_dir).gdp_inputs()))
 
 
 def growth_ratio_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Put each of the `gdp_growth_ratios` in a word: faster, equal, slower or opposite."""
-    ratios = questions.gdp_growth_ratios(*gdp_inputs_of(Sources(spark, source_dir)))
+    ratios = questions.gdp_growth_ratios(*marts_at(spark, source_dir).gdp_inputs())
     return as_report(questions.growth_ratio_labels(ratios))

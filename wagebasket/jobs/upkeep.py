@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.folders import output_folder, pin
-from wagebasket.jobs.common import annual_tables_of, as_report, store
+from wagebasket.jobs.common import as_report, store
+from wagebasket.mart_views import DerivedMarts
 from wagebasket.parallel import map_concurrently
 from wagebasket.plans import annual, cleaning, marts, revisions
 from wagebasket.sources import price_files
@@ -123,5 +124,5 @@ def cleaned_mart(spark: SparkSession, source_dir: str, output_dir: str | None =
     clean = map_concurrently(spark, pin, clean)
     store(marts.sorted_mart(*clean), output_folder(spark, output_dir), "cleaned_mart")
     raw_figures = {f"raw_{name}": F.col("other")[name] for name in ("avg_price", "avg_salary")}
-    compared = marts.side_by_side(*clean, *annual_tables_of(sources))
+    compared = marts.side_by_side(*clean, *DerivedMarts(sources).annual_tables())
     return as_report(compared.withColumns(raw_figures).drop("other"))

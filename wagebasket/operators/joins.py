@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.operators.skew import DEFAULT_LIMITS, Limits, Measured, hot_groups
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, fits_broadcast, hot_groups
+
+# Salting only the hottest keys bounds their broadcast. Any other key is joined as it is, and has at
+# most one row in this many.
+_SALTED_KEYS = 100_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -34,18 +38,17 @@ def join_skewed(
     many tasks as its rows call for, and only its partners in `right` are repeated. Either side
     may be evaluated twice, so pin a side that is expensive.
     """
-    if Measured.of(right).fits(limits):
+    if fits_broadcast(right, limits):
         return left.join(F.broadcast(right), list(keys), how)
 
-    sizes = hot_groups(left, keys, limits).join_side(limits)
+    hottest_first = hot_groups(left, keys, limits).orderBy(F.desc("group_rows"), *keys)
+    sizes = F.broadcast(hottest_first.limit(_SALTED_KEYS))
     shares = F.coalesce(F.ceil(F.col("group_rows") / limits.group_rows), F.lit(1))
-    # A hash rather than a random number, so that a retried task salts its rows in the same way.
-    one_share = F.pmod(F.xxhash64(*left.columns), shares)
-    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
-    spread = left.join(sizes, list(keys), "left").select(*left.columns, one_share.alias("_salt"))
-    repeated = right.join(sizes, list(keys), "left").select(
-        *right.columns, every_share.alias("_salt")
-    )
+    # The salt is not random, so a retried task repeats it. The partition id spreads exact copies.
+    one_share = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), shares).alias("_salt")
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt")
+    spread = join_null_safe(left, sizes, keys, "left").select(*left.columns, one_share)
+    repeated = join_null_safe(right, sizes, keys, "left").select(*right.columns, every_share)
     return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

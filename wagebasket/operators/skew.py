@@ -1,80 +1,15 @@
-"""Measuring tables and finding hot groups, so that no broadcast or task outgrows an executor."""
+"""Per-group computations on tables in which one group may hold any share of the rows."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from wagebasket.folders import pin
+from wagebasket.operators.joins import join_skewed
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, hot_groups
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# The most that a field takes in a Spark row, not counting the text of a string.
-_FIELD_BYTES = 24
-
-
-@dataclass(frozen=True)
-class Limits:
-    """Sizes beyond which an operator switches to its fully distributed plan.
-
-    They choose between plans and never change a result.
-    """
-
-    group_rows: int = 250_000
-    broadcast_bytes: int = 64 * 2**20
-
-
-DEFAULT_LIMITS = Limits()
-
-
-@dataclass(frozen=True)
-class Measured:
-    """A flat table together with its size in memory."""
-
-    rows: DataFrame
-    size_bytes: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Measured":
-        """Measure `rows`. This evaluates them, so pin them first unless they come from files."""
-        row_bytes = F.lit(_FIELD_BYTES * len(rows.columns))
-        for field in rows.schema:
-            if isinstance(field.dataType, StringType):
-                row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        return cls(rows, rows.agg(F.sum(row_bytes)).first()[0] or 0)
-
-    @property
-    def is_empty(self) -> bool:
-        return self.size_bytes == 0
-
-    def fits(self, limits: Limits) -> bool:
-        return self.size_bytes <= limits.broadcast_bytes
-
-    def join_side(self, limits: Limits) -> DataFrame:
-        """The rows, marked for a broadcast if they are small enough and against one if not."""
-        return F.broadcast(self.rows) if self.fits(limits) else self.rows.hint("merge")
-
-
-def join_side(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Decide on a broadcast by measuring. Spark goes by file size, which a mart far exceeds."""
-    return Measured.of(rows).join_side(limits)
-
-
-def partitions_before_fan_out(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> int:
-    """The number of partitions to state for rows that a join is about to multiply.
-
-    Left to itself, Spark would merge the partitions to suit the small input and leave cores idle.
-    """
-    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // limits.group_rows)
-
-
-def hot_groups(rows: DataFrame, keys: Sequence[str], limits: Limits) -> Measured:
-    """The keys with more rows than one task should handle, and their `group_rows`."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    return Measured.of(pin(sizes.where(F.col("group_rows") > limits.group_rows)))
-
 
 def by_group_size(
     rows: DataFrame,
@@ -90,8 +25,10 @@ def by_group_size(
     groups, if there are any, and must not gather a group in one task. Keys must not be null.
     """
     found = hot_groups(rows, keys, limits)
-    if found.is_empty:
+    if found.isEmpty():
         return ordinary(rows.repartition(*keys))
-    hot_keys = found.join_side(limits)
-    ordinary_rows = rows.join(hot_keys, list(keys), "left_anti").repartition(*keys)
-    return ordinary(ordinary_rows).unionByName(hot(rows.join(hot_keys, list(keys), "left_semi")))
+    hot_keys = found.select(*keys, F.lit(True).alias("_hot"))
+    flagged = join_skewed(rows, hot_keys, keys, "left", limits)
+    ordinary_rows = flagged.where("_hot IS NULL").select(rows.columns).repartition(*keys)
+    hot_rows = flagged.where("_hot").select(rows.columns)
+    return ordinary(ordinary_rows).unionByName(hot(hot_rows))

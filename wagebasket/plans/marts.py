@@ -9,7 +9,7 @@ from wagebasket.functions.exact import FIGURE, to_figure
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_calendar, join_null_safe, join_skewed
 from wagebasket.operators.series import covered_years
-from wagebasket.operators.skew import partitions_before_fan_out
+from wagebasket.operators.sizing import partitions_before_fan_out
 from wagebasket.parallel import map_concurrently
 from wagebasket.plans.annual import PRICE_KEY, WAGE_KEY, annual_prices, annual_wages
 from wagebasket.plans.facts import is_total_wage

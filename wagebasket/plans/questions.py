@@ -24,8 +24,13 @@ SIGNIFICANT_GAP = 10
 
 def wage_declines(mart: DataFrame) -> DataFrame:
     """Per industry name, how often its wage fell from one mart year to the next, and when."""
-    industries = mart.groupBy("industry_branch_code", "industry_branch_name", "year", "avg_salary")
-    return declines_by_name(industries.agg(F.count("*").alias("food_count")))
+    return declines_by_name(by_industry_and_year(mart))
+
+
+def by_industry_and_year(mart: DataFrame) -> DataFrame:
+    """Each wage of the mart once, with the `food_count` of its year."""
+    wages = mart.groupBy("year", "industry_branch_code", "industry_branch_name", "avg_salary")
+    return wages.agg(F.count("*").alias("food_count"))
 
 
 def declines_by_name(industry_years: DataFrame) -> DataFrame:

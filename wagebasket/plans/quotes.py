@@ -12,7 +12,8 @@ from wagebasket.functions.predicates import not_null
 from wagebasket.operators.clipping import clip, clip_hot_groups
 from wagebasket.operators.medians import with_median, with_median_of_hot_groups
 from wagebasket.operators.ordering import first_in_group
-from wagebasket.operators.skew import DEFAULT_LIMITS, Limits, by_group_size
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits
+from wagebasket.operators.skew import by_group_size
 from wagebasket.plans.facts import quote_year
 
 _FOOD_YEAR = ("category_code", "year")

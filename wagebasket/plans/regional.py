@@ -10,7 +10,7 @@ from wagebasket.operators import series
 from wagebasket.operators.fixed_effects import place_effects
 from wagebasket.operators.joins import join_calendar, join_skewed
 from wagebasket.operators.ordering import first_in_group
-from wagebasket.operators.skew import join_side
+from wagebasket.operators.sizing import join_side
 from wagebasket.plans.annual import wage_returns
 from wagebasket.plans.facts import (
     PRICE,

@@ -9,7 +9,8 @@ from wagebasket.functions.exact import percent_change, rounded_mean
 from wagebasket.functions.periods import month_number
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.ordering import running_total
-from wagebasket.operators.skew import DEFAULT_LIMITS, Limits, by_group_size
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits
+from wagebasket.operators.skew import by_group_size
 from wagebasket.plans import facts
 from wagebasket.sources.schemas import QUOTE_COLUMNS
 

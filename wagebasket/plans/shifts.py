@@ -10,7 +10,8 @@ from wagebasket.functions.predicates import not_null
 from wagebasket.operators.medians import array_median
 from wagebasket.operators.ordering import running_total
 from wagebasket.operators.series import series_window
-from wagebasket.operators.skew import DEFAULT_LIMITS, Limits, by_group_size
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits
+from wagebasket.operators.skew import by_group_size
 from wagebasket.plans.annual import value_totals
 from wagebasket.plans.facts import SERIES_KEY, with_name
 from wagebasket.plans.monthly import first_of_month, food_by_month, seasonally_adjusted

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wagebasket.folders import literal_pattern, subfolders_with
 from wagebasket.operators.joins import join_null_safe
-from wagebasket.operators.skew import join_side
+from wagebasket.operators.sizing import join_side
 
 _FULL, _APPENDED, _UPSERTED = "full", "appended", "upserted"
 _LABEL = re.compile(r"[\w-]+", re.ASCII)

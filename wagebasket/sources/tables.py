@@ -12,6 +12,7 @@ from wagebasket.parallel import map_concurrently
 from wagebasket.sources.schemas import SCHEMAS, SourceError, conform
 
 _CATALOG_PREFIX = "catalog:"
+MARTS_PREFIX = "marts:"
 
 
 class _NoFilesYet(SourceError):
@@ -26,6 +27,8 @@ class Sources:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        if str(location).startswith(MARTS_PREFIX):
+            raise SourceError("This job needs the source tables; the stored marts are not enough")
         self.spark = spark
         self._in_catalog = str(location).startswith(_CATALOG_PREFIX)
         self._root = str(location).removeprefix(_CATALOG_PREFIX)

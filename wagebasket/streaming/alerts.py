@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wagebasket.folders import pin
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_null_safe
-from wagebasket.operators.skew import join_side
+from wagebasket.operators.sizing import join_side
 from wagebasket.plans import reconciliation
 from wagebasket.plans.facts import SERIES_KEY
 from wagebasket.plans.shifts import POINT_KEY, price_jumps, price_points

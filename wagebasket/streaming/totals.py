@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.folders import pin
 from wagebasket.operators.joins import join_null_safe
-from wagebasket.operators.skew import join_side
+from wagebasket.operators.sizing import join_side
 from wagebasket.sources.stored import StoredTable
 
 TOTALS_SCHEMA = "value_total decimal(38,10), value_count bigint"
