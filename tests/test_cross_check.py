@@ -10,6 +10,7 @@ from wagebasket.jobs import find_jobs
 
 JOBS = find_jobs()
 STATED = sorted(name for name, job in JOBS.items() if statement_for(job))
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +18,10 @@ def comparisons(request, spark, awkward_dir):
     """Start the selected comparisons side by side; alone, each leaves most cores idle."""
 
     def compare(name):
-        return assert_agrees_with_sql(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)
+        result = JOBS[name](spark, awkward_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+        return assert_agrees_with_sql(JOBS[name], result, awkward_dir)
 
     tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]

@@ -1,6 +1,6 @@
 """Loading, repairing and revising stored tables. No job changes a source table."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from wagebasket.streaming.mart import IncrementalMart
 from wagebasket.streaming.revisions import RevisedPrices
 from wagebasket.study import MART_SOURCES
 
-FIRST_LOAD_CUTOFF = date(2016, 1, 1)
+# The day that jobs which look back in time use unless they are given another.
+CUTOFF = date(2016, 1, 1)
 
 
 def load_price_files(
@@ -84,6 +85,13 @@ def price_versions(
     return as_report(store(history, output_folder(spark, output_dir), "price_versions"))
 
 
+def prices_at_cutoff(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Show the quotes as they stood when a given day began, to reproduce a figure of that time."""
+    prices, corrections = Sources(spark, source_dir).require("prices", "price_revisions")
+    history = revisions.price_versions(prices, corrections)
+    return as_report(revisions.quotes_as_of(history, datetime.combine(cutoff, time.min)))
+
+
 def annual_price_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how late quotes moved the annual prices that had been published without them."""
     tables = Sources(spark, source_dir).require("prices", "categories")
@@ -94,7 +102,7 @@ def refresh_mart(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    cutoff: date = FIRST_LOAD_CUTOFF,
+    cutoff: date = CUTOFF,
 ) -> DataFrame:
     """Store the mart as of a cut-off date, add all later rows to it, and show what changed."""
     sources = Sources(spark, source_dir)

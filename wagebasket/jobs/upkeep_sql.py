@@ -91,6 +91,11 @@ SELECT id, (row_number() OVER w)::INT AS version_no, valid_from,
 FROM versions WINDOW w AS (PARTITION BY id ORDER BY revised_at NULLS FIRST, revision_id)
 """
 
+PRICES_AT_CUTOFF = f"""
+SELECT id, {QUOTE} FROM ({PRICE_VERSIONS})
+WHERE NOT withdrawn AND valid_from <= '2016-01-01' AND ifnull(valid_to > '2016-01-01', true)
+"""
+
 ANNUAL_PRICE_RESTATEMENTS = f"""
 WITH quotes AS (
     SELECT year(date_from)::INT AS year, category_code, value,

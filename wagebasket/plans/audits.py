@@ -57,24 +57,22 @@ def audit_code_pairs(payroll: DataFrame, value_types: DataFrame, units: DataFram
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact numbers of rows, nulls and different values in every column of every table.
-
-    Each column is counted by a scan of its own. In a columnar format that reads no more than one
-    scan of the table, and only a single narrow column is shuffled at a time.
-    """
-
-    def profile(name: str, column: str) -> DataFrame:
-        frequencies = tables[name].groupBy(F.col(column).alias("value")).count()
-        nulls = F.when(F.col("value").isNull(), F.col("count"))
-        return frequencies.agg(
-            F.lit(name).alias("table_name"),
-            F.lit(column.lower()).alias("column_name"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-            F.coalesce(F.sum(nulls), F.lit(0)).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
+    """The exact numbers of rows, nulls and different values in every column of every table."""
+
+    def profile(name: str, table: DataFrame) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(column.lower()).alias("column_name"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(column)).alias("null_count"),
+                F.count_distinct(column).alias("distinct_count"),
+            )
+            for column in table.columns
+        ]
+        return table.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
 
-    return _stack(profile(name, column) for name in tables for column in tables[name].columns)
+    return _stack(profile(name, table) for name, table in tables.items())
 
 
 def source_coverage(payroll: DataFrame, prices: DataFrame, economies: DataFrame) -> DataFrame:

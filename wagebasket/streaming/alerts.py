@@ -24,7 +24,7 @@ def follow_price_jumps(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
     """Keep `price_jumps`, the large moves between a series' consecutive periods, and return it.
 
     A late quote can land between any two periods, so the totals per period are stored as a table
-    in which its neighbours can be found. A series is judged again only from its first change on.
+    in which its neighbours can be found. A series is checked again only from its first change on.
     """
     spark = prices.sparkSession
     points = StoredTable(spark, f"{folder}/price_points", price_points(prices).schema, POINT_KEY)
