@@ -18,6 +18,12 @@ def test_a_result_is_printed(spark, awkward_dir, capsys):
     assert "swapped" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("prefix, problem", [("", "cannot be read"), ("marts:", "No finished")])
+def test_a_wrong_location_ends_with_a_message(spark, tmp_path, prefix, problem):
+    with pytest.raises(SystemExit, match=problem):
+        main(["wage_declines", f"{prefix}{tmp_path}"])
+
+
 def test_a_stream_stores_its_table_and_exports_the_result(spark, awkward_dir, tmp_path):
     export = ["--export", f"{tmp_path}/export", "--format", "csv"]
     main(["stream_wage_declines", awkward_dir, f"{tmp_path}/tables", *export])

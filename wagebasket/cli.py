@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         given["scope"] = Scope(options.country, options.continent, tuple(options.foods))
     try:
         result = options.job(spark, **given)
-    except SourceError as error:
+    except (SourceError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error
 
     if options.export:

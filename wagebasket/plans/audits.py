@@ -182,6 +182,7 @@ def payroll_missing_quarters(
     """The figures that a complete payroll would have between its first and last quarter, but lacks.
 
     One is expected per quarter, value type and calculation from each industry and from the total.
+    It is `absent` if no row was sent, and `null_only` if no row has a value.
     """
     code_lists = {
         "industry_branch_code": industries.agg(F.array_append(F.collect_list("code"), None)),

@@ -28,7 +28,11 @@ def _log_ratio(price: Column, earlier: Column) -> Column:
 
 
 def price_growth_ranking(mart: DataFrame) -> DataFrame:
-    """All foods ranked from the lowest mean yearly growth, with the compound rate beside it."""
+    """All foods ranked from the lowest mean yearly growth, with the compound rate beside it.
+
+    Ties share a rank. The compound rate runs from the first to the last positive price, so unlike
+    the mean it is not inflated by a price that swings up and down.
+    """
     point = F.when(PRICE.value > 0, F.struct("year", "avg_price"))
     foods = series.mean_growth(
         food_price_history(mart).withColumn(PRICE.growth_column, PRICE.growth),
@@ -111,7 +115,10 @@ def basket_gaps(mart: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def chained_food_index(mart: DataFrame) -> DataFrame:
-    """A price index from 100, linked by the geometric mean change of the foods two years share."""
+    """A price index from 100, linked by the geometric mean change of the foods two years share.
+
+    If two successive years share no food, the chain breaks and the index is null from there on.
+    """
     history = series.previous_value(
         _food_prices(mart).where(PRICE.value > 0), [YEAR, PRICE], [_FOOD]
     )
@@ -142,7 +149,11 @@ def chained_food_index(mart: DataFrame) -> DataFrame:
 
 
 def price_change_contributions(mart: DataFrame) -> DataFrame:
-    """The percentage points that each food adds to a year's growth of the mean price."""
+    """The percentage points that each food adds to a year's growth of the mean price.
+
+    A food's share of a mean is its price over the year's number of foods. One that `entered` or
+    `left` the basket therefore moves the mean although no price changed.
+    """
     priced = _food_prices(mart).where(not_null("avg_price"))
     foods, total = series.Measure("foods", "foods"), series.Measure("total", "total")
     sizes = priced.groupBy("year").agg(

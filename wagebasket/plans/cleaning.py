@@ -72,7 +72,11 @@ def _has_bad_value() -> Column:
 
 
 def check_prices(prices: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
-    """Add the first `reason` for rejecting each price row, null if it passes."""
+    """Add the first `reason` for rejecting each price row, null if it passes.
+
+    The reasons are `bad_period` (no start, or a start after the end), `unknown_code` (no listed
+    food, or an unlisted region) and `bad_value` (no positive value).
+    """
     # The food list grows with the data, but the codes missing from it are few. Joining those
     # instead usually spares the quotes a shuffle.
     strays = pin(
@@ -99,7 +103,11 @@ def check_payroll(
     calculations: DataFrame,
     units: DataFrame,
 ) -> DataFrame:
-    """Add the first `reason` for rejecting each payroll row, null if it passes."""
+    """Add the first `reason` for rejecting each payroll row, null if it passes.
+
+    The reasons are `bad_period` (no real quarter), `unknown_code` (only the industry may be null),
+    `wrong_unit` (not the value type's own) and `bad_value` (no positive value).
+    """
     needed = {"value_type_code": value_types, "calculation_code": calculations, "unit_code": units}
     flagged = _with_unlisted(payroll, {**needed, "industry_branch_code": industries})
     reason = (

@@ -33,7 +33,11 @@ def _dated_quotes(prices: DataFrame, *columns: Column | str) -> DataFrame:
 def price_outliers(
     prices: DataFrame, factor: int = 5, min_quotes: int = 5, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """The quotes more than `factor` times above or below the median of their food and year."""
+    """The quotes more than `factor` times above or below the median of their food and year.
+
+    These are mostly misplaced decimal points and placeholders such as 0. A group with fewer than
+    `min_quotes` quotes, or without a positive median, has no usual price to compare with.
+    """
 
     def place_ordinary(quotes: DataFrame) -> DataFrame:
         # Only a group whose extremes are `factor` apart can have an outlier and is worth sorting.
@@ -70,7 +74,11 @@ def price_outliers(
 def trimmed_annual_prices(
     prices: DataFrame, sigmas: int = 3, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Each food's annual mean once no remaining quote lies beyond `sigmas` deviations."""
+    """Each food's annual mean once no remaining quote lies beyond `sigmas` deviations.
+
+    A gross error hides smaller ones by inflating the deviation, so the removal is repeated;
+    `rounds` counts the repetitions that removed something.
+    """
     clipped = by_group_size(
         _dated_quotes(prices.where(not_null("value")), "id", "value"),
         _FOOD_YEAR,

@@ -36,7 +36,11 @@ def price_period_totals(prices: DataFrame, key: Sequence[str] = PERIOD_KEY) -> D
 def reconcile_price_totals(
     totals: DataFrame, key: Sequence[str] = PERIOD_KEY, tolerance_pct: int = TOLERANCE_PCT
 ) -> DataFrame:
-    """Compare each national price in `price_period_totals` with the mean of the regional ones."""
+    """Compare each national price in `price_period_totals` with the mean of the regional ones.
+
+    The `status` is `no_total` or `no_detail` if a side has no value. Otherwise it is `match` up to
+    and including `tolerance_pct` of the regional mean, and `mismatch` beyond.
+    """
     national = (F.col("national_total"), F.col("national_count"))
     regional = (F.col("regional_total"), F.col("regional_count"))
     stated, expected = comparable_means(*national, *regional)
@@ -57,7 +61,10 @@ def reconcile_price_totals(
 
 
 def reconcile_wage_totals(payroll: DataFrame, tolerance_pct: int = TOLERANCE_PCT) -> DataFrame:
-    """Compare each quarter's total wage with the industries' plain and headcount-weighted means."""
+    """Compare each quarter's total wage with the industries' plain and headcount-weighted means.
+
+    `is_match` tests the weighted mean, since large industries count for more in the total.
+    """
 
     def mean_of(value_type: int) -> Column:
         value = F.when(facts.reports(value_type), F.col("value"))

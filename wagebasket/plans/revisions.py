@@ -55,7 +55,11 @@ def revised_quotes(prices: DataFrame, revisions: DataFrame) -> DataFrame:
 def price_versions(
     prices: DataFrame, revisions: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Every version of every quote, numbered from 1, with the time span in which it was valid."""
+    """Every version of every quote, numbered from 1, with the time span in which it was valid.
+
+    The delivered row is version 1 and each revision adds one, even if it changes nothing. The last
+    version has no `valid_to`.
+    """
     delivered = prices.select(
         "id",
         F.lit(False).alias("is_revision"),

@@ -89,7 +89,7 @@ def follow_revised_prices(
     """Keep `revised_annual_prices` right under a stream of `revisions`, and return it.
 
     A revision takes the quote's old value out of its old year and food and adds the new one, so no
-    group's quotes are ever read again.
+    group's quotes are ever read again. `prices` is read on the first start only.
     """
     counts = facts.is_national_price() & not_null("category_code", "date_from", "value")
     share = [facts.quote_year(), "category_code"]
