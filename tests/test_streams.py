@@ -74,6 +74,14 @@ def test_a_late_return_withdraws_a_decline(feed):
     assert feed(job, "payroll", wage("A", 2010, 80)) == []
 
 
+def test_a_year_joins_the_mart_with_its_second_stream_and_follows_late_wages(feed):
+    job = streams.stream_wage_price_mart
+    assert feed(job, "prices", quote(1, 2010, 4), quote(1, 2011, 5)) == []
+    feed(job, "payroll", wage(None, 2010, 100), wage(None, 2011, 200))
+    mart = feed(job, "payroll", wage(None, 2010, 101))
+    assert sorted((row[0], *row[-2:]) for row in mart) == [(2010, 4, 100.5), (2011, 5, 200)]
+
+
 def test_a_late_region_closes_a_mismatch_at_exactly_one_percent(feed):
     job = streams.stream_total_mismatches
     mismatches = feed(job, "prices", quote(1, 2010, 101), quote(1, 2010, 90, "R1"))

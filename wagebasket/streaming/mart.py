@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagebasket.operators.joins import join_calendar
+from wagebasket.operators.series import covered_years
 from wagebasket.parallel import map_concurrently
 from wagebasket.plans import annual, marts
 from wagebasket.sources.stored import StoredTable
@@ -72,7 +74,9 @@ class IncrementalMart:
         new_wages, new_prices = map_concurrently(self.table.spark, update, increments)
         changes = self._mart_rows(new_prices, self._wages.read())
         if taken_in:
-            other_prices = self._prices.read().join(new_prices, self._prices.key, "left_anti")
+            # A changed wage also changes the rows of its year's foods that got no new quote.
+            same_year = join_calendar(self._prices.read(), covered_years(new_wages), "year", "semi")
+            other_prices = same_year.join(new_prices, self._prices.key, "left_anti")
             changes = changes.union(self._mart_rows(other_prices, new_wages))
         self.table.upsert(changes, label)
 
