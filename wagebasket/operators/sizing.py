@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wagebasket.folders import pin
 
-# The most that a field takes in a Spark row, not counting the text of a string.
+# The most that a field takes in a Spark row, not counting what it points to.
 _FIELD_BYTES = 24
 
 
@@ -28,14 +28,24 @@ DEFAULT_LIMITS = Limits()
 
 
 def fits_broadcast(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> bool:
-    """Whether a flat table is small enough in memory. Evaluates it, so pin an expensive one."""
-    row_bytes = F.lit(_FIELD_BYTES * len(rows.columns))
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+    """Whether a table is small enough in memory. Evaluates it, so pin an expensive one."""
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limits.broadcast_bytes
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    own = F.lit(_FIELD_BYTES).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return own + F.zeroifnull(F.octet_length(value))
+        case StructType():
+            return own + sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case ArrayType(elementType=element):
+            total = F.aggregate(value, own, lambda n, item: n + _bytes_of(item, element))
+            return F.coalesce(total, own)
+    return own
+
+
 def join_side(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Mark rows for or against a broadcast. Spark would go by file size, which can be far less."""
     return F.broadcast(rows) if fits_broadcast(rows, limits) else rows.hint("merge")
