@@ -49,6 +49,11 @@ def wage(industry, year, value, **fields) -> dict:
     } | fields
 
 
+def headcount(industry, year, value) -> dict:
+    kind = {"value_type_code": codes.HEADCOUNT, "unit_code": codes.THOUSAND_PERSONS}
+    return wage(industry, year, value, **kind)
+
+
 def revision(number, revised: dict, day, withdrawn=False) -> dict:
     """A revision, made on a day of January 2020, that turns a quote into `revised`."""
     return revised | {

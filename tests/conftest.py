@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.builders import write_sources
+from tests.builders import sorted_rows, write_sources
 from wagebasket.session import local_session
 
 
@@ -15,7 +15,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Realistic source tables with 80,000 quotes."""
+    """Realistic source tables with 80,000 quotes and 1,000 documents."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -25,6 +27,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """The sorted rows that a job returns for the given source tables."""
+    return lambda job, **tables: sorted_rows(job(spark, write_sources(tmp_path, **tables)))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings until the end of the test."""

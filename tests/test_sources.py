@@ -13,7 +13,7 @@ from wagebasket import folders
 from wagebasket.parallel import map_concurrently
 from wagebasket.sources.catalog import drop_mart, save_mart
 from wagebasket.sources.schemas import SourceError, conform
-from wagebasket.sources.stored import StoredTable
+from wagebasket.sources.stored import StoredTable, by_ranges
 from wagebasket.sources.tables import Sources
 
 SCHEMA = "code string, amount int"
@@ -89,9 +89,9 @@ def test_a_labelled_append_happens_once(spark, rows, tmp_path):
         table.append(rows(), "../elsewhere")
 
 
-@pytest.mark.parametrize("upserts_per_rewrite", [2, 16])
-def test_upserts_replace_and_clear_whole_keys(spark, rows, tmp_path, upserts_per_rewrite):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["code"], upserts_per_rewrite)
+@pytest.mark.parametrize("writes_per_fold", [2, 16])
+def test_upserts_replace_and_clear_whole_keys(spark, rows, tmp_path, writes_per_fold):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["code"], writes_per_fold)
     table.upsert(rows(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)), "one")
     table.upsert(rows(("a", 3), (None, 2)), "two", cleared=rows(("a", 0), ("b", 0)))
     table.upsert(rows(("b", 4), ("d", 4)), "three")
@@ -100,7 +100,23 @@ def test_upserts_replace_and_clear_whole_keys(spark, rows, tmp_path, upserts_per
 
     assert sorted_rows(table.read()) == [(None, 2), ("a", 3), ("b", 4), ("c", 1)]
     assert sorted_rows(table.read(as_of="two")) == [(None, 2), ("a", 3), ("c", 1)]
-    assert len(table.folders()) == (2 if upserts_per_rewrite == 2 else 4)
+    assert len(table.folders()) == (2 if writes_per_fold == 2 else 4)
+
+
+def test_only_a_crowded_partition_is_folded(spark, rows, tmp_path):
+    def opened():
+        partition = by_ranges("amount", width=10)
+        return StoredTable(spark, str(tmp_path), SCHEMA, ["amount"], 2, partition)
+
+    opened().upsert(rows(("a", 1), ("a", 2), ("a", 11), ("a", -(2**31))))
+    for code in "bcd":
+        opened().upsert(rows((code, 1)), cleared=rows((code, 2)))
+    assert [path.name for path in tmp_path.glob("*.folded.*/part=*")] == ["part=0"]
+    assert len(opened().folders()) == 4
+    assert len(opened().superseded()) == 2
+    for reader in (opened(), StoredTable(spark, str(tmp_path), key=["amount"])):
+        assert sorted_rows(reader.read()) == [("a", -(2**31)), ("a", 11), ("d", 1)]
+    assert rows_of(opened().lookup(rows(("", 1), ("", 2), ("", 99)).drop("code"))) == [("d", 1)]
 
 
 def test_a_mart_can_be_saved_twice_and_dropped_twice(spark, rows, tmp_path):

@@ -30,6 +30,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_in_loop(rows: DataFrame) -> DataFrame:
+    """`pin` for a step that is repeated on its own result, as a Parquet table.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply those estimates, until after
+    some twenty repetitions Spark spends minutes on their digits. A table has its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{output_folder(spark, None)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_pattern(path))
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder the caller chose, or a new shared one that lasts as long as the application."""
     if chosen is not None:
@@ -52,11 +64,18 @@ def literal_pattern(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
-def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """The names of the direct subfolders of `folder` that hold a file called `file_name`."""
-    file_system, pattern = _resolve(spark, f"{literal_pattern(folder)}/*/{file_name}")
-    matches = file_system.globStatus(pattern) or []
-    return [match.getPath().getParent().getName() for match in matches]
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+    """The paths below `folder` that match `pattern`, each as its list of names."""
+    file_system, whole = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    matches = file_system.globStatus(whole) or []
+    return [match.getPath().toString().split("/")[-depth:] for match in matches]
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has made in this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -1,28 +1,83 @@
-"""Marts as named tables in the session's catalog, for users who query them with SQL."""
+"""Stored marts under names in the session's catalog, for users who query them with SQL."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagebasket.folders import literal_pattern
 from wagebasket.sources.stored import StoredTable
 
+# The table property that says which stored table a name follows.
+_FOLLOWS = "wagebasket.follows"
+
 
 def save_mart(mart: DataFrame, name: str, path: str) -> DataFrame:
-    """Store `mart` under `path`, then point the catalog table `name` at the finished files."""
-    spark = mart.sparkSession
-    table = StoredTable(spark, path)
-    stored = table.replace(mart)
-    (folder,) = table.folders()
-    drop_mart(spark, name)
-    return spark.catalog.createTable(name, literal_pattern(folder), "parquet", stored.schema)
+    """Store `mart` under `path`, then publish the finished files as `name`."""
+    table = StoredTable(mart.sparkSession, path)
+    table.replace(mart)
+    return publish(table, name)
+
+
+def publish(table: StoredTable, name: str) -> DataFrame:
+    """Point `name` at the latest build of `table`, and note it there for `repoint`."""
+    spark, names = table.spark, _names_of(table)
+    if not _is_published(spark, name):
+        spark.catalog.createTable(name, _latest_build(table), "parquet", table.read().schema)
+    follow = f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_FOLLOWS}' = :path)"
+    spark.sql(follow, args={"name": name, "path": table.path})
+    if names.read().where(F.col("name") == name).isEmpty():
+        names.append(spark.range(0, 1, numPartitions=1).select(F.lit(name).alias("name")))
+    repoint(table)
+    return spark.table(name)
+
+
+def repoint(table: StoredTable) -> None:
+    """Move every name that follows `table` to its latest build, each in one step."""
+    spark, names = table.spark, _names_of(table)
+    for (name,) in names.read().collect() if names.labels() else []:
+        if not spark.catalog.tableExists(name):
+            continue
+        properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name})
+        if dict(properties.collect()).get(_FOLLOWS) == table.path:
+            move = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
+            spark.sql(move, args={"name": name, "folder": _latest_build(table)})
 
 
 def drop_mart(spark: SparkSession, name: str) -> None:
-    """Remove `name` from the catalog if it is there. The files stay where they are.
+    """Remove `name` from the catalog if it is there. The files stay where they are."""
+    if _is_published(spark, name):
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
 
-    Refuses anything but an external table, since dropping a managed one would delete its data.
-    """
-    if not spark.catalog.tableExists(name):
+
+@contextmanager
+def name_or_trial(spark: SparkSession, name: str | None) -> Iterator[str]:
+    """The name the caller chose, or an unused one that leaves the catalog again afterwards."""
+    if name is not None:
+        yield name
         return
+    trial = f"trial_{uuid.uuid4().hex[:12]}"
+    try:
+        yield trial
+    finally:
+        drop_mart(spark, trial)
+
+
+def _is_published(spark: SparkSession, name: str) -> bool:
+    """Refuses anything but an external table, since a managed one would lose its data."""
+    if not spark.catalog.tableExists(name):
+        return False
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table, so it is not a saved mart")
-    spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    return True
+
+
+def _names_of(table: StoredTable) -> StoredTable:
+    return StoredTable(table.spark, f"{table.path}/_names", "name string")
+
+
+def _latest_build(table: StoredTable) -> str:
+    (folder,) = table.folders()
+    return literal_pattern(folder)

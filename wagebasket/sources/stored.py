@@ -2,24 +2,32 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagebasket.folders import literal_pattern, subfolders_with
+from wagebasket.folders import find_paths, literal_pattern, remove_folder
 from wagebasket.operators.joins import join_null_safe
 from wagebasket.operators.sizing import join_side
 
-_FULL, _APPENDED, _UPSERTED = "full", "appended", "upserted"
+_FULL, _FOLDED, _APPENDED, _UPSERTED = "full", "folded", "appended", "upserted"
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
+_VERSION_FOLDERS = "[0-9]*.*.*.*"
+_PART = "part"
 
 # An upsert stores two more columns: whether a row only clears its key, and the write's number.
 _CLEARED, _NUMBER = "_cleared", "_number"
 
 
+def by_ranges(column: str, width: int = 2**17, partitions: int = 4096) -> Column:
+    """A partitioning that keeps neighbouring integers together, and stays bounded for any."""
+    return F.pmod(F.call_function("div", F.col(column), F.lit(width)), F.lit(partitions))
+
+
 class _Version(NamedTuple):
     """One finished write. Its folder is named after these fields."""
 
@@ -38,16 +46,50 @@ class _Version(NamedTuple):
         return f"{self.number:09d}.{self.kind}.{self.label}.{self.attempt}"
 
 
+class _Piece(NamedTuple):
+    """What one write put into one partition. A table without partitions has the part `None`."""
+
+    version: _Version
+    part: int | None
+
+    @property
+    def folder(self) -> str:
+        return self.version.folder + ("" if self.part is None else f"/{_PART}={self.part}")
+
+
+@dataclass
+class _State:
+    labels: list[str] = field(default_factory=list)
+    in_use: dict[int | None, list[_Piece]] = field(default_factory=dict)
+    next_number: int = 1
+
+    def add(self, version: _Version, parts: Iterable[int | None]) -> None:
+        self.labels.append(version.label)
+        self.next_number = version.number + 1
+        if version.kind == _FULL:
+            self.in_use = {}
+        for part in parts:
+            earlier = [] if version.kind == _FOLDED else self.in_use.get(part, [])
+            self.in_use[part] = [*earlier, _Piece(version, part)]
+
+    def pieces(self, parts: Iterable[int | None] | None = None) -> list[_Piece]:
+        chosen = self.in_use if parts is None else parts
+        return [piece for part in chosen for piece in self.in_use.get(part, [])]
+
+
 class StoredTable:
     """A table under `path` with a single writer.
 
     Every write goes to a new subfolder and counts only once Spark has left its `_SUCCESS` marker
     there, so a stopped job leaves the earlier rows readable. A write may carry a label, such as
-    the number of a batch; an append or upsert with a known label does nothing. No file is ever
-    deleted.
+    the number of a batch; an append or upsert with a known label does nothing.
 
     A table without a `key` grows by `append`, and one with a `key` changes by `upsert`. Given a
     `schema`, a table that was never written reads as empty.
+
+    A large table should have a `partition`, an integer expression of its key that never changes,
+    and then also needs a `schema`. Lookups read only the partitions concerned, and a partition's
+    files are folded into one once it has had more than `writes_per_fold` writes.
     """
 
     def __init__(
@@ -56,40 +98,59 @@ class StoredTable:
         path: str,
         schema: StructType | str | None = None,
         key: Sequence[str] = (),
-        upserts_per_rewrite: int = 16,
+        writes_per_fold: int = 16,
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._upserts_per_rewrite = upserts_per_rewrite
-        self._known_versions: list[_Version] | None = None
+        self._writes_per_fold = writes_per_fold
+        self._partition = partition
+        self._written_state: _State | None = None
+        self._own_builds: set[str] = set()
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
-        return [version.label for version in self._versions()]
+        return list(self._state().labels)
 
     def folders(self) -> list[str]:
-        """The subfolders that `read` uses. The data files of all others may be archived."""
-        return [self._location(version) for version in _in_use(self._versions())]
+        """The folders that `read` uses."""
+        return [f"{self.path}/{piece.folder}" for piece in self._state().pieces()]
+
+    def superseded(self) -> list[str]:
+        """The subfolders of replaced and unfinished writes, whose data files may be archived."""
+        in_use = {piece.version.folder for piece in self._state().pieces()}
+        found = {name for (name,) in find_paths(self.spark, self.path, _VERSION_FOLDERS)}
+        return [f"{self.path}/{name}" for name in sorted(found - in_use)]
+
+    def free(self) -> None:
+        """Delete the superseded builds that this very object made with `replace`, and no others."""
+        for folder in self._own_builds.intersection(self.superseded()):
+            remove_folder(self.spark, folder)
+            self._own_builds.remove(folder)
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after the write labelled `as_of`."""
-        versions = self._versions()
-        if as_of is not None:
-            versions = versions[: [version.label for version in versions].index(as_of) + 1]
-        versions = _in_use(versions)
-        if not versions:
-            if self._schema is None:
-                raise FileNotFoundError(f"No finished table at {self.path}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        rows = self._scan([version for version in versions if version.kind != _UPSERTED])
-        upserts = [version for version in versions if version.kind == _UPSERTED]
-        return self._overlay(rows, upserts) if upserts else rows
+        state = self._state() if as_of is None else self._listed_state(as_of)
+        return self._assemble(state.pieces())
+
+    def lookup(self, wanted: DataFrame, parts: Iterable[int] | None = None) -> DataFrame:
+        """The rows that equal a row of the pinned `wanted` in all its columns; null equals null.
+
+        Only `parts` are read, by default the partitions that `wanted` falls into.
+        """
+        if parts is None and self._partition is not None:
+            parts = wanted.agg(F.collect_set(self._partition)).first()[0]
+        side = join_side(wanted)
+        return self._assemble(
+            self._state().pieces(parts),
+            lambda rows: join_null_safe(rows, side, wanted.columns, "left_semi"),
+        )
 
     def rows_written(self, label: str) -> DataFrame:
-        """The rows of the write labelled `label`. A cleared key shows as a row of nulls."""
-        return self._scan([version for version in self._versions() if version.label == label])
+        """The rows of the latest write, labelled `label`. A cleared key shows as a row of nulls."""
+        return self._scan([p for p in self._state().pieces() if p.version.label == label])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store `rows` in place of all earlier ones, and return them as stored."""
@@ -100,8 +161,11 @@ class StoredTable:
         """Add `rows` to the earlier ones."""
         if self.key:
             raise ValueError(f"{self.path} has a key; change it with upsert")
-        if label not in self.labels():
-            self._write(rows, _APPENDED, label)
+        if label in self._state().labels:
+            return
+        if self._partition is not None:
+            self.fold(self._writes_per_fold)
+        self._write(rows, _APPENDED, label)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None
@@ -109,62 +173,92 @@ class StoredTable:
         """Put `rows` in place of the stored rows with the same key; null equals null.
 
         Keys in `cleared` lose their stored rows even if `rows` has none for them. Only the changes
-        are written. They are folded into the table after `upserts_per_rewrite` calls.
+        are written.
         """
-        versions = self._versions()
-        if any(version.label == label for version in versions):
+        known = self._state().labels
+        if label in known:
             return
-        if not versions:
+        if not known:
             self._write(rows, _FULL, label)
             return
-        if len(_in_use(versions)) > self._upserts_per_rewrite:
-            self._write(self.read(), _FULL, None)
+        self.fold(self._writes_per_fold)
         changes = rows.withColumn(_CLEARED, F.lit(False))
         if cleared is not None:
             marks = cleared.select(*self.key, F.lit(True).alias(_CLEARED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._write(changes.withColumn(_NUMBER, F.lit(self._next_number())), _UPSERTED, label)
+        self._write(changes.withColumn(_NUMBER, F.lit(self._state().next_number)), _UPSERTED, label)
 
-    def _overlay(self, rows: DataFrame, upserts: list[_Version]) -> DataFrame:
+    def fold(self, above: int = 1) -> None:
+        """Rewrite the partitions made up of more than `above` writes, which speeds up reading."""
+        state = self._state()
+        crowded = [part for part, pieces in state.in_use.items() if len(pieces) > above]
+        if crowded:
+            self._write(self._assemble(state.pieces(crowded)), _FOLDED, None)
+
+    def _assemble(
+        self, pieces: list[_Piece], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        rows = narrow(self._scan([piece for piece in pieces if piece.version.kind != _UPSERTED]))
+        upserts = [piece for piece in pieces if piece.version.kind == _UPSERTED]
+        if not upserts:
+            return rows
         schema = StructType(list(rows.schema)).add(_CLEARED, "boolean").add(_NUMBER, "integer")
-        changes = latest = self._scan(upserts, schema)
-        if len(upserts) > 1:
+        changes = latest = narrow(self._scan(upserts, schema))
+        if len({piece.version for piece in upserts}) > 1:
             is_newest = F.col(_NUMBER) == F.max(_NUMBER).over(Window.partitionBy(self.key))
             latest = changes.withColumn("_is_newest", is_newest).where("_is_newest")
         untouched = join_null_safe(rows, join_side(changes.select(self.key)), self.key, "left_anti")
         return untouched.unionByName(latest.where(~F.col(_CLEARED)).select(rows.columns))
 
-    def _scan(self, versions: list[_Version], schema: StructType | None = None) -> DataFrame:
+    def _scan(self, pieces: list[_Piece], schema: StructType | None = None) -> DataFrame:
         schema = schema or self._schema
+        if not pieces:
+            if schema is None:
+                raise FileNotFoundError(f"No finished table at {self.path}")
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*[literal_pattern(self._location(version)) for version in versions])
+        return reader.parquet(*[literal_pattern(f"{self.path}/{piece.folder}") for piece in pieces])
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         label = label or "unlabelled"
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label has only letters, digits, '_' and '-', unlike {label!r}")
-        version = _Version(self._next_number(), kind, label, attempt=uuid.uuid4().hex[:8])
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        earlier, self._known_versions = self._versions(), None
-        writer.parquet(self._location(version))
-        self._known_versions = [*earlier, version]
+        state, self._written_state = self._state(), None
+        version = _Version(state.next_number, kind, label, attempt=uuid.uuid4().hex[:8])
+        folder = f"{self.path}/{version.folder}"
         if kind == _FULL:
-            self._schema = rows.schema
+            self._own_builds.add(folder)
 
-    def _versions(self) -> list[_Version]:
-        """The finished writes. The writer knows them, which spares a long stream the listing."""
-        return self._known_versions or sorted(
-            map(_Version.parse, subfolders_with(self.spark, self.path, "_SUCCESS"))
-        )
+        writer = rows.write
+        if self._partition is not None:
+            gathered = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+            writer = gathered.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self._versions()), default=0) + 1
+        state.add(version, self._parts(version.folder).get(version.folder, ()))
+        self._written_state = state
+        if kind == _FULL:
+            self._schema = rows.schema
 
-    def _location(self, version: _Version) -> str:
-        return f"{self.path}/{version.folder}"
+    def _state(self) -> _State:
+        """The writer knows the state, which spares a long stream the listing."""
+        return self._written_state or self._listed_state()
 
+    def _listed_state(self, last_label: str | None = None) -> _State:
+        markers = find_paths(self.spark, self.path, f"{_VERSION_FOLDERS}/_SUCCESS")
+        versions = sorted(_Version.parse(folder) for folder, _ in markers)
+        if last_label is not None:
+            versions = versions[: [version.label for version in versions].index(last_label) + 1]
+        state, parts = _State(), self._parts(_VERSION_FOLDERS)
+        for version in versions:
+            state.add(version, parts.get(version.folder, ()))
+        return state
 
-def _in_use(versions: list[_Version]) -> list[_Version]:
-    """The last full write and everything after it."""
-    full = [index for index, version in enumerate(versions) if version.kind == _FULL]
-    return versions[max(full, default=0) :]
+    def _parts(self, folders: str) -> dict[str, list[int | None]]:
+        """The partitions that each of the writes in `folders` has rows in."""
+        parts = {}
+        for folder, name in find_paths(self.spark, self.path, f"{folders}/{_PART}=*"):
+            parts.setdefault(folder, []).append(int(name.removeprefix(f"{_PART}=")))
+        if parts or self._partition is not None:
+            return parts
+        return {folder: [None] for (folder,) in find_paths(self.spark, self.path, folders)}
