@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.llm.tasks import settle
+from wagebasket.folders import pin_in_loop
 from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, join_side
 
 
@@ -24,7 +24,7 @@ def connected_components(
         if roots is None:
             roots = hooked
         else:
-            roots = settle(follow(roots, ["root"], hooked, limits).unionByName(hooked))
+            roots = pin_in_loop(follow(roots, ["root"], hooked, limits).unionByName(hooked))
         edges = _contracted(edges, hooked, limits)
     return roots
 
@@ -45,14 +45,14 @@ def _contracted(edges: DataFrame, roots: DataFrame | None, limits: Limits) -> Da
     if roots is not None:
         edges = follow(edges, ends, roots, limits)
     ordered = edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    return settle(ordered.where("low < high").distinct())
+    return pin_in_loop(ordered.where("low < high").distinct())
 
 
 def _tree_roots(edges: DataFrame, limits: Limits) -> DataFrame:
     """Hook each node onto its smallest neighbour, and double the pointers until none moves."""
-    parents = settle(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
+    parents = pin_in_loop(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
     while True:
         marked = parents.withColumn("parent", F.col("root"))
-        parents = settle(follow(marked, ["root"], parents, limits))
+        parents = pin_in_loop(follow(marked, ["root"], parents, limits))
         if parents.where("root != parent").isEmpty():
             return parents.select("node", "root")
