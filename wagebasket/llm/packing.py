@@ -1,10 +1,15 @@
 """Packing documents into training sequences by best fit, without crowding or repeats.
 
 Only documents longer than a sequence are cut. The pieces are dealt by hash into pools of bounded
-size, so that each pool has its share of every source and cluster, however large. A pool is packed
-longest piece first. Its bins are ordered by their free room and carry two bitmaps: the sources that
-have used up their places, and the duplicate clusters present. The search starts at the tightest bin
-with enough room and moves on to its successors until the bitmaps allow the piece.
+size, so that each pool has its share of every source and cluster, however large.
+
+A pool's bins are ordered by their free room and carry two bitmaps: the sources that have used up
+their places, and the duplicate clusters present. The search starts at the tightest bin with enough
+room and moves on to its successors until the bitmaps allow the piece.
+
+Pieces are taken longest first, in two sweeps. The first places those that may need bins of their
+own: long ones, duplicates, and those of a source with more pieces than the pool will have bins.
+The second fills the gaps with the rest.
 """
 
 import math
@@ -134,12 +139,12 @@ def _best_fit(pieces: Iterable[tuple[int, int, int]], rules: BinRules) -> Iterat
             insort(open_bins, chosen, key=_TIGHTNESS)
 
 
-def _bits(values: pa.ChunkedArray, allowed: int) -> list[int]:
-    """A bit for each value that the pool has more often than a bin allows, and 0 for the others."""
+def _bits(values: pa.ChunkedArray, allowed: int) -> np.ndarray:
+    """A bit for each value that the pool has more often than `allowed`, and 0 for the others."""
     values = values.to_pylist()
     frequent = [value for value, n in Counter(values).items() if n > allowed and value is not None]
     bits = {value: 1 << number for number, value in enumerate(frequent)}
-    return [bits.get(value, 0) for value in values]
+    return np.array([bits.get(value, 0) for value in values], object)
 
 
 def _pack_pool(pool: pa.Table, rules: BinRules) -> pa.Table:
@@ -148,8 +153,14 @@ def _pack_pool(pool: pa.Table, rules: BinRules) -> pa.Table:
     pool = pool.sort_by([("n_tokens", "descending"), *ties])
     pool = pool.take(np.repeat(np.arange(len(pool)), pool["copies"].to_numpy()))
 
-    lengths = pool["n_tokens"].to_pylist()
-    pieces = zip(lengths, _bits(pool["source"], rules.per_source), _bits(pool["cluster"], 1))
+    lengths = pool["n_tokens"].to_numpy()
+    sources, clusters = _bits(pool["source"], rules.per_source), _bits(pool["cluster"], 1)
+    crowding = _bits(pool["source"], max(rules.per_source, lengths.sum() // rules.capacity))
+    is_easy = (2 * lengths <= rules.capacity) & (clusters == 0) & (crowding == 0)
+    order = np.argsort(is_easy, kind="stable")
+    pool, lengths = pool.take(order), lengths[order]
+
+    pieces = zip(lengths.tolist(), sources[order], clusters[order])
     bins, offsets = np.fromiter(_best_fit(pieces, rules), (np.int64, 2)).T
     return (
         pool.append_column("bin_id", pc.add(pc.multiply(pool["pool"], _BINS_PER_POOL), bins))
