@@ -31,7 +31,7 @@ def mark_exact_duplicates(docs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> D
     """
     serial = F.monotonically_increasing_id().alias("serial")
     hashed = pin(docs.select("doc_id", _text_sha256(), serial))
-    unique, suspects = _sift(hashed, repeat_filter(hashed, limits))
+    unique, suspects = sift(hashed, limits)
 
     groups = suspects.groupBy("text_sha256").agg(
         F.max(F.struct("doc_id", "serial")).alias("last"), F.count("*").alias("group_size")
@@ -51,12 +51,20 @@ def mark_exact_duplicates(docs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> D
 def drop_exact_duplicates(docs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The rows that `mark_exact_duplicates` keeps, with all their columns."""
     rows = docs.select(F.struct("*").alias("row"), _text_sha256())
-    unique, suspects = _sift(rows, repeat_filter(rows, limits))
+    unique, suspects = sift(rows, limits)
     last = F.max_by("row", F.struct("row.doc_id")).alias("row")
     return unique.unionByName(suspects.groupBy("text_sha256").agg(last)).select("row.*")
 
 
-def repeat_filter(hashed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> tuple[DataFrame, int]:
+def sift(hashed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `text_sha256` is certainly unique, and those where it may be repeated."""
+    repeats, words = _repeat_filter(hashed, limits)
+    probed = hashed.join(F.broadcast(repeats), _word(words) == F.col("word"), "left")
+    may_repeat = F.col("twice").bitwiseAND(_bits()).eqNullSafe(_bits())
+    return tuple(probed.where(side).select(hashed.columns) for side in (~may_repeat, may_repeat))
+
+
+def _repeat_filter(hashed: DataFrame, limits: Limits) -> tuple[DataFrame, int]:
     """The words of the filter with bits that were set twice, and the filter's length in words.
 
     A filter too long to broadcast is folded onto itself. That sends more unique rows through the
@@ -86,14 +94,6 @@ def repeat_filter(hashed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> tuple[D
     return pin(repeats), folded_words
 
 
-def _sift(hashed: DataFrame, bloom: tuple[DataFrame, int]) -> tuple[DataFrame, DataFrame]:
-    """The rows that are certainly unique, and those that may be repeated."""
-    repeats, words = bloom
-    probed = hashed.join(F.broadcast(repeats), _word(words) == F.col("word"), "left")
-    may_repeat = F.col("twice").bitwiseAND(_bits()).eqNullSafe(_bits())
-    return tuple(probed.where(side).select(hashed.columns) for side in (~may_repeat, may_repeat))
-
-
 def _text_sha256() -> Column:
     return F.sha2(whole_text(), 256).alias("text_sha256")
 
