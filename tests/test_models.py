@@ -1,17 +1,20 @@
 """Fitted results against dense linear algebra, planted patterns and held-out years."""
 
 import math
+import random
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import code_list, exact, quote, rows_of, sorted_rows, table
+from tests.builders import code_list, exact, quote, rows_of, sorted_rows, table, wage
 from tests.cross_check import assert_same_rows, run_sql
 from wagebasket.jobs import basket as basket_jobs
 from wagebasket.jobs import common_sql, stages_sql
+from wagebasket.jobs import gdp as gdp_jobs
 from wagebasket.jobs import monthly as monthly_jobs
 from wagebasket.jobs import regional as regional_jobs
 from wagebasket.operators.clustering import k_means
@@ -72,6 +75,46 @@ def test_price_levels_and_imputed_prices_match_dense_least_squares(spark):
     assert sorted_rows(regional.impute_regional_prices(prices)) == sorted(imputed)
 
 
+def test_collinear_inputs_of_any_size_have_no_fit(spark):
+    rng, rows = random.Random(1), []
+    for series in range(400):
+        factor, offset, size = rng.randint(-9, 9), rng.randint(-999, 999), 10 ** rng.randint(2, 26)
+        for _ in range(rng.randint(5, 12)):
+            x = rng.randint(-size, size)
+            point = (rng.randint(-999, 999), x, factor * x + offset)
+            rows.append((series, *(Decimal(f"{value}e-2") for value in point)))
+    points = spark.createDataFrame(rows, "n int, y decimal(28,2), x decimal(28,2), z decimal(28,2)")
+    fits = fit_plane(points, ["n"], "y", "x", "z").drop("n", "row_count")
+    assert rows_of(fits) == [(None,) * 4] * 400
+
+
+def test_gdp_growth_that_triples_every_year_explains_nothing(answer):
+    levels = [Decimal(10**12)]
+    for step in range(6):
+        levels.append(round(levels[-1] * (1 + Decimal("0.0003") * 3**step)))
+    years = range(2010, 2017)
+    found = answer(
+        gdp_jobs.gdp_response_model,
+        payroll=[wage(None, year, 100 + year**3 % 17) for year in years],
+        prices=[quote(1, year, None) for year in years],
+        categories=code_list(1),
+        countries=[{"country": "X", "iso3": "CZE", "continent": "Europe"}],
+        economies=[{"country": "X", "year": y, "gdp": exact(v)} for y, v in zip(years, levels)],
+    )
+    assert found == [("wage", None, None, 5, None, None, None, None)]
+
+
+def test_a_constant_offset_changes_no_correlation(spark):
+    rows = [
+        (power, exact(x), exact(y) + 10**power)
+        for power in (0, 8, 16, 24)
+        for x, y in ((1, "0.1"), (2, "0.3"), (3, "0.2"), (4, "0.4"))
+    ]
+    points = spark.createDataFrame(rows, "power int, x decimal(28,2), y decimal(28,2)")
+    correlations = points.groupBy("power").agg(correlation("x", "y")).drop("power")
+    assert rows_of(correlations) == [(0.8,)] * 4
+
+
 def test_planes_match_least_squares_and_degenerate_ones_are_null(spark):
     x, z, y = [0.1, 0.7, -0.3, 2.9, 1.3], [1.1, 0.1, 0.7, -0.3, 2.9], [3, -1.25, 4, 1, 5.5]
     cases = {

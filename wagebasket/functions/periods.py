@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The last year that a Spark date can have.
-LAST_YEAR = 9999
-
 
 def month_number(moment: Column | str) -> Column:
     """The number of months from January of year 0 to a date or timestamp."""

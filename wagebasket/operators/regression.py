@@ -1,29 +1,38 @@
-"""Correlation and least squares for many small series at once, from one aggregation.
+"""Correlation and least squares for many series at once, from one aggregation.
 
-The inputs are two-place decimals, so the sums of products are exact. A constant or collinear input
-is therefore recognised as such rather than left to rounding noise.
+The inputs are two-place decimals. Their sums of products are taken in whole hundredths and stay
+exact until the last division, at any size. A constant or collinear input is therefore recognised
+as such rather than left to rounding noise.
 """
 
-from collections.abc import Sequence
+import math
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sums beyond this cannot be squared in 38 digits and fall back on floating point.
-_EXACT_BELOW = 10**16
+from wagebasket.functions.exact import to_whole_units
+from wagebasket.operators.moments import digit_groups, product_sum, whole_number
 
+# Executors then need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _co_moment(a: str, b: str) -> Column:
-    """Aggregate: the covariance of two non-null columns times the squared number of rows."""
-    rows = F.count("*")
-    exact = rows * F.try_sum(F.try_multiply(a, b)) - F.sum(a) * F.sum(b)
-    fits = F.greatest(F.max(F.abs(a)), F.max(F.abs(b))) * rows < _EXACT_BELOW
-    return F.when(fits, exact.cast("double")).otherwise(F.covar_pop(a, b) * rows * rows)
+_PLACES = 2
 
 
 def correlation(a: str, b: str) -> Column:
     """Aggregate: Pearson's correlation of two non-null columns; null if either is constant."""
-    return F.try_divide(_co_moment(a, b), F.sqrt(_co_moment(a, a) * _co_moment(b, b)))
+
+    @F.pandas_udf("double")
+    def correlations(sums: pd.DataFrame) -> pd.Series:
+        return pd.Series(map(_correlation, _moments(sums)), dtype=float)
+
+    return correlations(_sums(a, b))
 
 
 def fit_plane(rows: DataFrame, keys: Sequence[str], y: str, x: str, z: str) -> DataFrame:
@@ -32,23 +41,54 @@ def fit_plane(rows: DataFrame, keys: Sequence[str], y: str, x: str, z: str) -> D
     Also gives `row_count` and `r_squared`. The fit is null where it is not unique, and `r_squared`
     also where `y` is constant.
     """
-    inputs = {"x": x, "z": z, "y": y}
-    pairs = ("xx", "zz", "yy", "xz", "xy", "zy")
-    moments = rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        *[F.sum(column).cast("double").alias(name) for name, column in inputs.items()],
-        *[_co_moment(inputs[a], inputs[b]).alias(a + b) for a, b in pairs],
+
+    @F.pandas_udf("intercept double, x_effect double, z_effect double, r_squared double")
+    def planes(sums: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(map(_plane, _moments(sums)), dtype=float)
+
+    summed = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), _sums(x, z, y).alias("sums"))
+    return summed.withColumn("fit", planes("sums")).select(*keys, "row_count", "fit.*")
+
+
+class _Moments(NamedTuple):
+    """`co_moments` are the covariances of all pairs of columns, times the squared row count."""
+
+    rows: int
+    totals: list[int]
+    co_moments: list[int]
+
+
+def _sums(*columns: str) -> Column:
+    units = [to_whole_units(F.col(name), _PLACES) for name in columns]
+    pairs = combinations_with_replacement(map(digit_groups, units), 2)
+    return F.struct(
+        F.count("*").alias("rows"),
+        F.array([F.sum(column) for column in units]).alias("totals"),
+        F.array([product_sum(a, b) for a, b in pairs]).alias("products"),
     )
-    xx, zz, yy, xz, xy, zy = map(F.col, pairs)
+
+
+def _moments(sums: pd.DataFrame) -> Iterator[_Moments]:
+    for rows, totals, products in sums.itertuples(index=False):
+        totals = [int(total) for total in totals]
+        pairs = zip(products, combinations_with_replacement(totals, 2))
+        yield _Moments(rows, totals, [rows * whole_number(ab) - a * b for ab, (a, b) in pairs])
+
+
+def _correlation(moments: _Moments) -> float | None:
+    aa, ab, bb = moments.co_moments
+    return math.copysign(math.sqrt(ab * ab / (aa * bb)), ab) if aa * bb else None
+
+
+def _plane(moments: _Moments) -> tuple[float | None, ...]:
+    (x, z, y), (xx, xz, xy, zz, zy, yy) = moments.totals, moments.co_moments
     determinant = xx * zz - xz * xz
-    x_effect = F.try_divide(xy * zz - zy * xz, determinant)
-    z_effect = F.try_divide(zy * xx - xy * xz, determinant)
-    intercept = (F.col("y") - x_effect * F.col("x") - z_effect * F.col("z")) / F.col("row_count")
-    return moments.select(
-        *keys,
-        "row_count",
-        intercept.alias("intercept"),
-        x_effect.alias("x_effect"),
-        z_effect.alias("z_effect"),
-        F.try_divide(x_effect * xy + z_effect * zy, yy).alias("r_squared"),
+    if not determinant:
+        return None, None, None, None
+    x_share, z_share = xy * zz - zy * xz, zy * xx - xy * xz
+    return (
+        (y * determinant - x * x_share - z * z_share) / (determinant * moments.rows * 10**_PLACES),
+        x_share / determinant,
+        z_share / determinant,
+        (xy * x_share + zy * z_share) / (determinant * yy) if yy else None,
     )

@@ -22,22 +22,22 @@ _FOOD = "category_code"
 # A food is expected to keep this share of the lead that its long-run drift has over other foods.
 _DRIFT_PERSISTENCE = 0.5
 
-# A price is extrapolated for at most this many months after its last known level.
-_TREND_MONTHS = 24
-
 # Limits on log changes, which keep misplaced decimal points from steering the models.
 _MONTHLY_LIMIT = 0.05
 _SIGNAL_LIMIT = 0.2
 
 
 def price_forecast(
-    monthly: DataFrame, year: int = HELD_OUT_YEAR, min_months: int = 24
+    monthly: DataFrame, year: int = HELD_OUT_YEAR, min_months: int = 24, damping: float = 0.99
 ) -> DataFrame:
     """Forecast the monthly prices of `year` from the months before it.
 
     Each food starts from its recent level, moves at the recent pace of the whole market plus part
     of its own drift, and follows its own seasons. `baseline_price`, the last earlier price, is the
     naive forecast that this one has to beat.
+
+    The pace shrinks by the factor `damping`, which must be below 1, with every month after the
+    food's last known level. A food that has long been without quotes thus levels off.
     """
     january = year * 12
     priced = pin(monthly.where(PRICE.value > 0))
@@ -49,7 +49,7 @@ def price_forecast(
     market = foods.where(F.col("last_month") >= january - 3).agg(F.avg(shared_pace).cast("double"))
     pace = F.coalesce(own_pace + market.scalar(), "drift")
 
-    horizon = F.least(F.col("month") - F.col("level_month"), F.lit(_TREND_MONTHS))
+    horizon = (1 - F.pow(damping, F.col("month") - F.col("level_month"))) / (1 - damping)
     season = F.coalesce(F.try_element_at("seasons", month_of_year(F.col("month"))), F.lit(0.0))
     return (
         priced.where(F.col("month").between(january, january + 11))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wagebasket import codes
+from wagebasket.folders import pin
 from wagebasket.functions import periods
 from wagebasket.functions.exact import divide_rounded, percent_change, rounded_mean, to_whole_units
 from wagebasket.functions.predicates import not_null
@@ -62,8 +63,8 @@ def monthly_price_inflation(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _latest_wage_by_quarter(payroll: DataFrame) -> DataFrame:
-    """For every `quarter`, the national wage of the latest earlier quarter that has one."""
+def _latest_wage_by_quarter(payroll: DataFrame, first: int, last: int) -> DataFrame:
+    """For each `quarter` in a span, the national wage of the latest earlier one that has one."""
     is_national_wage = (
         facts.is_total_wage()
         & facts.reports(codes.GROSS_WAGE)
@@ -76,12 +77,11 @@ def _latest_wage_by_quarter(payroll: DataFrame) -> DataFrame:
         .agg(rounded_mean("value").alias("avg_salary"))
         .withColumn("quarter", periods.quarter_number(F.col("wage_year"), F.col("wage_quarter")))
     )
-    end_of_calendar = periods.quarter_number(F.lit(periods.LAST_YEAR), F.lit(4))
     next_wage = F.lead("quarter").over(series_window(order="quarter"))
     spans = wages.withColumns(
         {
-            "since": F.greatest(F.col("quarter") + 1, F.lit(0)),
-            "until": F.least(next_wage, end_of_calendar),
+            "since": F.greatest(F.col("quarter") + 1, F.lit(first)),
+            "until": F.least(next_wage, F.lit(last)),
         }
     )
     return spans.where("since <= until").select(
@@ -95,10 +95,12 @@ def _latest_wage_by_quarter(payroll: DataFrame) -> DataFrame:
 def monthly_purchasing_power(monthly: DataFrame, payroll: DataFrame) -> DataFrame:
     """Units of each food per month that the wage of the latest completed quarter buys.
 
-    Spreading the wages over the calendar turns the as-of lookup into an equality join.
+    Spreading the wages over the priced quarters turns the as-of lookup into an equality join.
     """
-    priced = monthly.where(PRICE.value > 0).withColumn("quarter", F.floor(F.col("month") / 3))
-    return join_calendar(priced, _latest_wage_by_quarter(payroll), "quarter", "left").select(
+    priced = pin(monthly.where(PRICE.value > 0).withColumn("quarter", F.floor(F.col("month") / 3)))
+    first, last = priced.agg(F.min("quarter"), F.max("quarter")).first()
+    wages = _latest_wage_by_quarter(payroll, first or 0, last or 0)
+    return join_calendar(priced, wages, "quarter", "left").select(
         _FOOD,
         first_of_month(),
         "avg_price",
