@@ -12,6 +12,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
+from operator import mul
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -19,43 +20,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from wagebasket.folders import pin
+from wagebasket.folders import pin, pin_in_loop
 from wagebasket.functions.exact import RAW_SCALE, to_whole_units
 from wagebasket.operators.joins import join_skewed
+from wagebasket.operators.moments import digit_groups, product_sum, whole_number
 
 # Executors then need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Squares of 28-digit numbers overflow Spark's decimals, so they are summed in three digit groups.
-_GROUP_BASE = 10**10
-_GROUP_PAIRS = tuple(itertools.combinations_with_replacement(range(3), 2))
+# Far more than the relative error of a mean or a deviation in doubles.
+_ROUNDING_MARGIN = 1e-8
+_NOT_CLIPPED = (None, None, None)
 
 
-def clip(rows: DataFrame, keys: Sequence[str], value: str, identity: str, sigmas: int) -> DataFrame:
-    """Clip groups that each fit in a task. Copies, which share an `identity`, count once."""
+def clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int) -> DataFrame:
+    """Clip groups that each fit in a task.
 
-    @F.pandas_udf("kept_total string, kept_count long, removed_count long, passes int")
-    def clip_lists(identities: pd.Series, units: pd.Series) -> pd.DataFrame:
-        groups = (dict(zip(*group)).values() for group in zip(identities, units))
-        return pd.DataFrame(_clip_sorted(sorted(map(int, group)), sigmas) for group in groups)
+    One aggregation settles the groups whose extremes are clearly within the limit. Only the others
+    are clipped in Python, from their sorted different values and the counts of these.
+    """
 
-    units = to_whole_units(F.col(value), RAW_SCALE).cast("string").alias("units")
+    @F.pandas_udf("kept_total string, kept_count long, passes int")
+    def clip_counts(units: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        outcomes = (
+            _NOT_CLIPPED if n is None else _clip_sorted([*map(int, values)], n.tolist(), sigmas)
+            for values, n in zip(units, counts)
+        )
+        return pd.DataFrame(outcomes, dtype=object)
+
+    count, rough = F.col("count"), F.col(value).cast("double")
+    groups = (
+        rows.groupBy(*keys, value)
+        .agg(F.count("*").alias("count"), F.sum(value).alias("total"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("total").alias("total"),
+            F.sum(count).alias("size"),
+            F.collect_list(F.struct(value, count, rough.alias("rough"))).alias("values"),
+        )
+        .withColumn("mean", F.col("total").cast("double") / F.col("size"))
+    )
+    squares = F.aggregate(
+        "values", F.lit(0.0), lambda sum_, v: sum_ + v["count"] * (v.rough - F.col("mean")) ** 2
+    )
+    low, high = F.array_min("values.rough"), F.array_max("values.rough")
+    margin = _ROUNDING_MARGIN * F.greatest(-low, high)
+    reach = F.greatest(high - F.col("mean"), F.col("mean") - low) + margin
+    is_settled = (F.size("values") == 1) | (reach < sigmas * F.sqrt(squares / F.col("size")))
+
+    units = F.transform("open", lambda v: to_whole_units(v[value], RAW_SCALE).cast("string"))
+    kept_total = F.col("outcome.kept_total").cast(DecimalType(38, RAW_SCALE))
+    kept_count = F.coalesce("outcome.kept_count", "size")
     return (
-        rows.groupBy(*keys)
-        .agg(F.collect_list(F.struct(identity, units)).alias("members"))
-        .select(*keys, clip_lists(f"members.{identity}", "members.units").alias("outcome"))
-        .select(*keys, "outcome.*")
-        .withColumn("kept_total", F.col("kept_total").cast(DecimalType(38, RAW_SCALE)))
+        groups.withColumn("open", F.when(~is_settled, F.sort_array("values")))
+        .withColumn("outcome", clip_counts(units, "open.count"))
+        .select(
+            *keys,
+            F.coalesce(kept_total, "total").alias("kept_total"),
+            kept_count.alias("kept_count"),
+            (F.col("size") - kept_count).alias("removed_count"),
+            F.zeroifnull("outcome.passes").alias("passes"),
+        )
     )
 
 
 def clip_hot_groups(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int) -> DataFrame:
-    """Clip groups of any size that have no copies, with one aggregation for each pass."""
+    """Clip groups of any size, with one aggregation of the unsettled ones for each pass."""
     units, count = F.col("units"), F.col("count")
     counts = pin(
         rows.groupBy(*keys, to_whole_units(F.col(value), RAW_SCALE).alias("units"))
         .agg(F.count("*").alias("count"), F.sum(value).alias("total"))
-        .withColumn("digits", _digit_groups(units))
+        .withColumn("digits", digit_groups(units))
     )
     unsettled = pin(
         counts.groupBy(*keys).agg(
@@ -65,6 +100,9 @@ def clip_hot_groups(rows: DataFrame, keys: Sequence[str], value: str, sigmas: in
     outcomes = []
     for passes in itertools.count():
         kept = join_skewed(counts, unsettled, keys).where("units BETWEEN low AND high")
+        if passes:
+            kept = pin_in_loop(kept)
+            counts = kept.select(counts.columns)
         groups = pin(
             kept.groupBy(*keys, "size").agg(
                 F.sum("total").alias("kept_total"),
@@ -100,25 +138,15 @@ def _allowed_range(count: int, total: int, squares: int, sigmas: int) -> tuple[i
     return -((reach - total) // count), (total + reach) // count
 
 
-def _clip_sorted(units: list[int], sigmas: int) -> tuple[str, int, int, int]:
-    start, stop = 0, len(units)
-    total, squares = sum(units), sum(unit * unit for unit in units)
+def _clip_sorted(units: list[int], counts: list[int], sigmas: int) -> tuple[str, int, int]:
+    totals = [*map(mul, units, counts)]
     for passes in itertools.count():
-        low, high = _allowed_range(stop - start, total, squares, sigmas)
-        first, end = bisect_left(units, low, start, stop), bisect_right(units, high, start, stop)
-        dropped = units[start:first] + units[end:stop]
-        if not dropped:
-            return f"{total}e-{RAW_SCALE}", stop - start, len(units) - (stop - start), passes
-        total, squares = total - sum(dropped), squares - sum(unit * unit for unit in dropped)
-        start, stop = first, end
-
-
-def _digit_groups(units: Column) -> Column:
-    """A whole number as three signed groups of ten digits, the lowest first."""
-    upper = F.call_function("div", units, F.lit(_GROUP_BASE))
-    highest = F.call_function("div", upper, F.lit(_GROUP_BASE))
-    groups = [part % _GROUP_BASE for part in (units, upper, highest)]
-    return F.array([group.cast(DecimalType(10, 0)) for group in groups])
+        count, total = sum(counts), sum(totals)
+        low, high = _allowed_range(count, total, math.sumprod(units, totals), sigmas)
+        if low <= units[0] and units[-1] <= high:
+            return f"{total}e-{RAW_SCALE}", count, passes
+        kept = slice(bisect_left(units, low), bisect_right(units, high))
+        units, counts, totals = units[kept], counts[kept], totals[kept]
 
 
 def _allowed_range_of(units: Column, digits: Column, count: Column, sigmas: int) -> Column:
@@ -127,17 +155,9 @@ def _allowed_range_of(units: Column, digits: Column, count: Column, sigmas: int)
     @F.pandas_udf("low decimal(38,0), high decimal(38,0)")
     def ranges(sizes: pd.Series, totals: pd.Series, products: pd.Series) -> pd.DataFrame:
         found = [
-            tuple(map(Decimal, _allowed_range(size, int(total), _join_squares(parts), sigmas)))
+            tuple(map(Decimal, _allowed_range(size, int(total), whole_number(parts), sigmas)))
             for size, total, parts in zip(sizes, totals, products)
         ]
         return pd.DataFrame(found, columns=["low", "high"])
 
-    products = [F.sum(digits[i] * digits[j] * count) for i, j in _GROUP_PAIRS]
-    return ranges(F.sum(count), F.sum(units * count), F.array(products))
-
-
-def _join_squares(products: Sequence[Decimal]) -> int:
-    return sum(
-        int(product) * _GROUP_BASE ** (i + j) * (1 if i == j else 2)
-        for product, (i, j) in zip(products, _GROUP_PAIRS)
-    )
+    return ranges(F.sum(count), F.sum(units * count), product_sum(digits, digits, count))

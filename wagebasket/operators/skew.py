@@ -17,14 +17,17 @@ def by_group_size(
     ordinary: Transform,
     hot: Transform,
     limits: Limits = DEFAULT_LIMITS,
+    found: DataFrame | None = None,
 ) -> DataFrame:
     """Run a per-group computation in the way that suits each group's size.
 
     `ordinary` gets the groups of at most `limits.group_rows` rows, already partitioned by `keys`,
     so all its steps that group by those keys share one shuffle. `hot` gets the rows of the larger
     groups, if there are any, and must not gather a group in one task. Keys must not be null.
+    A caller that has counted the groups already passes the keys of the larger ones as `found`.
     """
-    found = hot_groups(rows, keys, limits)
+    if found is None:
+        found = hot_groups(rows, keys, limits)
     if found.isEmpty():
         return ordinary(rows.repartition(*keys))
     hot_keys = found.select(*keys, F.lit(True).alias("_hot"))

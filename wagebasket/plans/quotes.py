@@ -7,12 +7,14 @@ Rows that share an id are copies of one quote.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagebasket.folders import pin
 from wagebasket.functions.exact import divide_rounded
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.clipping import clip, clip_hot_groups
+from wagebasket.operators.joins import join_skewed
 from wagebasket.operators.medians import with_median, with_median_of_hot_groups
 from wagebasket.operators.ordering import first_in_group
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, join_side
 from wagebasket.operators.skew import by_group_size
 from wagebasket.plans.facts import quote_year
 
@@ -38,22 +40,25 @@ def price_outliers(
     These are mostly misplaced decimal points and placeholders such as 0. A group with fewer than
     `min_quotes` quotes, or without a positive median, has no usual price to compare with.
     """
+    quotes = _dated_quotes(prices.where(not_null("value")), "id", "region_code", "value")
+    # Only a group whose extremes are `factor` apart can have an outlier and is worth shuffling.
+    groups = quotes.groupBy(*_FOOD_YEAR).agg(
+        (F.max("value") > F.min("value") * factor).alias("is_suspect"),
+        (F.count("*") > limits.group_rows).alias("is_hot"),
+    )
+    groups = pin(groups.where("is_suspect OR is_hot"))
 
-    def place_ordinary(quotes: DataFrame) -> DataFrame:
-        # Only a group whose extremes are `factor` apart can have an outlier and is worth sorting.
-        suspects = (
-            quotes.groupBy(*_FOOD_YEAR)
-            .agg(F.collect_list(F.struct("id", "region_code", "value")).alias("members"))
-            .where(F.array_max("members.value") > F.array_min("members.value") * factor)
-            .select(*_FOOD_YEAR, F.inline("members"))
-        )
-        return with_median(suspects, _FOOD_YEAR, "value", "id")
+    def place_ordinary(rows: DataFrame) -> DataFrame:
+        suspects = join_side(groups.where("NOT is_hot").select(*_FOOD_YEAR), limits)
+        return with_median(rows.join(suspects, [*_FOOD_YEAR], "semi"), _FOOD_YEAR, "value", "id")
 
-    def place_hot(quotes: DataFrame) -> DataFrame:
-        return with_median_of_hot_groups(quotes.distinct(), _FOOD_YEAR, "value")
+    def place_hot(rows: DataFrame) -> DataFrame:
+        suspects = groups.where("is_hot AND is_suspect").select(*_FOOD_YEAR)
+        different = join_skewed(rows, suspects, _FOOD_YEAR, limits=limits).distinct()
+        return with_median_of_hot_groups(different, _FOOD_YEAR, "value")
 
-    quotes = _dated_quotes(prices.where(not_null("value")), "id", "region_code", "value")
-    placed = by_group_size(quotes, _FOOD_YEAR, place_ordinary, place_hot, limits)
+    hot = groups.where("is_hot")
+    placed = by_group_size(quotes, _FOOD_YEAR, place_ordinary, place_hot, limits, found=hot)
     value, median = F.col("value"), F.col("median")
     direction = F.when(value > median * factor, "high").when(value * factor < median, "low")
     return (
@@ -82,7 +87,7 @@ def trimmed_annual_prices(
     clipped = by_group_size(
         _dated_quotes(prices.where(not_null("value")), "id", "value"),
         _FOOD_YEAR,
-        ordinary=lambda quotes: clip(quotes, _FOOD_YEAR, "value", "id", sigmas),
+        ordinary=lambda quotes: clip(quotes.distinct(), _FOOD_YEAR, "value", sigmas),
         hot=lambda quotes: clip_hot_groups(quotes.distinct(), _FOOD_YEAR, "value", sigmas),
         limits=limits,
     )
