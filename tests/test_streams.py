@@ -1,5 +1,6 @@
 """Streams reach the batch result however their rows are cut, ordered and interrupted."""
 
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -10,6 +11,7 @@ from tests.awkward_tables import awkward_tables
 from tests.builders import code_list, deliver, quote, revision, rows_of, wage, write_sources
 from tests.cross_check import assert_agrees_with_sql
 from tests.interruptions import stopped_while_writing
+from tests.plans import partitions_among, watched_plans
 from wagebasket.jobs import streams
 from wagebasket.sources.schemas import SourceError
 from wagebasket.streaming.runner import Pace
@@ -67,6 +69,42 @@ def test_a_new_period_is_compared_with_the_last_and_leaves_older_jumps(feed):
     assert sorted(alert[2].year for alert in alerts) == [2010, 2011, 2015]
 
 
+def test_jumps_stay_right_when_batches_touch_scattered_quarters(spark, tmp_path):
+    rng, source_dir = random.Random(1), write_sources(tmp_path / "sources")
+    for size in (80, 12, 12, 12):
+        days = [datetime(rng.randint(2005, 2012), rng.randint(1, 12), 1) for _ in range(size)]
+        rows = [quote(1, day, rng.randint(5, 9), rng.choice([None, "R1", "R2"])) for day in days]
+        deliver(source_dir, "prices", rows)
+    alerts = streams.stream_price_jumps(spark, source_dir, pace=Pace(files_per_batch=1))
+    assert assert_agrees_with_sql(streams.stream_price_jumps, alerts, source_dir) > 20
+
+
+@pytest.mark.parametrize(
+    "job, source, state, read, written",
+    [
+        (streams.stream_price_intake, "prices", "received_prices", {5}, {5}),
+        (streams.stream_price_jumps, "prices", "price_points", {8017, 8021, 8025}, {8021}),
+        (streams.stream_revised_prices, "price_revisions", "counted_quotes", {5}, {5}),
+    ],
+)
+def test_a_small_batch_touches_only_its_own_partitions(
+    spark, tmp_path, job, source, state, read, written
+):
+    """The batch falls into range 5 of the ids, and into quarter 8021, the second of 2005."""
+    prices = [quote(1, 2000 + n, 4, id=n * 2**17) for n in range(10)]
+    source_dir = write_sources(tmp_path / "sources", prices=prices, categories=code_list(1))
+    job(spark, source_dir, str(tmp_path))
+    earlier_files, files_read = set(tmp_path.rglob("*.parquet")), []
+
+    row = quote(1, 2005, 9, id=5 * 2**17 + 1)
+    deliver(source_dir, source, [row if source == "prices" else revision(1, row, day=1)])
+    with watched_plans(lambda step: files_read.extend(step.inputFiles())):
+        result = job(spark, source_dir, str(tmp_path))
+    assert partitions_among(files_read, state) == read
+    assert partitions_among(set(tmp_path.rglob("*.parquet")) - earlier_files, state) == written
+    assert_agrees_with_sql(job, result, source_dir)
+
+
 def test_a_late_return_withdraws_a_decline(feed):
     job = streams.stream_wage_declines
     declines = feed(job, "payroll", wage("A", 2010, 100), wage("A", 2012, 90))

@@ -1,20 +1,22 @@
 """Lists of suspicious prices that follow a stream, with entries that later quotes can cancel."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.folders import pin
+from wagebasket.functions.periods import quarter_number
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_null_safe
 from wagebasket.operators.sizing import join_side
 from wagebasket.plans import reconciliation
 from wagebasket.plans.facts import SERIES_KEY
 from wagebasket.plans.shifts import POINT_KEY, price_jumps, price_points
-from wagebasket.sources.stored import StoredTable
+from wagebasket.sources.stored import StoredTable, by_ranges
 from wagebasket.streaming.runner import CATCH_UP, Pace, consume_rows, consume_updates
 from wagebasket.streaming.totals import accumulated
 
-_JUMP_SCHEMA = (
+_INDEX = "category_code bigint, region_code string, quarters array<bigint>"
+_JUMPS = (
     "category_code bigint, region_code string, date_from timestamp_ntz, price double, "
     "prev_date_from timestamp_ntz, prev_price double"
 )
@@ -24,36 +26,67 @@ def follow_price_jumps(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
     """Keep `price_jumps`, the large moves between a series' consecutive periods, and return it.
 
     A late quote can land between any two periods, so the totals per period are stored as a table
-    in which its neighbours can be found. A series is checked again only from its first change on.
+    in which its neighbours can be found. That table and the alerts are partitioned by quarter, and
+    `series_quarters` lists the quarters of each series. A batch therefore reads only the quarters
+    that it changes and, for each series, the nearest one on either side.
     """
-    spark = prices.sparkSession
-    points = StoredTable(spark, f"{folder}/price_points", price_points(prices).schema, POINT_KEY)
-    alerts = StoredTable(spark, f"{folder}/price_jumps", _JUMP_SCHEMA, POINT_KEY)
+    spark, quarter = prices.sparkSession, _quarter("date_from")
+    points, alerts = (
+        StoredTable(spark, f"{folder}/{name}", schema, POINT_KEY, partition=quarter)
+        for name, schema in (("price_points", price_points(prices).schema), ("price_jumps", _JUMPS))
+    )
+    by_food = by_ranges("category_code", width=2**12, partitions=256)
+    index = StoredTable(spark, f"{folder}/series_quarters", _INDEX, SERIES_KEY, partition=by_food)
 
     def store(batch: DataFrame, label: str) -> None:
         points.upsert(accumulated(points, price_points(batch)), label)
-        if alerts.labels():
-            recent = _from_before_changes(points.read(), points.rows_written(label))
-            # The first recent point of a series has no predecessor here, so its alert must stay.
-            outdated = join_null_safe(alerts.read(), recent.where("reopened"), POINT_KEY, "semi")
-            alerts.upsert(price_jumps(recent), label, cleared=outdated)
-        else:
+        by_series = points.rows_written(label).groupBy(*SERIES_KEY)
+        changed = by_series.agg(F.collect_set(quarter).alias("changed"))
+        if not alerts.labels():
+            index.upsert(changed.withColumnRenamed("changed", "quarters"), label)
             alerts.upsert(price_jumps(points.read()), label)
+            return
+        series = _with_quarters(pin(changed), index)
+        index.upsert(series.select(*SERIES_KEY, "quarters"), label)
+        _recheck(series.drop("quarters"), points, alerts, label)
 
     consume_rows(prices, store, folder, pace)
     return alerts.read()
 
 
-def _from_before_changes(points: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each changed series' points, `reopened` from its first change on, and the one before."""
-    series, moment = list(SERIES_KEY), F.col("date_from")
-    changes = pin(changed.groupBy(series).agg(F.min(moment).alias("first_change")))
-    history = join_null_safe(points, join_side(changes), series, "inner").select(
-        *points.columns, (moment >= F.col("first_change")).alias("reopened")
-    )
-    start = F.coalesce(F.max(F.when(~F.col("reopened"), moment)), F.min(moment))
-    starts = join_side(pin(history.groupBy(series).agg(start.alias("start"))))
-    return pin(join_null_safe(history, starts, series, "inner").where("date_from >= start"))
+def _quarter(moment: str) -> Column:
+    return quarter_number(F.year(moment), F.quarter(moment))
+
+
+def _with_quarters(changed: DataFrame, index: StoredTable) -> DataFrame:
+    """Add all `quarters` of each changed series, and as `nearby` those at or next to a change."""
+    known = index.lookup(changed.select(*SERIES_KEY))
+    quarters = F.sort_array(F.array_union("changed", F.coalesce("quarters", F.array())))
+
+    def is_nearby(quarter: Column, place: Column) -> Column:
+        around = F.array(F.get("quarters", place - 1), quarter, F.get("quarters", place + 1))
+        return F.arrays_overlap("changed", around)
+
+    series = join_null_safe(changed, known, SERIES_KEY, "left").withColumn("quarters", quarters)
+    return pin(series.withColumn("nearby", F.filter("quarters", is_nearby)))
+
+
+def _recheck(series: DataFrame, points: StoredTable, alerts: StoredTable, label: str) -> None:
+    """Replace the alerts for the steps that begin in, end in or pass over a changed quarter."""
+    quarters = [row[0] for row in series.select(F.explode("nearby")).distinct().collect()]
+    concerned = join_side(series)
+
+    def nearby_rows(table: StoredTable) -> DataFrame:
+        stored = table.lookup(series.select(*SERIES_KEY), quarters)
+        rows = join_null_safe(stored, concerned, SERIES_KEY, "inner")
+        return rows.where(F.array_contains("nearby", _quarter("date_from")))
+
+    step = _quarter("prev_date_from"), _quarter("date_from")
+    is_reopened = F.exists("changed", lambda quarter: quarter.between(*step))
+    jumps = price_jumps(pin(nearby_rows(points).drop("changed", "nearby")))
+    current = join_null_safe(jumps, concerned, SERIES_KEY, "inner").where(is_reopened)
+    outdated = nearby_rows(alerts).where(is_reopened)
+    alerts.upsert(current.select(jumps.columns), label, cleared=outdated)
 
 
 def follow_total_mismatches(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:

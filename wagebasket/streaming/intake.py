@@ -1,15 +1,13 @@
 """The table of received price quotes, each exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wagebasket.functions.periods import month_number
-from wagebasket.operators.joins import without_known
+from wagebasket.folders import pin
 from wagebasket.plans.facts import is_national_price, name_facts
-from wagebasket.sources.stored import StoredTable
+from wagebasket.sources.stored import StoredTable, by_ranges
 from wagebasket.streaming.runner import CATCH_UP, Pace, consume_rows
 
-_ADDED_COLUMNS = "category_name string, region_name string, is_national boolean, arrival_month int"
+_ADDED_COLUMNS = "category_name string, region_name string, is_national boolean"
 
 
 def take_in_prices(
@@ -18,27 +16,25 @@ def take_in_prices(
     """Append the stream's new quotes, with names, to `received_prices`, and return that table.
 
     The table itself remembers which ids were seen, so a copy is recognised however late it comes.
+    It is partitioned by ranges of ids, and a batch looks only into the ranges of its own.
     """
     schema = f"{prices.schema.toDDL()}, {_ADDED_COLUMNS}"
-    received = StoredTable(prices.sparkSession, f"{folder}/received_prices", schema)
-    arrival_month = month_number("loaded_at")
+    path = f"{folder}/received_prices"
+    received = StoredTable(prices.sparkSession, path, schema, partition=by_ranges("id"))
 
     def append_new(batch: DataFrame, label: str) -> None:
         quotes = batch.distinct()
         if received.labels():
-            # A copy keeps the time of its first arrival, so Parquet can skip all other months.
-            months = batch.agg(F.collect_set(arrival_month)).first()[0]
-            candidates = received.read().where(F.col("arrival_month").isin(months))
-            quotes = without_known(quotes, candidates, ["id"])
+            quotes = pin(quotes)
+            quotes = quotes.join(received.lookup(quotes.select("id")), "id", "left_anti")
         named = name_facts(name_facts(quotes, "category", categories), "region", regions)
         rows = named.select(
             *batch.columns,
             "category_name",
             "region_name",
             is_national_price().alias("is_national"),
-            arrival_month.alias("arrival_month"),
         )
         received.append(rows, label)
 
     consume_rows(prices, append_new, folder, pace)
-    return received.read().drop("arrival_month")
+    return received.read()

@@ -1,7 +1,8 @@
 """Stored prices that follow their corrections.
 
 Both tables of quotes remember the revision that counts for each id, withdrawals included. An older
-revision that arrives later, or one that arrives twice, therefore changes nothing.
+revision that arrives later, or one that arrives twice, therefore changes nothing. The tables are
+partitioned by ranges of ids, and a batch reads and writes only the ranges of its own ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,11 @@ from pyspark.sql.types import StructType
 from wagebasket.folders import pin
 from wagebasket.functions.exact import divide_rounded
 from wagebasket.functions.predicates import not_null
-from wagebasket.operators.joins import without_known
 from wagebasket.plans import facts
 from wagebasket.plans.annual import PRICE_KEY, value_totals
 from wagebasket.plans.revisions import RECENCY, latest_revisions, newer_revisions
 from wagebasket.sources.schemas import QUOTE_COLUMNS, SCHEMAS
-from wagebasket.sources.stored import StoredTable
+from wagebasket.sources.stored import StoredTable, by_ranges
 from wagebasket.streaming.runner import CATCH_UP, Pace, consume_rows
 from wagebasket.streaming.totals import accumulated
 
@@ -44,24 +44,24 @@ class RevisedPrices:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, _REVISED_SCHEMA, ["id"])
+        self._table = StoredTable(spark, path, _REVISED_SCHEMA, ["id"], partition=by_ranges("id"))
 
     def add(self, prices: DataFrame) -> None:
         """Copy in the quotes not delivered before. One that was revised meanwhile stays revised."""
         quotes = _never_revised(prices.select("id", *QUOTE_COLUMNS))
         changes = quotes.withColumn("withdrawn", F.lit(False))
         if self._table.labels():
-            stored = self._table.read()
-            revised_early = stored.where(~F.col("delivered")).join(quotes, "id", "left_semi")
-            changes = without_known(changes, stored, ["id"]).unionByName(
-                revised_early.drop("delivered")
-            )
+            changes = pin(changes)
+            stored = self._table.lookup(changes.select("id"))
+            revised_early = stored.where(~F.col("delivered")).drop("delivered")
+            changes = changes.join(stored, "id", "left_anti").unionByName(revised_early)
         self._store(changes.withColumn("delivered", F.lit(True)))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply the revisions that are newer than what is stored."""
-        known = self._table.read().select("id", *RECENCY, "delivered")
-        changes = newer_revisions(pin(latest_revisions(revisions)), known)
+        latest = pin(latest_revisions(revisions))
+        known = self._table.lookup(latest.select("id")).select("id", *RECENCY, "delivered")
+        changes = newer_revisions(latest, known)
         delivered = F.coalesce("superseded.delivered", F.lit(False))
         self._store(changes.withColumn("delivered", delivered))
 
@@ -94,8 +94,9 @@ def follow_revised_prices(
     counts = facts.is_national_price() & not_null("category_code", "date_from", "value")
     share = [facts.quote_year(), "category_code"]
     delivered = _never_revised(prices.where(counts).select("id", *share, "value"))
-    shares = StoredTable(prices.sparkSession, f"{folder}/counted_quotes", delivered.schema, ["id"])
-    figures = StoredTable(prices.sparkSession, f"{folder}/revised_annual_prices", key=PRICE_KEY)
+    spark, path = prices.sparkSession, f"{folder}/counted_quotes"
+    shares = StoredTable(spark, path, delivered.schema, ["id"], partition=by_ranges("id"))
+    figures = StoredTable(spark, f"{folder}/revised_annual_prices", key=PRICE_KEY)
 
     def publish(totals: DataFrame, label: str) -> None:
         mean = divide_rounded(F.col("value_total"), F.col("value_count"))
@@ -103,8 +104,9 @@ def follow_revised_prices(
         figures.upsert(priced.withColumn("avg_price", mean), label, totals.where("value_count = 0"))
 
     def revise(batch: DataFrame, label: str) -> None:
+        latest = pin(latest_revisions(batch))
         changes = pin(
-            newer_revisions(pin(latest_revisions(batch)), shares.read()).select(
+            newer_revisions(latest, shares.lookup(latest.select("id"))).select(
                 "id",
                 *share,
                 F.when(counts & ~F.col("withdrawn"), F.col("value")).alias("value"),
@@ -117,7 +119,8 @@ def follow_revised_prices(
         shares.upsert(changes.drop("superseded"), label)
 
     shares.upsert(delivered, _FIRST_LOAD)
-    publish(value_totals(shares.read(), PRICE_KEY), _FIRST_LOAD)
+    if not figures.labels():
+        publish(value_totals(shares.read(), PRICE_KEY), _FIRST_LOAD)
     consume_rows(revisions, revise, folder, pace)
     return figures.read().drop("value_total")
 

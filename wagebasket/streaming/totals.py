@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.folders import pin
-from wagebasket.operators.joins import join_null_safe
-from wagebasket.operators.sizing import join_side
 from wagebasket.sources.stored import StoredTable
 
 TOTALS_SCHEMA = "value_total decimal(38,10), value_count bigint"
@@ -16,7 +14,6 @@ def accumulated(table: StoredTable, increment: DataFrame) -> DataFrame:
     if not table.labels():
         return increment
     increment = pin(increment)
-    stored = table.read().select(increment.columns)
-    concerned = join_null_safe(stored, join_side(increment.select(table.key)), table.key, "semi")
+    concerned = table.lookup(increment.select(table.key)).select(increment.columns)
     amounts = [F.sum(name).alias(name) for name in increment.columns if name not in table.key]
     return increment.unionByName(concerned).groupBy(table.key).agg(*amounts)
