@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wagebasket.functions.exact import percent_change, rounded_mean
 from wagebasket.functions.periods import month_number
 from wagebasket.functions.predicates import not_null
-from wagebasket.operators.ordering import running_total
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits
-from wagebasket.operators.skew import by_group_size
+from wagebasket.operators.joins import join_skewed
+from wagebasket.operators.ordering import first_in_group, running_total
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, hot_groups
 from wagebasket.plans import facts
 from wagebasket.sources.schemas import QUOTE_COLUMNS
 
@@ -36,10 +36,7 @@ def newer_revisions(latest: DataFrame, known: DataFrame) -> DataFrame:
     `known` has one row per id, with a null recency for a quote that was never revised. Its row is
     attached as the struct `superseded`, which is null for a new id.
     """
-    # The semi join lets a small set of revisions filter a large table without shuffling it.
-    concerned = known.join(latest, "id", "left_semi").select(
-        "id", F.struct(*known.columns).alias("superseded")
-    )
+    concerned = known.select("id", F.struct(*known.columns).alias("superseded"))
     known_recency = F.struct(*[f"superseded.{column}" for column in RECENCY])
     is_newer = F.col("superseded.revision_id").isNull() | (F.struct(*RECENCY) > known_recency)
     return latest.join(concerned, "id", "left").where(is_newer)
@@ -52,6 +49,14 @@ def revised_quotes(prices: DataFrame, revisions: DataFrame) -> DataFrame:
     return unrevised.unionByName(latest.where(~F.col("withdrawn")).select("id", *QUOTE_COLUMNS))
 
 
+def quotes_at(prices: DataFrame, revisions: DataFrame, moment: datetime) -> DataFrame:
+    """`revised_quotes` from the rows that were known at `moment`. No later row is read."""
+    at = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return revised_quotes(
+        prices.where(F.col("loaded_at") <= at), revisions.where(F.col("revised_at") <= at)
+    )
+
+
 def price_versions(
     prices: DataFrame, revisions: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -69,11 +74,20 @@ def price_versions(
         *QUOTE_COLUMNS,
     )
     revised = revisions.withColumnsRenamed({"price_id": "id", "revised_at": "valid_from"})
-    versions = delivered.unionByName(revised.withColumn("is_revision", F.lit(True)))
-    return by_group_size(versions, ["id"], _short_histories, _long_histories, limits)
+    sides = [delivered, revised.withColumn("is_revision", F.lit(True)).select(delivered.columns)]
+
+    # Copies of a delivered row count once, so only revisions can make a history long.
+    long = hot_groups(revised, ["id"], limits).select("id", F.lit(True).alias("is_long"))
+    if long.isEmpty():
+        return _short_histories(*sides)
+    flagged = [join_skewed(side, long, ["id"], "left", limits) for side in sides]
+    short = _short_histories(*(side.where("is_long IS NULL") for side in flagged))
+    return short.unionByName(_long_histories(DataFrame.union(*flagged).where("is_long")))
 
 
-def _short_histories(versions: DataFrame) -> DataFrame:
+def _short_histories(delivered: DataFrame, revised: DataFrame) -> DataFrame:
+    once = first_in_group(delivered, ["id"], ["valid_from"], 1, "copy").drop("copy")
+    versions = once.union(revised.repartition("id"))
     history = Window.partitionBy("id").orderBy(*_VERSION_ORDER)
     # Copies lie side by side once sorted, and only the first has a row number equal to its rank.
     is_copy = F.row_number().over(history) > F.rank().over(history)
