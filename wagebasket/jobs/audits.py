@@ -54,3 +54,9 @@ def reconcile_price_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_wage_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test each quarter's all-industry wage against the wages of the industries."""
     return reconciliation.reconcile_wage_totals(Sources(spark, source_dir)["payroll"])
+
+
+def mart_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the payroll and price rows that feed the mart, and those that each rule leaves out."""
+    tables = Sources(spark, source_dir).require("payroll", "prices", "categories")
+    return audits.mart_row_accounting(*tables)

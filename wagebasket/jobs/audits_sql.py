@@ -1,7 +1,7 @@
 """DuckDB statements that cross-check the audits."""
 
 from wagebasket.functions.exact_sql import whole_units
-from wagebasket.jobs.common_sql import HAS_QUARTER, IS_HEADCOUNT, IS_WAGE
+from wagebasket.jobs.common_sql import HAS_QUARTER, IS_HEADCOUNT, IS_WAGE, MART
 from wagebasket.plans.audits import LINKS
 from wagebasket.sources.schemas import SCHEMAS
 
@@ -132,3 +132,27 @@ SELECT payroll_year, payroll_quarter, calculation_code,
            OR round(abs(total_wage / weighted_mean - 1), 14) <= 0.01 AS is_match
 FROM branches WHERE wage IS NOT NULL GROUP BY 1, 2, 3
 """
+
+MART_ROW_ACCOUNTING = f"""
+WITH {MART},
+source_rows AS (
+    SELECT 'payroll' AS table_name, payroll_year AS year, value,
+           CASE WHEN value_type_code IS DISTINCT FROM 5958 THEN 'not_wage'
+                WHEN calculation_code IS DISTINCT FROM 200 THEN 'not_full_time'
+                WHEN unit_code IS DISTINCT FROM 200 THEN 'wrong_unit' END AS reason
+    FROM payroll
+    UNION ALL
+    SELECT 'prices', year(date_from)::INT, value,
+           CASE WHEN region_code IS NOT NULL THEN 'regional'
+                WHEN code IS NULL THEN 'unlisted_category' END
+    FROM prices LEFT JOIN categories ON code = category_code
+),
+judged AS (
+    SELECT table_name, year,
+           CASE WHEN reason IS NOT NULL THEN reason WHEN year IS NULL THEN 'undated'
+                WHEN year NOT IN (SELECT year FROM mart) THEN 'year_not_shared'
+                WHEN value IS NULL THEN 'no_value' ELSE 'used' END AS fate
+    FROM source_rows
+)
+SELECT *, count(*) AS row_count FROM judged GROUP BY ALL
+"""

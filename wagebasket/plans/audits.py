@@ -4,13 +4,14 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagebasket import codes
 from wagebasket.folders import pin
 from wagebasket.functions import periods
 from wagebasket.functions.predicates import not_null
-from wagebasket.operators.joins import join_null_safe, join_skewed
+from wagebasket.operators.joins import join_null_safe
 from wagebasket.plans import facts
 
 
@@ -152,12 +153,7 @@ def repeated_price_keys(prices: DataFrame) -> DataFrame:
     therefore gives both distinct counts without gathering the rows of any key.
     """
     key = ("category_code", "region_code", "date_from")
-    # Most keys occur once. Counting their hashes rules those out with a shuffle of a single number.
-    hashed = prices.select(*key, "value", "id", F.xxhash64(*key).alias("key_hash"))
-    repeated = pin(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
-    suspects = join_skewed(hashed, repeated, ["key_hash"])
-
-    by_id = suspects.groupBy(*key, "value", "id").agg(F.count("*").alias("rows"))
+    by_id = prices.groupBy(*key, "value", "id").agg(F.count("*").alias("rows"))
     by_value = by_id.groupBy(*key, "value").agg(
         F.sum("rows").alias("rows"), F.count("*").alias("ids")
     )
@@ -214,3 +210,42 @@ def payroll_missing_quarters(
         )
         .where(not_null("problem"))
     )
+
+
+def mart_row_accounting(payroll: DataFrame, prices: DataFrame, categories: DataFrame) -> DataFrame:
+    """The source rows per year and `fate`: used in the mart, or the first rule that drops them."""
+
+    def differs(column: str, code: int) -> Column:
+        return ~F.col(column).eqNullSafe(code)
+
+    year, fate = F.col("year"), F.col("fate")
+    if_eligible = (
+        F.when(year.isNull(), "undated").when(F.col("value").isNull(), "no_value").otherwise("used")
+    )
+    return_fate = (
+        F.when(differs("value_type_code", codes.GROSS_WAGE), "not_wage")
+        .when(differs("calculation_code", codes.FULL_TIME_EQUIVALENT), "not_full_time")
+        .when(differs("unit_code", codes.CURRENCY), "wrong_unit")
+        .otherwise(if_eligible)
+    )
+    returns = payroll.withColumnRenamed("payroll_year", "year").groupBy(
+        F.lit("payroll").alias("table_name"), year, return_fate.alias("fate")
+    )
+
+    quote_fate = F.when(facts.is_national_price(), if_eligible).otherwise("regional")
+    quotes = prices.select("*", facts.quote_year()).groupBy(
+        F.lit("prices").alias("table_name"), year, quote_fate.alias("fate"), "category_code"
+    )
+    listed = quotes.count().join(categories, F.col("category_code") == F.col("code"), "left")
+    is_unlisted = F.col("code").isNull() & (fate != "regional")
+    listed = listed.withColumn("fate", F.when(is_unlisted, "unlisted_category").otherwise(fate))
+
+    def totalled(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("table_name", year, fate).agg(F.sum("count").alias("count"))
+
+    # A year is in the mart if both tables have an eligible row in it, even one without a value.
+    is_eligible = fate.isin("used", "no_value")
+    tables = F.collect_set(F.when(is_eligible, F.col("table_name"))).over(Window.partitionBy(year))
+    final_fate = F.when(is_eligible & (F.size(tables) < 2), "year_not_shared").otherwise(fate)
+    both = returns.count().unionByName(totalled(listed))
+    return totalled(both.withColumn("fate", final_fate)).withColumnRenamed("count", "row_count")
