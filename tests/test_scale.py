@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import sorted_rows
 from tests.cross_check import assert_agrees_with_sql
+from tests.plans import plan_text, scans_of, watched_plans
 from wagebasket.folders import pin
 from wagebasket.jobs import find_jobs
 from wagebasket.jobs.common import as_report
@@ -138,3 +139,46 @@ def test_the_slowest_foods_are_picked_before_the_shuffle(spark, plan_of, awkward
 
 def test_overall_coverage_reuses_the_yearly_sketches(spark, plan_of, awkward_dir):
     assert plan_of(JOBS["approx_price_coverage"](spark, awkward_dir)).count("FileScan") == 1
+
+
+@pytest.fixture
+def steps_of(spark, settings, awkward_dir):
+    """The plans of all steps that a job takes."""
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def run(name: str) -> list[str]:
+        plans = []
+        with watched_plans(lambda step: plans.append(plan_text(step))):
+            JOBS[name](spark, awkward_dir).toArrow()
+        return plans
+
+    return run
+
+
+def test_both_scans_stop_at_the_cutoff(steps_of):
+    plans = steps_of("prices_at_cutoff")
+    for table, moment in (("prices", "loaded_at"), ("price_revisions", "revised_at")):
+        scans = scans_of(table, plans)
+        assert scans and all(f"LessThanOrEqual({moment}," in scan for scan in scans)
+
+
+def test_repeated_keys_take_one_scan_and_no_join(steps_of):
+    plans = steps_of("repeated_price_keys")
+    assert len(scans_of("prices", plans)) == 1
+    assert "Join" not in "".join(plans)
+
+
+@pytest.mark.parametrize("name", ["macro_mart", "basket_gaps", "purchasing_power"])
+def test_the_years_of_the_mart_are_found_without_building_it(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.delattr(marts, "align_on_year")
+    assert_agrees_with_sql(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)
+
+
+def test_groups_without_an_outlier_are_dropped_before_the_shuffle(steps_of):
+    _, before_the_shuffle = steps_of("price_outliers")[-1].split("Exchange hashpartitioning")
+    assert "LeftSemi" in before_the_shuffle
+
+
+def test_quotes_and_revisions_are_shuffled_once_each_for_their_versions(steps_of):
+    (plan,) = [plan for plan in steps_of("price_versions") if scans_of("prices", [plan])]
+    assert plan.count("Exchange") == 2

@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.builders import deliver, quote, wage, write_sources
+from tests.builders import arrow_table, code_list, deliver, quote, wage, write_sources
 from tests.cross_check import assert_agrees_with_sql
 from tests.interruptions import stopped_while_writing
 from wagebasket.jobs import find_jobs
 from wagebasket.jobs import study as jobs
 from wagebasket.jobs.common import as_report
 from wagebasket.sources.schemas import SourceError
-from wagebasket.study import MART_SOURCES, Study
+from wagebasket.study import MACRO_SOURCES, MART_SOURCES, Study
 
 
 def writes(folder: Path) -> dict[str, int]:
@@ -47,6 +47,37 @@ def test_a_restart_keeps_nothing_if_the_sources_have_changed(spark, tmp_path):
     assert_agrees_with_sql(jobs.full_study_run, summary, source_dir)
 
 
+@pytest.mark.parametrize("kind", ["table", "view"])
+def test_a_restart_sees_a_value_repaired_in_place_in_the_catalog(spark, tmp_path, kind):
+    tables = {"payroll": [wage(None, 2010, 100)], "categories": code_list(1)}
+    source_dir = write_sources(tmp_path / "sources", prices=[quote(1, 2010, 4)], **tables)
+    spark.sql(f"CREATE DATABASE {kind}_sources LOCATION '{tmp_path}/database'")
+    for name in (*MART_SOURCES, *MACRO_SOURCES):
+        files = f"{source_dir}/{name}.parquet"
+        body = {"table": f"USING parquet LOCATION '{files}'", "view": f"AS FROM parquet.`{files}`"}
+        spark.sql(f"CREATE {kind} {kind}_sources.{name} {body[kind]}")
+    arguments = (spark, f"catalog:{kind}_sources", str(tmp_path / "study"))
+    for _ in range(2):
+        with stopped_while_writing("macro_mart"):
+            jobs.full_study_run(*arguments)
+    assert writes(tmp_path / "study")["wage_price_mart"] == {"table": 1, "view": 2}[kind]
+
+    (file,) = tmp_path.glob("sources/prices.parquet/*")
+    pq.write_table(arrow_table("prices", [quote(1, 2010, 9)]), file)
+    spark.catalog.refreshTable(f"{kind}_sources.prices")
+    jobs.full_study_run(*arguments)
+    assert Study(spark, arguments[2]).table("wage_price_mart").read().first().avg_price == 9
+
+
+def test_the_macro_mart_needs_no_facts_once_the_other_mart_is_stored(spark, awkward_dir, tmp_path):
+    jobs.wage_price_mart(spark, awkward_dir, str(tmp_path / "study"))
+    for name in MACRO_SOURCES:
+        deliver(tmp_path / "sources", name, awkward_tables(seed=1)[name])
+    macro = jobs.macro_mart(spark, str(tmp_path / "sources"), str(tmp_path / "study"))
+    assert assert_agrees_with_sql(jobs.macro_mart, macro, awkward_dir) > 0
+    assert writes(tmp_path / "study") == {"wage_price_mart": 1, "macro_mart": 1}
+
+
 def test_a_missing_source_is_refused_before_anything_is_written(spark, tmp_path):
     for name in (*MART_SOURCES, "economies"):
         deliver(tmp_path / "sources", name, [])
@@ -58,6 +89,7 @@ def test_a_missing_source_is_refused_before_anything_is_written(spark, tmp_path)
 @pytest.fixture(scope="module")
 def stored_marts(spark, awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("marts")
+    jobs.wage_price_mart(spark, awkward_dir, str(folder))
     jobs.macro_mart(spark, awkward_dir, str(folder))
     return f"marts:{folder}"
 
@@ -87,6 +119,7 @@ def test_a_job_that_needs_the_facts_refuses_the_stored_marts(spark, stored_marts
 
 def test_marts_are_stored_in_order_and_as_decimals(spark, settings, awkward_dir, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    jobs.wage_price_mart(spark, awkward_dir, str(tmp_path))
     jobs.macro_mart(spark, awkward_dir, str(tmp_path))
     layouts = {
         "wage_price_mart": (

@@ -21,7 +21,7 @@ def price_growth_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 def basket_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the years in which a food has no price and so drops out of the national mean."""
     sources = Sources(spark, source_dir)
-    return basket.basket_gaps(DerivedMarts(sources).whole(), sources["categories"])
+    return basket.basket_gaps(DerivedMarts(sources).food_years(), sources["categories"])
 
 
 def chained_food_index(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,8 +37,9 @@ def price_change_contributions(spark: SparkSession, source_dir: str) -> DataFram
 
 def industry_purchasing_power(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how much of each food each industry's wage bought at both ends of the mart."""
-    mart = marts_at(spark, source_dir).by_food()
-    return as_report(basket.industry_purchasing_power(mart))
+    views = marts_at(spark, source_dir)
+    years = views.boundary_years()
+    return as_report(basket.industry_purchasing_power(views.by_food(years), years))
 
 
 def category_industry_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from wagebasket.jobs.common import as_report
 from wagebasket.mart_views import marts_at
 from wagebasket.plans import questions
 from wagebasket.sources.tables import Sources
-from wagebasket.study import DEFAULT_SCOPE, MACRO_SOURCES, MART_SOURCES, Scope, Study
+from wagebasket.study import DEFAULT_SCOPE, Scope, Study
 
 
 def full_study_run(
@@ -29,12 +29,9 @@ def wage_price_mart(
 
 
 def macro_mart(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the wage-price mart, then Europe's GDP, Gini and population for its years."""
-    sources = Sources(spark, source_dir)
-    sources.require(*MART_SOURCES, *MACRO_SOURCES)
+    """Store Europe's GDP, Gini and population for the years of the wage-price mart."""
     study = Study(spark, output_folder(spark, output_dir))
-    study.build_wage_price_mart(sources)
-    return as_report(study.build_macro_mart(sources))
+    return as_report(study.build_macro_mart(Sources(spark, source_dir)))
 
 
 def wage_declines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,7 +41,9 @@ def wage_declines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def purchasing_power(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the bread and milk that the national wage bought at both ends of the mart."""
-    return as_report(questions.purchasing_power(marts_at(spark, source_dir).whole()))
+    views = marts_at(spark, source_dir)
+    years = views.boundary_years()
+    return as_report(questions.purchasing_power(views.national(), years=years))
 
 
 def slowest_price_growth(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.folders import pin
+from wagebasket.operators import series
+from wagebasket.operators.joins import join_calendar
 from wagebasket.operators.sizing import partitions_before_fan_out
 from wagebasket.parallel import map_concurrently
 from wagebasket.plans import annual, marts, questions
@@ -16,12 +18,26 @@ class DerivedMarts:
 
     def __init__(self, sources: Sources):
         self._sources = sources
+        self._pinned: list[DataFrame] = []
 
     def annual_tables(self, reused: bool = False) -> list[DataFrame]:
         """The annual prices and wages of all years, pinned if the analysis reads them again."""
+        if self._pinned:
+            return self._pinned
         payroll, industries, prices, categories = self._sources.require(*MART_SOURCES)
         both = [annual.annual_prices(prices, categories), annual.annual_wages(payroll, industries)]
-        return map_concurrently(self._sources.spark, pin, both) if reused else both
+        if reused:
+            both = self._pinned = map_concurrently(self._sources.spark, pin, both)
+        return both
+
+    def food_years(self) -> DataFrame:
+        """The annual prices in the mart's years, without the industries that multiply them."""
+        prices, wages = self.annual_tables(reused=True)
+        return join_calendar(prices, series.covered_years(wages), "year", "left_semi")
+
+    def boundary_years(self) -> DataFrame:
+        """The first and the last year of the wage-price mart."""
+        return series.boundary_years(self.food_years())
 
     def indicators(self) -> DataFrame:
         """The macro mart for all years."""
@@ -32,9 +48,10 @@ class DerivedMarts:
         """The wage-price mart."""
         return marts.align_on_year(*self.annual_tables(reused=True))
 
-    def by_food(self) -> DataFrame:
-        """The wage-price mart for work per food, partitioned before the industries multiply it."""
+    def by_food(self, years: DataFrame | None = None) -> DataFrame:
+        """The mart, or some `years` of it, partitioned by food before industries multiply it."""
         prices, wages = self.annual_tables(reused=True)
+        prices = _within(prices, years)
         foods = prices.repartition(partitions_before_fan_out(prices), "category_code")
         return marts.align_on_year(foods, wages)
 
@@ -66,8 +83,11 @@ class StoredMarts:
     def whole(self) -> DataFrame:
         return self._study.table("wage_price_mart").read()
 
-    def by_food(self) -> DataFrame:
-        return self.whole()
+    def boundary_years(self) -> DataFrame:
+        return series.boundary_years(self.whole())
+
+    def by_food(self, years: DataFrame | None = None) -> DataFrame:
+        return _within(self.whole(), years)
 
     def national(self, reused: bool = False) -> DataFrame:
         rows = self.whole().where(is_total_wage())
@@ -88,3 +108,7 @@ def marts_at(spark: SparkSession, location: str) -> DerivedMarts | StoredMarts:
     if str(location).startswith(MARTS_PREFIX):
         return StoredMarts(Study(spark, location.removeprefix(MARTS_PREFIX)))
     return DerivedMarts(Sources(spark, location))
+
+
+def _within(rows: DataFrame, years: DataFrame | None) -> DataFrame:
+    return rows if years is None else join_calendar(rows, years, "year", "left_semi")

@@ -54,11 +54,11 @@ def price_growth_ranking(mart: DataFrame) -> DataFrame:
     return ranked.select(*shown, "growth_rank", "compound_growth_pct")
 
 
-def industry_purchasing_power(mart: DataFrame) -> DataFrame:
-    """Units of each food that each industry's wage bought in the mart's first and last year."""
+def industry_purchasing_power(mart: DataFrame, years: DataFrame) -> DataFrame:
+    """Units of each food that each industry's wage bought in the mart's `boundary_years`."""
     units = divide_rounded(SALARY.value, PRICE.value, places=0)
     ends = (
-        join_calendar(mart, series.boundary_years(mart), "year")
+        join_calendar(mart, years, "year")
         .groupBy(*_FOOD_AND_INDUSTRY)
         .agg(
             F.max(F.when(F.col("is_first"), units)).alias("first_units"),
@@ -90,7 +90,10 @@ def category_industry_gaps(mart: DataFrame, threshold: int = SIGNIFICANT_GAP) ->
 
 
 def basket_gaps(mart: DataFrame, categories: DataFrame) -> DataFrame:
-    """The mart years in which a listed food has no price, and where in its life they lie."""
+    """The mart years in which a listed food has no price, and where in its life they lie.
+
+    One row of the mart for each food and year is enough.
+    """
     mart_years = mart.agg(F.collect_set("year")).scalar()
     priced = (
         mart.where(not_null("avg_price"))

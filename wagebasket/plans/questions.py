@@ -69,9 +69,14 @@ def affordable_units(mart: DataFrame, names: Sequence[str], years: DataFrame) ->
     )
 
 
-def purchasing_power(mart: DataFrame, names: Sequence[str] = codes.STAPLE_FOODS) -> DataFrame:
-    """`affordable_units` in the first and last year of the whole mart."""
-    units = affordable_units(mart, names, series.boundary_years(mart))
+def purchasing_power(
+    mart: DataFrame, names: Sequence[str] = codes.STAPLE_FOODS, years: DataFrame | None = None
+) -> DataFrame:
+    """`affordable_units` in the first and last year of the whole mart.
+
+    A caller who knows those `years` needs to pass only the mart's national rows.
+    """
+    units = affordable_units(mart, names, series.boundary_years(mart) if years is None else years)
     return units.orderBy("category_name", "year")
 
 

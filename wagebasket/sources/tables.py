@@ -1,13 +1,15 @@
 """Access to the source tables."""
 
 import hashlib
+import uuid
 from contextlib import suppress
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.folders import is_file
+from wagebasket.folders import is_file, literal_pattern
 from wagebasket.parallel import map_concurrently
 from wagebasket.sources.schemas import SCHEMAS, SourceError, conform
 
@@ -67,15 +69,25 @@ class Sources:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(address)
 
     def fingerprint(self, *names: str) -> str:
-        """A short text that changes with the tables' files, or in a catalog with their sizes."""
+        """A short text that changes with the tables' files.
+
+        What a view or a table without files holds cannot be told that way, so its fingerprint is
+        new every time.
+        """
+        locations = [self._address(name) for name in names]
         if self._in_catalog:
-            state = [table.count() for table in self.require(*names)]
-        else:
-            listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            files = listing.load([self._address(name) for name in names])
-            stamp = F.xxhash64("path", "length", "modificationTime")
-            state = files.agg(F.bit_xor(stamp)).first()[0]
-        return short_digest((self._root, state))
+            files = [self._files_of(table) for table in locations]
+            if not all(files):
+                return short_digest(uuid.uuid4())
+            locations = [literal_pattern(unquote(file)) for own in files for file in own]
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        stamp = F.xxhash64("path", "length", "modificationTime")
+        return short_digest((self._root, listing.load(locations).agg(F.bit_xor(stamp)).first()[0]))
+
+    def _files_of(self, table: str) -> list[str]:
+        if self.spark.catalog.getTable(table).tableType not in ("MANAGED", "EXTERNAL"):
+            return []
+        return self.spark.table(table).inputFiles()
 
     def _address(self, name: str) -> str:
         return f"{self._root}.{name}" if self._in_catalog else f"{self._root}/{name}.parquet"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wagebasket import codes
 from wagebasket.parallel import map_concurrently
-from wagebasket.plans import marts, questions
+from wagebasket.plans import annual, marts, questions
+from wagebasket.sources.catalog import repoint
 from wagebasket.sources.stored import StoredTable
 from wagebasket.sources.tables import Sources, short_digest
 
@@ -31,7 +32,10 @@ DEFAULT_SCOPE = Scope()
 
 
 class Study:
-    """The study's stored outputs under `folder`, one table each."""
+    """The study's stored outputs under `folder`, one table each.
+
+    Catalog names under which an output was published follow each new build of it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE):
         self.spark = spark
@@ -47,8 +51,13 @@ class Study:
         return self._produce("wage_price_mart", run, marts.wage_price_mart, *tables)
 
     def build_macro_mart(self, sources: Sources, run: str | None = None) -> DataFrame:
-        """Store the macro mart for the years of the stored wage-price mart and return it."""
-        tables = [*(sources[name] for name in MACRO_SOURCES), self.table("wage_price_mart").read()]
+        """Store the macro mart for the years of the stored wage-price mart and return it.
+
+        If that mart is not stored, its years are taken from the annual wages and prices.
+        """
+        stored = self.table("wage_price_mart")
+        years = stored.read() if stored.labels() else _mart_years(*sources.require(*MART_SOURCES))
+        tables = [*sources.require(*MACRO_SOURCES), years]
         return self._produce("macro_mart", run, marts.macro_mart, *tables, self.scope.continent)
 
     def answer_questions(self, run: str | None = None) -> dict[str, DataFrame]:
@@ -67,11 +76,19 @@ class Study:
         )
         return dict(zip(steps, answers))
 
+    def build_around(self, mart: DataFrame, sources: Sources) -> dict[str, DataFrame]:
+        """Store a given wage-price mart and the six outputs that follow, and return all seven."""
+        return {
+            "wage_price_mart": self._produce("wage_price_mart", None, lambda: mart),
+            "macro_mart": self.build_macro_mart(sources),
+            **self.answer_questions(),
+        }
+
     def run(self, sources: Sources) -> DataFrame:
         """Produce all seven outputs and return the size and the years of each.
 
         If the previous run was stopped, the outputs that it finished are kept, unless the sources
-        or the scope have changed since.
+        or the scope have changed since, or a source is a view, of which that cannot be known.
         """
         run = self._run_label(sources)
         outputs = {
@@ -93,9 +110,17 @@ class Study:
         self, name: str, run: str | None, plan: Callable[..., DataFrame], *inputs: object
     ) -> DataFrame:
         table = self.table(name)
-        if table.labels()[-1:] == [run]:
-            return table.read()
-        return table.replace(plan(*inputs), run)
+        if table.labels()[-1:] != [run]:
+            table.replace(plan(*inputs), run)
+        repoint(table)
+        return table.read()
+
+
+def _mart_years(
+    payroll: DataFrame, industries: DataFrame, prices: DataFrame, categories: DataFrame
+) -> DataFrame:
+    both = annual.annual_prices(prices, categories), annual.annual_wages(payroll, industries)
+    return marts.industry_years(*both).select("year")
 
 
 def _summarise(outputs: dict[str, DataFrame]) -> DataFrame:
