@@ -6,9 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.builders import deliver, quote, revision, rows_of, sorted_rows, table, write_sources
+from tests.builders import (
+    code_list,
+    deliver,
+    quote,
+    revision,
+    rows_of,
+    sorted_rows,
+    table,
+    wage,
+    write_sources,
+)
 from tests.cross_check import assert_agrees_with_sql
 from tests.interruptions import stopped_while_writing
+from tests.plans import partitions_among, watched_plans
 from wagebasket.jobs import study, upkeep
 from wagebasket.jobs.common import as_report
 from wagebasket.plans import cleaning, marts, revisions
@@ -92,6 +103,17 @@ def test_revisions_merge_in_any_batches_and_survive_a_stop(spark, awkward_dir, t
     assert_agrees_with_sql(upkeep.apply_price_revisions, as_report(merged.read()), awkward_dir)
 
 
+def test_a_small_merge_touches_only_the_partition_of_its_ids(spark, tmp_path):
+    prices = [quote(1, 2010, 4, id=n * 2**17) for n in range(6)]
+    merged, files_read = RevisedPrices(spark, f"{tmp_path}/merged"), []
+    merged.add(table(spark, "prices", prices))
+    with watched_plans(lambda step: files_read.extend(step.inputFiles())):
+        merged.merge(table(spark, "price_revisions", [revision(1, prices[3], 1, withdrawn=True)]))
+    assert partitions_among(files_read, "merged") == {3}
+    assert partitions_among(tmp_path.glob("merged/*.upserted.*/*/*"), "merged") == {3}
+    assert merged.read().count() == 5
+
+
 def test_quotes_can_be_read_as_they_stood(spark):
     original = quote(1, 2010, 10)
     changes = [
@@ -99,14 +121,12 @@ def test_quotes_can_be_read_as_they_stood(spark):
         revision(2, quote(1, 2010, 12, id=original["id"]), day=2),
         revision(3, original, day=4, withdrawn=True),
     ]
-    history = revisions.price_versions(
-        table(spark, "prices", [original, original]), table(spark, "price_revisions", changes)
-    )
-    values = [
-        rows_of(revisions.quotes_as_of(history, datetime(2020, 1, day)).select("value"))
-        for day in (1, 2, 4)
-    ]
-    assert values == [[(10,)], [(12,)], []]
+    tables = table(spark, "prices", [original, original]), table(spark, "price_revisions", changes)
+    history = revisions.price_versions(*tables)
+    for day, expected in ((1, [(10,)]), (2, [(12,)]), (4, [])):
+        moment = datetime(2020, 1, day)
+        assert rows_of(revisions.quotes_as_of(history, moment).select("value")) == expected
+        assert rows_of(revisions.quotes_at(*tables, moment).select("value")) == expected
 
 
 def test_a_refresh_needs_only_the_increment_and_counts_it_once(spark, tmp_path):
@@ -127,6 +147,79 @@ def test_a_refresh_needs_only_the_increment_and_counts_it_once(spark, tmp_path):
         assert_agrees_with_sql(study.wage_price_mart, take_in(half), source_dir)
 
 
+def test_each_later_delivery_refreshes_the_mart_without_the_earlier_files(spark, tmp_path):
+    def delivery(day: datetime, quotes: list[tuple], returns: list[tuple]) -> dict:
+        return {
+            "prices": [quote(*row, loaded_at=day) for row in quotes],
+            "payroll": [wage(*row, loaded_at=day) for row in returns],
+        }
+
+    deliveries = [
+        delivery(datetime(2015, 12, 31), [(1, 2010, 4), (2, 2010, 7)], [(None, 2010, 100)]),
+        delivery(datetime(2016, 1, 1), [(1, 2010, 6), (2, 2010, 7), (1, 2011, 9)], []),
+        delivery(datetime(2016, 1, 1), [], [(None, 2011, 200)]),
+    ]
+    expected = [
+        [(2010, 1, None, 4, 100, "unchanged"), (2010, 2, None, 7, 100, "unchanged")],
+        [(2010, 1, None, 5, 100, "updated"), (2010, 2, None, 7, 100, "unchanged")],
+    ]
+    expected.append([*expected[1], (2011, 1, None, 9, 200, "inserted")])
+
+    archive = write_sources(tmp_path / "archive", categories=code_list(1, 2))
+    for number, tables in enumerate(deliveries):
+        inbox = write_sources(tmp_path / f"inbox-{number}", categories=code_list(1, 2), **tables)
+        with stopped_while_writing("wage_price_mart"):
+            upkeep.refresh_mart(spark, inbox, str(tmp_path))
+        for _ in range(2):
+            assert sorted_rows(upkeep.refresh_mart(spark, inbox, str(tmp_path))) == expected[number]
+        for name, rows in tables.items():
+            deliver(archive, name, rows)
+        mart = stored(spark, tmp_path, "refresh_mart/wage_price_mart")
+        assert_agrees_with_sql(study.wage_price_mart, as_report(mart), archive)
+
+
+def test_rows_that_arrive_during_a_stop_join_the_next_increment(spark, tmp_path):
+    def late(value: int, year: int) -> list[dict]:
+        return [quote(1, 2010, value, loaded_at=datetime(year, 1, 1))]
+
+    tables = {"payroll": [wage(None, 2010, 100)], "categories": code_list(1)}
+    source_dir = write_sources(tmp_path / "sources", prices=late(4, 2017), **tables)
+    with stopped_while_writing("wage_price_mart", occurrence=2):
+        upkeep.refresh_mart(spark, source_dir, str(tmp_path))
+    deliver(source_dir, "prices", late(10, 2018))
+    refreshed = upkeep.refresh_mart(spark, source_dir, str(tmp_path))
+    assert rows_of(refreshed) == [(2010, 1, None, 7, 100, "inserted")]
+
+
+def test_a_delivery_of_files_is_carried_through_the_study_once(spark, tmp_path):
+    week = "2010-01-04;2010-01-10"
+    # The last line is corrupted on purpose.
+    texts = ["id;date_from", f"1;{week};1;;99", f"2;{week};1;;6", f"2;{week};1;;50", "2;oops"]
+    lines = [
+        {"line_id": n, "file_name": "a.csv", "line_no": n, "line_text": text}
+        for n, text in enumerate(texts, start=1)
+    ]
+    source_dir = write_sources(
+        tmp_path / "sources",
+        price_file_lines=lines,
+        prices=[quote(1, 2010, 4, id=1), quote(2, 2010, 7)],
+        payroll=[wage(None, 2010, 100)],
+        categories=code_list(1, 2),
+    )
+    with stopped_while_writing("macro_mart"):
+        upkeep.extend_study_from_files(spark, source_dir, str(tmp_path))
+    summary = upkeep.extend_study_from_files(spark, source_dir, str(tmp_path))
+    assert sorted_rows(summary.where("rows_after > 0")) == [
+        ("prices", 2, 3, 0, 1),
+        ("wage_price_mart", 2, 2, 1, 1),
+    ]
+    folder = tmp_path / "extend_study_from_files"
+    refused = stored(spark, folder, "quarantined_lines").select("line_no", "reason")
+    assert sorted_rows(refused) == [(2, "id_taken"), (4, "id_taken"), (5, "unreadable")]
+    changes = stored(spark, folder, "changes/wage_price_mart").select("avg_price", "change")
+    assert sorted_rows(changes) == [(4, "removed"), (5, "added")]
+
+
 def test_a_refresh_refuses_a_mart_that_was_cut_off_elsewhere(spark, awkward_dir, tmp_path):
     with stopped_while_writing("wage_totals", occurrence=2):
         upkeep.refresh_mart(spark, awkward_dir, str(tmp_path))

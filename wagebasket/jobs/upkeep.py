@@ -5,6 +5,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.editions import compare_editions
 from wagebasket.folders import output_folder, pin
 from wagebasket.jobs.common import as_report, store
 from wagebasket.mart_views import DerivedMarts
@@ -14,7 +15,7 @@ from wagebasket.sources import price_files
 from wagebasket.sources.tables import Sources
 from wagebasket.streaming.mart import IncrementalMart
 from wagebasket.streaming.revisions import RevisedPrices
-from wagebasket.study import MART_SOURCES
+from wagebasket.study import MACRO_SOURCES, MART_SOURCES
 
 # The day that jobs which look back in time use unless they are given another.
 CUTOFF = date(2016, 1, 1)
@@ -29,6 +30,19 @@ def load_price_files(
     return as_report(parsed.select("line_id", "status", *price_files.FIELDS))
 
 
+def extend_study_from_files(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry the new quotes of delivered files through the study, and count what they change."""
+    sources = Sources(spark, source_dir)
+    lines, *_ = sources.require("price_file_lines", *MART_SOURCES, *MACRO_SOURCES)
+    folder = f"{output_folder(spark, output_dir)}/extend_study_from_files"
+    parsed = pin(price_files.parse_price_lines(lines))
+    quotes = store(price_files.new_quotes(parsed, sources["prices"]), folder, "new_quotes")
+    store(price_files.refused_lines(parsed, quotes), folder, "quarantined_lines")
+    return compare_editions(sources, quotes, folder)
+
+
 def validate_facts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -88,8 +102,7 @@ def price_versions(
 def prices_at_cutoff(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Show the quotes as they stood when a given day began, to reproduce a figure of that time."""
     prices, corrections = Sources(spark, source_dir).require("prices", "price_revisions")
-    history = revisions.price_versions(prices, corrections)
-    return as_report(revisions.quotes_as_of(history, datetime.combine(cutoff, time.min)))
+    return as_report(revisions.quotes_at(prices, corrections, datetime.combine(cutoff, time.min)))
 
 
 def annual_price_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,19 +117,11 @@ def refresh_mart(
     output_dir: str | None = None,
     cutoff: date = CUTOFF,
 ) -> DataFrame:
-    """Store the mart as of a cut-off date, add all later rows to it, and show what changed."""
-    sources = Sources(spark, source_dir)
-    payroll, industries, prices, categories = sources.require(*MART_SOURCES)
+    """Add the rows loaded since the last run to a stored mart, and compare it with a cut-off."""
+    payroll, industries, prices, categories = Sources(spark, source_dir).require(*MART_SOURCES)
     folder = f"{output_folder(spark, output_dir)}/refresh_mart"
     mart = IncrementalMart(folder, industries, categories)
-    first_load = f"before-{cutoff}-{sources.fingerprint(*MART_SOURCES)}"
-    if mart.table.labels()[:1] not in ([], [first_load]):
-        raise ValueError(f"{folder} holds a mart of other sources or of another cut-off")
-
-    is_early = F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    mart.take_in(payroll.where(is_early), prices.where(is_early), first_load)
-    mart.take_in(payroll.where(~is_early), prices.where(~is_early), f"since-{cutoff}")
-    return as_report(mart.changes_since(first_load))
+    return as_report(mart.changes_since(mart.catch_up(payroll, prices, cutoff)))
 
 
 def cleaned_mart(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB statements that cross-check the loading, repair and revision jobs."""
 
 from wagebasket.functions.exact_sql import growth, mean_hundredths, shown
+from wagebasket.jobs import study_sql
 from wagebasket.jobs.common_sql import (
     HAS_QUARTER,
     IS_HEADCOUNT,
@@ -11,7 +12,7 @@ from wagebasket.jobs.common_sql import (
     mart_steps,
 )
 
-LOAD_PRICE_FILES = r"""
+_PARSED_LINES = r"""
 WITH fields AS (
     SELECT line_id, line_text, [trim(part, ' ') FOR part IN string_split(line_text, ';')] AS f
     FROM price_file_lines
@@ -19,7 +20,7 @@ WITH fields AS (
 parsed AS (
     SELECT line_id, TRY_CAST(f[1] AS BIGINT) AS id, TRY_CAST(f[2] AS TIMESTAMP) AS date_from,
            TRY_CAST(f[3] AS TIMESTAMP) AS date_to, TRY_CAST(f[4] AS BIGINT) AS category_code,
-           nullif(f[5], '') AS region_code, TRY_CAST(replace(f[6], ',', '.') AS DOUBLE) AS value
+           nullif(f[5], '') AS region_code, replace(f[6], ',', '.') AS value
     FROM fields
     WHERE len(f) = 6 AND f[1] SIMILAR TO '\d{1,18}' AND f[4] SIMILAR TO '\d{1,18}'
       AND f[2] SIMILAR TO '\d{4}-\d\d-\d\d' AND year(date_from) >= 1
@@ -33,6 +34,43 @@ SELECT line_id,
 FROM fields LEFT JOIN parsed USING (line_id)
 """
 
+LOAD_PRICE_FILES = f"SELECT * REPLACE (TRY_CAST(value AS DOUBLE) AS value) FROM ({_PARSED_LINES})"
+
+
+def _edition_counts(name: str, statement: str) -> str:
+    return f"""(
+    WITH earlier AS MATERIALIZED (FROM ({statement})),
+    later AS MATERIALIZED (WITH prices AS (FROM extended) FROM ({statement}))
+    SELECT '{name}' AS output_name,
+           (SELECT count(*) FROM earlier) AS rows_before,
+           (SELECT count(*) FROM later) AS rows_after,
+           (SELECT count(*) FROM (FROM earlier EXCEPT ALL FROM later)) AS rows_removed,
+           (SELECT count(*) FROM (FROM later EXCEPT ALL FROM earlier)) AS rows_added
+    )"""
+
+
+_EDITION = {
+    "prices": "FROM prices",
+    "wage_price_mart": study_sql.WAGE_PRICE_MART,
+    "macro_mart": study_sql.MACRO_MART,
+    "wage_declines": study_sql.WAGE_DECLINES,
+    "purchasing_power": study_sql.PURCHASING_POWER,
+    "slowest_price_growth": study_sql.SLOWEST_PRICE_GROWTH,
+    "price_wage_gap": study_sql.PRICE_WAGE_GAP,
+    "gdp_growth_ratios": study_sql.GDP_GROWTH_RATIOS,
+}
+
+EXTEND_STUDY_FROM_FILES = f"""
+WITH extended AS MATERIALIZED (
+    FROM prices
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (line_id, status) REPLACE (TRY_CAST(value AS DECIMAL(28, 10)) AS value)
+    FROM ({_PARSED_LINES}) WHERE status = 'ok' AND id NOT IN (SELECT id FROM prices)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id) = 1
+)
+{" UNION ALL ".join(_edition_counts(name, statement) for name, statement in _EDITION.items())}
+"""
+
 VALIDATE_FACTS = f"""
 WITH verdicts AS (
     SELECT 'prices' AS table_name, id,

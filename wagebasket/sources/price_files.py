@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagebasket.folders import pin
 from wagebasket.functions.exact import RAW_VALUE
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import without_known
+from wagebasket.operators.ordering import first_in_group
 from wagebasket.sources.schemas import QUOTE_COLUMNS
 from wagebasket.sources.stored import StoredTable
 
@@ -62,3 +64,17 @@ def store_price_lines(parsed: DataFrame, folder: str) -> None:
     for name, rows in tables.items():
         table = StoredTable(parsed.sparkSession, f"{folder}/{name}", rows.schema)
         table.append(without_known(rows, table.read(), _LINE_KEY))
+
+
+def new_quotes(parsed: DataFrame, prices: DataFrame) -> DataFrame:
+    """The first readable line of each id that `prices` lacks."""
+    readable = parsed.where(F.col("status") == "ok").select(*_LINE_KEY, *FIELDS)
+    firsts = pin(first_in_group(readable, ["id"], ["line_id"], 1, "place").drop("place"))
+    return without_known(firsts, prices, ["id"])
+
+
+def refused_lines(parsed: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The lines that are neither headers nor among the `accepted` quotes, with the `reason`."""
+    reason = F.when(F.col("status") == "bad", "unreadable").otherwise("id_taken")
+    others = parsed.where(F.col("status") != "header").join(accepted, _LINE_KEY, "left_anti")
+    return others.select(*_LINE_KEY, "line_text", reason.alias("reason"))

@@ -1,6 +1,8 @@
 """A stored wage-price mart that takes in new source rows without rereading the old ones."""
 
-from pyspark.sql import DataFrame
+from datetime import date, datetime, time, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.operators.joins import join_calendar
@@ -13,12 +15,14 @@ from wagebasket.streaming.totals import TOTALS_SCHEMA, accumulated
 
 _WAGE_TOTALS = f"year int, industry_branch_code string, {TOTALS_SCHEMA}"
 _PRICE_TOTALS = f"year int, category_code bigint, {TOTALS_SCHEMA}"
+_BOUNDS = "payroll timestamp_ntz, prices timestamp_ntz"
 
 
 class IncrementalMart:
     """The mart under `folder`, with the sums and counts behind its means stored beside it.
 
-    Feed one folder either with `take_in` or with `follow`. The code lists must stay the same.
+    Feed a folder with only one of `take_in`, `catch_up` and `follow`. The code lists must stay the
+    same.
     """
 
     def __init__(self, folder: str, industries: DataFrame, categories: DataFrame):
@@ -36,6 +40,44 @@ class IncrementalMart:
         """Add new source rows of any year. An increment with a known `label` changes nothing."""
         self._add(annual.wage_returns(payroll), annual.national_quotes(prices), label)
 
+    def catch_up(self, payroll: DataFrame, prices: DataFrame, cutoff: date) -> str:
+        """Take in the rows loaded before `cutoff`, once, and then those loaded since the last call.
+
+        Returns the label of the first load. Each increment's last `loaded_at` in either table is
+        stored before its rows are, so a restart finishes the very same increment. Rows up to those
+        times are never read again and may be archived. If deliveries repeat old rows under their
+        old `loaded_at`, use `follow`, which keeps track of files instead.
+        """
+        first_load = f"before-{cutoff}"
+        bounds = StoredTable(self.table.spark, f"{self._folder}/increment_bounds", _BOUNDS)
+        if bounds.labels()[:1] not in ([], [first_load]):
+            raise ValueError(f"{self._folder} holds a mart of another cut-off")
+        tables, loaded_at = (payroll, prices), F.col("loaded_at")
+
+        def beyond(label: str) -> list[DataFrame]:
+            starts = bounds.read(label).first()
+            return [rows.where(loaded_at > _moment(at)) for rows, at in zip(tables, starts)]
+
+        def plan(label: str, ends: list[datetime]) -> None:
+            row = self.table.spark.range(0, 1, numPartitions=1).select(*map(_moment, ends))
+            bounds.replace(row.toDF("payroll", "prices"), label)
+
+        def finish() -> None:
+            *earlier, label = bounds.labels()
+            if label not in self.table.labels():
+                pending = zip(beyond(earlier[-1]) if earlier else tables, bounds.read().first())
+                self.take_in(*(rows.where(loaded_at <= _moment(at)) for rows, at in pending), label)
+
+        if not bounds.labels():
+            plan(first_load, [datetime.combine(cutoff, time.min) - timedelta.resolution] * 2)
+        finish()
+        newest = [rows.agg(F.max(loaded_at)).first()[0] for rows in beyond(bounds.labels()[-1])]
+        if any(newest):
+            ends = [new or old for new, old in zip(newest, bounds.read().first())]
+            plan(f"increment-{len(bounds.labels())}", ends)
+            finish()
+        return first_load
+
     def follow(self, payroll: DataFrame, prices: DataFrame, pace: Pace = CATCH_UP) -> None:
         """Take in two streams. One query reads both, so the mart keeps a single writer."""
         returns = annual.wage_returns(payroll).withColumn("is_wage", F.lit(True))
@@ -93,3 +135,7 @@ class IncrementalMart:
             annual.prices_from_totals(price_totals, self._categories),
             annual.wages_from_totals(wage_totals, self._industries),
         )
+
+
+def _moment(at: datetime) -> Column:
+    return F.lit(at.isoformat()).cast("timestamp_ntz")
