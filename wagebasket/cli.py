@@ -2,20 +2,26 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from wagebasket.jobs import find_jobs
 from wagebasket.session import cluster_session, local_session
 from wagebasket.sources.schemas import SourceError
+from wagebasket.sources.stored import StoredTable
 from wagebasket.streaming.runner import Pace
 from wagebasket.study import Scope
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    options = _parser(jobs or find_jobs()).parse_args(arguments)
     spark = local_session(options.local) if options.local else cluster_session()
 
+    if options.job is None:
+        for folder in StoredTable(spark, options.table_dir).superseded():
+            print(folder)
+        return
+
     parameters = inspect.signature(options.job).parameters
     given = {name: value for name, value in vars(options).items() if name in parameters and value}
     if "pace" in parameters:
@@ -33,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source_dir", help="a source folder, catalog:DATABASE or marts:FOLDER")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -43,7 +49,11 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="wagebasket", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    listing = commands.add_parser("superseded", help="List a stored table's unused subfolders.")
+    listing.set_defaults(job=None)
+    listing.add_argument("table_dir", help="the folder of a stored table")
+    listing.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[common], help=purpose.replace("%", "%%"), description=purpose
@@ -54,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("output_dir", help="the folder for the tables that the job stores")
         if "table" in parameters:
             command.add_argument("table", help="the name to publish under")
+        if "macro_table" in parameters:
+            command.add_argument("macro_table", help="the name to publish the macro mart under")
         if "cutoff" in parameters:
             command.add_argument("--cutoff", type=date.fromisoformat, metavar="YYYY-MM-DD")
         if "scope" in parameters:

@@ -15,15 +15,21 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job in this package by name."""
+    names = [entry.name for entry in pkgutil.iter_modules(__path__, prefix=f"{__name__}.")]
+    return jobs_in(*(importlib.import_module(name) for name in names if not name.endswith("_sql")))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of `modules` that begin with the parameters `spark` and `source_dir`."""
     found = {}
-    for entry in pkgutil.iter_modules(__path__, prefix=f"{__name__}."):
-        module = importlib.import_module(entry.name)
+    for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             leading = list(inspect.signature(function).parameters)[:2]
             if leading == ["spark", "source_dir"] and not name.startswith("_"):

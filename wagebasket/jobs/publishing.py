@@ -1,19 +1,36 @@
 """Publishing the marts as catalog tables, so that analysts can query them by name.
 
-Without a `table` name a job picks an unused one, so a trial run never replaces a published mart.
+A published name follows every later build in the same output folder. Without a name a job uses a
+trial one and withdraws it again, so a trial run neither replaces a mart nor leaves one behind.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.folders import output_folder
 from wagebasket.jobs.common import as_report
 from wagebasket.mart_views import marts_at
 from wagebasket.plans import marts
-from wagebasket.sources.catalog import drop_mart, save_mart
+from wagebasket.published import PublishedMarts
+from wagebasket.sources.catalog import drop_mart, name_or_trial, save_mart
 from wagebasket.sources.tables import Sources
-from wagebasket.study import MART_SOURCES
+from wagebasket.study import MACRO_SOURCES, MART_SOURCES
+
+
+def publish_marts(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    table: str | None = None,
+    macro_table: str | None = None,
+) -> DataFrame:
+    """Rebuild both marts under lasting names, and show control totals of what readers now get."""
+    sources = Sources(spark, source_dir)
+    sources.require(*MART_SOURCES, *MACRO_SOURCES)
+    with name_or_trial(spark, table) as first, name_or_trial(spark, macro_table) as second:
+        published = PublishedMarts(spark, output_folder(spark, output_dir), first, second)
+        published.rebuild_wage_price_mart(*sources.require(*MART_SOURCES))
+        published.rebuild_macro_mart(*sources.require(*MACRO_SOURCES))
+        return as_report(published.totals())
 
 
 def publish_wage_price_mart(
@@ -22,18 +39,15 @@ def publish_wage_price_mart(
     """Store the wage-price mart and point a catalog table at it once it is complete."""
     mart = marts.wage_price_mart(*Sources(spark, source_dir).require(*MART_SOURCES))
     path = f"{output_folder(spark, output_dir)}/wage_price_mart"
-    return as_report(save_mart(mart, table or _unused_name("wage_price_mart"), path))
+    with name_or_trial(spark, table) as name:
+        return as_report(save_mart(mart, name, path))
 
 
 def republish_macro_mart(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Withdraw a faulty macro mart from the catalog at once, then rebuild and publish it."""
-    table = table or _unused_name("macro_mart")
-    drop_mart(spark, table)
     path = f"{output_folder(spark, output_dir)}/macro_mart"
-    return as_report(save_mart(marts_at(spark, source_dir).macro(), table, path))
-
-
-def _unused_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+    with name_or_trial(spark, table) as name:
+        drop_mart(spark, name)
+        return as_report(save_mart(marts_at(spark, source_dir).macro(), name, path))
