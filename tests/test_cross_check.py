@@ -6,33 +6,40 @@ import pytest
 
 from tests.builders import write_sources
 from tests.cross_check import assert_agrees_with_sql, statement_for
+from tests.plans import assert_scalable, watched_plans
 from wagebasket.jobs import find_jobs
 
 JOBS = find_jobs()
 STATED = sorted(name for name, job in JOBS.items() if statement_for(job))
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir):
-    """Start the selected comparisons side by side; alone, each leaves most cores idle."""
+def runs(request, spark, awkward_dir):
+    """Run the selected jobs side by side, as each alone leaves most cores idle.
 
-    def compare(name):
+    Any step of theirs that could not scale, even behind a checkpoint or a stored table, fails them.
+    """
+
+    def run(name):
         result = JOBS[name](spark, awkward_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-        return assert_agrees_with_sql(JOBS[name], result, awkward_dir)
+        if name in STATED:
+            return assert_agrees_with_sql(JOBS[name], result, awkward_dir)
+        return result.toArrow().num_rows
 
-    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    tests = [test for test in request.session.items if "runs" in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with watched_plans(assert_scalable), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_sql_on_awkward_rows(comparisons, name):
-    assert comparisons[name].result() > 0
+def test_job_agrees_with_sql_on_awkward_rows(runs, name):
+    assert runs[name].result() > 0
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATED))
+def test_job_without_sql_takes_only_scalable_steps(runs, name):
+    assert runs[name].exception() is None
 
 
 @pytest.mark.parametrize(
@@ -43,7 +50,15 @@ def test_job_agrees_with_sql_on_realistic_rows(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["full_study_run", "payroll_missing_quarters", "basket_gaps", "stream_revised_prices"]
+    "name",
+    [
+        "basket_gaps",
+        "extend_study_from_files",
+        "full_study_run",
+        "payroll_missing_quarters",
+        "refresh_mart",
+        "stream_revised_prices",
+    ],
 )
 def test_job_agrees_with_sql_on_empty_tables(spark, tmp_path, name):
     folder = write_sources(tmp_path)
