@@ -31,8 +31,8 @@ KEY_SETTING = "spark.wagebasket.pseudonyms.secret"
 TRIAL_KEY = "trial-key"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
