@@ -5,7 +5,9 @@ row per word would cost many times the input. Here the documents are stored in c
 Each block sends its different keys, packed by key range, to the shards that own those ranges. A
 shard adds them up and answers in the order it was asked, so the answers need no keys.
 
-Keys are hashes and a block names each only once, so a frequent word does not crowd its shard.
+Keys are hashes and a block names each only once, so a frequent word does not crowd its shard. Where
+even one row from every block would be too much for a task, relays first pool the questions of a
+bounded number of blocks.
 """
 
 import math
@@ -29,6 +31,8 @@ Work = Callable[[int, pa.RecordBatch, list[np.ndarray]], Columns]
 # An amount takes one byte. This value says that it stands among the eight-byte `large` ones.
 _LARGE = 255
 
+_BLOCKS_PER_RELAY = 2**17
+
 _QUESTIONS = "block bigint, shard bigint, keys binary, small binary, large binary"
 _ANSWERS = "block bigint, shard bigint, small binary, large binary, n_keys bigint, amount bigint"
 
@@ -39,14 +43,16 @@ class Blocks:
 
     stored: DataFrame
     shards: int
+    relays: int
 
     @classmethod
     def of(cls, texts: DataFrame, block_bytes: int = CHUNK_BYTES) -> "Blocks":
         """Store rows with a never-null `text`. A shard gets as many keys as two blocks have."""
         packed = map_chunks(texts, _compress, "rows binary, text_bytes bigint", block_bytes)
         stored = settle(packed.withColumn("block", F.monotonically_increasing_id()))
-        text_bytes = stored.agg(F.sum("text_bytes")).first()[0] or 1
-        return cls(stored, math.ceil(text_bytes / (2 * block_bytes)))
+        n_blocks, text_bytes = stored.agg(F.count("*"), F.sum("text_bytes")).first()
+        shards = math.ceil((text_bytes or 1) / (2 * block_bytes))
+        return cls(stored, shards, relays=math.ceil(n_blocks / _BLOCKS_PER_RELAY))
 
     def totals(self, census: Census, combine: np.ufunc = np.add) -> DataFrame:
         """Combine the amounts of equal keys over all blocks, for use in `apply`."""
@@ -62,8 +68,22 @@ class Blocks:
         def answer(questions):
             return pa.Table.from_pydict(_answers(questions, combine), answering)
 
+        def pool(questions):
+            keys, totals, _ = _combined(questions, combine)
+            columns = _questions(questions["relay"][0].as_py(), keys, totals, shards)
+            return pa.Table.from_pydict(columns, asking)
+
+        def pass_on(questions, pooled_answer):
+            return pa.Table.from_pydict(_answers(questions, combine, pooled_answer), answering)
+
         questions = self.stored.mapInArrow(ask, _QUESTIONS)
-        return settle(questions.groupBy("shard").applyInArrow(answer, _ANSWERS))
+        if self.relays <= 1:
+            return settle(questions.groupBy("shard").applyInArrow(answer, _ANSWERS))
+        relay = F.pmod(F.xxhash64("block"), F.lit(self.relays))
+        relayed = settle(questions.withColumn("relay", relay)).groupBy("shard", "relay")
+        pooled = relayed.applyInArrow(pool, _QUESTIONS).groupBy("shard")
+        answers = settle(pooled.applyInArrow(answer, _ANSWERS)).groupBy("shard", "block")
+        return settle(relayed.cogroup(answers).applyInArrow(pass_on, _ANSWERS))
 
     def apply(self, totals: Sequence[DataFrame], work: Work, schema: str) -> DataFrame:
         """Call `work` on each block with the totals of its keys, in the order it named them."""
@@ -125,22 +145,30 @@ def _questions(block: int, keys: np.ndarray, amounts: np.ndarray, shards: int) -
     }
 
 
-def _answers(questions: pa.Table, combine: np.ufunc) -> Columns:
+def _combined(questions: pa.Table, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys, their totals, and for each key as it was asked its place among those."""
     keys = _unpacked(questions["keys"], np.uint64)
     order = np.argsort(keys)
     runs = run_bounds(keys[order])
-    totals = combine.reduceat(_amounts(questions)[order], runs[:-1])
-    as_asked = np.empty(len(keys), np.int64)
-    as_asked[order] = np.repeat(totals, np.diff(runs))
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return keys[order[runs[:-1]]], combine.reduceat(_amounts(questions)[order], runs[:-1]), places
+
+
+def _answers(questions: pa.Table, combine: np.ufunc, pooled: pa.Table | None = None) -> Columns:
+    """Answer from the questions themselves, or from the shard's answer to their `pooled` form."""
+    _, totals, places = _combined(questions, combine)
+    summary = {"n_keys": np.count_nonzero(totals), "amount": totals.sum()}
+    if pooled is not None:
+        totals, summary = _amounts(pooled), {name: pooled[name][0].as_py() for name in summary}
 
     bounds = np.append(0, np.cumsum(pc.binary_length(questions["small"]).to_numpy()))
     on_first_row = np.arange(len(questions)) == 0
     return {
         "block": questions["block"],
         "shard": questions["shard"],
-        **_packed_amounts(as_asked, bounds),
-        "n_keys": on_first_row * np.count_nonzero(totals),
-        "amount": on_first_row * totals.sum(),
+        **_packed_amounts(totals[places], bounds),
+        **{name: on_first_row * value for name, value in summary.items()},
     }
 
 

@@ -1,6 +1,7 @@
 """Running NumPy code on bounded pieces of a corpus, and keeping what it produces."""
 
 import pickle
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -21,6 +22,7 @@ Columns = dict[str, Any]
 CHUNK_BYTES = 3 * 2**20
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_settings = threading.Lock()
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -30,13 +32,15 @@ def settle(rows: DataFrame) -> DataFrame:
     job's steps would add up.
     """
     settings = rows.sparkSession.conf
-    earlier = settings.get(_DROP_SHUFFLES)
-    settings.set(_DROP_SHUFFLES, "true")
-    try:
-        # A DataFrame reads the setting when it is made.
-        return pin(rows.select("*"))
-    finally:
-        settings.set(_DROP_SHUFFLES, earlier)
+    with _changing_settings:
+        earlier = settings.get(_DROP_SHUFFLES)
+        settings.set(_DROP_SHUFFLES, "true")
+        try:
+            # A DataFrame reads the setting when it is made.
+            self_cleaning = rows.select("*")
+        finally:
+            settings.set(_DROP_SHUFFLES, earlier)
+    return pin(self_cleaning)
 
 
 def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
