@@ -74,7 +74,8 @@ def awkward_rows(seed: int = 1) -> Rows:
             else prose(rng, rng.randint(1, 40), 300)
             for _ in range(rng.choice((1, 1, 2, 4)))
         ]
-        texts.append("".join(" ".join(part) + rng.choice(("\n", "\n", " ", ". ")) for part in parts))
+        endings = ("\n", "\n", " ", ". ")
+        texts.append("".join(" ".join(part) + rng.choice(endings) for part in parts))
     ids = rng.sample(range(-20, 500), len(texts))
     rows = list(zip(ids, texts))
     rows += rng.sample(rows, 8)

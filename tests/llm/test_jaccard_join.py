@@ -59,7 +59,11 @@ def families(seed: int) -> Rows:
 
 @pytest.mark.parametrize(
     ("similarity", "tuning"),
-    [(Similarity(), Tuning()), (Similarity(3, 90), CRAMPED), (Similarity(1, 60), Tuning((3,), 5000))],
+    [
+        (Similarity(), Tuning()),
+        (Similarity(3, 90), CRAMPED),
+        (Similarity(1, 60), Tuning((3,), 5000)),
+    ],
 )
 def test_components_match_brute_force(spark, similarity, tuning):
     rows = awkward_rows() + families(1)
@@ -96,6 +100,22 @@ def test_no_link_between_different_sets_is_lost(spark, tuning):
     assert bag(join.membership()) == Counter((n, classes[shingles(text, 3)]) for n, text in rows)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
+    rng = random.Random(4)
+    centre = prose(rng, 200)
+    texts = [" ".join(edited(rng, centre, 1)) for _ in range(3000)]
+    verified_rows, verify = [], JaccardJoin._verify
+
+    def counting(self, tiles, spanning):
+        verified_rows.append(tiles.count())
+        return verify(self, tiles, spanning)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    join = JaccardJoin(numbered(spark, texts), tuning=Tuning(slice_shingles=2**15))
+    assert bag(join.components(), "component_id") == {(0,): 3000}
+    assert sum(verified_rows) < 8 * 3000
+
+
 def test_a_similarity_exactly_on_the_threshold_links(spark):
     texts = [" ".join("abcdefghij"[:size]) for size in (10, 9, 7, 6)]
     components = JaccardJoin(numbered(spark, texts), Similarity(1, 90)).components()

@@ -52,7 +52,8 @@ def test_each_piece_takes_the_tightest_compatible_bin(spark):
             expected.append([row])
 
     bins = checked_bins(pack(spark, rows, rules).collect(), rules)
-    assert [[p.doc_id for p in held] for held in bins] == [[r[0] for r in held] for held in expected]
+    found = [[piece.doc_id for piece in held] for held in bins]
+    assert found == [[row[0] for row in held] for held in expected]
 
 
 def test_every_token_of_awkward_rows_is_placed_once(spark):

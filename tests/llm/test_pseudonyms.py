@@ -83,7 +83,7 @@ def test_a_value_has_one_pseudonym_per_key_however_it_is_written(spark):
         "4111 1111 1111 1111; 03.02.2001; 202-555-0143; ann@example.org",
     ]
     docs = numbered(spark, texts)
-    one, other = ([new.value for new in row.pseudonyms] for row in sorted(pseudonymise(docs, KEY).collect()))
+    (one,), (other,) = pseudonymise(docs, KEY).sort("doc_id").select("pseudonyms.value").collect()
     assert one[0] == other[0].replace(" ", "")
     assert day_of(one[1]) == day_of(other[1])
     assert re.findall(r"\d+", one[2])[1:] == other[2].split("-")
@@ -94,8 +94,9 @@ def test_a_value_has_one_pseudonym_per_key_however_it_is_written(spark):
 
 def test_texts_without_valid_values_are_unchanged(spark):
     invalid = (
-        "4111111111111112, 2023-02-29, 31.04.2020, 1899-12-31, 0000-00-00, 666-12-3456, 123-00-4567, "
-        "256.1.1.1, 1.2.3.4.5, 01.2.3.4, DE00123456789012345678, x4111111111111111, +12 34, a@b"
+        "4111111111111112, 2023-02-29, 31.04.2020, 1899-12-31, 0000-00-00, 666-12-3456, "
+        "123-00-4567, 256.1.1.1, 1.2.3.4.5, 01.2.3.4, DE00123456789012345678, "
+        "x4111111111111111, +12 34, a@b"
     )
     docs = with_clashing_columns(documents(spark, [*awkward_rows(), (1, invalid), (2, "1" * 9999)]))
     result = pseudonymise(docs, KEY)

@@ -29,7 +29,8 @@ def test_spans_point_into_the_original_text(spark):
     text = "Ünï 😀 WHICH  café,\nserves the best cake? 😀 It is the blue-door! Not the blue doors."
     docs = with_clashing_columns(numbered(spark, ["which café", "serves the", text]).coalesce(1))
     rule = Rule(("question", "answer"), window_words=4)
-    (found,) = find_contamination(docs.orderBy("doc_id"), benchmark, rule).where("n_hit > 0").collect()
+    matches = find_contamination(docs.orderBy("doc_id"), benchmark, rule)
+    (found,) = matches.where("n_hit > 0").collect()
     assert [text[span.start : span.stop] for span in found.spans] == [
         "WHICH  café,\nserves the best",
         "the blue-door",

@@ -50,7 +50,7 @@ def _contracted(edges: DataFrame, roots: DataFrame | None, limits: Limits) -> Da
 
 def _tree_roots(edges: DataFrame, limits: Limits) -> DataFrame:
     """Hook each node onto its smallest neighbour, and double the pointers until none moves."""
-    parents = pin_in_loop(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
+    parents = pin_in_loop(edges.groupBy("high").agg(F.min("low")).toDF("node", "root"))
     while True:
         marked = parents.withColumn("parent", F.col("root"))
         parents = pin_in_loop(follow(marked, ["root"], parents, limits))

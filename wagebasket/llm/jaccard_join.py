@@ -9,8 +9,8 @@
    product, so no list of candidate pairs is ever made.
 
 To find components, each slice is first verified together with its hub. Only the nodes that this
-leaves outside the hub's component are then compared with the other slices. A huge group of near
-copies therefore costs time in proportion to its size.
+leaves outside their group's largest component are then compared with the other slices. A huge
+group of near copies therefore costs time in proportion to its size.
 """
 
 from dataclasses import dataclass
@@ -172,10 +172,12 @@ class JaccardJoin:
 
         if groups.where("slices > 1").isEmpty():
             return roots
-        sliced = members.where("slices > 1").withColumns({"a": F.col("hub"), "b": F.col("node")})
-        placed = follow(sliced, ["a", "b"], roots, limits)
-        placed = settle(placed.selectExpr("hub", "node", "weight", "a != b AS is_apart"))
-        more = self._verify(self._crossing_tiles(placed), spanning=True)
+        sliced = members.where("slices > 1").withColumn("root", F.col("node"))
+        placed = settle(follow(sliced, ["root"], roots, limits))
+        largest = F.max_by("root", F.struct("count", "root")).alias("largest")
+        mains = settle(placed.groupBy("hub", "root").count().groupBy("hub").agg(largest))
+        judged = self._join(placed, mains, ["hub"]).selectExpr("*", "root != largest AS is_apart")
+        more = self._verify(self._crossing_tiles(judged), spanning=True)
         return connected_components(more, roots, limits)
 
     def _crossing_tiles(self, members: DataFrame) -> DataFrame:
