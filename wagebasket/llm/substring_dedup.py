@@ -13,7 +13,7 @@ automaton stays in its task and reads the passages of its shard, the only ones t
 
 import math
 import pickle
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,7 +38,7 @@ from wagebasket.llm.tasks import (
 )
 from wagebasket.llm.words import VERBATIM, Words, chain, merge_spans, mix, sliding
 
-_PASSAGES = "block bigint, route bigint, passage binary, n_words bigint, starts array<bigint>"
+_PASSAGES = "block bigint, route bigint, passage binary, copies bigint, start bigint, stop bigint"
 _SPANS = "block bigint, start bigint, stop bigint"
 _RESULT = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, "
@@ -82,9 +82,9 @@ def remove_repeated_spans(
     cut = partial(_candidate_passages, min_words, sizes.shard_words)
     passages = settle(blocks.apply(anchors, cut, _PASSAGES))
 
-    n_words = passages.agg(F.sum("n_words")).first()[0] or 0
+    n_words = passages.dropna().selectExpr("sum(stop - start)").first()[0] or 0
     shard = F.pmod("route", F.lit(max(1, math.ceil(n_words / sizes.shard_words))))
-    passages = passages.withColumns({"shard": shard, "copies": F.size("starts")})
+    passages = passages.withColumn("shard", shard)
     if n_words <= sizes.broadcast_words:
         return _stream_documents(texts, passages, min_words)
     return blocks.meet(settle(_stream_passages(passages, min_words)), _cut_block, _RESULT)
@@ -147,7 +147,10 @@ def _routes(
 def _candidate_passages(
     min_words: int, shard_words: int, block: int, rows: pa.RecordBatch, totals: list[np.ndarray]
 ) -> Columns:
-    """Join consecutive windows of one route into passages, and list a block's equal ones once."""
+    """Join consecutive windows of one route into passages, and list a block's equal ones once.
+
+    The places of those equal ones need no further proof. They follow as spans without a passage.
+    """
     windows = _Windows(rows, min_words)
     words = windows.words
     routes = _routes(windows, *totals, min_words, shard_words).view(np.int64)
@@ -155,16 +158,23 @@ def _candidate_passages(
     is_routed = routes[bounds[:-1]] != _NOWHERE
     firsts, stops = bounds[:-1][is_routed], bounds[1:][is_routed] + min_words - 1
 
-    found = defaultdict(list)
-    for route, first, stop in zip(routes[firsts].tolist(), firsts.tolist(), stops.tolist()):
-        passage = words.data[words.starts[first] : words.ends[stop - 1]]
-        found[route, passage, stop - first].append(first)
+    byte_ranges = zip(words.starts[firsts].tolist(), words.ends[stops - 1].tolist())
+    texts: dict[bytes, int] = {}
+    numbers = np.array([texts.setdefault(words.data[a:b], len(texts)) for a, b in byte_ranges], int)
+    _, listed, copies = np.unique(numbers, return_index=True, return_counts=True)
+    is_repeated = copies[numbers] > 1
+    known_firsts, known_stops = merge_spans(firsts[is_repeated], stops[is_repeated])
+
+    def then_nulls(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays([values, pa.nulls(len(known_firsts), values.type)])
+
     return {
-        "block": [block] * len(found),
-        "route": [route for route, _, _ in found],
-        "passage": [passage for _, passage, _ in found],
-        "n_words": [n_words for _, _, n_words in found],
-        "starts": list(found.values()),
+        "block": np.full(len(listed) + len(known_firsts), block),
+        "route": then_nulls(pa.array(routes[firsts[listed]])),
+        "passage": then_nulls(pa.array(list(texts), pa.binary())),
+        "copies": then_nulls(pa.array(copies)),
+        "start": np.append(firsts[listed], known_firsts),
+        "stop": np.append(stops[listed], known_stops),
     }
 
 
@@ -181,7 +191,7 @@ def _stream_documents(texts: DataFrame, passages: DataFrame, min_words: int) ->
     def build(shard):
         return pa.table({"automaton": [cloudpickle.dumps(_automaton_of(shard))]})
 
-    shards = passages.select("shard", "passage", "copies").groupBy("shard")
+    shards = passages.dropna().select("shard", "passage", "copies").groupBy("shard")
     built = shards.applyInArrow(build, "automaton binary").collect()
     fetch = share(texts.sparkSession, [row.automaton for row in built])
     target = arrow_schema(_RESULT)
@@ -216,14 +226,11 @@ def _stream_passages(passages: DataFrame, min_words: int) -> DataFrame:
         return pa.table([asking["block"].take(owners), starts + shifts, stops + shifts], target)
 
     # A passage that one block has twice needs no answer, so its shard gets it just once.
-    single, multiple = passages.where("copies = 1"), passages.where("copies > 1")
-    asking = single.selectExpr("shard", "passage", "copies", "block", "starts[0] AS start")
-    known = multiple.selectExpr("shard", "passage", "2 AS copies").distinct()
-    shards = asking.unionByName(known, allowMissingColumns=True).groupBy("shard")
-    whole = multiple.withColumn("start", F.explode("starts"))
-    return shards.applyInArrow(match, _SPANS).union(
-        whole.selectExpr("block", "start", "start + n_words AS stop")
-    )
+    asking = passages.where("copies = 1").select("shard", "passage", "copies", "block", "start")
+    repeated = passages.where("copies > 1").selectExpr("shard", "passage", "2 AS copies").distinct()
+    shards = asking.unionByName(repeated, allowMissingColumns=True).groupBy("shard")
+    known = passages.where("passage IS NULL").select(target.names)
+    return shards.applyInArrow(match, _SPANS).union(known)
 
 
 def _maximal_spans(longest: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
