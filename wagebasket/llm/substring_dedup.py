@@ -105,17 +105,18 @@ class _Windows:
         # No window's anchor exceeds a run within it, so the largest one tells if any equals it.
         largest = sliding(np.pad(self.anchors, choices - 1), choices, np.maximum)
         self.places = np.flatnonzero(runs[: len(largest)] == largest)
-        self.placed_anchors = runs[self.places]
+        # Minima are small numbers, which would crowd the lowest range of keys.
+        self.placed_keys = mix(runs[self.places])
 
 
 def _anchor_counts(min_words: int, _block: int, rows: pa.RecordBatch):
-    return tally(_Windows(rows, min_words).placed_anchors)
+    return tally(_Windows(rows, min_words).placed_keys)
 
 
 def _anchor_homes(min_words: int, block: int, rows: pa.RecordBatch):
     """A place of each anchor on a line along which all blocks are scattered."""
     windows = _Windows(rows, min_words)
-    anchors, first = np.unique(windows.placed_anchors, return_index=True)
+    anchors, first = np.unique(windows.placed_keys, return_index=True)
     block_start = int(mix(np.array([block], np.uint64))[0] >> 2)
     return anchors, block_start + windows.places[first]
 
@@ -135,7 +136,7 @@ def _routes(
     by_anchor[counts < 2] = _NOWHERE
 
     inside = np.flatnonzero(windows.anchors != _NOWHERE)
-    anchors = np.searchsorted(tally(windows.placed_anchors)[0], windows.anchors[inside])
+    anchors = np.searchsorted(tally(windows.placed_keys)[0], mix(windows.anchors[inside]))
     routes = np.full(len(windows.anchors), _NOWHERE, np.uint64)
     routes[inside] = by_anchor[anchors]
     crowded = inside[(counts > max(1, shard_words // min_words))[anchors]]
