@@ -14,6 +14,7 @@ automaton stays in its task and reads the passages of its shard, the only ones t
 import math
 import pickle
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -179,18 +180,14 @@ def _candidate_passages(
     }
 
 
-def _automaton_of(shard: pa.Table) -> RepeatAutomaton:
-    passages = Counter()
-    for passage, copies in zip(shard["passage"].to_pylist(), shard["copies"].to_pylist()):
-        passages[passage] += copies
-    return RepeatAutomaton(passages)
-
-
 def _stream_documents(texts: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
     """Build the automata on the executors, broadcast them, and read each text with all of them."""
 
     def build(shard):
-        return pa.table({"automaton": [cloudpickle.dumps(_automaton_of(shard))]})
+        copies = Counter()
+        for row in shard.to_pylist():
+            copies[row["passage"]] += row["copies"]
+        return pa.table({"automaton": [cloudpickle.dumps(RepeatAutomaton(copies))]})
 
     shards = passages.dropna().select("shard", "passage", "copies").groupBy("shard")
     built = shards.applyInArrow(build, "automaton binary").collect()
@@ -215,23 +212,25 @@ def _stream_passages(passages: DataFrame, min_words: int) -> DataFrame:
     """The repeated spans of all passages, as word positions in their blocks."""
     target = arrow_schema(_SPANS)
 
-    def match(shard):
-        automaton = _automaton_of(shard)
-        asking = shard.drop_null()
-        found = [automaton.matching_statistics(text) for text in asking["passage"].to_pylist()]
-        bounds = np.cumsum([0, *map(len, found)])
-        longest = np.array([n for statistics in found for n in statistics], np.int64)
-        starts, stops = _maximal_spans(longest, min_words)
-        owners = np.searchsorted(bounds, starts, side="right") - 1
-        shifts = asking["start"].to_numpy()[owners] - bounds[owners]
-        return pa.table([asking["block"].take(owners), starts + shifts, stops + shifts], target)
-
-    # A passage that one block has twice needs no answer, so its shard gets it just once.
-    asking = passages.where("copies = 1").select("shard", "passage", "copies", "block", "start")
-    repeated = passages.where("copies > 1").selectExpr("shard", "passage", "2 AS copies").distinct()
-    shards = asking.unionByName(repeated, allowMissingColumns=True).groupBy("shard")
+    def match(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Only a passage's first place is held. The later ones are repeats and go straight on.
+        copies, first_places = Counter(), {}
+        for batch in shard:
+            rows = batch.to_pylist()
+            for row in rows:
+                copies[row["passage"]] += row["copies"]
+            later = [row for row in rows if first_places.setdefault(row["passage"], row) is not row]
+            yield pa.RecordBatch.from_pylist(later, target)
+
+        automaton, spans = RepeatAutomaton(copies), []
+        for passage, row in first_places.items():
+            longest = np.array(automaton.matching_statistics(passage))
+            for start, stop in row["start"] + np.column_stack(_maximal_spans(longest, min_words)):
+                spans.append(row | {"start": start, "stop": stop})
+        yield pa.RecordBatch.from_pylist(spans, target)
+
     known = passages.where("passage IS NULL").select(target.names)
-    return shards.applyInArrow(match, _SPANS).union(known)
+    return passages.dropna().groupBy("shard").applyInArrow(match, _SPANS).union(known)
 
 
 def _maximal_spans(longest: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
