@@ -16,15 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.llm.documents import KEY, KEY_SCHEMA, keyed_texts, without
+from wagebasket.llm.documents import KEY, keyed_rows, whole_text
 from wagebasket.llm.expressions import alphanumeric_words
-from wagebasket.llm.tasks import Columns, arrow_schema, chunks, settle, share
+from wagebasket.llm.tasks import Columns, settle, text_function
 from wagebasket.llm.words import ALPHANUMERIC, SPACE, Words, merge_spans
 from wagebasket.operators.joins import join_null_safe
 from wagebasket.operators.sizing import join_side
 
 _SPANS = "array<struct<first_word: bigint, stop_word: bigint, start: bigint, stop: bigint>>"
-_MATCHES = f"{KEY_SCHEMA}, n_words bigint, item_ids array<string>, spans {_SPANS}"
+_MATCHES = f"n_words bigint, item_ids array<string>, spans {_SPANS}"
+_AUTOMATON_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,10 @@ DEFAULT_RULE = Rule()
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: Rule = DEFAULT_RULE, automaton_bytes: int = 2**23
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: Rule = DEFAULT_RULE,
+    automaton_bytes: int = _AUTOMATON_BYTES,
 ) -> DataFrame:
     """For every row its key, `n_words`, `item_ids`, `spans`, `n_hit` and `contaminated`.
 
@@ -58,15 +62,34 @@ def find_contamination(
     but is not listed. Repeated items count once; repeated documents each get a row. Other columns
     are ignored.
     """
+    judged = _judged(docs.select("doc_id", "text"), benchmark, rule, automaton_bytes)
+    return judged.drop("row")
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: Rule = DEFAULT_RULE,
+    automaton_bytes: int = _AUTOMATON_BYTES,
+) -> DataFrame:
+    """The rows that `find_contamination` does not flag, with all their columns."""
+    return _judged(docs, benchmark, rule, automaton_bytes).where("NOT contaminated").select("row.*")
+
+
+def _judged(docs: DataFrame, benchmark: DataFrame, rule: Rule, automaton_bytes: int) -> DataFrame:
     windows = settle(_windows(benchmark, rule))
     size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0]
     parts = math.ceil((size or 1) / automaton_bytes)
-    part = F.pmod(F.xxhash64("window", "item_id"), F.lit(parts))
 
-    texts = keyed_texts(docs)
-    matches = _scan(texts, windows.where(part == 0))
-    for number in range(1, parts):
-        matches = settle(_combined(matches, _scan(texts, windows.where(part == number))))
+    def scanned(part: int) -> DataFrame:
+        own = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(parts)) == part)
+        scan = text_function(docs.sparkSession, _Matcher(own.collect()).match, _MATCHES)
+        found = keyed_rows(docs).withColumn("found", scan(whole_text("row.text")))
+        return found.select("row", *KEY, "found.*")
+
+    matches = scanned(0)
+    for part in range(1, parts):
+        matches = _combined(matches, scanned(part).drop("row"))
 
     zero = F.lit(0).cast("long")
     covered = F.aggregate("spans", zero, lambda n, span: n + span.stop_word - span.first_word)
@@ -75,14 +98,6 @@ def find_contamination(
     return matches.withColumn("n_hit", covered).withColumn("contaminated", contaminated)
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: Rule = DEFAULT_RULE
-) -> DataFrame:
-    """The rows that `find_contamination` does not flag, with all their columns."""
-    flagged = find_contamination(docs, benchmark, rule).where("contaminated")
-    return without(docs, settle(flagged.select(*KEY)))
-
-
 def _windows(benchmark: DataFrame, rule: Rule) -> DataFrame:
     fields = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*rule.fields)).alias("field")
@@ -110,19 +125,18 @@ class _Matcher:
             self._automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
         self._automaton.make_automaton()
 
-    def match(self, rows: pa.RecordBatch) -> Columns:
-        words = Words(rows["text"], ALPHANUMERIC)
+    def match(self, texts: pa.Array) -> Columns:
+        words = Words(texts, ALPHANUMERIC)
         owners = words.owners()
         stops, windows = self._occurrences(words)
         firsts = stops - self._widths[windows]
         in_one_text = owners[firsts] == owners[stops - 1]
         firsts, stops, windows = firsts[in_one_text], stops[in_one_text], windows[in_one_text]
 
-        item_ids = [set() for _ in range(len(rows))]
+        item_ids = [set() for _ in range(len(texts))]
         for owner, window in set(zip(owners[firsts].tolist(), windows.tolist())):
             item_ids[owner] |= self._items[window]
         return {
-            **{name: rows[name] for name in KEY},
             "n_words": words.counts(),
             "item_ids": [sorted(found) for found in item_ids],
             "spans": _spans_by_text(words, owners, *merge_spans(firsts, stops)),
@@ -155,18 +169,6 @@ def _spans_by_text(
     return spans
 
 
-def _scan(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    fetch = share(texts.sparkSession, _Matcher(windows.collect()))
-    target = arrow_schema(_MATCHES)
-
-    def run(batches):
-        matcher = fetch()
-        for rows in chunks(batches):
-            yield pa.RecordBatch.from_pydict(matcher.match(rows), target)
-
-    return texts.mapInArrow(run, _MATCHES)
-
-
 def _combined(matches: DataFrame, more: DataFrame) -> DataFrame:
     """Add what another part of the benchmark found in the same documents."""
     hits = more.where(F.size("spans") > 0).dropDuplicates(list(KEY))
@@ -175,11 +177,11 @@ def _combined(matches: DataFrame, more: DataFrame) -> DataFrame:
     spans = F.aggregate(
         F.sort_array(F.concat("spans", "more_spans")), F.array().cast(_SPANS), _with_span
     )
-    return join_null_safe(matches, join_side(hits), KEY, "left").select(
-        *KEY,
-        "n_words",
-        F.coalesce(item_ids, "item_ids").alias("item_ids"),
-        F.coalesce(spans, "spans").alias("spans"),
+    return (
+        join_null_safe(matches, join_side(hits), KEY, "left")
+        .withColumn("item_ids", F.coalesce(item_ids, "item_ids"))
+        .withColumn("spans", F.coalesce(spans, "spans"))
+        .select(matches.columns)
     )
 
 

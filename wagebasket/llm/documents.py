@@ -11,9 +11,9 @@ KEY = ("doc_id", "text_key")
 KEY_SCHEMA = "doc_id bigint, text_key bigint"
 
 
-def whole_text() -> Column:
+def whole_text(name: str = "text") -> Column:
     """The text, with null read as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    return F.coalesce(F.col(name), F.lit(""))
 
 
 def key_columns() -> list[Column]:
@@ -25,17 +25,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), whole_text().alias("text"))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """The key of each row, and all its columns in the struct `row`, where no name can clash."""
+    return docs.select(F.struct("*").alias("row"), *key_columns())
+
+
 def join_findings(
     docs: DataFrame, findings: DataFrame, how: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Join pinned `findings` to their documents, which stay in place if the findings are small.
-
-    The document's own columns are set aside in the struct `row`, where no name can clash.
-    """
-    rows = docs.select(F.struct("*").alias("row"), *key_columns())
-    return join_null_safe(rows, join_side(findings, limits), KEY, how)
-
-
-def without(docs: DataFrame, rejected: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The rows of `docs` whose key is not among the pinned `rejected`."""
-    return join_findings(docs, rejected.select(*KEY), "left_anti", limits).select("row.*")
+    """Join pinned `findings` to the `keyed_rows`, which stay in place if the findings are small."""
+    return join_null_safe(keyed_rows(docs), join_side(findings, limits), KEY, how)

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,6 +70,21 @@ def map_chunks(
     return texts.mapInArrow(run, schema)
 
 
+def text_function(
+    spark: SparkSession, work: Callable[[pa.Array], Columns], schema: str
+) -> Callable[[Column], Column]:
+    """Broadcast `work`, of bounded size, as a function from never-null texts to structs."""
+    fetch, target = share(spark, work), arrow_schema(schema)
+
+    @F.arrow_udf(schema)
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        work = fetch()
+        for chunk in chunks(pa.record_batch({"text": texts}) for texts in columns):
+            yield pa.RecordBatch.from_pydict(work(chunk["text"]), target).to_struct_array()
+
+    return run
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ examples by cosine are found exactly in a broadcast block-max index. They vote w
 fall with distance, and a logistic curve turns the vote into a probability.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,16 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.llm.block_max import BlockMaxIndex
-from wagebasket.llm.documents import KEY, KEY_SCHEMA, key_columns, keyed_texts, without
-from wagebasket.llm.tasks import Columns, arrow_schema, map_chunks, settle, share, tally
+from wagebasket.llm.documents import KEY, key_columns, keyed_texts, whole_text
+from wagebasket.llm.tasks import Columns, map_chunks, settle, tally, text_function
 from wagebasket.llm.words import ALPHANUMERIC, Words
 from wagebasket.operators.joins import join_null_safe, join_skewed
 
-_VECTORS = f"{KEY_SCHEMA}, terms array<int>, counts array<int>"
-_SCORES = (
-    f"{KEY_SCHEMA}, score double, "
-    "evidence array<struct<doc_id: bigint, similarity: double, toxic: double>>"
+_EXAMPLES = (
+    "doc_id bigint, text_key bigint, toxic double, calibrates boolean, "
+    "terms array<int>, counts array<int>"
 )
+_VERDICT = "score double, evidence array<struct<doc_id: bigint, similarity: double, toxic: double>>"
 
 # The score from which a text counts as toxic.
 THRESHOLD = 0.3
@@ -59,30 +60,18 @@ DEFAULT_SETTINGS = Settings()
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """For every row its key, a `score` from 0 to 1, and as `evidence` the examples that voted.
+    """For every row `doc_id`, a `score` from 0 to 1, and as `evidence` the examples that voted.
 
     `labels` has `doc_id` and `toxic` (0 or 1) for some of the documents. A score depends on the
     text alone. Texts without a chosen term, null and empty ones among them, have no neighbours and
     get the score of an empty vote.
 
     Null labels and labels of null or unknown ids are ignored. Equal texts are one example, labelled
-    with the mean of their labels. Repeated rows each get a row. Other columns are ignored.
+    with the mean of their labels. Equally near examples vote in an order that their texts fix.
+    Repeated rows each get a row. Other columns are ignored.
     """
-    texts = keyed_texts(docs)
-    sample = settle(_labelled_sample(docs, labels, settings.max_examples))
-    vocabulary = _choose_terms(_with_labels(texts, sample), sample, settings)
-
-    vectors = settle(map_chunks(texts, partial(_count_terms, vocabulary), _VECTORS))
-    rarities = _inverse_document_frequencies(vectors, len(vocabulary))
-    voters = _Voters(_with_labels(vectors, sample).toArrow(), rarities, settings.neighbours)
-    fetch, target = share(docs.sparkSession, voters), arrow_schema(_SCORES)
-
-    def run(batches):
-        voters = fetch()
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict(voters.score(batch), target)
-
-    return vectors.mapInArrow(run, _SCORES)
+    verdict = fit_toxicity(docs, labels, settings)(whole_text())
+    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_toxic(
@@ -91,9 +80,24 @@ def drop_toxic(
     threshold: float = THRESHOLD,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The rows that score below `threshold`, with all their columns."""
-    rejected = score_toxicity(docs, labels, settings).where(F.col("score") >= threshold)
-    return without(docs, settle(rejected.select(*KEY)))
+    """The rows that `score_toxicity` puts below `threshold`, with all their columns."""
+    return docs.where(fit_toxicity(docs, labels, settings)(whole_text()).score < threshold)
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> Callable[[Column], Column]:
+    """A function from any column of never-null texts to their `score` and `evidence`."""
+    texts = keyed_texts(docs)
+    sample = settle(_labelled_sample(docs, labels, settings.max_examples))
+    labelled = join_null_safe(texts, F.broadcast(sample), KEY, "inner")
+    examples = settle(labelled.dropDuplicates(["text_key"]))
+
+    vocabulary = _choose_terms(examples.where("NOT calibrates"), settings)
+    rarities = _inverse_document_frequencies(texts, vocabulary)
+    vectors = map_chunks(examples, partial(_example_vectors, vocabulary), _EXAMPLES).toArrow()
+    voters = _Voters(vectors, vocabulary, rarities, settings.neighbours)
+    return text_function(docs.sparkSession, voters.judge, _VERDICT)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -110,20 +114,16 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     )
 
 
-def _with_labels(rows: DataFrame, sample: DataFrame) -> DataFrame:
-    return join_null_safe(rows, F.broadcast(sample), KEY, "inner").dropDuplicates(["text_key"])
-
-
-def _terms(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of each word, and of each longer word's stem."""
-    words = Words(rows["text"], ALPHANUMERIC)
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each word, and of each longer word's stem."""
+    words = Words(texts, ALPHANUMERIC)
     owners, has_stem = words.owners(), words.ends - words.starts > _STEM_BYTES
     stems = ~words.hashes(_STEM_BYTES)[has_stem]
     return np.append(owners, owners[has_stem]), np.append(words.hashes(), stems)
 
 
 def _term_labels(rows: pa.RecordBatch) -> Columns:
-    owners, hashes = _terms(rows)
+    owners, hashes = _terms(rows["text"])
     codes, terms = pd.factorize(hashes)
     codes, owners = np.divmod(tally(codes * len(rows) + owners)[0], len(rows))
     return {
@@ -133,13 +133,12 @@ def _term_labels(rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _choose_terms(examples: DataFrame, sample: DataFrame, settings: Settings) -> pd.Index:
+def _choose_terms(examples: DataFrame, settings: Settings) -> pd.Index:
     """The hashes of the terms that go with toxic examples, by Dunning's likelihood-ratio test."""
-    choosing = ~F.col("calibrates")
-    all_texts, all_toxic = sample.where(choosing).agg(F.count("*"), F.sum("toxic")).first()
+    all_texts, all_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     schema = "term bigint, texts bigint, toxic double"
     terms = (
-        map_chunks(examples.where(choosing), _term_labels, schema)
+        map_chunks(examples, _term_labels, schema)
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
@@ -169,32 +168,42 @@ def _odds(toxic: Column, texts: Column) -> Column:
     return (toxic + 0.5) / (texts - toxic + 0.5)
 
 
-def _count_terms(vocabulary: pd.Index, rows: pa.RecordBatch) -> Columns:
-    owners, hashes = _terms(rows)
+def _count_terms(vocabulary: pd.Index, texts: pa.Array) -> Columns:
+    """For each text the numbers of its chosen `terms`, and their `counts`."""
+    owners, hashes = _terms(texts)
     terms = vocabulary.get_indexer(hashes)
     cells, counts = tally(owners[terms >= 0] * len(vocabulary) + terms[terms >= 0])
     owners, terms = np.divmod(cells, len(vocabulary))
-    bounds = np.searchsorted(owners, np.arange(len(rows) + 1))
+    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     return {
-        **{name: rows[name] for name in KEY},
         "terms": pa.ListArray.from_arrays(bounds, terms),
         "counts": pa.ListArray.from_arrays(bounds, counts),
     }
 
 
-def _inverse_document_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
-    frequencies = np.zeros(n_terms)
-    counted = vectors.select(F.explode("terms").alias("term")).groupBy("term").count()
-    for term, count in counted.collect():
-        frequencies[term] = count
-    return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
+def _example_vectors(vocabulary: pd.Index, rows: pa.RecordBatch) -> Columns:
+    return dict(zip(rows.column_names, rows.columns)) | _count_terms(vocabulary, rows["text"])
+
+
+def _inverse_document_frequencies(texts: DataFrame, vocabulary: pd.Index) -> np.ndarray:
+    def count(rows: pa.RecordBatch) -> Columns:
+        terms, n_texts = tally(_count_terms(vocabulary, rows["text"])["terms"].values.to_numpy())
+        return {"term": terms, "n_texts": n_texts}
+
+    frequencies = np.zeros(len(vocabulary))
+    counted = map_chunks(texts, count, "term bigint, n_texts bigint").groupBy("term").sum("n_texts")
+    for term, n_texts in counted.collect():
+        frequencies[term] = n_texts
+    return 1 + np.log((1 + texts.count()) / (1 + frequencies))
 
 
 class _Voters:
     """The indexed examples with their labels, and the curve from their vote to a probability."""
 
-    def __init__(self, examples: pa.Table, rarities: np.ndarray, neighbours: int):
-        self._rarities, self._neighbours = rarities, neighbours
+    def __init__(
+        self, examples: pa.Table, vocabulary: pd.Index, rarities: np.ndarray, neighbours: int
+    ):
+        self._vocabulary, self._rarities, self._neighbours = vocabulary, rarities, neighbours
         # Examples with the same terms share blocks, which keeps the blocks' bounds tight.
         likeness = list(zip(examples["terms"].to_pylist(), examples["text_key"].to_pylist()))
         order = sorted(range(len(examples)), key=likeness.__getitem__)
@@ -211,17 +220,17 @@ class _Voters:
         votes = [self._vote_without(number, *vectors[number]) for number in calibrating]
         self._curve = _fit_curve(np.array(votes), self._labels[calibrating])
 
-    def score(self, rows: pa.RecordBatch) -> Columns:
+    def judge(self, texts: pa.Array) -> Columns:
         votes, evidence = [], []
-        for terms, weights in self._unit_vectors(rows):
+        for terms, weights in self._unit_vectors(_count_terms(self._vocabulary, texts)):
             found, similarities = self._index.nearest(terms, weights, self._neighbours)
             votes.append(self._vote(found, similarities))
             voters = (self._ids[found], similarities, self._labels[found])
             evidence.append(list(zip(*(column.tolist() for column in voters))))
         scores = _logistic(self._curve[0] + self._curve[1] * np.array(votes))
-        return {**{name: rows[name] for name in KEY}, "score": scores, "evidence": evidence}
+        return {"score": scores, "evidence": evidence}
 
-    def _unit_vectors(self, rows: pa.Table | pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _unit_vectors(self, rows: pa.Table | Columns) -> list[tuple[np.ndarray, np.ndarray]]:
         columns = (rows[name].to_numpy(zero_copy_only=False) for name in ("terms", "counts"))
         return list(map(self._unit_vector, *columns))
 
