@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.cross_check import assert_same_rows
-from tests.llm.corpora import SCHEMAS, awkward_rows
+from tests.llm.corpora import SCHEMAS, awkward_rows, write_corpus
 from tests.plans import assert_scalable, watched_plans
 from wagebasket.llm import jobs, jobs_sql
 
@@ -47,3 +47,32 @@ def test_every_row_is_reported_through_scalable_steps(spark, awkward_corpus, job
     python_steps = ("Python", "Arrow", "Pandas") if job in WITHOUT_PYTHON else ()
     with watched_plans(lambda step: assert_scalable(step, python_steps)):
         assert job(spark, awkward_corpus).toArrow().num_rows == len(awkward_rows())
+
+
+@pytest.fixture(scope="module")
+def long_corpus(tmp_path_factory) -> str:
+    """A text of 240,000 words with a finding for every job on every other line, and a short one."""
+    # The address is made up for the test.
+    shared = "Under the MIT License from 10.1.2.3"
+    text = "".join(f"own{n} words{n} on{n} line{n} no{n} {n}\n{shared}\n" for n in range(20_000))
+    return write_corpus(tmp_path_factory.mktemp("long"), [(1, shared), (2, text)], [(1, "license")])
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (jobs.language_model_scores, "n_tokens", 240_001),
+        (jobs.shared_line_removal, "n_dropped", 20_000),
+        (jobs.exact_copy_groups, "group_size", 1),
+        (jobs.repeated_passage_removal, "n_words", 240_000),
+        (jobs.benchmark_contamination, "n_hit", 20_000),
+        (jobs.pseudonymised_documents, "n_replaced", 20_000),
+        (jobs.toxicity_scores, "predicted", 0),
+        (jobs.packed_sequences, "n_tokens", 240_001),
+        (jobs.license_summary, "n_base", 20_000),
+        (jobs.near_copy_components, "n_shingles", 160_002),
+    ],
+)
+def test_a_very_long_text_is_read_to_its_end(spark, long_corpus, job, column, expected):
+    rows = job(spark, long_corpus).collect()
+    assert sum(row[column] for row in rows if row.doc_id == 2) == expected

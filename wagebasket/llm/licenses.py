@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagebasket.llm.documents import KEY, join_findings, keyed_texts
-from wagebasket.llm.expressions import alphanumeric_words, word_runs
+from wagebasket.llm.expressions import alphanumeric_words, let, word_runs
 from wagebasket.llm.license_texts import BASE_PHRASES, NOTICES
 from wagebasket.llm.tasks import settle
 from wagebasket.operators.joins import join_skewed
@@ -147,9 +147,14 @@ def _voted_spans(
 def _verified(candidates: DataFrame, templates: DataFrame, limits: Limits) -> DataFrame:
     """Keep the best reading of each span, if its edit distance to the template is allowed."""
 
-    def with_words(reading: Column) -> Column:
-        words = F.slice("words", reading.first_word + 1, reading.stop_word - reading.first_word)
-        return F.struct(reading.first_word.alias("first_word"), words.alias("words"))
+    def excerpts(words: Column) -> Column:
+        def excerpt(reading: Column) -> Column:
+            own = F.slice(words, reading.first_word + 1, reading.stop_word - reading.first_word)
+            return reading.withField("words", own)
+
+        return F.transform(
+            "spans", lambda span: span.withField("readings", F.transform(span.readings, excerpt))
+        )
 
     def measured(reading: Column) -> Column:
         edits = F.levenshtein(_as_symbols(reading.words), _as_symbols(F.col("template")))
@@ -159,11 +164,7 @@ def _verified(candidates: DataFrame, templates: DataFrame, limits: Limits) -> Da
             F.size(reading.words).alias("n_words"),
         )
 
-    excerpts = F.transform(
-        "spans", lambda span: span.withField("readings", F.transform(span.readings, with_words))
-    )
-    split = candidates.withColumn("words", alphanumeric_words(F.col("row.text")))
-    spans = split.select(*KEY, F.inline(excerpts))
+    spans = candidates.select(*KEY, F.inline(let(alphanumeric_words(F.col("row.text")), excerpts)))
     return (
         join_skewed(spans, templates, ["template_id"], limits=limits)
         .withColumn("best", F.array_min(F.transform("readings", measured)))

@@ -15,7 +15,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed_texts
+from wagebasket.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed_texts, whole_text
+from wagebasket.llm.expressions import let
 from wagebasket.llm.tasks import Columns, map_chunks, settle
 from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits
 
@@ -73,13 +74,15 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, bitmaps: DataFrame, limits: Limits) -> DataFrame:
-    lines = F.split(F.coalesce("row.text", F.lit("")), "\n")
-    runs = F.transform("keep_runs", lambda run: F.slice("lines", run.start + 1, run.length))
+    def kept(lines: Column) -> Column:
+        return F.flatten(F.transform("keep_runs", lambda r: F.slice(lines, r.start + 1, r.length)))
+
+    lines = F.split(whole_text("row.text"), "\n")
     text = F.coalesce(F.array_join("kept", "\n"), "row.text")
     return (
         join_findings(docs, bitmaps, "left", limits)
         .withColumn("lines", lines)
-        .withColumn("kept", F.flatten(runs))
+        .withColumn("kept", let(F.col("lines"), kept))
         .withColumn("n_lines", F.size("lines"))
         .withColumn("n_dropped", F.zeroifnull(F.size("lines") - F.array_size("kept")))
         .withColumn("row", F.col("row").withField("text", text))
