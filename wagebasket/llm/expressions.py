@@ -6,13 +6,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(chr(byte) for byte in range(128) if not chr(byte).isalnum())
+# Java looks listed characters up in a table, whereas it tests ranges one after the other.
+_ALPHANUMERIC_WORD = "[^" + "".join(rf"\x{ord(symbol):02x}" for symbol in _SEPARATORS) + "]+"
 
 
 def alphanumeric_words(text: Column) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_ALPHANUMERIC_WORD), 0)
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def count_alphanumeric_words(text: Column) -> Column:
