@@ -101,6 +101,8 @@ def test_upserts_replace_and_clear_whole_keys(spark, rows, tmp_path, writes_per_
     assert sorted_rows(table.read()) == [(None, 2), ("a", 3), ("b", 4), ("c", 1)]
     assert sorted_rows(table.read(as_of="two")) == [(None, 2), ("a", 3), ("c", 1)]
     assert len(table.folders()) == (2 if writes_per_fold == 2 else 4)
+    with pytest.raises(ValueError, match="only with its key"):
+        StoredTable(spark, str(tmp_path)).read()
 
 
 def test_only_a_crowded_partition_is_folded(spark, rows, tmp_path):

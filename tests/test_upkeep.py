@@ -29,8 +29,8 @@ from wagebasket.streaming.mart import IncrementalMart
 from wagebasket.streaming.revisions import RevisedPrices
 
 
-def stored(spark, folder, name):
-    return StoredTable(spark, f"{folder}/{name}").read()
+def stored(spark, folder, name, key=()):
+    return StoredTable(spark, f"{folder}/{name}", key=key).read()
 
 
 def test_reloading_files_adds_only_the_new_lines(spark, tmp_path):
@@ -174,7 +174,7 @@ def test_each_later_delivery_refreshes_the_mart_without_the_earlier_files(spark,
             assert sorted_rows(upkeep.refresh_mart(spark, inbox, str(tmp_path))) == expected[number]
         for name, rows in tables.items():
             deliver(archive, name, rows)
-        mart = stored(spark, tmp_path, "refresh_mart/wage_price_mart")
+        mart = stored(spark, tmp_path, "refresh_mart/wage_price_mart", marts.MART_KEY)
         assert_agrees_with_sql(study.wage_price_mart, as_report(mart), archive)
 
 

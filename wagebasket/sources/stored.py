@@ -202,6 +202,8 @@ class StoredTable:
         upserts = [piece for piece in pieces if piece.version.kind == _UPSERTED]
         if not upserts:
             return rows
+        if not self.key:
+            raise ValueError(f"{self.path} has upserts, so it can be read only with its key")
         schema = StructType(list(rows.schema)).add(_CLEARED, "boolean").add(_NUMBER, "integer")
         changes = latest = narrow(self._scan(upserts, schema))
         if len({piece.version for piece in upserts}) > 1:
