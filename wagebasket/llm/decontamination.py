@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.llm.documents import KEY, keyed_rows, whole_text
+from wagebasket.llm.documents import KEY
 from wagebasket.llm.expressions import alphanumeric_words
-from wagebasket.llm.tasks import Columns, settle, text_function
+from wagebasket.llm.tasks import Columns, judge_texts, settle
 from wagebasket.llm.words import ALPHANUMERIC, SPACE, Words, merge_spans
 from wagebasket.operators.joins import join_null_safe
 from wagebasket.operators.sizing import join_side
@@ -62,8 +62,7 @@ def find_contamination(
     but is not listed. Repeated items count once; repeated documents each get a row. Other columns
     are ignored.
     """
-    judged = _judged(docs.select("doc_id", "text"), benchmark, rule, automaton_bytes)
-    return judged.drop("row")
+    return _judged(docs, benchmark, rule, automaton_bytes, with_rows=False)
 
 
 def drop_contaminated(
@@ -73,23 +72,24 @@ def drop_contaminated(
     automaton_bytes: int = _AUTOMATON_BYTES,
 ) -> DataFrame:
     """The rows that `find_contamination` does not flag, with all their columns."""
-    return _judged(docs, benchmark, rule, automaton_bytes).where("NOT contaminated").select("row.*")
+    judged = _judged(docs, benchmark, rule, automaton_bytes, with_rows=True)
+    return judged.where("NOT contaminated").select("row.*")
 
 
-def _judged(docs: DataFrame, benchmark: DataFrame, rule: Rule, automaton_bytes: int) -> DataFrame:
+def _judged(
+    docs: DataFrame, benchmark: DataFrame, rule: Rule, automaton_bytes: int, with_rows: bool
+) -> DataFrame:
     windows = settle(_windows(benchmark, rule))
     size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0]
     parts = math.ceil((size or 1) / automaton_bytes)
 
     def scanned(part: int) -> DataFrame:
         own = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(parts)) == part)
-        scan = text_function(docs.sparkSession, _Matcher(own.collect()).match, _MATCHES)
-        found = keyed_rows(docs).withColumn("found", scan(whole_text("row.text")))
-        return found.select("row", *KEY, "found.*")
+        return judge_texts(docs, _Matcher(own.collect()).match, _MATCHES, with_rows and part == 0)
 
     matches = scanned(0)
     for part in range(1, parts):
-        matches = _combined(matches, scanned(part).drop("row"))
+        matches = _combined(matches, scanned(part))
 
     zero = F.lit(0).cast("long")
     covered = F.aggregate("spans", zero, lambda n, span: n + span.stop_word - span.first_word)

@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wagebasket.folders import pin
+from wagebasket.llm.documents import keyed_rows
 
 Columns = dict[str, Any]
 
@@ -70,19 +70,28 @@ def map_chunks(
     return texts.mapInArrow(run, schema)
 
 
-def text_function(
-    spark: SparkSession, work: Callable[[pa.Array], Columns], schema: str
-) -> Callable[[Column], Column]:
-    """Broadcast `work`, of bounded size, as a function from never-null texts to structs."""
-    fetch, target = share(spark, work), arrow_schema(schema)
+def judge_texts(
+    docs: DataFrame, model: Callable[[pa.Array], Columns], schema: str, with_rows: bool
+) -> DataFrame:
+    """Broadcast a `model` of bounded size and apply it to the texts where they lie.
 
-    @F.arrow_udf(schema)
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = fetch()
-        for chunk in chunks(pa.record_batch({"text": texts}) for texts in columns):
-            yield pa.RecordBatch.from_pydict(work(chunk["text"]), target).to_struct_array()
+    Returns each row's key, the struct `row` if asked for, and the model's columns of `schema`. The
+    rows pass through Python, whereas behind a UDF they would queue up on the executor's heap.
+    """
+    rows = keyed_rows(docs if with_rows else docs.select("doc_id", "text"))
+    passed = rows.schema if with_rows else rows.drop("row").schema
+    fetch, target, names = share(docs.sparkSession, model), arrow_schema(schema), passed.names
 
-    return run
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = fetch()
+        for batch in batches:
+            texts = batch["row"].field("text").fill_null("")
+            for chunk in chunks([batch.append_column("text", texts)]):
+                found = pa.RecordBatch.from_pydict(judge(chunk["text"]), target)
+                columns = chunk.select(names).columns + found.columns
+                yield pa.record_batch(columns, names + target.names)
+
+    return rows.mapInArrow(run, StructType([*passed, *StructType.fromDDL(schema)]))
 
 
 def chunks(

@@ -7,7 +7,6 @@ examples by cosine are found exactly in a broadcast block-max index. They vote w
 fall with distance, and a logistic curve turns the vote into a probability.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.llm.block_max import BlockMaxIndex
-from wagebasket.llm.documents import KEY, key_columns, keyed_texts, whole_text
-from wagebasket.llm.tasks import Columns, map_chunks, settle, tally, text_function
+from wagebasket.llm.documents import KEY, key_columns, keyed_texts
+from wagebasket.llm.tasks import Columns, judge_texts, map_chunks, settle, tally
 from wagebasket.llm.words import ALPHANUMERIC, Words
 from wagebasket.operators.joins import join_null_safe, join_skewed
 
@@ -70,8 +69,8 @@ def score_toxicity(
     with the mean of their labels. Equally near examples vote in an order that their texts fix.
     Repeated rows each get a row. Other columns are ignored.
     """
-    verdict = fit_toxicity(docs, labels, settings)(whole_text())
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    voters = _fit(docs, labels, settings)
+    return judge_texts(docs, voters.judge, _VERDICT, with_rows=False).drop("text_key")
 
 
 def drop_toxic(
@@ -81,13 +80,11 @@ def drop_toxic(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The rows that `score_toxicity` puts below `threshold`, with all their columns."""
-    return docs.where(fit_toxicity(docs, labels, settings)(whole_text()).score < threshold)
+    judged = judge_texts(docs, _fit(docs, labels, settings).judge, _VERDICT, with_rows=True)
+    return judged.where(F.col("score") < threshold).select("row.*")
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, settings: Settings = DEFAULT_SETTINGS
-) -> Callable[[Column], Column]:
-    """A function from any column of never-null texts to their `score` and `evidence`."""
+def _fit(docs: DataFrame, labels: DataFrame, settings: Settings) -> "_Voters":
     texts = keyed_texts(docs)
     sample = settle(_labelled_sample(docs, labels, settings.max_examples))
     labelled = join_null_safe(texts, F.broadcast(sample), KEY, "inner")
@@ -96,8 +93,7 @@ def fit_toxicity(
     vocabulary = _choose_terms(examples.where("NOT calibrates"), settings)
     rarities = _inverse_document_frequencies(texts, vocabulary)
     vectors = map_chunks(examples, partial(_example_vectors, vocabulary), _EXAMPLES).toArrow()
-    voters = _Voters(vectors, vocabulary, rarities, settings.neighbours)
-    return text_function(docs.sparkSession, voters.judge, _VERDICT)
+    return _Voters(vectors, vocabulary, rarities, settings.neighbours)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
