@@ -100,22 +100,56 @@ def test_no_link_between_different_sets_is_lost(spark, tuning):
     assert bag(join.membership()) == Counter((n, classes[shingles(text, 3)]) for n, text in rows)
 
 
-def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
-    rng = random.Random(4)
-    centre = prose(rng, 200)
-    texts = [" ".join(edited(rng, centre, 1)) for _ in range(3000)]
-    verified_rows, verify = [], JaccardJoin._verify
+@pytest.fixture
+def verified_rows(monkeypatch) -> list[int]:
+    """The number of sets that each round of verification receives."""
+    counts, verify = [], JaccardJoin._verify
 
     def counting(self, tiles, spanning):
-        verified_rows.append(tiles.count())
+        counts.append(tiles.count())
         return verify(self, tiles, spanning)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, verified_rows):
+    rng = random.Random(4)
+    centre = prose(rng, 200)
+    texts = [" ".join(edited(rng, centre, 1)) for _ in range(3000)]
     join = JaccardJoin(numbered(spark, texts), tuning=Tuning(slice_shingles=2**15))
     assert bag(join.components(), "component_id") == {(0,): 3000}
     assert sum(verified_rows) < 8 * 3000
 
 
+def two_editions(copies: int) -> list[str]:
+    """Near copies of two texts that have 124 words in common and 6 of their own."""
+    body = " ".join(f"body{n}" for n in range(124))
+    endings = [" ".join(f"{edition}{n}" for n in range(6)) for edition in ("old", "new")]
+    return [f"{body} {endings[n // copies]} serial{n}" for n in range(2 * copies)]
+
+
+def test_two_large_groups_that_almost_link_are_not_compared_with_each_other(spark, verified_rows):
+    docs = numbered(spark, two_editions(1500))
+    join = JaccardJoin(docs, Similarity(1, 90), Tuning(slice_shingles=2**15))
+    assert bag(join.components(), "component_id") == {(0,): 1500, (1500,): 1500}
+    assert sum(verified_rows) < 3 * 3000
+
+
+@pytest.mark.parametrize("limits", [Limits(), Limits(group_rows=100, broadcast_bytes=0)])
+def test_a_single_link_between_two_large_groups_is_found(spark, verified_rows, limits):
+    texts = two_editions(300) + ["very often seen over here"] * 700
+    # The first text becomes the hub, so the link is not found from there.
+    texts[0] += " seen over here"
+    # Two more common words make it 126 of 140. They are too frequent to enter a signature.
+    for place in (7, 477):
+        texts[place] += " very often"
+    tuning = Tuning(slice_shingles=2**15, limits=limits)
+    join = JaccardJoin(numbered(spark, texts), Similarity(1, 90), tuning)
+    assert bag(join.components(), "component_id") == {(0,): 600, (600,): 700}
+    assert verified_rows[-1] == 2
+
+
 def test_a_similarity_exactly_on_the_threshold_links(spark):
     texts = [" ".join("abcdefghij"[:size]) for size in (10, 9, 7, 6)]
     components = JaccardJoin(numbered(spark, texts), Similarity(1, 90)).components()

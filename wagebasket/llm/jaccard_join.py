@@ -8,9 +8,10 @@
 4. Groups are cut into slices. A *tile* of one or two slices is verified in one task by a matrix
    product, so no list of candidate pairs is ever made.
 
-To find components, each slice is first verified together with its hub. Only the nodes that this
-leaves outside their group's largest component are then compared with the other slices. A huge
-group of near copies therefore costs time in proportion to its size.
+To find components, each slice is first verified together with its hub. A component that then fills
+more than a slice of a group is a *family*. Only the nodes outside all families are compared with
+the other slices, and two families only in those members that a bound on their overlap leaves. Huge
+groups of near copies therefore cost time in proportion to their size.
 """
 
 from dataclasses import dataclass
@@ -20,14 +21,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.llm.blocks import Blocks
 from wagebasket.llm.components import connected_components, follow
 from wagebasket.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed_texts
+from wagebasket.llm.overlap_bound import within_reach
 from wagebasket.llm.prefix_signatures import min_overlap, signatures
 from wagebasket.llm.tasks import CHUNK_BYTES, Columns, arrow_schema, settle, tally
+from wagebasket.llm.tiles import Tiler
 from wagebasket.llm.words import LOWER_CASE, Words, sliding
 from wagebasket.operators.joins import join_skewed
 from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, join_side
@@ -89,6 +92,7 @@ class JaccardJoin:
     ):
         self._docs, self._similarity, self._tuning = docs, similarity, tuning
         self._join = partial(join_skewed, limits=tuning.limits)
+        self._tiler = Tiler(tuning.slice_shingles, tuning.limits)
 
         blocks = Blocks.of(keyed_texts(docs), tuning.block_bytes)
         frequencies = blocks.totals(partial(_count_shingles, similarity.shingle_words))
@@ -133,8 +137,9 @@ class JaccardJoin:
 
         Unlike the components, these grow with the square of a group of near copies.
         """
-        everyone_apart = self._members.withColumn("is_apart", F.lit(True))
-        found = self._verify(self._crossing_tiles(everyone_apart), spanning=False).distinct()
+        hubs = self._members.selectExpr("hub", "hub AS node", "0 AS weight").distinct()
+        everyone_apart = self._members.union(hubs).withColumn("is_apart", F.lit(True))
+        found = self._verify(self._tiler.crossing(everyone_apart), spanning=False).distinct()
         ids = settle(self._rows.dropna(subset=["node"]).groupBy("node").agg(F.min("doc_id")))
         for end, name in (("low", "one"), ("high", "other")):
             found = self._join(settle(found), ids.toDF(end, name), [end])
@@ -154,59 +159,49 @@ class JaccardJoin:
         members = self._join(postings, settle(hubs.select("signature", "hub")), ["signature"])
         return members.where("node != hub").select("hub", "node", "weight").distinct()
 
-    def _slice_count(self, of: Column) -> Column:
-        weight = F.sum(F.when(of, F.col("weight")).otherwise(0))
-        return F.least(F.ceil(weight / self._tuning.slice_shingles), F.count_if(of))
-
     def _roots(self) -> DataFrame:
-        limits = self._tuning.limits
-        slices = self._slice_count(F.lit(True)).alias("slices")
+        limits, slices = self._tuning.limits, self._tiler.slice_count().alias("slices")
         groups = settle(self._members.groupBy("hub").agg(slices))
-        members = self._join(self._members, groups, ["hub"])
-
-        own_slice = F.pmod(F.xxhash64("node"), "slices").alias("tile")
-        tiles = members.select("hub", "node", own_slice).union(
-            groups.select("hub", F.col("hub").alias("node"), _each_below(F.col("slices")))
-        )
+        tiles = self._tiler.with_hubs(self._members, groups)
         roots = connected_components(self._verify(tiles, spanning=True), limits=limits)
 
-        if groups.where("slices > 1").isEmpty():
+        cut = groups.where("slices > 1").select("hub")
+        if cut.isEmpty():
             return roots
-        sliced = members.where("slices > 1").withColumn("root", F.col("node"))
-        placed = settle(follow(sliced, ["root"], roots, limits))
-        largest = F.max_by("root", F.struct("count", "root")).alias("largest")
-        mains = settle(placed.groupBy("hub", "root").count().groupBy("hub").agg(largest))
-        judged = self._join(placed, mains, ["hub"]).selectExpr("*", "root != largest AS is_apart")
-        more = self._verify(self._crossing_tiles(judged), spanning=True)
-        return connected_components(more, roots, limits)
-
-    def _crossing_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which each member that `is_apart` meets the hub and all other members."""
-        apart, together = F.col("apart_slices"), F.col("other_slices")
-        groups = members.groupBy("hub").agg(
-            self._slice_count(F.col("is_apart")).alias("apart_slices"),
-            self._slice_count(~F.col("is_apart")).alias("other_slices"),
-        )
-        groups = settle(groups.where(apart > 0))
-
-        def tile(one: Column, other: Column) -> Column:
-            return (F.least(one, other) * (apart + together) + F.greatest(one, other)).alias("tile")
-
-        draw = F.xxhash64("node")
-        own = F.when(F.col("is_apart"), F.pmod(draw, apart))
-        own = own.otherwise(apart + F.pmod(draw, together))
-        met = F.when(F.col("is_apart"), apart + together).otherwise(apart)
-        spread = self._join(members, groups, ["hub"]).withColumn("met", _each_below(met))
-        hubs = groups.withColumn("met", _each_below(apart))
-        return spread.select("hub", "node", tile(own, F.col("met"))).union(
-            hubs.select("hub", F.col("hub").alias("node"), tile(F.col("met"), F.col("met")))
+        sliced = self._join(self._members, cut, ["hub"]).withColumn("root", F.col("node"))
+        tiles = self._tiles_between_components(settle(follow(sliced, ["root"], roots, limits)))
+        return connected_components(self._verify(tiles, spanning=True), roots, limits)
+
+    def _tiles_between_components(self, members: DataFrame) -> DataFrame:
+        """Tiles that hold every link between two members of a group whose `root` differs."""
+        sizes = members.groupBy("hub", "root").agg(self._tiler.slice_count().alias("slices"))
+        families = settle(sizes.where("slices > 1"))
+        judged = self._join(members, families, ["hub", "root"], "left")
+        tiles = self._tiler.crossing(judged.withColumn("is_apart", F.isnull("slices")))
+
+        if families.groupBy("hub").count().where("count > 1").isEmpty():
+            return tiles
+        return tiles.union(self._tiler.crossing(self._rivals(members, families), among_apart=False))
+
+    def _rivals(self, members: DataFrame, families: DataFrame) -> DataFrame:
+        """A group for each two `families` that meet, with the members that might link them."""
+        met = self._join(families, families.selectExpr("hub", "root AS rival"), ["hub"])
+        sides = met.where("root < rival").select(
+            F.xxhash64("root", "rival").alias("hub"),
+            F.explode(F.create_map(F.lit(True), "root", F.lit(False), "rival")),
         )
+        sides = settle(sides.toDF("hub", "is_apart", "root").distinct())
+        opposed = self._join(members.select("root", "node", "weight").distinct(), sides, ["root"])
+        return within_reach(self._with_sets(opposed), self._similarity.percent, self._tuning.limits)
 
-    def _verify(self, tiles: DataFrame, spanning: bool) -> DataFrame:
+    def _with_sets(self, members: DataFrame) -> DataFrame:
         sets = self._nodes.select("node", "n_shingles", "shared")
-        filled = sets.join(join_side(settle(tiles), self._tuning.limits), "node")
+        return sets.join(join_side(settle(members), self._tuning.limits), "node")
+
+    def _verify(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         percent, target = self._similarity.percent, arrow_schema(_LINKS)
-        return filled.groupBy("hub", "tile").applyInArrow(
+        filled = self._with_sets(tiles).groupBy("hub", "tile")
+        return filled.applyInArrow(
             lambda tile: pa.table(_verify_tile(tile, percent, spanning), target), _LINKS
         )
 
@@ -227,10 +222,6 @@ class JaccardJoin:
         )
 
 
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
-
-
 def _shingle_sets(rows: pa.RecordBatch, width: int) -> list[np.ndarray]:
     """For each text its different shingle hashes in ascending order."""
     words = Words(rows["text"], LOWER_CASE)
