@@ -5,9 +5,12 @@ row per word would cost many times the input. Here the documents are stored in c
 Each block sends its different keys, packed by key range, to the shards that own those ranges. A
 shard adds them up and answers in the order it was asked, so the answers need no keys.
 
-Keys are hashes and a block names each only once, so a frequent word does not crowd its shard. Where
-even one row from every block would be too much for a task, relays first pool the questions of a
-bounded number of blocks.
+Keys are hashes and a block names each only once, so a frequent word does not crowd its shard.
+
+With millions of blocks and shards, a block would have a single key for each shard. A large corpus
+therefore takes two hops. A *relay* pools one wide range of keys from some of the blocks and splits
+it over the shards within that range. Every task then exchanges rows with about the square root of
+the number of blocks, some 6,000 at 100 TB, and the rows stay well filled.
 """
 
 import math
@@ -31,7 +34,8 @@ Work = Callable[[int, pa.RecordBatch, list[np.ndarray]], Columns]
 # An amount takes one byte. This value says that it stands among the eight-byte `large` ones.
 _LARGE = 255
 
-_BLOCKS_PER_RELAY = 2**17
+# Up to this many blocks, about 50 GB of text, ask the shards directly.
+_DIRECT_BLOCKS = 2**14
 
 _QUESTIONS = "block bigint, shard bigint, keys binary, small binary, large binary"
 _ANSWERS = "block bigint, shard bigint, small binary, large binary, n_keys bigint, amount bigint"
@@ -52,17 +56,19 @@ class Blocks:
         stored = settle(packed.withColumn("block", F.monotonically_increasing_id()))
         n_blocks, text_bytes = stored.agg(F.count("*"), F.sum("text_bytes")).first()
         shards = math.ceil((text_bytes or 1) / (2 * block_bytes))
-        return cls(stored, shards, relays=math.ceil(n_blocks / _BLOCKS_PER_RELAY))
+        return cls(stored, shards, relays=1 if n_blocks <= _DIRECT_BLOCKS else math.isqrt(n_blocks))
 
     def totals(self, census: Census, combine: np.ufunc = np.add) -> DataFrame:
         """Combine the amounts of equal keys over all blocks, for use in `apply`."""
-        shards, asking, answering = self.shards, arrow_schema(_QUESTIONS), arrow_schema(_ANSWERS)
+        asking, answering = arrow_schema(_QUESTIONS), arrow_schema(_ANSWERS)
+        ranges = math.ceil(self.shards / self.relays)
+        shards = ranges * self.relays
 
         def ask(batches):
             for batch in batches:
                 for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
                     keys, amounts = census(block, _decompress(rows))
-                    columns = _questions(block, keys, amounts, shards)
+                    columns = _questions(block, keys, amounts, ranges)
                     yield pa.RecordBatch.from_pydict(columns, asking)
 
         def answer(questions):
@@ -73,17 +79,19 @@ class Blocks:
             columns = _questions(questions["relay"][0].as_py(), keys, totals, shards)
             return pa.Table.from_pydict(columns, asking)
 
-        def pass_on(questions, pooled_answer):
-            return pa.Table.from_pydict(_answers(questions, combine, pooled_answer), answering)
+        def pass_on(questions, pooled_answers):
+            return pa.Table.from_pydict(_answers(questions, combine, pooled_answers), answering)
 
         questions = self.stored.mapInArrow(ask, _QUESTIONS)
-        if self.relays <= 1:
+        if self.relays == 1:
             return settle(questions.groupBy("shard").applyInArrow(answer, _ANSWERS))
         relay = F.pmod(F.xxhash64("block"), F.lit(self.relays))
         relayed = settle(questions.withColumn("relay", relay)).groupBy("shard", "relay")
         pooled = relayed.applyInArrow(pool, _QUESTIONS).groupBy("shard")
-        answers = settle(pooled.applyInArrow(answer, _ANSWERS)).groupBy("shard", "block")
-        return settle(relayed.cogroup(answers).applyInArrow(pass_on, _ANSWERS))
+        answers = settle(pooled.applyInArrow(answer, _ANSWERS))
+        wide_range = F.call_function("div", F.col("shard"), F.lit(self.relays))
+        returned = answers.withColumn("range", wide_range).groupBy("range", "block")
+        return settle(relayed.cogroup(returned).applyInArrow(pass_on, _ANSWERS))
 
     def apply(self, totals: Sequence[DataFrame], work: Work, schema: str) -> DataFrame:
         """Call `work` on each block with the totals of its keys, in the order it named them."""
@@ -156,11 +164,12 @@ def _combined(questions: pa.Table, combine: np.ufunc) -> tuple[np.ndarray, np.nd
 
 
 def _answers(questions: pa.Table, combine: np.ufunc, pooled: pa.Table | None = None) -> Columns:
-    """Answer from the questions themselves, or from the shard's answer to their `pooled` form."""
+    """Answer from the questions themselves, or from the shards' answers to their `pooled` form."""
     _, totals, places = _combined(questions, combine)
     summary = {"n_keys": np.count_nonzero(totals), "amount": totals.sum()}
     if pooled is not None:
-        totals, summary = _amounts(pooled), {name: pooled[name][0].as_py() for name in summary}
+        totals = _amounts(pooled.sort_by("shard"))
+        summary = {name: pc.sum(pooled[name]).as_py() for name in summary}
 
     bounds = np.append(0, np.cumsum(pc.binary_length(questions["small"]).to_numpy()))
     on_first_row = np.arange(len(questions)) == 0
