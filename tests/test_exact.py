@@ -33,6 +33,7 @@ def rate(value, previous):
 @given(st.lists(st.tuples(*[hundredths] * 4), min_size=1, max_size=200))
 @example([(20001, 20000, 1, 1), (19999, 20000, 4, 3), (10**14 + 5 * 10**9 - 1, 10**14, 7, 0)])
 @example([(10**14, 1, 10**14, 10**14 - 1), (601, 600, 4, 3)])
+@example([(3 * 10**17 + 10**13, 2 * 10**17, 10**18 - 2, 10**18 - 1)])
 def test_rates_are_rounded_once_and_exactly(spark, cases):
     figures = [[None if n is None else Decimal(n) / 100 for n in case] for case in cases]
     schema = ", ".join(f"{name} {exact.FIGURE.simpleString()}" for name in ("a", "a0", "b", "b0"))

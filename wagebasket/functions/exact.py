@@ -73,8 +73,8 @@ def percent_change(value: Column, previous: Column) -> Column:
 
 def rate_difference(a: Column, previous_a: Column, b: Column, previous_b: Column) -> Column:
     """The unrounded growth of figure `a` minus that of figure `b`, in percentage points."""
-    numerator = (a * previous_b - b * previous_a) * 100
-    return to_figure(_divide_once(numerator.cast(_FIGURE_PRODUCT), previous_a * previous_b, 2))
+    numerator = (a * previous_b - b * previous_a).cast(_FIGURE_PRODUCT)
+    return to_figure(_divide_once(numerator, previous_a * previous_b, 4) * 100)
 
 
 def rate_ratio(a: Column, previous_a: Column, b: Column, previous_b: Column) -> Column:
