@@ -18,6 +18,7 @@ from tests.llm.corpora import (
     spaced_words,
     with_clashing_columns,
 )
+from tests.plans import watched_plans
 from wagebasket.llm import exact_dedup, line_dedup
 from wagebasket.llm.substring_dedup import ShardSizes, remove_repeated_spans
 from wagebasket.llm.suffix_automaton import RepeatAutomaton
@@ -108,6 +109,7 @@ def covered_words(texts: list[list[str]], width: int) -> list[set[int]]:
     ("min_words", "sizes"),
     [
         (35, ShardSizes(shard_words=2000)),
+        (9, ShardSizes(shard_words=300)),
         (35, ShardSizes(broadcast_words=0)),
         (35, ShardSizes(shard_words=200, broadcast_words=0, block_bytes=3000)),
         (9, ShardSizes(shard_words=600, broadcast_words=0, block_bytes=3000)),
@@ -134,6 +136,21 @@ def test_repeated_spans_match_brute_force_in_every_plan(spark, min_words, sizes)
     assert found == expected
 
 
+def test_a_passage_that_every_block_has_does_not_travel_as_text(spark):
+    footer = " ".join(prose(random.Random(3), 60))
+    docs = numbered(spark, [f"{footer} own{n}" for n in range(120)])
+    passage_bytes = []
+
+    def measure(step):
+        if "passage" in step.columns:
+            passage_bytes.append(step.selectExpr("sum(length(passage))").first()[0] or 0)
+
+    with watched_plans(measure):
+        cleaned = remove_repeated_spans(docs, 35, ShardSizes(3500, 0, block_bytes=500))
+    assert bag(cleaned, "text") == Counter((f" own{n}",) for n in range(120))
+    assert passage_bytes == [0]
+
+
 def test_the_remaining_text_keeps_its_layout(spark):
     docs = numbered(spark, ["Tïtle\n\na b\tc\nend", "a  b c", None])
     cleaned = remove_repeated_spans(docs, min_words=3)

@@ -14,7 +14,7 @@ the number of blocks, some 6,000 at 100 TB, and the rows stay well filled.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,6 +30,8 @@ from wagebasket.llm.tasks import CHUNK_BYTES, Columns, arrow_schema, map_chunks,
 Census = Callable[[int, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 # From a block's number, its rows and one array of totals for each census to result columns.
 Work = Callable[[int, pa.RecordBatch, list[np.ndarray]], Columns]
+# From the numbers and rows of all blocks of a task to pieces of the result.
+Scan = Callable[[Iterator[tuple[int, pa.RecordBatch]]], Iterator[Columns]]
 
 # An amount takes one byte. This value says that it stands among the eight-byte `large` ones.
 _LARGE = 255
@@ -51,25 +53,44 @@ class Blocks:
 
     @classmethod
     def of(cls, texts: DataFrame, block_bytes: int = CHUNK_BYTES) -> "Blocks":
-        """Store rows with a never-null `text`. A shard gets as many keys as two blocks have."""
-        packed = map_chunks(texts, _compress, "rows binary, text_bytes bigint", block_bytes)
+        """Store rows with a never-null `text`."""
+        packed = map_chunks(texts, _pack_texts, "rows binary, n_bytes bigint", block_bytes)
         stored = settle(packed.withColumn("block", F.monotonically_increasing_id()))
-        n_blocks, text_bytes = stored.agg(F.count("*"), F.sum("text_bytes")).first()
-        shards = math.ceil((text_bytes or 1) / (2 * block_bytes))
+        return cls.from_stored(stored, block_bytes)
+
+    @classmethod
+    def from_stored(cls, stored: DataFrame, block_bytes: int) -> "Blocks":
+        """Use a pinned table of each `block`, its compressed `rows` and their `n_bytes` before.
+
+        A shard gets as many keys as two full blocks have.
+        """
+        n_blocks, n_bytes = stored.agg(F.count("*"), F.sum("n_bytes")).first()
+        shards = math.ceil((n_bytes or 1) / (2 * block_bytes))
         return cls(stored, shards, relays=1 if n_blocks <= _DIRECT_BLOCKS else math.isqrt(n_blocks))
 
+    def scan(self, work: Scan, schema: str) -> DataFrame:
+        """Stream the blocks through `work` where they lie."""
+        target = arrow_schema(schema)
+
+        def opened(batches):
+            for batch in batches:
+                yield from zip(batch["block"].to_pylist(), map(_decompress, batch["rows"]))
+
+        def run(batches):
+            for columns in work(opened(batches)):
+                yield pa.RecordBatch.from_pydict(columns, target)
+
+        return self.stored.mapInArrow(run, schema)
+
     def totals(self, census: Census, combine: np.ufunc = np.add) -> DataFrame:
         """Combine the amounts of equal keys over all blocks, for use in `apply`."""
         asking, answering = arrow_schema(_QUESTIONS), arrow_schema(_ANSWERS)
         ranges = math.ceil(self.shards / self.relays)
         shards = ranges * self.relays
 
-        def ask(batches):
-            for batch in batches:
-                for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
-                    keys, amounts = census(block, _decompress(rows))
-                    columns = _questions(block, keys, amounts, ranges)
-                    yield pa.RecordBatch.from_pydict(columns, asking)
+        def ask(blocks):
+            for block, rows in blocks:
+                yield _questions(block, *census(block, rows), ranges)
 
         def answer(questions):
             return pa.Table.from_pydict(_answers(questions, combine), answering)
@@ -82,7 +103,7 @@ class Blocks:
         def pass_on(questions, pooled_answers):
             return pa.Table.from_pydict(_answers(questions, combine, pooled_answers), answering)
 
-        questions = self.stored.mapInArrow(ask, _QUESTIONS)
+        questions = self.scan(ask, _QUESTIONS)
         if self.relays == 1:
             return settle(questions.groupBy("shard").applyInArrow(answer, _ANSWERS))
         relay = F.pmod(F.xxhash64("block"), F.lit(self.relays))
@@ -128,13 +149,17 @@ def grand_totals(totals: DataFrame) -> tuple[int, int]:
     return keys or 0, amount or 0
 
 
-def _compress(rows: pa.RecordBatch) -> Columns:
+def compress(rows: pa.RecordBatch) -> bytes:
+    """The stored form of a block's rows."""
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_batch(rows)
-    text_bytes = pc.sum(pc.binary_length(rows["text"])).as_py()
-    return {"rows": [sink.getvalue().to_pybytes()], "text_bytes": [text_bytes]}
+    return sink.getvalue().to_pybytes()
+
+
+def _pack_texts(rows: pa.RecordBatch) -> Columns:
+    return {"rows": [compress(rows)], "n_bytes": [pc.sum(pc.binary_length(rows["text"])).as_py()]}
 
 
 def _decompress(rows: pa.BinaryScalar) -> pa.RecordBatch:

@@ -9,6 +9,9 @@ Each shard becomes a suffix automaton. Text is streamed through it for its match
 the maximal spans of matches with at least `min_words` words are removed. Automata that together
 are small enough are broadcast, and the documents are streamed where they lie. Otherwise every
 automaton stays in its task and reads the passages of its shard, the only ones that can match it.
+
+An anchor that occurs too often for one shard is *crowded*. Its windows are counted by their 64-bit
+hashes, so that boilerplate neither fills a task nor travels as text.
 """
 
 import math
@@ -21,17 +24,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wagebasket.llm.blocks import Blocks
+from wagebasket.llm.blocks import Blocks, compress
 from wagebasket.llm.documents import keyed_texts
 from wagebasket.llm.suffix_automaton import RepeatAutomaton
 from wagebasket.llm.tasks import (
     CHUNK_BYTES,
     Columns,
     arrow_schema,
-    chunks,
     run_bounds,
     settle,
     share,
@@ -39,8 +41,9 @@ from wagebasket.llm.tasks import (
 )
 from wagebasket.llm.words import VERBATIM, Words, chain, merge_spans, mix, sliding
 
-_PASSAGES = "block bigint, route bigint, passage binary, copies bigint, start bigint, stop bigint"
 _SPANS = "block bigint, start bigint, stop bigint"
+# A row is a passage, a span that is known to repeat, or all the crowded windows of a block.
+_CANDIDATES = f"{_SPANS}, route bigint, passage binary, copies bigint, rows binary, n_bytes bigint"
 _RESULT = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, "
     "removed array<struct<first_word: bigint, n_words: bigint>>"
@@ -74,21 +77,22 @@ def remove_repeated_spans(
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
-    texts = keyed_texts(docs).select("doc_id", "text")
-    blocks = Blocks.of(texts, sizes.block_bytes)
+    blocks = Blocks.of(keyed_texts(docs).select("doc_id", "text"), sizes.block_bytes)
     anchors = [
         blocks.totals(partial(_anchor_counts, min_words)),
         blocks.totals(partial(_anchor_homes, min_words), np.minimum),
     ]
-    cut = partial(_candidate_passages, min_words, sizes.shard_words)
-    passages = settle(blocks.apply(anchors, cut, _PASSAGES))
+    select = partial(_candidates, min_words, sizes.shard_words)
+    candidates = settle(blocks.apply(anchors, select, _CANDIDATES))
 
-    n_words = passages.dropna().selectExpr("sum(stop - start)").first()[0] or 0
-    shard = F.pmod("route", F.lit(max(1, math.ceil(n_words / sizes.shard_words))))
-    passages = passages.withColumn("shard", shard)
-    if n_words <= sizes.broadcast_words:
-        return _stream_documents(texts, passages, min_words)
-    return blocks.meet(settle(_stream_passages(passages, min_words)), _cut_block, _RESULT)
+    known = candidates.where("passage IS NULL AND rows IS NULL").select("block", "start", "stop")
+    passages = candidates.where("passage IS NOT NULL").drop("rows", "n_bytes")
+    crowded = candidates.where("rows IS NOT NULL").select("block", "rows", "n_bytes")
+    spans = known.union(_matched_spans(blocks, passages, min_words, sizes))
+    if not crowded.isEmpty():
+        windows = Blocks.from_stored(crowded, sizes.block_bytes)
+        spans = spans.union(_counted_spans(windows, min_words))
+    return blocks.meet(settle(spans), _cut_block, _RESULT)
 
 
 class _Windows:
@@ -124,38 +128,41 @@ def _anchor_homes(min_words: int, block: int, rows: pa.RecordBatch):
 
 def _routes(
     windows: _Windows, counts: np.ndarray, homes: np.ndarray, min_words: int, shard_words: int
-) -> np.ndarray:
-    """For each window a number that all equal windows share, or `_NOWHERE` if it is unique.
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each window a route that all equal windows share, and where the crowded windows start.
 
     Anchors whose first places lie close together share a route, so a copied page travels in one
     piece. The more often they occur, the closer they must lie, which bounds the words of a route.
-    An anchor that alone would fill a shard is split up by the hashes of its whole windows.
+    Unique and crowded anchors lead `_NOWHERE`.
     """
     levels = np.ceil(np.log2(counts) / 3).astype(np.int64)
     reach = np.maximum(shard_words >> 3 * levels, 1)
     by_anchor = chain((homes // reach).astype(np.uint64), mix(levels.astype(np.uint64))) | 1
-    by_anchor[counts < 2] = _NOWHERE
+    is_crowded = counts > max(1, shard_words // min_words)
+    by_anchor[(counts < 2) | is_crowded] = _NOWHERE
 
     inside = np.flatnonzero(windows.anchors != _NOWHERE)
     anchors = np.searchsorted(tally(windows.placed_keys)[0], mix(windows.anchors[inside]))
     routes = np.full(len(windows.anchors), _NOWHERE, np.uint64)
     routes[inside] = by_anchor[anchors]
-    crowded = inside[(counts > max(1, shard_words // min_words))[anchors]]
-    if len(crowded):
-        routes[crowded] = sliding(windows.word_hashes, min_words)[crowded] | 1
-    return routes
+    return routes.view(np.int64), inside[is_crowded[anchors]]
 
 
-def _candidate_passages(
+def _candidates(
     min_words: int, shard_words: int, block: int, rows: pa.RecordBatch, totals: list[np.ndarray]
 ) -> Columns:
+    windows = _Windows(rows, min_words)
+    routes, crowded = _routes(windows, *totals, min_words, shard_words)
+    parts = [*_passages(windows.words, routes, min_words), _hashed(windows, crowded, min_words)]
+    found = pa.concat_tables(parts, promote_options="default")
+    return {"block": np.full(len(found), block), **dict(zip(found.column_names, found.columns))}
+
+
+def _passages(words: Words, routes: np.ndarray, min_words: int) -> tuple[pa.Table, pa.Table]:
     """Join consecutive windows of one route into passages, and list a block's equal ones once.
 
-    The places of those equal ones need no further proof. They follow as spans without a passage.
+    The places of those equal ones need no further proof. They make up the second table.
     """
-    windows = _Windows(rows, min_words)
-    words = windows.words
-    routes = _routes(windows, *totals, min_words, shard_words).view(np.int64)
     bounds = run_bounds(routes)
     is_routed = routes[bounds[:-1]] != _NOWHERE
     firsts, stops = bounds[:-1][is_routed], bounds[1:][is_routed] + min_words - 1
@@ -164,23 +171,52 @@ def _candidate_passages(
     texts: dict[bytes, int] = {}
     numbers = np.array([texts.setdefault(words.data[a:b], len(texts)) for a, b in byte_ranges], int)
     _, listed, copies = np.unique(numbers, return_index=True, return_counts=True)
+    passages = {
+        "route": routes[firsts[listed]],
+        "passage": pa.array(list(texts), pa.binary()),
+        "copies": copies,
+        "start": firsts[listed],
+        "stop": stops[listed],
+    }
     is_repeated = copies[numbers] > 1
-    known_firsts, known_stops = merge_spans(firsts[is_repeated], stops[is_repeated])
+    known = merge_spans(firsts[is_repeated], stops[is_repeated])
+    return pa.table(passages), pa.table(list(known), ["start", "stop"])
 
-    def then_nulls(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([values, pa.nulls(len(known_firsts), values.type)])
 
-    return {
-        "block": np.full(len(listed) + len(known_firsts), block),
-        "route": then_nulls(pa.array(routes[firsts[listed]])),
-        "passage": then_nulls(pa.array(list(texts), pa.binary())),
-        "copies": then_nulls(pa.array(copies)),
-        "start": np.append(firsts[listed], known_firsts),
-        "stop": np.append(stops[listed], known_stops),
-    }
+def _hashed(windows: _Windows, starts: np.ndarray, min_words: int) -> pa.Table:
+    """The hashes of the windows at `starts` as one stored block, or no row if there are none."""
+    if not len(starts):
+        return pa.schema({"rows": pa.binary(), "n_bytes": pa.int64()}).empty_table()
+    keys = sliding(windows.word_hashes, min_words)[starts]
+    rows = compress(pa.record_batch({"key": keys, "start": starts}))
+    return pa.table({"rows": [rows], "n_bytes": [keys.nbytes]})
+
+
+def _counted_spans(windows: Blocks, min_words: int) -> DataFrame:
+    """The spans of those hashed windows that occur more than once."""
 
+    def repeated(block: int, rows: pa.RecordBatch, totals: list[np.ndarray]) -> Columns:
+        _, numbers = np.unique(rows["key"].to_numpy(), return_inverse=True)
+        starts = rows["start"].to_numpy()[totals[0][numbers] > 1]
+        return _span_columns(block, *merge_spans(starts, starts + min_words))
 
-def _stream_documents(texts: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    counts = windows.totals(lambda _, rows: tally(rows["key"].to_numpy()))
+    return windows.apply([counts], repeated, _SPANS)
+
+
+def _matched_spans(
+    blocks: Blocks, passages: DataFrame, min_words: int, sizes: ShardSizes
+) -> DataFrame:
+    """The repeats that the automata of `passages` find, as word positions in their blocks."""
+    n_words = passages.selectExpr("sum(stop - start)").first()[0] or 0
+    shard = F.pmod("route", F.lit(max(1, math.ceil(n_words / sizes.shard_words))))
+    shards = passages.withColumn("shard", shard).groupBy("shard")
+    if n_words <= sizes.broadcast_words:
+        return _stream_documents(blocks, shards, min_words)
+    return _stream_passages(shards, min_words)
+
+
+def _stream_documents(blocks: Blocks, shards: GroupedData, min_words: int) -> DataFrame:
     """Build the automata on the executors, broadcast them, and read each text with all of them."""
 
     def build(shard):
@@ -189,27 +225,22 @@ def _stream_documents(texts: DataFrame, passages: DataFrame, min_words: int) ->
             copies[row["passage"]] += row["copies"]
         return pa.table({"automaton": [cloudpickle.dumps(RepeatAutomaton(copies))]})
 
-    shards = passages.dropna().select("shard", "passage", "copies").groupBy("shard")
-    built = shards.applyInArrow(build, "automaton binary").collect()
-    fetch = share(texts.sparkSession, [row.automaton for row in built])
-    target = arrow_schema(_RESULT)
+    built = shards.applyInArrow(build, "automaton binary")
+    fetch = share(built.sparkSession, [row.automaton for row in built.collect()])
 
-    def run(batches):
+    def match(own_blocks):
         automata = [pickle.loads(automaton) for automaton in fetch()]
-        for rows in chunks(batches):
-            words = Words(rows["text"], VERBATIM)
-            longest = np.zeros(len(words.starts), np.int64)
+        for block, rows in own_blocks:
+            texts = rows["text"].cast(pa.large_binary()).to_pylist()
             for automaton in automata:
-                found = [n for text in words.originals for n in automaton.matching_statistics(text)]
-                longest = np.maximum(longest, np.array(found, np.int64))
-            columns = _cut(rows, words, *_maximal_spans(longest, min_words))
-            yield pa.RecordBatch.from_pydict(columns, target)
+                longest = [n for text in texts for n in automaton.matching_statistics(text)]
+                yield _span_columns(block, *_maximal_spans(np.array(longest, int), min_words))
 
-    return texts.mapInArrow(run, _RESULT)
+    return blocks.scan(match, _SPANS)
 
 
-def _stream_passages(passages: DataFrame, min_words: int) -> DataFrame:
-    """The repeated spans of all passages, as word positions in their blocks."""
+def _stream_passages(shards: GroupedData, min_words: int) -> DataFrame:
+    """Build each automaton in a task of its own, and read the passages of its shard there."""
     target = arrow_schema(_SPANS)
 
     def match(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,8 +260,11 @@ def _stream_passages(passages: DataFrame, min_words: int) -> DataFrame:
                 spans.append(row | {"start": start, "stop": stop})
         yield pa.RecordBatch.from_pylist(spans, target)
 
-    known = passages.where("passage IS NULL").select(target.names)
-    return passages.dropna().groupBy("shard").applyInArrow(match, _SPANS).union(known)
+    return shards.applyInArrow(match, _SPANS)
+
+
+def _span_columns(block: int, starts: np.ndarray, stops: np.ndarray) -> Columns:
+    return {"block": np.full(len(starts), block), "start": starts, "stop": stops}
 
 
 def _maximal_spans(longest: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -240,12 +274,9 @@ def _maximal_spans(longest: np.ndarray, min_words: int) -> tuple[np.ndarray, np.
 
 
 def _cut_block(_block: int, rows: pa.RecordBatch, spans: pa.Table) -> Columns:
-    merged = merge_spans(spans["start"].to_numpy(), spans["stop"].to_numpy())
-    return _cut(rows, Words(rows["text"], VERBATIM), *merged)
-
-
-def _cut(rows: pa.RecordBatch, words: Words, starts: np.ndarray, stops: np.ndarray) -> Columns:
-    """Take ascending, disjoint spans of words out of their texts."""
+    """Take the spans of words, which may overlap, out of their texts."""
+    words = Words(rows["text"], VERBATIM)
+    starts, stops = merge_spans(spans["start"].to_numpy(), spans["stop"].to_numpy())
     removed = [[] for _ in words.originals]
     owners = np.searchsorted(words.bounds, starts, side="right") - 1
     for owner, start, stop in zip(owners.tolist(), starts.tolist(), stops.tolist()):
