@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from wagebasket.llm.documents import KEY
 from wagebasket.llm.expressions import alphanumeric_words
 from wagebasket.llm.tasks import Columns, judge_texts, settle
+from wagebasket.llm.window_filter import possible_holders
 from wagebasket.llm.words import ALPHANUMERIC, SPACE, Words, merge_spans
 from wagebasket.operators.joins import join_null_safe
 from wagebasket.operators.sizing import join_side
@@ -56,7 +58,8 @@ def find_contamination(
     that is shorter than a window is one window.
 
     An automaton takes about 60 times the bytes of its windows. A benchmark with more than
-    `automaton_bytes` of them is split, and the texts are read once per part, with the same result.
+    `automaton_bytes` of them is split, with the same result. The corpus is then read twice: the
+    first part scans all of it, and the others only the texts that a Bloom filter lets through.
 
     Null and empty texts have no words and match nothing. An item with a null `item_id` covers words
     but is not listed. Repeated items count once; repeated documents each get a row. Other columns
@@ -83,13 +86,15 @@ def _judged(
     size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0]
     parts = math.ceil((size or 1) / automaton_bytes)
 
-    def scanned(part: int) -> DataFrame:
+    def scanned(texts: DataFrame, part: int, with_rows: bool = False) -> DataFrame:
         own = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(parts)) == part)
-        return judge_texts(docs, _Matcher(own.collect()).match, _MATCHES, with_rows and part == 0)
+        return judge_texts(texts, _Matcher(own.collect()).match, _MATCHES, with_rows)
 
-    matches = scanned(0)
-    for part in range(1, parts):
-        matches = _combined(matches, scanned(part))
+    matches = scanned(docs, 0, with_rows)
+    if parts > 1:
+        suspects = settle(possible_holders(docs, windows).distinct())
+        more = [scanned(suspects, part) for part in range(1, parts)]
+        matches = _combined(matches, reduce(DataFrame.union, more))
 
     zero = F.lit(0).cast("long")
     covered = F.aggregate("spans", zero, lambda n, span: n + span.stop_word - span.first_word)
@@ -170,9 +175,14 @@ def _spans_by_text(
 
 
 def _combined(matches: DataFrame, more: DataFrame) -> DataFrame:
-    """Add what another part of the benchmark found in the same documents."""
-    hits = more.where(F.size("spans") > 0).dropDuplicates(list(KEY))
-    hits = settle(hits.selectExpr(*KEY, "item_ids AS more_ids", "spans AS more_spans"))
+    """Add what the other parts of the benchmark found, in one row per document and part."""
+    by_document = more.where(F.size("spans") > 0).groupBy(*KEY)
+    hits = settle(
+        by_document.agg(
+            F.flatten(F.collect_list("item_ids")).alias("more_ids"),
+            F.flatten(F.collect_list("spans")).alias("more_spans"),
+        )
+    )
     item_ids = F.sort_array(F.array_union("item_ids", "more_ids"))
     spans = F.aggregate(
         F.sort_array(F.concat("spans", "more_spans")), F.array().cast(_SPANS), _with_span
