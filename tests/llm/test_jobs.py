@@ -76,3 +76,8 @@ def long_corpus(tmp_path_factory) -> str:
 def test_a_very_long_text_is_read_to_its_end(spark, long_corpus, job, column, expected):
     rows = job(spark, long_corpus).collect()
     assert sum(row[column] for row in rows if row.doc_id == 2) == expected
+
+
+def test_pseudonyms_under_the_trial_key_come_with_a_warning(spark, empty_corpus):
+    with pytest.warns(UserWarning, match=jobs.KEY_SETTING):
+        jobs.pseudonymised_documents(spark, empty_corpus)

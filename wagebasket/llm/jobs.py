@@ -4,6 +4,8 @@ Jobs whose operator rewrites the text for de-duplication report a SHA-256 of the
 makes two runs easy to compare. The operators themselves return the texts.
 """
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +78,10 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms under the key in `spark.wagebasket.pseudonyms.secret`."""
-    docs = read_table(spark, source_dir, "documents")
-    rewritten = pseudonyms.pseudonymise(docs, spark.conf.get(KEY_SETTING, TRIAL_KEY))
+    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"Anyone can undo these pseudonyms. Set {KEY_SETTING}.", stacklevel=2)
+    rewritten = pseudonyms.pseudonymise(read_table(spark, source_dir, "documents"), key)
     return rewritten.select(
         "doc_id",
         "text",
