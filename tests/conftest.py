@@ -49,3 +49,15 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def like_a_large_run(settings):
+    """Keep Spark from merging small partitions and from broadcasting on its own."""
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "7",
+        }
+    )

@@ -1,11 +1,13 @@
 """Seeing the plan of every step of a job, also of those behind a checkpoint or a stored table."""
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -20,6 +22,12 @@ def assert_scalable(rows: DataFrame, forbidden: tuple[str, ...] = ()) -> None:
     assert [step for step in UNSCALABLE_STEPS + forbidden if step in plan] == []
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of `rows` that the busiest task of their last stage produces."""
+    sizes = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def scans_of(table: str, plans: list[str]) -> list[str]:
     """The lines of `plans` that scan the files of a source table."""
     return re.findall(rf"FileScan .*/{table}\.parquet.*", "\n".join(plans))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import sorted_rows
 from tests.cross_check import assert_agrees_with_sql
-from tests.plans import plan_text, scans_of, watched_plans
+from tests.plans import largest_share, plan_text, scans_of, watched_plans
 from wagebasket.folders import pin
 from wagebasket.jobs import find_jobs
 from wagebasket.jobs.common import as_report
@@ -23,18 +23,6 @@ from wagebasket.study import MART_SOURCES
 JOBS = find_jobs()
 
 
-@pytest.fixture
-def like_a_large_run(settings):
-    """Keep Spark from merging small partitions and from broadcasting on its own."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "7",
-        }
-    )
-
-
 @pytest.fixture
 def plan_of(settings, capsys):
     """The physical plan that a result ran with."""
@@ -71,6 +59,16 @@ def test_a_salted_join_also_spreads_copies_and_null_keys(spark, like_a_large_run
     assert max(sizes) < 1000 / 3
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_a_hot_null_key_can_find_its_partner(spark, like_a_large_run, broadcast_bytes):
+    copies = spark.range(1000, numPartitions=40).selectExpr("bigint(null) id", "map(1, 2) tags")
+    names = spark.createDataFrame([(None, "none"), (1, "one")], "id long, name string")
+    limits = Limits(20, broadcast_bytes)
+    joined = join_skewed(pin(copies), names, ["id"], limits=limits, null_safe=True, spread_by=())
+    assert joined.collect() == [(None, {1: 2}, "none")] * 1000
+    assert largest_share(joined) < 1 / 3
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark, like_a_large_run, plan_of):
     def join_names_of(length):
         names = spark.range(3).withColumn("name", F.repeat(F.lit("x"), length))

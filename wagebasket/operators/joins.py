@@ -31,25 +31,36 @@ def join_skewed(
     keys: Sequence[str],
     how: str = "inner",
     limits: Limits = DEFAULT_LIMITS,
+    *,
+    null_safe: bool = False,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner or left join that stays parallel when `left` has few or very uneven keys.
 
     `right` is measured and, if small, broadcast. Otherwise each hot key of `left` is spread over as
     many tasks as its rows call for, and only its partners in `right` are repeated. Either side
     may be evaluated twice, so pin a side that is expensive.
+
+    With `null_safe`, a null key matches a null key. A hot key's rows are dealt by their partition
+    and a hash of the columns `spread_by`, by default all. Leave out long texts and maps.
     """
+
+    def join(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        return join_null_safe(one, other, on, how) if null_safe else one.join(other, on, how)
+
     if fits_broadcast(right, limits):
-        return left.join(F.broadcast(right), list(keys), how)
+        return join(left, F.broadcast(right), list(keys))
 
     hottest_first = hot_groups(left, keys, limits).orderBy(F.desc("group_rows"), *keys)
     sizes = F.broadcast(hottest_first.limit(_SALTED_KEYS))
     shares = F.coalesce(F.ceil(F.col("group_rows") / limits.group_rows), F.lit(1))
     # The salt is not random, so a retried task repeats it. The partition id spreads exact copies.
-    one_share = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), shares).alias("_salt")
+    draw = F.xxhash64(F.spark_partition_id(), *(left.columns if spread_by is None else spread_by))
+    one_share = F.pmod(draw, shares).alias("_salt")
     every_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt")
     spread = join_null_safe(left, sizes, keys, "left").select(*left.columns, one_share)
     repeated = join_null_safe(right, sizes, keys, "left").select(*right.columns, every_share)
-    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join(spread, repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def join_calendar(rows: DataFrame, periods: DataFrame, on: str, how: str = "inner") -> DataFrame:
