@@ -1,12 +1,15 @@
-"""Stopping a job on purpose, to see whether it can be resumed."""
+"""Stopping and disturbing a job on purpose, to see whether it recovers."""
 
 import itertools
+import threading
+import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 @contextmanager
@@ -25,3 +28,46 @@ def stopped_while_writing(table_name: str, occurrence: int = 1) -> Iterator[None
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(DataFrameWriter, "parquet", write_or_stop)
         yield
+
+
+@contextmanager
+def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each shuffle's files once they are written, as if their executor had died.
+
+    Fails unless Spark then really had to run a stage again.
+    """
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs, files = environment.mapOutputTracker(), environment.shuffleManager()
+    finished, tag = threading.Event(), uuid.uuid4().hex
+
+    def shuffles() -> set[int]:
+        return set(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose_each_once(spared: set[int]) -> None:
+        while not finished.wait(0.002):
+            for shuffle in shuffles() - spared:
+                missing = outputs.findMissingPartitions(shuffle)
+                if missing.isDefined() and missing.get().isEmpty():
+                    files.unregisterShuffle(shuffle)
+                    spared.add(shuffle)
+
+    spark.sparkContext.addJobTag(tag)
+    with ThreadPoolExecutor() as pool:
+        losing = pool.submit(lose_each_once, shuffles())
+        try:
+            yield
+        finally:
+            finished.set()
+            spark.sparkContext.removeJobTag(tag)
+    losing.result()
+    assert _repeated_stages(spark, tag) > 0
+
+
+def _repeated_stages(spark: SparkSession, tag: str) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    store = context.statusStore()
+    stages = {stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).attemptId() > 0 for stage in stages)
