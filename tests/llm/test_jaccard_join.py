@@ -100,6 +100,15 @@ def test_no_link_between_different_sets_is_lost(spark, tuning):
     assert bag(join.membership()) == Counter((n, classes[shingles(text, 3)]) for n, text in rows)
 
 
+def test_link_counts_match_brute_force(spark):
+    rows = awkward_rows() + families(3)
+    sets = [shingles(text, 3) for _, text in rows]
+    pairs = combinations(range(len(rows)), 2)
+    ends = Counter(n for a, b in pairs if is_similar(sets[a], sets[b], 80) for n in (a, b))
+    join = JaccardJoin(with_clashing_columns(documents(spark, rows)), Similarity(3, 80))
+    assert bag(join.link_counts()) == Counter((row[0], ends[n]) for n, row in enumerate(rows))
+
+
 @pytest.fixture
 def verified_rows(monkeypatch) -> list[int]:
     """The number of sets that each round of verification receives."""

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.folders import pin_in_loop
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, join_side
+from wagebasket.operators.joins import join_skewed
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits
+
+_ENDS = ["low", "high"]
 
 
 def connected_components(
@@ -15,36 +18,36 @@ def connected_components(
     `edges` has the integer columns `low` and `high`. `known` is an earlier result, whose components
     the edges may join. In each pass every node hooks onto its smallest neighbour, the resulting
     trees are contracted, and only edges between different trees remain. Two passes at least halve
-    the nodes. Minima are taken within each task first, so a node may have any number of edges.
+    the nodes. Minima are taken within each task first and joins are salted, so a node may have any
+    number of edges. `edges` is evaluated once.
     """
-    roots = known
-    edges = _contracted(edges, known, limits)
+    roots, edges = known, _tidied(edges)
+    if known is not None and not edges.isEmpty():
+        edges = _tidied(follow(edges, _ENDS, known, limits))
     while roots is None or not edges.isEmpty():
         hooked = _tree_roots(edges, limits)
         if roots is None:
             roots = hooked
         else:
             roots = pin_in_loop(follow(roots, ["root"], hooked, limits).unionByName(hooked))
-        edges = _contracted(edges, hooked, limits)
+        edges = _tidied(follow(edges, _ENDS, hooked, limits))
     return roots
 
 
 def follow(
     rows: DataFrame, columns: list[str], roots: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Replace the nodes in `columns` by their roots."""
-    pointers = join_side(roots.selectExpr("node AS _node", "root AS _root"), limits)
+    """Replace the nodes in `columns` by their roots. Any share of the rows may name one node."""
     for name in columns:
-        joined = rows.join(pointers, F.col(name) == F.col("_node"), "left")
-        rows = joined.withColumn(name, F.coalesce("_root", name)).drop("_node", "_root")
+        pointers = roots.select(F.col("node").alias(name), F.col("root").alias("_root"))
+        joined = join_skewed(rows, pointers, [name], "left", limits)
+        rows = joined.withColumn(name, F.coalesce("_root", name)).select(rows.columns)
     return rows
 
 
-def _contracted(edges: DataFrame, roots: DataFrame | None, limits: Limits) -> DataFrame:
-    ends = ["low", "high"]
-    if roots is not None:
-        edges = follow(edges, ends, roots, limits)
-    ordered = edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+def _tidied(edges: DataFrame) -> DataFrame:
+    """Pin each edge between two different nodes once, with its smaller end first."""
+    ordered = edges.select(F.least(*_ENDS).alias("low"), F.greatest(*_ENDS).alias("high"))
     return pin_in_loop(ordered.where("low < high").distinct())
 
 

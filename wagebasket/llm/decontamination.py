@@ -17,13 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.llm.documents import KEY
+from wagebasket.llm.documents import KEY, join_findings
 from wagebasket.llm.expressions import alphanumeric_words
 from wagebasket.llm.tasks import Columns, judge_texts, settle
 from wagebasket.llm.window_filter import possible_holders
 from wagebasket.llm.words import ALPHANUMERIC, SPACE, Words, merge_spans
-from wagebasket.operators.joins import join_null_safe
-from wagebasket.operators.sizing import join_side
 
 _SPANS = "array<struct<first_word: bigint, stop_word: bigint, start: bigint, stop: bigint>>"
 _MATCHES = f"n_words bigint, item_ids array<string>, spans {_SPANS}"
@@ -60,6 +58,7 @@ def find_contamination(
     An automaton takes about 60 times the bytes of its windows. A benchmark with more than
     `automaton_bytes` of them is split, with the same result. The corpus is then read twice: the
     first part scans all of it, and the others only the texts that a Bloom filter lets through.
+    If their hits are too many to broadcast, finding the very frequent rows takes a third pass.
 
     Null and empty texts have no words and match nothing. An item with a null `item_id` covers words
     but is not listed. Repeated items count once; repeated documents each get a row. Other columns
@@ -188,7 +187,7 @@ def _combined(matches: DataFrame, more: DataFrame) -> DataFrame:
         F.sort_array(F.concat("spans", "more_spans")), F.array().cast(_SPANS), _with_span
     )
     return (
-        join_null_safe(matches, join_side(hits), KEY, "left")
+        join_findings(matches, hits, "left")
         .withColumn("item_ids", F.coalesce(item_ids, "item_ids"))
         .withColumn("spans", F.coalesce(spans, "spans"))
         .select(matches.columns)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.operators.joins import join_null_safe
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, join_side
+from wagebasket.operators.joins import join_skewed
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits
 
 # An id may be null or used twice, so a document is known by its id and a hash of its text.
 KEY = ("doc_id", "text_key")
@@ -31,7 +31,10 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def join_findings(
-    docs: DataFrame, findings: DataFrame, how: str, limits: Limits = DEFAULT_LIMITS
+    rows: DataFrame, findings: DataFrame, how: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Join pinned `findings` to the `keyed_rows`, which stay in place if the findings are small."""
-    return join_null_safe(keyed_rows(docs), join_side(findings, limits), KEY, how)
+    """Join pinned `findings` by key to `rows`, which stay in place if the findings are small.
+
+    Otherwise they are shuffled once, and the repeats of a very frequent row go to several tasks.
+    """
+    return join_skewed(rows, findings, KEY, how, limits, null_safe=True, spread_by=())

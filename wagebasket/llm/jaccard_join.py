@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from wagebasket.llm.blocks import Blocks
 from wagebasket.llm.components import connected_components, follow
-from wagebasket.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed_texts
+from wagebasket.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed_rows, keyed_texts
 from wagebasket.llm.overlap_bound import within_reach
 from wagebasket.llm.prefix_signatures import min_overlap, signatures
 from wagebasket.llm.tasks import CHUNK_BYTES, Columns, arrow_schema, settle, tally
 from wagebasket.llm.tiles import Tiler
 from wagebasket.llm.words import LOWER_CASE, Words, sliding
 from wagebasket.operators.joins import join_skewed
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, join_side
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, fits_broadcast
 
 _PROFILES = (
     f"{KEY_SCHEMA}, n_shingles bigint, digest binary, shared binary, rarity double, "
@@ -123,7 +123,7 @@ class JaccardJoin:
         rows = self._with_firsts(self._roots()).where("class_size > 1")
         is_first = F.expr("doc_id <=> first_id AND text_key = first_key").alias("is_first")
         verdicts = settle(rows.select(*KEY, is_first).groupBy(*KEY, "is_first").count())
-        judged = join_findings(self._docs, verdicts, "left", self._tuning.limits)
+        judged = join_findings(keyed_rows(self._docs), verdicts, "left", self._tuning.limits)
         single = judged.where("is_first IS NULL OR is_first AND count = 1")
         repeated = judged.where("is_first AND count > 1").dropDuplicates(list(KEY))
         return single.union(repeated).select("row.*")
@@ -137,15 +137,33 @@ class JaccardJoin:
 
         Unlike the components, these grow with the square of a group of near copies.
         """
-        hubs = self._members.selectExpr("hub", "hub AS node", "0 AS weight").distinct()
-        everyone_apart = self._members.union(hubs).withColumn("is_apart", F.lit(True))
-        found = self._verify(self._tiler.crossing(everyone_apart), spanning=False).distinct()
+        found = self._node_links()
         ids = settle(self._rows.dropna(subset=["node"]).groupBy("node").agg(F.min("doc_id")))
         for end, name in (("low", "one"), ("high", "other")):
             found = self._join(settle(found), ids.toDF(end, name), [end])
         ends = F.array_sort(F.array("one", "other"))
         return found.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """For every row `doc_id` and `n_links`, the number of other rows that it links with.
+
+        Copies are counted, not paired. Near copies cost as much as they do in `links`.
+        """
+        linkable, alone = self._rows.where("node IS NOT NULL"), self._rows.where("node IS NULL")
+        sizes = settle(linkable.groupBy("node").count())
+        both_ways = F.explode(F.create_map("low", "high", "high", "low")).alias("node", "partner")
+        links = settle(self._node_links().select(both_ways))
+        partners = self._join(links, sizes.toDF("partner", "count"), ["partner"])
+        reached = partners.select("node", "count").union(sizes.selectExpr("node", "count - 1"))
+        totals = settle(reached.groupBy("node").agg(F.sum("count").alias("n_links")))
+        counted = self._join(linkable, totals, ["node"]).select("doc_id", "n_links")
+        return counted.union(alone.select("doc_id", F.lit(0)))
+
+    def _node_links(self) -> DataFrame:
+        hubs = self._members.selectExpr("hub", "hub AS node", "0 AS weight").distinct()
+        everyone_apart = self._members.union(hubs).withColumn("is_apart", F.lit(True))
+        return self._verify(self._tiler.crossing(everyone_apart), spanning=False).distinct()
+
     def _group_members(self) -> DataFrame:
         """Each `node` with its `weight`, once for every other node that is a `hub` of it."""
         weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
@@ -195,8 +213,11 @@ class JaccardJoin:
         return within_reach(self._with_sets(opposed), self._similarity.percent, self._tuning.limits)
 
     def _with_sets(self, members: DataFrame) -> DataFrame:
-        sets = self._nodes.select("node", "n_shingles", "shared")
-        return sets.join(join_side(settle(members), self._tuning.limits), "node")
+        """Give each row its node's set. A hub has a row for every slice of its group."""
+        members, sets = settle(members), self._nodes.select("node", "n_shingles", "shared")
+        if fits_broadcast(members, self._tuning.limits):
+            return sets.join(F.broadcast(members), "node")
+        return self._join(members, sets, ["node"])
 
     def _verify(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         percent, target = self._similarity.percent, arrow_schema(_LINKS)

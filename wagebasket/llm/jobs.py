@@ -20,13 +20,11 @@ from wagebasket.llm import (
     substring_dedup,
     toxicity,
 )
-from wagebasket.llm.documents import KEY, keyed_texts, whole_text
+from wagebasket.llm.documents import KEY, join_findings, keyed_texts, whole_text
 from wagebasket.llm.expressions import count_alphanumeric_words
 from wagebasket.llm.jaccard_join import JaccardJoin, Similarity
 from wagebasket.llm.license_texts import BASE_PHRASES
 from wagebasket.llm.tasks import settle
-from wagebasket.operators.joins import join_null_safe
-from wagebasket.operators.sizing import join_side
 
 KEY_SETTING = "spark.wagebasket.pseudonyms.secret"
 # Anyone can undo pseudonyms made with this key. It is for trial runs only.
@@ -126,7 +124,7 @@ def license_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     n_words = count_alphanumeric_words(F.col("text")).alias("n_words")
     sized = keyed_texts(docs).select(*KEY, n_words)
-    summary = join_null_safe(sized, join_side(settle(found)), KEY, "left").drop("text_key")
+    summary = join_findings(sized, settle(found), "left").drop("text_key")
     return summary.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 

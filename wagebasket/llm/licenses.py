@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagebasket.llm.documents import KEY, join_findings, keyed_texts
+from wagebasket.llm.documents import KEY, join_findings, keyed_rows, keyed_texts
 from wagebasket.llm.expressions import alphanumeric_words, let, word_runs
 from wagebasket.llm.license_texts import BASE_PHRASES, NOTICES
 from wagebasket.llm.tasks import settle
@@ -68,7 +68,8 @@ def find_licenses(
     spans = _voted_spans(docs, templates, tolerance, limits)
     span = F.struct("template_id", "readings")
     by_document = settle(spans.groupBy(*KEY).agg(F.collect_list(span).alias("spans")))
-    return _verified(join_findings(docs, by_document, "inner", limits), templates, limits)
+    candidates = join_findings(keyed_rows(docs), by_document, "inner", limits)
+    return _verified(candidates, templates, limits)
 
 
 def template_id(label: Column, text: Column) -> Column:

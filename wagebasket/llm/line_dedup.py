@@ -15,7 +15,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed_texts, whole_text
+from wagebasket.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    join_findings,
+    keyed_rows,
+    keyed_texts,
+    whole_text,
+)
 from wagebasket.llm.expressions import let
 from wagebasket.llm.tasks import Columns, map_chunks, settle
 from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits
@@ -42,7 +49,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
     hashed = map_chunks(keyed_texts(docs), partial(_hash_lines, min_length), schema)
     # Choosing the ranges takes a pass of its own, which should not read the texts again.
     lines = settle(hashed).withColumn("rank", F.coalesce("doc_id", F.lit(_LARGEST_ID)))
-    order = ("high", "low", "rank", "position")
+    # The text breaks the last ties, so that a range can also end among rows with one id or none.
+    order = ("high", "low", "rank", "position", "text_key")
     ranges = settle(lines.repartitionByRange(*order).sortWithinPartitions(*order))
 
     repeats = ranges.mapInArrow(partial(_later_occurrences, _open_runs(ranges)), _PLACE_SCHEMA)
@@ -80,7 +88,7 @@ def _rewritten(docs: DataFrame, bitmaps: DataFrame, limits: Limits) -> DataFrame
     lines = F.split(whole_text("row.text"), "\n")
     text = F.coalesce(F.array_join("kept", "\n"), "row.text")
     return (
-        join_findings(docs, bitmaps, "left", limits)
+        join_findings(keyed_rows(docs), bitmaps, "left", limits)
         .withColumn("lines", lines)
         .withColumn("kept", let(F.col("lines"), kept))
         .withColumn("n_lines", F.size("lines"))
@@ -90,6 +98,9 @@ def _rewritten(docs: DataFrame, bitmaps: DataFrame, limits: Limits) -> DataFrame
 
 
 def _hash_lines(min_length: int, rows: pa.RecordBatch) -> Columns:
+    """The hash and the place of each line that is long enough. Repeated rows are listed once."""
+    documents = zip(*(rows[name].to_pylist() for name in KEY))
+    rows = rows.take(list({document: place for place, document in enumerate(documents)}.values()))
     lines = pc.split_pattern(pc.ascii_lower(rows["text"]), "\n")
     keys = pc.ascii_trim_whitespace(lines.flatten())
     chosen = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
