@@ -1,10 +1,13 @@
+import multiprocessing
 import os
+from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.builders import sorted_rows, write_sources
+from tests.interruptions import rows_without_and_with_losses
 from wagebasket.session import local_session
 
 
@@ -27,6 +30,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="module")
+def without_and_with_losses(sample_dir):
+    """A job's rows on the sample tables, first undisturbed and then with lost shuffle files."""
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
+        yield lambda job: process.submit(rows_without_and_with_losses, job, sample_dir).result()
+
+
 @pytest.fixture
 def answer(spark, tmp_path):
     """The sorted rows that a job returns for the given source tables."""

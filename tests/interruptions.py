@@ -3,13 +3,16 @@
 import itertools
 import threading
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from wagebasket.session import local_session
 
 
 @contextmanager
@@ -30,8 +33,22 @@ def stopped_while_writing(table_name: str, occurrence: int = 1) -> Iterator[None
         yield
 
 
+def rows_without_and_with_losses(
+    job: Callable[[SparkSession, str], DataFrame], source_dir: str
+) -> tuple[Counter, Counter]:
+    """The rows of an undisturbed run of `job`, and those of a run that loses its shuffle files.
+
+    This needs a process of its own. A local session gives up its only block manager with the lost
+    files, and can afterwards receive only those task results that are sent to it directly.
+    """
+    spark = local_session(cores=4, settings={"spark.task.maxDirectResultSize": "100m"})
+    undisturbed = Counter(map(tuple, job(spark, source_dir).collect()))
+    with _losing_shuffle_files(spark):
+        return undisturbed, Counter(map(tuple, job(spark, source_dir).collect()))
+
+
 @contextmanager
-def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+def _losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each shuffle's files once they are written, as if their executor had died.
 
     Fails unless Spark then really had to run a stage again.

@@ -16,8 +16,10 @@ def cluster_session() -> SparkSession:
     return SparkSession.builder.appName("wagebasket").config(map=_SETTINGS).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "4g") -> SparkSession:
-    """A session on this machine with one shuffle partition per core."""
+def local_session(
+    cores: int, memory: str = "4g", settings: dict[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine with one shuffle partition per core, and any further `settings`."""
     local = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
@@ -25,6 +27,6 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.appName("wagebasket").master(f"local[{cores}]")
-    spark = builder.config(map=_SETTINGS | local).getOrCreate()
+    spark = builder.config(map=_SETTINGS | local | (settings or {})).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
