@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -19,9 +21,10 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.plans import watched_plans
-from wagebasket.llm import exact_dedup, line_dedup
+from wagebasket.llm import exact_dedup, line_dedup, substring_dedup
 from wagebasket.llm.substring_dedup import ShardSizes, remove_repeated_spans
 from wagebasket.llm.suffix_automaton import RepeatAutomaton
+from wagebasket.llm.words import VERBATIM, Words
 from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits
 
 TINY = Limits(group_rows=3, broadcast_bytes=100)
@@ -151,6 +154,38 @@ def test_a_passage_that_every_block_has_does_not_travel_as_text(spark):
     assert passage_bytes == [0]
 
 
+def assert_shard_matches_brute_force(texts: list[str], width: int) -> None:
+    words = Words(pa.array(texts), VERBATIM)
+    spans = zip(*substring_dedup._repeats_among(words, width))
+    covered = covered_words([text.split() for text in texts], width)
+    assert {word for span in spans for word in range(*span)} == {
+        first + word for first, gone in zip(words.bounds, covered) for word in gone
+    }
+
+
+def test_near_copies_are_built_into_an_automaton_only_once(monkeypatch):
+    page = prose(random.Random(4), 400)
+    texts = [" ".join([*page[:n], f"edit{n}", *page[n:]]) for n in range(0, 400, 10)]
+    built = []
+
+    def noting(passages):
+        built.extend(word for passage in passages for word in passage.split())
+        return RepeatAutomaton(passages)
+
+    monkeypatch.setattr(substring_dedup, "RepeatAutomaton", noting)
+    assert_shard_matches_brute_force(texts, 35)
+    assert len(built) == len(page)
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+@given(st.sets(st.text("abc", min_size=3, max_size=14).map(" ".join), min_size=1, max_size=5))
+def test_a_shard_finds_its_repeats_even_if_hashes_collide(colliding, texts):
+    with pytest.MonkeyPatch.context() as patch:
+        if colliding:
+            patch.setattr(Words, "hashes", lambda words: np.ones(len(words.starts), np.uint64))
+        assert_shard_matches_brute_force(sorted(texts), 3)
+
+
 def test_the_remaining_text_keeps_its_layout(spark):
     docs = numbered(spark, ["Tïtle\n\na b\tc\nend", "a  b c", None])
     cleaned = remove_repeated_spans(docs, min_words=3)

@@ -9,6 +9,8 @@ Each shard becomes a suffix automaton. Text is streamed through it for its match
 the maximal spans of matches with at least `min_words` words are removed. Automata that together
 are small enough are broadcast, and the documents are streamed where they lie. Otherwise every
 automaton stays in its task and reads the passages of its shard, the only ones that can match it.
+Building costs far more than reading, so such an automaton holds only the first place of whatever
+may repeat, and a match removes the words at both its ends.
 
 An anchor that occurs too often for one shard is *crowded*. Its windows are counted by their 64-bit
 hashes, so that boilerplate neither fills a task nor travels as text.
@@ -18,7 +20,7 @@ import math
 import pickle
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -78,9 +80,12 @@ def remove_repeated_spans(
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
     blocks = Blocks.of(keyed_texts(docs).select("doc_id", "text"), sizes.block_bytes)
+    # Every block sends a row to every shard, and anchors fill far fewer shards than words would.
+    anchors_per_word = 2 / (_anchor_choices(min_words) + 1)
+    sparse = replace(blocks, shards=math.ceil(blocks.shards * anchors_per_word))
     anchors = [
-        blocks.totals(partial(_anchor_counts, min_words)),
-        blocks.totals(partial(_anchor_homes, min_words), np.minimum),
+        sparse.totals(partial(_anchor_counts, min_words)),
+        sparse.totals(partial(_anchor_homes, min_words), np.minimum),
     ]
     select = partial(_candidates, min_words, sizes.shard_words)
     candidates = settle(blocks.apply(anchors, select, _CANDIDATES))
@@ -95,13 +100,18 @@ def remove_repeated_spans(
     return blocks.meet(settle(spans), _cut_block, _RESULT)
 
 
+def _anchor_choices(min_words: int) -> int:
+    """The number of shorter runs among which a window picks its anchor."""
+    return min_words // 3 + 1
+
+
 class _Windows:
     """The anchor of the window that starts at each word of a block, and where anchors stand."""
 
     def __init__(self, rows: pa.RecordBatch, min_words: int):
         self.words = Words(rows["text"], VERBATIM)
         self.word_hashes = self.words.hashes()
-        choices = min_words // 3 + 1
+        choices = _anchor_choices(min_words)
         runs = sliding(self.word_hashes, min_words - choices + 1) | 1
         self.anchors = sliding(runs, choices, np.minimum).copy()
         owners = self.words.owners()
@@ -167,9 +177,9 @@ def _passages(words: Words, routes: np.ndarray, min_words: int) -> tuple[pa.Tabl
     is_routed = routes[bounds[:-1]] != _NOWHERE
     firsts, stops = bounds[:-1][is_routed], bounds[1:][is_routed] + min_words - 1
 
-    byte_ranges = zip(words.starts[firsts].tolist(), words.ends[stops - 1].tolist())
     texts: dict[bytes, int] = {}
-    numbers = np.array([texts.setdefault(words.data[a:b], len(texts)) for a, b in byte_ranges], int)
+    excerpts = _excerpts(words, firsts, stops)
+    numbers = np.array([texts.setdefault(text, len(texts)) for text in excerpts], int)
     _, listed, copies = np.unique(numbers, return_index=True, return_counts=True)
     passages = {
         "route": routes[firsts[listed]],
@@ -183,6 +193,12 @@ def _passages(words: Words, routes: np.ndarray, min_words: int) -> tuple[pa.Tabl
     return pa.table(passages), pa.table(list(known), ["start", "stop"])
 
 
+def _excerpts(words: Words, firsts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+    """The text of each span of words."""
+    byte_ranges = zip(words.starts[firsts].tolist(), words.ends[stops - 1].tolist())
+    return (words.data[a:b] for a, b in byte_ranges)
+
+
 def _hashed(windows: _Windows, starts: np.ndarray, min_words: int) -> pa.Table:
     """The hashes of the windows at `starts` as one stored block, or no row if there are none."""
     if not len(starts):
@@ -209,7 +225,9 @@ def _matched_spans(
 ) -> DataFrame:
     """The repeats that the automata of `passages` find, as word positions in their blocks."""
     n_words = passages.selectExpr("sum(stop - start)").first()[0] or 0
-    shard = F.pmod("route", F.lit(max(1, math.ceil(n_words / sizes.shard_words))))
+    n_shards = max(1, math.ceil(n_words / sizes.shard_words))
+    # Every route is odd, which would leave half of an even number of shards empty.
+    shard = F.pmod(F.shiftright("route", 1), F.lit(n_shards))
     shards = passages.withColumn("shard", shard).groupBy("shard")
     if n_words <= sizes.broadcast_words:
         return _stream_documents(blocks, shards, min_words)
@@ -253,16 +271,57 @@ def _stream_passages(shards: GroupedData, min_words: int) -> DataFrame:
             later = [row for row in rows if first_places.setdefault(row["passage"], row) is not row]
             yield pa.RecordBatch.from_pylist(later, target)
 
-        automaton, spans = RepeatAutomaton(copies), []
-        for passage, row in first_places.items():
-            longest = np.array(automaton.matching_statistics(passage))
-            for start, stop in row["start"] + np.column_stack(_maximal_spans(longest, min_words)):
-                spans.append(row | {"start": start, "stop": stop})
-        yield pa.RecordBatch.from_pylist(spans, target)
+        # The spans of a passage that its own block repeats are known already.
+        twice = [row for text, row in first_places.items() if copies[text] > row["copies"]]
+        yield pa.RecordBatch.from_pylist(twice, target)
+
+        words = Words(pa.array(list(copies), pa.large_binary()), VERBATIM)
+        starts, stops = _repeats_among(words, min_words)
+        owners = np.searchsorted(words.bounds, starts, side="right") - 1
+        places = np.array([(row["block"], row["start"]) for row in first_places.values()])[owners]
+        shift = places[:, 1] - words.bounds[owners]
+        spans = {"block": places[:, 0], "start": starts + shift, "stop": stops + shift}
+        yield pa.RecordBatch.from_pydict(spans, target)
 
     return shards.applyInArrow(match, _SPANS)
 
 
+def _repeats_among(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of `words`, which are those of different passages, that occur twice among them.
+
+    Of the windows that share a hash, the first goes into the automaton and the others are streamed
+    through it. So a text is built in once, however many near copies it has.
+    """
+    owners = words.owners()
+    windows = np.flatnonzero(owners[: 1 - min_words] == owners[min_words - 1 :])
+    keys = sliding(words.hashes(), min_words)[windows]
+    _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+    reference, held = _stretches(words, windows[np.sort(firsts[counts > 1])], min_words, gap=1)
+    streamed, read = _stretches(words, np.delete(windows, firsts), min_words, gap=0)
+
+    automaton = RepeatAutomaton(dict.fromkeys(reference, 1))
+    ends = np.array(automaton.match_ends(streamed, min_words), np.int64)
+    matches = np.flatnonzero(ends)
+    if len(matches) < len(windows) - len(firsts):
+        # Different windows share a hash, so the reference may lack one that repeats.
+        automaton = RepeatAutomaton(dict.fromkeys(words.originals, 1))
+        longest = [n for text in words.originals for n in automaton.matching_statistics(text)]
+        return _maximal_spans(np.array(longest), min_words)
+    stops = np.concatenate([read[matches], held[ends[matches] - 1]]) + 1
+    return merge_spans(stops - min_words, stops)
+
+
+def _stretches(
+    words: Words, windows: np.ndarray, min_words: int, gap: int
+) -> tuple[Iterator[bytes], np.ndarray]:
+    """The texts of consecutive `windows`, and the numbers of their words and `gap` more each."""
+    bounds = run_bounds(windows - np.arange(len(windows)))
+    firsts, stops = windows[bounds[:-1]], windows[bounds[1:] - 1] + min_words
+    sizes = stops - firsts + gap
+    numbers = np.arange(sizes.sum()) + np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes)
+    return _excerpts(words, firsts, stops), numbers
+
+
 def _span_columns(block: int, starts: np.ndarray, stops: np.ndarray) -> Columns:
     return {"block": np.full(len(starts), block), "start": starts, "stop": stops}
 

@@ -1,6 +1,6 @@
 """A suffix automaton over words that recognises what occurs twice in a set of passages."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 
 class RepeatAutomaton:
@@ -56,3 +56,24 @@ class RepeatAutomaton:
                 matched += 1
             statistics.append(matched if matched < repeats[state] else repeats[state])
         return statistics
+
+    def match_ends(self, texts: Iterable[bytes], min_words: int) -> list[int]:
+        """Locate the matching statistics of `texts` that reach `min_words`, and give 0 for others.
+
+        For each word, this is the place at which its match ends in the passages. Their words are
+        counted from 1, with one unused place after each passage. No run of `min_words` words may
+        stand in them twice: the state of a long match is then that of the prefix which it ends.
+        """
+        arcs, links, lengths = self._arcs, self._links, self._lengths
+        ends = []
+        for text in texts:
+            state = matched = 0
+            for word in text.split():
+                while (following := arcs[state].get(word)) is None and state:
+                    state = links[state]
+                    matched = lengths[state]
+                if following is not None:
+                    state = following
+                    matched += 1
+                ends.append(lengths[state] if matched >= min_words else 0)
+        return ends
