@@ -1,5 +1,6 @@
 """Measuring tables and groups, so that no broadcast or task outgrows an executor."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ from wagebasket.folders import pin
 # The most that a field takes in a Spark row, not counting what it points to.
 _FIELD_BYTES = 24
 
+# A group that fills a task has about this many rows in the sample that looks for such groups.
+_SAMPLED_PER_TASK = 200
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -22,6 +26,7 @@ class Limits:
 
     group_rows: int = 250_000
     broadcast_bytes: int = 64 * 2**20
+    task_rows: int = 500_000
 
 
 DEFAULT_LIMITS = Limits()
@@ -51,6 +56,37 @@ def join_side(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, limits) else rows.hint("merge")
 
 
+def tasks_for(rows: DataFrame, size: int, limits: Limits = DEFAULT_LIMITS) -> int:
+    """The number of tasks for a step on `rows` that holds `size` rows, at least one per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(size / limits.task_rows))
+
+
+def deal_groups(
+    rows: DataFrame, keys: Sequence[str], limits: Limits = DEFAULT_LIMITS, size: int | None = None
+) -> DataFrame:
+    """Prepare rows for an aggregation that has `keys` among its own and barely shrinks them.
+
+    Spark would build a hash table of each file split and again of each shuffle partition. It sizes
+    both by compressed bytes, which can stand for many millions of rows. Here the one shuffle comes
+    first and gives a task about `limits.task_rows` of the `size` rows, which are counted if need
+    be. Rows of which one key would overfill a task stay where they are, to shrink there first.
+
+    The rows are read up to three times, so they should be cheap to compute.
+    """
+    size = rows.count() if size is None else size
+    if size <= limits.task_rows or _has_overfull_group(rows, keys, limits):
+        return rows
+    return rows.repartition(tasks_for(rows, size, limits), *keys)
+
+
+def _has_overfull_group(rows: DataFrame, keys: Sequence[str], limits: Limits) -> bool:
+    """An estimate, since counting every key would take the very memory that is to be saved."""
+    share = min(1.0, _SAMPLED_PER_TASK / limits.task_rows)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return not sizes.where(F.col("_rows") > share * limits.task_rows).isEmpty()
+
+
 def partitions_before_fan_out(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> int:
     """The number of partitions to state for rows that a join is about to multiply.
 

@@ -1,6 +1,6 @@
 """Checks of what the source tables contain and whether they agree with each other."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from wagebasket.folders import pin
 from wagebasket.functions import periods
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_null_safe
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, deal_groups
 from wagebasket.plans import facts
 
 
@@ -57,23 +58,48 @@ def audit_code_pairs(payroll: DataFrame, value_types: DataFrame, units: DataFram
     )
 
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact numbers of rows, nulls and different values in every column of every table."""
+def profile_tables(tables: Mapping[str, DataFrame], limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The exact numbers of rows, nulls and different values in every column of every table.
 
-    def profile(name: str, table: DataFrame) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column.lower()).alias("column_name"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(column)).alias("null_count"),
-                F.count_distinct(column).alias("distinct_count"),
-            )
+    Columns with few different values share one aggregation. Each of the others is counted alone,
+    in rows that hold nothing else and in tasks of bounded size.
+    """
+
+    def counts(name: str, column: str, *numbers: Column) -> Column:
+        names = ("row_count", "null_count", "distinct_count")
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(column.lower()).alias("column_name"),
+            *(number.cast("long").alias(alias) for number, alias in zip(numbers, names)),
+        )
+
+    def as_rows(rows: DataFrame, columns: list[Column]) -> DataFrame:
+        return rows.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
+
+    def profile(name: str, table: DataFrame) -> Iterator[DataFrame]:
+        size = table.count()
+        varied = _varied_columns(table, limits) if size > limits.task_rows else {}
+        together = [
+            counts(name, column, F.lit(size), size - F.count(column), F.count_distinct(column))
             for column in table.columns
+            if column not in varied
         ]
-        return table.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
-
-    return _stack(profile(name, table) for name, table in tables.items())
+        if together:
+            yield as_rows(table, together)
+        for column, filled in varied.items():
+            values = table.select(column).where(not_null(column))
+            different = deal_groups(values, [column], limits, filled).distinct()
+            numbers = F.lit(size), F.lit(size - filled), F.count("*")
+            yield as_rows(different, [counts(name, column, *numbers)])
+
+    return _stack(part for name, table in tables.items() for part in profile(name, table))
+
+
+def _varied_columns(table: DataFrame, limits: Limits) -> dict[str, int]:
+    """The columns whose different values would overfill a task, with their non-null rows."""
+    sketches = [F.struct(F.approx_count_distinct(name), F.count(name)) for name in table.columns]
+    found = zip(table.columns, table.agg(*sketches).first())
+    return {name: filled for name, (different, filled) in found if different > limits.task_rows}
 
 
 def source_coverage(payroll: DataFrame, prices: DataFrame, economies: DataFrame) -> DataFrame:
