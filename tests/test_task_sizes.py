@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import sorted_rows
 from tests.plans import largest_share, plan_text
 from wagebasket.operators.sizing import Limits, deal_groups
-from wagebasket.plans import audits
+from wagebasket.plans import audits, quotes
 
 SMALL_TASKS = Limits(task_rows=100)
 
@@ -19,6 +19,20 @@ def stated_tasks(plan: str, key: str) -> list[int]:
     return [int(tasks) for tasks in re.findall(shuffle, plan)]
 
 
+@pytest.fixture
+def prices(spark):
+    """1,000 made-up national quotes, each sent twice: 200 foods in five months of one year."""
+    return spark.range(2000).selectExpr(
+        "id % 1000 AS id",
+        "make_timestamp_ntz(2010, int(id % 1000 div 200 * 2 + 1), 1, 0, 0, 0) AS date_from",
+        "date_from AS date_to",
+        "id % 200 AS category_code",
+        "string(NULL) AS region_code",
+        "CAST(id % 200 + 1 AS decimal(28,10)) AS value",
+        "date_from AS loaded_at",
+    )
+
+
 @pytest.mark.parametrize("size", [1000, 3000])
 def test_a_task_gets_as_many_rows_whatever_the_size_of_the_table(spark, size):
     rows = spark.range(size).selectExpr("-id AS id")
@@ -49,3 +63,10 @@ def test_columns_of_many_values_are_profiled_alone_and_exactly(spark):
         ("t", "id", 1000, 0, 1000),
         ("u", "id", 1000, 0, 1000),
     ]
+
+
+def test_quotes_are_trimmed_in_tasks_of_bounded_size(prices):
+    trimmed = quotes.trimmed_annual_prices(prices, limits=SMALL_TASKS)
+    assert plan_text(trimmed).count("Exchange") == 1
+    assert largest_share(trimmed) < 1 / 8
+    assert sorted_rows(trimmed) == [(food, 2010, 5, 0, 0, food + 1) for food in range(200)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.operators.joins import join_skewed
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, hot_groups
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, hot_groups, tasks_for
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -28,10 +28,12 @@ def by_group_size(
     """
     if found is None:
         found = hot_groups(rows, keys, limits)
+    # Spark would size the tasks by compressed bytes, of which those steps hold many times as much.
+    tasks = tasks_for(rows, rows.count(), limits)
     if found.isEmpty():
-        return ordinary(rows.repartition(*keys))
+        return ordinary(rows.repartition(tasks, *keys))
     hot_keys = found.select(*keys, F.lit(True).alias("_hot"))
     flagged = join_skewed(rows, hot_keys, keys, "left", limits)
-    ordinary_rows = flagged.where("_hot IS NULL").select(rows.columns).repartition(*keys)
+    ordinary_rows = flagged.where("_hot IS NULL").select(rows.columns).repartition(tasks, *keys)
     hot_rows = flagged.where("_hot").select(rows.columns)
     return ordinary(ordinary_rows).unionByName(hot(hot_rows))

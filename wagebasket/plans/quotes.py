@@ -14,7 +14,7 @@ from wagebasket.operators.clipping import clip, clip_hot_groups
 from wagebasket.operators.joins import join_skewed
 from wagebasket.operators.medians import with_median, with_median_of_hot_groups
 from wagebasket.operators.ordering import first_in_group
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, join_side
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, deal_groups, join_side
 from wagebasket.operators.skew import by_group_size
 from wagebasket.plans.facts import quote_year
 
@@ -84,11 +84,16 @@ def trimmed_annual_prices(
     A gross error hides smaller ones by inflating the deviation, so the removal is repeated;
     `rounds` counts the repetitions that removed something.
     """
+
+    def clip_hot(quotes: DataFrame) -> DataFrame:
+        once_each = deal_groups(quotes, ["id"], limits).distinct()
+        return clip_hot_groups(once_each, _FOOD_YEAR, "value", sigmas)
+
     clipped = by_group_size(
         _dated_quotes(prices.where(not_null("value")), "id", "value"),
         _FOOD_YEAR,
         ordinary=lambda quotes: clip(quotes.distinct(), _FOOD_YEAR, "value", sigmas),
-        hot=lambda quotes: clip_hot_groups(quotes.distinct(), _FOOD_YEAR, "value", sigmas),
+        hot=clip_hot,
         limits=limits,
     )
     return clipped.select(
