@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import sorted_rows
 from tests.plans import largest_share, plan_text
+from wagebasket.folders import pin
 from wagebasket.operators.sizing import Limits, deal_groups
-from wagebasket.plans import audits, quotes
+from wagebasket.plans import audits, marts, quotes
 
 SMALL_TASKS = Limits(task_rows=100)
 
@@ -70,3 +71,25 @@ def test_quotes_are_trimmed_in_tasks_of_bounded_size(prices):
     assert plan_text(trimmed).count("Exchange") == 1
     assert largest_share(trimmed) < 1 / 8
     assert sorted_rows(trimmed) == [(food, 2010, 5, 0, 0, food + 1) for food in range(200)]
+
+
+@pytest.mark.parametrize("industries", [5, 20])
+def test_the_mart_is_sorted_in_tasks_sized_by_its_own_rows(spark, industries):
+    foods = spark.range(200).selectExpr(
+        "2010 year",
+        "id category_code",
+        "'food' category_name",
+        "1D price_value",
+        "'kg' price_unit",
+        "1.00 avg_price",
+    )
+    wages = spark.range(industries).selectExpr(
+        "2010 year",
+        "string(id) industry_branch_code",
+        "'work' industry_branch_name",
+        "2.00 avg_salary",
+    )
+    mart = marts.sorted_mart(pin(foods), pin(wages), SMALL_TASKS)
+    keys = [(row.category_code, row.industry_branch_code) for row in mart.collect()]
+    assert keys == sorted((food, str(n)) for food in range(200) for n in range(industries))
+    assert largest_share(mart) * len(keys) < 150

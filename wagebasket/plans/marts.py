@@ -9,7 +9,7 @@ from wagebasket.functions.exact import FIGURE, to_figure
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_calendar, join_null_safe, join_skewed
 from wagebasket.operators.series import covered_years
-from wagebasket.operators.sizing import partitions_before_fan_out
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, tasks_for
 from wagebasket.parallel import map_concurrently
 from wagebasket.plans.annual import PRICE_KEY, WAGE_KEY, annual_prices, annual_wages
 from wagebasket.plans.facts import is_total_wage
@@ -48,14 +48,17 @@ def align_on_year(
     return join_skewed(prices, _labelled(wages, total_label), ["year"]).select(*MART_COLUMNS)
 
 
-def sorted_mart(prices: DataFrame, wages: DataFrame) -> DataFrame:
+def sorted_mart(prices: DataFrame, wages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """`align_on_year` in the mart's storage order.
 
     The prices are split into ranges before the industries multiply them. That already satisfies
-    the sort, so the much larger mart itself is not shuffled. Both inputs are read more than
-    once, so they should be pinned or stored.
+    the sort, so the much larger mart itself is not shuffled. A task sorts the multiplied rows, so
+    it is their number that sizes the ranges. Both inputs are read more than once, so they should
+    be pinned or stored.
     """
-    ranges = prices.repartitionByRange(partitions_before_fan_out(prices), *PRICE_KEY)
+    most_industries = wages.groupBy("year").count().agg(F.max("count")).first()[0] or 0
+    tasks = tasks_for(prices, prices.count() * most_industries, limits)
+    ranges = prices.repartitionByRange(tasks, *PRICE_KEY)
     mart = align_on_year(ranges, wages)
     return mart.orderBy(*PRICE_KEY, F.asc_nulls_last("industry_branch_code"))
 
