@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import sorted_rows
-from tests.plans import largest_share, plan_text
+from tests.plans import largest_share, plan_text, watched_plans
 from wagebasket.folders import pin
 from wagebasket.operators.sizing import Limits, deal_groups
 from wagebasket.plans import audits, marts, quotes
+from wagebasket.sources.stored import StoredTable, by_ranges
+from wagebasket.streaming.intake import take_in_prices
 
 SMALL_TASKS = Limits(task_rows=100)
 
@@ -93,3 +95,28 @@ def test_the_mart_is_sorted_in_tasks_sized_by_its_own_rows(spark, industries):
     keys = [(row.category_code, row.industry_branch_code) for row in mart.collect()]
     assert keys == sorted((food, str(n)) for food in range(200) for n in range(industries))
     assert largest_share(mart) * len(keys) < 150
+
+
+def test_arriving_quotes_are_shuffled_once_and_without_their_names(spark, prices, tmp_path):
+    prices.write.parquet(f"{tmp_path}/prices")
+    stream = spark.readStream.schema(prices.schema).parquet(f"{tmp_path}/prices")
+    foods = spark.range(200).selectExpr("id AS code", "string(id) AS name")
+    regions = spark.range(1).selectExpr("'north' AS code", "'North' AS name")
+    plans = []
+    with watched_plans(lambda step: plans.append(plan_text(step))):
+        received = take_in_prices(stream, foods, regions, f"{tmp_path}/intake")
+    _, before_the_shuffle = plans[-1].split("Exchange hashpartitioning")
+    assert "Join" not in before_the_shuffle
+    assert sorted_rows(received.select("id", "category_name")) == [
+        (n, str(n % 200)) for n in range(1000)
+    ]
+
+
+@pytest.mark.parametrize("copies", [1, 500])
+def test_a_crowded_partition_is_gathered_by_several_tasks(spark, tmp_path, copies):
+    table = StoredTable(spark, str(tmp_path), "id long", partition=by_ranges("id"))
+    rows = spark.range(1000 + copies).select(F.least("id", F.lit(999)).alias("id"))
+    gathered = table.gather(rows, SMALL_TASKS)
+    assert largest_share(gathered) < 1 / 3
+    table.append(gathered, gathered=True)
+    assert sorted_rows(table.read()) == [(n,) for n in range(1000)]

@@ -75,13 +75,13 @@ def deal_groups(
     The rows are read up to three times, so they should be cheap to compute.
     """
     size = rows.count() if size is None else size
-    if size <= limits.task_rows or _has_overfull_group(rows, keys, limits):
+    if size <= limits.task_rows or has_overfull_group(rows, keys, limits):
         return rows
     return rows.repartition(tasks_for(rows, size, limits), *keys)
 
 
-def _has_overfull_group(rows: DataFrame, keys: Sequence[str], limits: Limits) -> bool:
-    """An estimate, since counting every key would take the very memory that is to be saved."""
+def has_overfull_group(rows: DataFrame, keys: Sequence[str], limits: Limits) -> bool:
+    """Whether a key seems to overfill a task. An exact count would hold every key in memory."""
     share = min(1.0, _SAMPLED_PER_TASK / limits.task_rows)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
     return not sizes.where(F.col("_rows") > share * limits.task_rows).isEmpty()

@@ -1,5 +1,6 @@
 """Result tables in Parquet whose writes are atomic and can be repeated safely."""
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -12,12 +13,18 @@ from pyspark.sql.types import StructType
 
 from wagebasket.folders import find_paths, literal_pattern, remove_folder
 from wagebasket.operators.joins import join_null_safe
-from wagebasket.operators.sizing import join_side
+from wagebasket.operators.sizing import (
+    DEFAULT_LIMITS,
+    Limits,
+    has_overfull_group,
+    join_side,
+    tasks_for,
+)
 
 _FULL, _FOLDED, _APPENDED, _UPSERTED = "full", "folded", "appended", "upserted"
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
 _VERSION_FOLDERS = "[0-9]*.*.*.*"
-_PART = "part"
+_PART, _SHARE = "part", "_share"
 
 # An upsert stores two more columns: whether a row only clears its key, and the write's number.
 _CLEARED, _NUMBER = "_cleared", "_number"
@@ -152,20 +159,36 @@ class StoredTable:
         """The rows of the latest write, labelled `label`. A cleared key shows as a row of nulls."""
         return self._scan([p for p in self._state().pieces() if p.version.label == label])
 
+    def gather(self, rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+        """The different `rows`, dealt to tasks of bounded size by the partitions they belong to.
+
+        One shuffle thus both finds the copies and prepares a write that is told `gathered`.
+        """
+        placed = rows.withColumn(_PART, self._partition)
+        size, largest = placed.groupBy(_PART).count().agg(F.sum("count"), F.max("count")).first()
+        # Several shares fit in a task, which evens out the tasks that they are hashed to.
+        shares = math.ceil(2 * (largest or 1) / limits.task_rows)
+        share = F.pmod(F.xxhash64(*rows.columns), F.lit(shares)) if shares > 1 else F.col(_PART)
+        placed = placed.withColumn(_SHARE, share)
+        if shares > 1 and has_overfull_group(placed, [_PART, _SHARE], limits):
+            placed = placed.distinct()
+        dealt = placed.repartition(tasks_for(rows, size or 0, limits), _PART, _SHARE)
+        return dealt.distinct().select(rows.columns)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store `rows` in place of all earlier ones, and return them as stored."""
         self._write(rows, _FULL, label)
         return self.read()
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add `rows` to the earlier ones."""
+    def append(self, rows: DataFrame, label: str | None = None, gathered: bool = False) -> None:
+        """Add `rows` to the earlier ones. `gathered` rows still lie where `gather` put them."""
         if self.key:
             raise ValueError(f"{self.path} has a key; change it with upsert")
         if label in self._state().labels:
             return
         if self._partition is not None:
             self.fold(self._writes_per_fold)
-        self._write(rows, _APPENDED, label)
+        self._write(rows, _APPENDED, label, gathered)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None
@@ -221,7 +244,7 @@ class StoredTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*[literal_pattern(f"{self.path}/{piece.folder}") for piece in pieces])
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str | None, gathered: bool = False) -> None:
         label = label or "unlabelled"
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label has only letters, digits, '_' and '-', unlike {label!r}")
@@ -233,8 +256,10 @@ class StoredTable:
 
         writer = rows.write
         if self._partition is not None:
-            gathered = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
-            writer = gathered.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
+            placed = rows.withColumn(_PART, self._partition)
+            if not gathered:
+                placed = placed.hint("rebalance", _PART)
+            writer = placed.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
         state.add(version, self._parts(version.folder).get(version.folder, ()))

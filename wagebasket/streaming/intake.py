@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from wagebasket.folders import pin
-from wagebasket.plans.facts import is_national_price, name_facts
+from wagebasket.operators.sizing import fits_broadcast
+from wagebasket.plans.facts import is_national_price, name_facts, names_of
 from wagebasket.sources.stored import StoredTable, by_ranges
 from wagebasket.streaming.runner import CATCH_UP, Pace, consume_rows
 
@@ -23,10 +24,10 @@ def take_in_prices(
     received = StoredTable(prices.sparkSession, path, schema, partition=by_ranges("id"))
 
     def append_new(batch: DataFrame, label: str) -> None:
-        quotes = batch.distinct()
+        quotes = batch
         if received.labels():
-            quotes = pin(quotes)
-            quotes = quotes.join(received.lookup(quotes.select("id")), "id", "left_anti")
+            quotes = pin(batch.join(received.lookup(batch.select("id")), "id", "left_anti"))
+        quotes = received.gather(quotes)
         named = name_facts(name_facts(quotes, "category", categories), "region", regions)
         rows = named.select(
             *batch.columns,
@@ -34,7 +35,9 @@ def take_in_prices(
             "region_name",
             is_national_price().alias("is_national"),
         )
-        received.append(rows, label)
+        # The names are added in place, unless a code list is too long to be broadcast.
+        names = names_of(categories, "category"), names_of(regions, "region")
+        received.append(rows, label, gathered=all(map(fits_broadcast, names)))
 
     consume_rows(prices, append_new, folder, pace)
     return received.read()
