@@ -9,11 +9,12 @@ from tests.builders import sorted_rows
 from tests.plans import largest_share, plan_text, watched_plans
 from wagebasket.folders import pin
 from wagebasket.operators.sizing import Limits, deal_groups
-from wagebasket.plans import audits, marts, quotes
+from wagebasket.plans import audits, cleaning, marts, quotes, revisions
 from wagebasket.sources.stored import StoredTable, by_ranges
 from wagebasket.streaming.intake import take_in_prices
 
 SMALL_TASKS = Limits(task_rows=100)
+REVISED_VALUES = [(1, 99), *((n, n % 200 + 1) for n in range(2, 1000))]
 
 
 def stated_tasks(plan: str, key: str) -> list[int]:
@@ -36,6 +37,19 @@ def prices(spark):
     )
 
 
+@pytest.fixture
+def corrections(prices):
+    """Quote 0 is withdrawn, and quote 1 now costs 99."""
+    return prices.where("id < 2").selectExpr(
+        "id AS revision_id",
+        "id AS price_id",
+        "loaded_at AS revised_at",
+        "id = 0 AS withdrawn",
+        "* EXCEPT (id, value, loaded_at)",
+        "CAST(99 AS decimal(28,10)) AS value",
+    )
+
+
 @pytest.mark.parametrize("size", [1000, 3000])
 def test_a_task_gets_as_many_rows_whatever_the_size_of_the_table(spark, size):
     rows = spark.range(size).selectExpr("-id AS id")
@@ -120,3 +134,22 @@ def test_a_crowded_partition_is_gathered_by_several_tasks(spark, tmp_path, copie
     assert largest_share(gathered) < 1 / 3
     table.append(gathered, gathered=True)
     assert sorted_rows(table.read()) == [(n,) for n in range(1000)]
+
+
+def test_quotes_meet_their_revisions_in_tasks_of_bounded_size(prices, corrections):
+    revised = revisions.revised_quotes(prices, corrections, SMALL_TASKS)
+    assert largest_share(revised) < 1 / 10
+    assert sorted_rows(revised.select("id", "value")) == REVISED_VALUES
+
+
+def test_returns_lose_their_copies_in_tasks_of_bounded_size(spark):
+    payroll = spark.range(2000).selectExpr(
+        "id % 1000 id",
+        "'A' industry_branch_code",
+        "5958 value_type_code",
+        "200 unit_code",
+        "1 value",
+    )
+    clean = cleaning.clean_payroll(pin(payroll), spark.sql("SELECT 'A' code"), SMALL_TASKS)
+    assert largest_share(clean) < 1 / 10
+    assert sorted_rows(clean.select("id")) == [(n,) for n in range(1000)]

@@ -10,6 +10,7 @@ from wagebasket.folders import pin
 from wagebasket.functions.exact import rounded_mean
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_skewed
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, deal_groups
 from wagebasket.plans import facts
 from wagebasket.plans.revisions import revised_quotes
 
@@ -135,7 +136,10 @@ def clean_prices(prices: DataFrame, revisions: DataFrame) -> DataFrame:
     return revised_quotes(prices, revisions).where(F.col("value") > 0)
 
 
-def clean_payroll(payroll: DataFrame, industries: DataFrame) -> DataFrame:
+def clean_payroll(
+    payroll: DataFrame, industries: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The positive returns of the total and of listed industries, once each, units repaired."""
     flagged = _with_unlisted(repair_units(payroll), {"industry_branch_code": industries})
-    return flagged.where((F.col("value") > 0) & ~F.col("unlisted")).drop("unlisted").distinct()
+    valid = flagged.where((F.col("value") > 0) & ~F.col("unlisted")).drop("unlisted")
+    return deal_groups(valid, ["id"], limits).distinct()

@@ -10,7 +10,7 @@ from wagebasket.functions.periods import month_number
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_skewed
 from wagebasket.operators.ordering import first_in_group, running_total
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, hot_groups
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, deal_groups, hot_groups, tasks_for
 from wagebasket.plans import facts
 from wagebasket.sources.schemas import QUOTE_COLUMNS
 
@@ -42,10 +42,18 @@ def newer_revisions(latest: DataFrame, known: DataFrame) -> DataFrame:
     return latest.join(concerned, "id", "left").where(is_newer)
 
 
-def revised_quotes(prices: DataFrame, revisions: DataFrame) -> DataFrame:
+def revised_quotes(
+    prices: DataFrame, revisions: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each quote once, as its latest revision leaves it, without the withdrawn ones."""
     latest = latest_revisions(revisions)
-    unrevised = prices.select("id", *QUOTE_COLUMNS).distinct().join(latest, "id", "left_anti")
+    size = prices.count()
+    quotes = deal_groups(prices.select("id", *QUOTE_COLUMNS), ["id"], limits, size).distinct()
+    # Dealt like the quotes, which then stay in place. Spark would move an anti join below their
+    # shuffle and so shuffle them twice.
+    marks = latest.select("id", F.lit(True).alias("revised"))
+    marks = marks.repartition(tasks_for(prices, size, limits), "id").hint("merge")
+    unrevised = quotes.join(marks, "id", "left").where("revised IS NULL").drop("revised")
     return unrevised.unionByName(latest.where(~F.col("withdrawn")).select("id", *QUOTE_COLUMNS))
 
 
