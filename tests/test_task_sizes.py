@@ -9,7 +9,7 @@ from tests.builders import sorted_rows
 from tests.plans import largest_share, plan_text, watched_plans
 from wagebasket.folders import pin
 from wagebasket.operators.sizing import Limits, deal_groups
-from wagebasket.plans import audits, cleaning, marts, quotes, revisions
+from wagebasket.plans import audits, cleaning, marts, monthly, quotes, revisions
 from wagebasket.sources.stored import StoredTable, by_ranges
 from wagebasket.streaming.intake import take_in_prices
 
@@ -153,3 +153,12 @@ def test_returns_lose_their_copies_in_tasks_of_bounded_size(spark):
     clean = cleaning.clean_payroll(pin(payroll), spark.sql("SELECT 'A' code"), SMALL_TASKS)
     assert largest_share(clean) < 1 / 10
     assert sorted_rows(clean.select("id")) == [(n,) for n in range(1000)]
+
+
+def test_months_are_averaged_and_filled_in_tasks_of_bounded_size(prices):
+    filled = monthly.fill_monthly_prices(prices, SMALL_TASKS)
+    assert stated_tasks(plan_text(filled), "category_code") == [20, 20]
+    found = filled.select("category_code", F.month("month_start"), "price", "months_carried")
+    assert sorted_rows(found) == [
+        (food, month + 1, food + 1, month % 2) for food in range(200) for month in range(9)
+    ]

@@ -14,6 +14,7 @@ from wagebasket.functions.exact import divide_rounded, percent_change, rounded_m
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_calendar
 from wagebasket.operators.series import periods_earlier, series_window
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, deal_groups, tasks_for
 from wagebasket.operators.smoothing import smooth_trend
 from wagebasket.plans import facts
 from wagebasket.plans.facts import PRICE, SALARY
@@ -34,12 +35,12 @@ def first_of_month() -> Column:
     return periods.month_start(F.col("month")).alias("month_start")
 
 
-def _monthly_means(prices: DataFrame, *keys: str) -> DataFrame:
-    return (
-        prices.where(not_null(_FOOD, "date_from") & (F.col("value") > 0))
-        .groupBy(*keys, periods.month_number("date_from").alias("month"))
-        .agg(rounded_mean("value").alias("avg_price"))
+def _monthly_means(prices: DataFrame, *keys: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    quotes = prices.where(not_null(_FOOD, "date_from") & (F.col("value") > 0)).select(
+        *keys, periods.month_number("date_from").alias("month"), "value"
     )
+    months = deal_groups(quotes, [*keys, "month"], limits).groupBy(*keys, "month")
+    return months.agg(rounded_mean("value").alias("avg_price"))
 
 
 def monthly_prices(prices: DataFrame, categories: DataFrame) -> DataFrame:
@@ -111,12 +112,13 @@ def monthly_purchasing_power(monthly: DataFrame, payroll: DataFrame) -> DataFram
     )
 
 
-def fill_monthly_prices(prices: DataFrame) -> DataFrame:
+def fill_monthly_prices(prices: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """A price for every month of each food and region, carried forward from the last observed."""
     keys = (_FOOD, "region_code")
     months_to_next = F.lead("month").over(series_window(keys, "month")) - F.col("month")
     return (
-        _monthly_means(prices, *keys)
+        _monthly_means(prices, *keys, limits=limits)
+        .repartition(tasks_for(prices, prices.count(), limits), *keys)
         .withColumn("gap", F.coalesce(months_to_next - 1, F.lit(0)))
         .withColumn("months_carried", F.explode(F.sequence(F.lit(0), "gap")))
         .withColumn("month", F.col("month") + F.col("months_carried"))
