@@ -1,6 +1,7 @@
 """Steps that hold their rows in memory take more tasks as the tables grow, not larger ones."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,3 +163,9 @@ def test_months_are_averaged_and_filled_in_tasks_of_bounded_size(prices):
     assert sorted_rows(found) == [
         (food, month + 1, food + 1, month % 2) for food in range(200) for month in range(9)
     ]
+
+
+def test_only_the_quotes_before_a_cutoff_size_its_tasks(prices, corrections):
+    known = revisions.quotes_at(prices, corrections, datetime(2010, 6, 1), SMALL_TASKS)
+    assert stated_tasks(plan_text(known), "id") == [12, 12]
+    assert sorted_rows(known.select("id", "value")) == REVISED_VALUES[:599]

@@ -57,11 +57,13 @@ def revised_quotes(
     return unrevised.unionByName(latest.where(~F.col("withdrawn")).select("id", *QUOTE_COLUMNS))
 
 
-def quotes_at(prices: DataFrame, revisions: DataFrame, moment: datetime) -> DataFrame:
+def quotes_at(
+    prices: DataFrame, revisions: DataFrame, moment: datetime, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """`revised_quotes` from the rows that were known at `moment`. No later row is read."""
     at = F.lit(moment.isoformat()).cast("timestamp_ntz")
     return revised_quotes(
-        prices.where(F.col("loaded_at") <= at), revisions.where(F.col("revised_at") <= at)
+        prices.where(F.col("loaded_at") <= at), revisions.where(F.col("revised_at") <= at), limits
     )
 
 
