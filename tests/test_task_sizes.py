@@ -13,6 +13,7 @@ from wagebasket.operators.sizing import Limits, deal_groups
 from wagebasket.plans import audits, cleaning, marts, monthly, quotes, revisions
 from wagebasket.sources.stored import StoredTable, by_ranges
 from wagebasket.streaming.intake import take_in_prices
+from wagebasket.streaming.revisions import RevisedPrices
 
 SMALL_TASKS = Limits(task_rows=100)
 REVISED_VALUES = [(1, 99), *((n, n % 200 + 1) for n in range(2, 1000))]
@@ -169,3 +170,13 @@ def test_only_the_quotes_before_a_cutoff_size_its_tasks(prices, corrections):
     known = revisions.quotes_at(prices, corrections, datetime(2010, 6, 1), SMALL_TASKS)
     assert stated_tasks(plan_text(known), "id") == [12, 12]
     assert sorted_rows(known.select("id", "value")) == REVISED_VALUES[:599]
+
+
+def test_the_stored_copy_of_the_prices_takes_one_shuffle(spark, prices, corrections, tmp_path):
+    table, plans = RevisedPrices(spark, str(tmp_path)), []
+    with watched_plans(lambda step: plans.append(plan_text(step))):
+        table.add(prices)
+    _, before_the_shuffle = plans[-1].split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+    table.merge(corrections)
+    assert sorted_rows(table.read().select("id", "value")) == REVISED_VALUES

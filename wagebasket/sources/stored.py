@@ -191,25 +191,30 @@ class StoredTable:
         self._write(rows, _APPENDED, label, gathered)
 
     def upsert(
-        self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        cleared: DataFrame | None = None,
+        gathered: bool = False,
     ) -> None:
         """Put `rows` in place of the stored rows with the same key; null equals null.
 
         Keys in `cleared` lose their stored rows even if `rows` has none for them. Only the changes
-        are written.
+        are written. `gathered` is as for `append`.
         """
         known = self._state().labels
         if label in known:
             return
         if not known:
-            self._write(rows, _FULL, label)
+            self._write(rows, _FULL, label, gathered)
             return
         self.fold(self._writes_per_fold)
         changes = rows.withColumn(_CLEARED, F.lit(False))
         if cleared is not None:
             marks = cleared.select(*self.key, F.lit(True).alias(_CLEARED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._write(changes.withColumn(_NUMBER, F.lit(self._state().next_number)), _UPSERTED, label)
+        numbered = changes.withColumn(_NUMBER, F.lit(self._state().next_number))
+        self._write(numbered, _UPSERTED, label, gathered)
 
     def fold(self, above: int = 1) -> None:
         """Rewrite the partitions made up of more than `above` writes, which speeds up reading."""

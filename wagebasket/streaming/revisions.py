@@ -31,7 +31,7 @@ _REVISED_SCHEMA = StructType(
 
 
 def _never_revised(quotes: DataFrame) -> DataFrame:
-    return quotes.distinct().withColumns(
+    return quotes.withColumns(
         {"revised_at": F.lit(None).cast("timestamp_ntz"), "revision_id": F.lit(None).cast("long")}
     )
 
@@ -48,14 +48,15 @@ class RevisedPrices:
 
     def add(self, prices: DataFrame) -> None:
         """Copy in the quotes not delivered before. One that was revised meanwhile stays revised."""
-        quotes = _never_revised(prices.select("id", *QUOTE_COLUMNS))
+        quotes = _never_revised(self._table.gather(prices.select("id", *QUOTE_COLUMNS)))
         changes = quotes.withColumn("withdrawn", F.lit(False))
-        if self._table.labels():
+        is_first = not self._table.labels()
+        if not is_first:
             changes = pin(changes)
             stored = self._table.lookup(changes.select("id"))
             revised_early = stored.where(~F.col("delivered")).drop("delivered")
             changes = changes.join(stored, "id", "left_anti").unionByName(revised_early)
-        self._store(changes.withColumn("delivered", F.lit(True)))
+        self._store(changes.withColumn("delivered", F.lit(True)), gathered=is_first)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply the revisions that are newer than what is stored."""
@@ -65,8 +66,8 @@ class RevisedPrices:
         delivered = F.coalesce("superseded.delivered", F.lit(False))
         self._store(changes.withColumn("delivered", delivered))
 
-    def _store(self, changes: DataFrame) -> None:
-        self._table.upsert(changes.select(_REVISED_SCHEMA.names))
+    def _store(self, changes: DataFrame, gathered: bool = False) -> None:
+        self._table.upsert(changes.select(_REVISED_SCHEMA.names), gathered=gathered)
 
     def read(self) -> DataFrame:
         """The quotes in force, with their `origin` and the revision they stem from."""
@@ -118,7 +119,8 @@ def follow_revised_prices(
         publish(pin(accumulated(figures, _net_effect(changes))), label)
         shares.upsert(changes.drop("superseded"), label)
 
-    shares.upsert(delivered, _FIRST_LOAD)
+    if _FIRST_LOAD not in shares.labels():
+        shares.upsert(shares.gather(delivered), _FIRST_LOAD, gathered=True)
     if not figures.labels():
         publish(value_totals(shares.read(), PRICE_KEY), _FIRST_LOAD)
     consume_rows(revisions, revise, folder, pace)
