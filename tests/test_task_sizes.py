@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import sorted_rows
 from tests.plans import largest_share, plan_text, watched_plans
 from wagebasket.folders import pin
+from wagebasket.jobs import find_jobs
 from wagebasket.operators.sizing import Limits, deal_groups
 from wagebasket.plans import audits, cleaning, marts, monthly, quotes, revisions
 from wagebasket.sources.stored import StoredTable, by_ranges
@@ -180,3 +182,23 @@ def test_the_stored_copy_of_the_prices_takes_one_shuffle(spark, prices, correcti
     assert "Aggregate" not in before_the_shuffle
     table.merge(corrections)
     assert sorted_rows(table.read().select("id", "value")) == REVISED_VALUES
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "extend_study_from_files",
+    ],
+)
+def test_a_job_stores_its_mart_from_tasks_of_bounded_size(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(marts, "sorted_mart", partial(marts.sorted_mart, limits=SMALL_TASKS))
+    rows_per_task = []
+
+    def measure(step):
+        if step.columns == list(marts.MART_COLUMNS) and "Sort" in plan_text(step):
+            (tasks,) = stated_tasks(plan_text(step), "year")
+            rows_per_task.append(step.select("year").count() / tasks)
+
+    with watched_plans(measure):
+        find_jobs()[name](spark, awkward_dir)
+    assert 0 < max(rows_per_task) <= SMALL_TASKS.task_rows
