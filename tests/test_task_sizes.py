@@ -191,6 +191,7 @@ def test_the_stored_copy_of_the_prices_takes_one_shuffle(spark, prices, correcti
         "full_study_run",
         "publish_marts",
         "wage_price_mart",
+        "stream_wage_price_mart",
     ],
 )
 def test_a_job_stores_its_mart_from_tasks_of_bounded_size(spark, awkward_dir, monkeypatch, name):
