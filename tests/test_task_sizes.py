@@ -1,6 +1,7 @@
 """Steps that hold their rows in memory take more tasks as the tables grow, not larger ones."""
 
 import re
+from collections import Counter
 from datetime import datetime
 from functools import partial
 
@@ -9,15 +10,19 @@ from pyspark.sql import functions as F
 
 from tests.builders import sorted_rows
 from tests.plans import largest_share, plan_text, watched_plans
+from wagebasket.editions import row_changes
 from wagebasket.folders import pin
 from wagebasket.jobs import find_jobs
+from wagebasket.operators.joins import filter_by_keys, without_known
 from wagebasket.operators.sizing import Limits, deal_groups
 from wagebasket.plans import audits, cleaning, marts, monthly, quotes, revisions
+from wagebasket.sources import price_files
 from wagebasket.sources.stored import StoredTable, by_ranges
 from wagebasket.streaming.intake import take_in_prices
 from wagebasket.streaming.revisions import RevisedPrices
 
 SMALL_TASKS = Limits(task_rows=100)
+NO_BROADCASTS = Limits(task_rows=100, broadcast_bytes=0)
 REVISED_VALUES = [(1, 99), *((n, n % 200 + 1) for n in range(2, 1000))]
 
 
@@ -206,3 +211,56 @@ def test_a_job_stores_its_mart_from_tasks_of_bounded_size(spark, awkward_dir, mo
     with watched_plans(measure):
         find_jobs()[name](spark, awkward_dir)
     assert 0 < max(rows_per_task) <= SMALL_TASKS.task_rows
+
+
+def test_delivered_lines_are_sorted_out_in_tasks_of_bounded_size(spark, prices):
+    # A made-up delivery that holds the ids 500 to 1,499 twice. The first half of them is taken.
+    lines = spark.range(2000).selectExpr(
+        "id line_id",
+        "'delivery' file_name",
+        "int(id + 1) line_no",
+        "concat(id % 1000 + 500, ';2019-01-07;2019-01-13;1;;2.50') line_text",
+    )
+    parsed, plans = pin(price_files.parse_price_lines(lines)), []
+    with watched_plans(lambda step: plans.append(plan_text(step))):
+        accepted = price_files.new_quotes(parsed, prices, NO_BROADCASTS)
+    assert [stated_tasks(plan, "id") for plan in plans if "Window" in plan] == [[20]]
+    assert largest_share(accepted) < 1 / 12
+    assert sorted_rows(accepted.select("id", "line_id")) == [(n + 500, n) for n in range(500, 1000)]
+
+    refused = price_files.refused_lines(parsed, pin(accepted), NO_BROADCASTS)
+    assert largest_share(refused) < 1 / 12
+    assert sorted_rows(refused.select("line_id", "reason")) == [
+        (n, "id_taken") for n in (*range(500), *range(1000, 2000))
+    ]
+
+
+@pytest.mark.parametrize("size", [1000, 3000])
+def test_many_keys_select_their_rows_in_tasks_of_bounded_size(spark, size):
+    rows = pin(spark.range(size).selectExpr("-id AS id"))
+    kept = filter_by_keys(rows, rows.where("id % 2 = 0"), "left_semi", NO_BROADCASTS)
+    assert largest_share(kept) * size < 120
+    assert sorted_rows(kept) == [(n,) for n in range(2 - size, 1, 2)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 12_000, 100_000])
+def test_every_plan_keeps_the_copies_and_null_keys_of_unknown_rows(spark, broadcast_bytes):
+    rows = spark.range(1000).selectExpr("nullif(id % 500, 499) AS id")
+    known = spark.range(400).selectExpr("nullif(least(id, 99), 0) AS id")
+    limits = Limits(task_rows=100, broadcast_bytes=broadcast_bytes)
+    kept = Counter(row.id for row in without_known(rows, known, ["id"], limits).collect())
+    assert kept == dict.fromkeys([None, 0, *range(100, 499)], 2)
+
+
+def test_two_editions_are_compared_in_tasks_of_bounded_size(spark):
+    old = spark.range(1000).selectExpr("-id AS code", "1D AS price")
+    new = spark.range(1000).selectExpr("-id AS code", "if(id < 500, 1D, 2D) AS price")
+    changes = row_changes(old, new, SMALL_TASKS)
+    _, before_the_shuffle = plan_text(changes).split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+    assert largest_share(changes) < 1 / 12
+    assert sorted_rows(changes) == [
+        (code, price, change, 1)
+        for code in range(-999, -499)
+        for price, change in ((1, "removed"), (2, "added"))
+    ]

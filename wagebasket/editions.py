@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.folders import pin
-from wagebasket.operators.sizing import join_side
+from wagebasket.operators.joins import filter_by_keys
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, deal_groups
 from wagebasket.parallel import map_concurrently
 from wagebasket.plans import annual, marts
 from wagebasket.sources.stored import StoredTable
@@ -42,8 +43,7 @@ def compare_editions(sources: Sources, new_quotes: DataFrame, folder: str) -> Da
         sides = [old[name], new[name]]
         if name == "wage_price_mart":
             # Only the years of foods with a new quote can differ.
-            touched = join_side(added_totals.select(key))
-            sides = [side.join(touched, key, "left_semi") for side in sides]
+            sides = [filter_by_keys(side, added_totals.select(key), "left_semi") for side in sides]
         changes = StoredTable(spark, f"{folder}/changes/{name}").replace(row_changes(*sides))
         return _counted(name, old[name], changes)
 
@@ -52,10 +52,11 @@ def compare_editions(sources: Sources, new_quotes: DataFrame, folder: str) -> Da
     return reduce(DataFrame.union, outputs, _counted("prices", prices, arrivals))
 
 
-def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def row_changes(old: DataFrame, new: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The rows that one table has more often than the other, with the `change` and the `copies`."""
     signed = old.withColumn("surplus", F.lit(-1)).unionByName(new.withColumn("surplus", F.lit(1)))
-    balance = signed.groupBy(old.columns).agg(F.sum("surplus").alias("surplus"))
+    dealt = deal_groups(signed, old.columns, limits)
+    balance = dealt.groupBy(old.columns).agg(F.sum("surplus").alias("surplus"))
     change = F.when(F.col("surplus") > 0, "added").otherwise("removed")
     return balance.where("surplus != 0").select(
         *old.columns, change.alias("change"), F.abs("surplus").alias("copies")

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, fits_broadcast, hot_groups
+from wagebasket.operators.sizing import (
+    DEFAULT_LIMITS,
+    Limits,
+    fits_broadcast,
+    has_overfull_group,
+    hot_groups,
+    tasks_for,
+)
 
 # Salting only the hottest keys bounds their broadcast. Any other key is joined as it is, and has at
 # most one row in this many.
@@ -19,10 +26,37 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of `rows` whose non-null keys do not occur in the possibly much larger `known`."""
+def filter_by_keys(
+    rows: DataFrame, keys: DataFrame, how: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """A semi or anti join on all columns of `keys`, in tasks of bounded size.
+
+    Few keys are broadcast. Otherwise both sides are sorted, in tasks sized by their rows: Spark
+    would go by compressed bytes, which can stand for many millions of keys. Both sides are read
+    more than once, so they should be pinned or stored.
+    """
+    on = keys.columns
+    if fits_broadcast(keys, limits):
+        return rows.join(F.broadcast(keys), on, how)
+    tasks = tasks_for(rows, rows.count() + keys.count(), limits)
+    if has_overfull_group(keys, on, limits):
+        keys = keys.distinct()
+    return rows.repartition(tasks, *on).join(keys.repartition(tasks, *on).hint("merge"), on, how)
+
+
+def without_known(
+    rows: DataFrame, known: DataFrame, keys: Sequence[str], limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Those of `rows` whose non-null keys do not occur in the possibly much larger `known`.
+
+    Both are read more than once, so they should be pinned or stored.
+    """
+    wanted, taken = rows.select(*keys), known.select(*keys)
+    if not fits_broadcast(wanted, limits):
+        return filter_by_keys(rows, taken, "left_anti", limits)
     # An anti join can broadcast only its right side, so a few rows first cut `known` down to size.
-    return rows.join(known.join(rows, list(keys), "left_semi"), list(keys), "left_anti")
+    found = taken.join(F.broadcast(wanted), list(keys), "left_semi").distinct()
+    return rows.join(F.broadcast(found), list(keys), "left_anti")
 
 
 def join_skewed(

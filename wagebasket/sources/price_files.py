@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from wagebasket.folders import pin
 from wagebasket.functions.exact import RAW_VALUE
 from wagebasket.functions.predicates import not_null
-from wagebasket.operators.joins import without_known
+from wagebasket.operators.joins import filter_by_keys, without_known
 from wagebasket.operators.ordering import first_in_group
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, deal_groups
 from wagebasket.sources.schemas import QUOTE_COLUMNS
 from wagebasket.sources.stored import StoredTable
 
@@ -66,15 +67,19 @@ def store_price_lines(parsed: DataFrame, folder: str) -> None:
         table.append(without_known(rows, table.read(), _LINE_KEY))
 
 
-def new_quotes(parsed: DataFrame, prices: DataFrame) -> DataFrame:
-    """The first readable line of each id that `prices` lacks."""
+def new_quotes(parsed: DataFrame, prices: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The first readable line of each id that `prices` lacks. `parsed` should be pinned."""
     readable = parsed.where(F.col("status") == "ok").select(*_LINE_KEY, *FIELDS)
-    firsts = pin(first_in_group(readable, ["id"], ["line_id"], 1, "place").drop("place"))
-    return without_known(firsts, prices, ["id"])
+    by_id = deal_groups(readable, ["id"], limits)
+    firsts = pin(first_in_group(by_id, ["id"], ["line_id"], 1, "place").drop("place"))
+    return without_known(firsts, prices, ["id"], limits)
 
 
-def refused_lines(parsed: DataFrame, accepted: DataFrame) -> DataFrame:
+def refused_lines(
+    parsed: DataFrame, accepted: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """The lines that are neither headers nor among the `accepted` quotes, with the `reason`."""
     reason = F.when(F.col("status") == "bad", "unreadable").otherwise("id_taken")
-    others = parsed.where(F.col("status") != "header").join(accepted, _LINE_KEY, "left_anti")
+    lines = parsed.where(F.col("status") != "header")
+    others = filter_by_keys(lines, accepted.select(_LINE_KEY), "left_anti", limits)
     return others.select(*_LINE_KEY, "line_text", reason.alias("reason"))
