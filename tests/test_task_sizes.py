@@ -20,6 +20,7 @@ from wagebasket.sources import price_files
 from wagebasket.sources.stored import StoredTable, by_ranges
 from wagebasket.streaming.intake import take_in_prices
 from wagebasket.streaming.revisions import RevisedPrices
+from wagebasket.study import Study
 
 SMALL_TASKS = Limits(task_rows=100)
 NO_BROADCASTS = Limits(task_rows=100, broadcast_bytes=0)
@@ -264,3 +265,27 @@ def test_two_editions_are_compared_in_tasks_of_bounded_size(spark):
         for code in range(-999, -499)
         for price, change in ((1, "removed"), (2, "added"))
     ]
+
+
+@pytest.mark.parametrize("foods", [500, 1500])
+def test_the_study_follows_its_foods_in_tasks_of_bounded_size(spark, tmp_path, foods):
+    mart = spark.range(2 * foods).selectExpr(
+        "int(2010 + id % 2) year",
+        "id div 2 category_code",
+        "'food' category_name",
+        "1D price_value",
+        "'kg' price_unit",
+        "string(NULL) industry_branch_code",
+        "'all' industry_branch_name",
+        "CAST(if(id = 15, 11, 10 + id % 2 * 10) AS decimal(28,2)) avg_price",
+        "CAST(100 AS decimal(28,2)) avg_salary",
+    )
+    study, plans = Study(spark, str(tmp_path)), []
+    study.table("wage_price_mart").replace(mart)
+    study.table("macro_mart").replace(spark.sql("SELECT 2010 year, 'CZE' country_code, 1.00 gdp"))
+    with watched_plans(lambda step: plans.append(plan_text(step))):
+        answers = study.answer_questions(limits=SMALL_TASKS)
+    (plan,) = [plan for plan in plans if "avg_yoy_growth" in plan]
+    assert stated_tasks(plan, "category_code") == [2 * foods // SMALL_TASKS.task_rows]
+    assert plan.count("Exchange") == 1
+    assert sorted_rows(answers["slowest_price_growth"]) == [(7, "food", 10)]

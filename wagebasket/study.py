@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket import codes
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, deal_groups
 from wagebasket.parallel import map_concurrently
 from wagebasket.plans import annual, marts, questions
+from wagebasket.plans.facts import is_total_wage
 from wagebasket.sources.catalog import repoint
 from wagebasket.sources.stored import StoredTable
 from wagebasket.sources.tables import Sources, short_digest
@@ -60,14 +62,16 @@ class Study:
         tables = [*sources.require(*MACRO_SOURCES), years]
         return self._produce("macro_mart", run, marts.macro_mart, *tables, self.scope.continent)
 
-    def answer_questions(self, run: str | None = None) -> dict[str, DataFrame]:
+    def answer_questions(
+        self, run: str | None = None, limits: Limits = DEFAULT_LIMITS
+    ) -> dict[str, DataFrame]:
         """Store the five answers and return them by name. Reads only the two stored marts."""
         mart, macro = self.table("wage_price_mart").read(), self.table("macro_mart").read()
         foods, country = self.scope.foods, self.scope.country_code
         steps = {
             "wage_declines": (questions.wage_declines, mart),
             "purchasing_power": (questions.purchasing_power, mart, foods),
-            "slowest_price_growth": (questions.slowest_price_growth, mart),
+            "slowest_price_growth": (_slowest_price_growth, mart, limits),
             "price_wage_gap": (questions.price_wage_gap, mart),
             "gdp_growth_ratios": (questions.gdp_growth_ratios, mart, macro, country),
         }
@@ -123,6 +127,12 @@ def _mart_years(
     return marts.industry_years(*both).select("year")
 
 
+def _slowest_price_growth(mart: DataFrame, limits: Limits) -> DataFrame:
+    """The one question that sorts a row per food and year, so its tasks are sized by those rows."""
+    by_food = deal_groups(mart.where(is_total_wage()), ["category_code"], limits)
+    return questions.slowest_price_growth(by_food)
+
+
 def _summarise(outputs: dict[str, DataFrame]) -> DataFrame:
     def describe(name: str, rows: DataFrame) -> DataFrame:
         year = F.col("year") if "year" in rows.columns else F.lit(None).cast("int")
