@@ -69,6 +69,19 @@ def test_a_new_period_is_compared_with_the_last_and_leaves_older_jumps(feed):
     assert sorted(alert[2].year for alert in alerts) == [2010, 2011, 2015]
 
 
+def test_a_first_load_counts_copies_and_skips_unusable_quotes(feed):
+    unusable = [quote(None, 2011, 9), quote(1, None, 9), quote(1, 2011, 0), quote(1, 2011, None)]
+    national = [quote(1, 2010, 1)] * 2 + [quote(1, 2010, 4), quote(1, 2012, 3)]
+    alerts = feed(streams.stream_price_jumps, "prices", *unusable, *national, quote(1, 2011, 9, ""))
+    assert alerts == [(1, None, datetime(2012, 6, 1), 3, datetime(2010, 6, 1), 2)]
+
+
+def test_jumps_follow_an_empty_first_load(feed):
+    job = streams.stream_price_jumps
+    assert feed(job, "prices") == []
+    assert len(feed(job, "prices", quote(1, 2010, 4), quote(1, 2011, 3))) == 1
+
+
 def test_jumps_stay_right_when_batches_touch_scattered_quarters(spark, tmp_path):
     rng, source_dir = random.Random(1), write_sources(tmp_path / "sources")
     for size in (80, 12, 12, 12):

@@ -18,6 +18,7 @@ from wagebasket.operators.sizing import Limits, deal_groups
 from wagebasket.plans import audits, cleaning, marts, monthly, quotes, revisions
 from wagebasket.sources import price_files
 from wagebasket.sources.stored import StoredTable, by_ranges
+from wagebasket.streaming.alerts import follow_price_jumps
 from wagebasket.streaming.intake import take_in_prices
 from wagebasket.streaming.revisions import RevisedPrices
 from wagebasket.study import Study
@@ -289,3 +290,34 @@ def test_the_study_follows_its_foods_in_tasks_of_bounded_size(spark, tmp_path, f
     assert stated_tasks(plan, "category_code") == [2 * foods // SMALL_TASKS.task_rows]
     assert plan.count("Exchange") == 1
     assert sorted_rows(answers["slowest_price_growth"]) == [(7, "food", 10)]
+
+
+def first_load_of_points(prices, folder):
+    """The step that writes the price points of a new stream of `prices`."""
+    prices.write.parquet(f"{folder}/prices")
+    stream = prices.sparkSession.readStream.schema(prices.schema).parquet(f"{folder}/prices")
+    steps = []
+    with watched_plans(steps.append):
+        follow_price_jumps(stream, f"{folder}/jumps", limits=SMALL_TASKS)
+    (write,) = [step for step in steps if {"value_total", "part"} <= set(step.columns)]
+    return write
+
+
+def test_a_first_load_is_summed_and_stored_with_one_shuffle(prices, tmp_path):
+    points = first_load_of_points(prices, tmp_path)
+    assert plan_text(points).count(" Exchange") == 1
+    assert largest_share(points) < 1 / 20
+    files = set(points.select(F.spark_partition_id(), "part").collect())
+    assert len(files) == len({task for task, _ in files})
+    assert sorted_rows(points.select("category_code", "value_total", "value_count")) == [
+        (food, 2 * (food + 1), 2) for food in range(200) for _ in range(5)
+    ]
+
+
+def test_a_crowded_point_is_summed_before_it_is_shuffled(spark, prices, tmp_path):
+    copies = prices.where("id = 0").crossJoin(spark.range(500).select())
+    points = first_load_of_points(prices.union(copies), tmp_path)
+    ordinary, crowded = plan_text(points).split("Exchange hashpartitioning(quarter", 1)
+    assert re.search(" Exchange.*LeftAnti", ordinary, re.DOTALL)
+    assert re.search("partial_sum.*LeftSemi", crowded, re.DOTALL)
+    assert Counter(row.value_count for row in points.collect()) == {2: 999, 1002: 1}

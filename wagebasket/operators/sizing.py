@@ -81,10 +81,15 @@ def deal_groups(
 
 
 def has_overfull_group(rows: DataFrame, keys: Sequence[str], limits: Limits) -> bool:
-    """Whether a key seems to overfill a task. An exact count would hold every key in memory."""
+    """Whether a key seems to overfill a task."""
+    return not overfull_groups(rows, keys, limits).isEmpty()
+
+
+def overfull_groups(rows: DataFrame, keys: Sequence[str], limits: Limits) -> DataFrame:
+    """The keys that seem to overfill a task. An exact count would hold every key in memory."""
     share = min(1.0, _SAMPLED_PER_TASK / limits.task_rows)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return not sizes.where(F.col("_rows") > share * limits.task_rows).isEmpty()
+    return sizes.where(F.col("_rows") > share * limits.task_rows).select(*keys)
 
 
 def partitions_before_fan_out(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> int:

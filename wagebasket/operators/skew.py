@@ -5,8 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.operators.joins import join_skewed
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, hot_groups, tasks_for
+from wagebasket.folders import pin
+from wagebasket.operators.joins import join_null_safe, join_skewed
+from wagebasket.operators.sizing import (
+    DEFAULT_LIMITS,
+    Limits,
+    hot_groups,
+    join_side,
+    overfull_groups,
+    tasks_for,
+)
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -37,3 +45,20 @@ def by_group_size(
     ordinary_rows = flagged.where("_hot IS NULL").select(rows.columns).repartition(tasks, *keys)
     hot_rows = flagged.where("_hot").select(rows.columns)
     return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+
+
+def split_overfull(
+    rows: DataFrame, keys: Sequence[str], limits: Limits = DEFAULT_LIMITS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be shuffled by `keys` as they are, and those that would overfill a task.
+
+    Each group is whole on one of the two sides; null equals null.
+    """
+    found = pin(overfull_groups(rows, keys, limits))
+    if found.isEmpty():
+        return rows, rows.limit(0)
+    overfull = join_side(found, limits)
+    return (
+        join_null_safe(rows, overfull, keys, "left_anti"),
+        join_null_safe(rows, overfull, keys, "left_semi"),
+    )

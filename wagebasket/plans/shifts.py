@@ -1,6 +1,7 @@
 """Sudden moves of a price: jumps between two periods, and shifts to a lasting new level."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,13 @@ _MIN_STEP_SHARE = 0.6
 _UNSEEN_DRIFT = 0.015
 
 
-def price_points(prices: DataFrame) -> DataFrame:
-    """The sum and number of the positive quotes per food, region and period."""
+def price_points(prices: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
+    """The sum and number of the positive quotes per food, region and period.
+
+    `key` may add columns that follow from those three, such as one the quotes are partitioned by.
+    """
     usable = prices.where(not_null("category_code", "date_from") & (F.col("value") > 0))
-    return value_totals(usable, POINT_KEY)
+    return value_totals(usable, key)
 
 
 def price_jumps(

@@ -1,13 +1,16 @@
 """Lists of suspicious prices that follow a stream, with entries that later quotes can cancel."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.folders import pin
 from wagebasket.functions.periods import quarter_number
 from wagebasket.functions.predicates import not_null
-from wagebasket.operators.joins import join_null_safe
-from wagebasket.operators.sizing import join_side
+from wagebasket.operators.joins import join_calendar, join_null_safe
+from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, join_side
+from wagebasket.operators.skew import split_overfull
 from wagebasket.plans import reconciliation
 from wagebasket.plans.facts import SERIES_KEY
 from wagebasket.plans.shifts import POINT_KEY, price_jumps, price_points
@@ -22,7 +25,9 @@ _JUMPS = (
 )
 
 
-def follow_price_jumps(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
+def follow_price_jumps(
+    prices: DataFrame, folder: str, pace: Pace = CATCH_UP, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Keep `price_jumps`, the large moves between a series' consecutive periods, and return it.
 
     A late quote can land between any two periods, so the totals per period are stored as a table
@@ -39,7 +44,9 @@ def follow_price_jumps(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
     index = StoredTable(spark, f"{folder}/series_quarters", _INDEX, SERIES_KEY, partition=by_food)
 
     def store(batch: DataFrame, label: str) -> None:
-        points.upsert(accumulated(points, price_points(batch)), label)
+        is_first = not points.labels()
+        increment = _gathered_points(batch, limits) if is_first else price_points(batch)
+        points.upsert(accumulated(points, increment), label, gathered=is_first)
         by_series = points.rows_written(label).groupBy(*SERIES_KEY)
         changed = by_series.agg(F.collect_set(quarter).alias("changed"))
         if not alerts.labels():
@@ -50,7 +57,7 @@ def follow_price_jumps(prices: DataFrame, folder: str, pace: Pace = CATCH_UP) ->
         index.upsert(series.select(*SERIES_KEY, "quarters"), label)
         _recheck(series.drop("quarters"), points, alerts, label)
 
-    consume_rows(prices, store, folder, pace)
+    consume_rows(prices.select(*POINT_KEY, "value"), store, folder, pace)
     return alerts.read()
 
 
@@ -58,6 +65,35 @@ def _quarter(moment: str) -> Column:
     return quarter_number(F.year(moment), F.quarter(moment))
 
 
+def _gathered_points(quotes: DataFrame, limits: Limits) -> DataFrame:
+    """The `price_points`, summed in tasks that can write them by quarter without a second shuffle.
+
+    Most points have a single quote, so summing before the shuffle would barely shrink it. Only the
+    quotes of a series that would overfill a task within one quarter are summed where they lie.
+    """
+    # Such a task holds its points three times: in the two hash tables of the sum, and in a sort.
+    limits = replace(limits, task_rows=max(1, limits.task_rows // 3))
+    dated = quotes.withColumn("quarter", _quarter("date_from"))
+    ordinary, overfull = split_overfull(dated, ("quarter", *SERIES_KEY), limits)
+    points = price_points(_dealt_by_quarter(ordinary, limits), ("task", *POINT_KEY))
+    crowded = price_points(overfull, ("quarter", *POINT_KEY)).hint("rebalance", "quarter")
+    return points.drop("task").unionByName(crowded.drop("quarter"))
+
+
+def _dealt_by_quarter(quotes: DataFrame, limits: Limits) -> DataFrame:
+    """Give each `quarter` as many tasks as its quotes call for, and each series one `task` there.
+
+    The tasks are numbered outright, because hashing would put several quarters into some of them.
+    """
+    needed = quotes.groupBy("quarter").agg(F.ceil(F.count("*") / limits.task_rows).alias("tasks"))
+    first_task = F.sum("tasks").over(Window.orderBy("quarter")) - F.col("tasks")
+    layout = pin(needed.withColumn("first_task", first_task))
+    task = F.col("first_task") + F.pmod(F.xxhash64(*SERIES_KEY), "tasks")
+    numbered = join_calendar(quotes, layout, "quarter").withColumn("task", task.cast("int"))
+    total = layout.agg(F.sum("tasks")).first()[0] or 1
+    return numbered.drop(*layout.columns).repartitionById(total, "task")
+
+
 def _with_quarters(changed: DataFrame, index: StoredTable) -> DataFrame:
     """Add all `quarters` of each changed series, and as `nearby` those at or next to a change."""
     known = index.lookup(changed.select(*SERIES_KEY))
