@@ -8,11 +8,12 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import sorted_rows
+from tests.builders import code_list, quote, sorted_rows, wage, write_sources
+from tests.cross_check import assert_agrees_with_sql
 from tests.plans import largest_share, plan_text, watched_plans
 from wagebasket.editions import row_changes
 from wagebasket.folders import pin
-from wagebasket.jobs import find_jobs
+from wagebasket.jobs import find_jobs, upkeep
 from wagebasket.operators.joins import filter_by_keys, without_known
 from wagebasket.operators.sizing import Limits, deal_groups
 from wagebasket.plans import audits, cleaning, marts, monthly, quotes, revisions
@@ -321,3 +322,46 @@ def test_a_crowded_point_is_summed_before_it_is_shuffled(spark, prices, tmp_path
     assert re.search(" Exchange.*LeftAnti", ordinary, re.DOTALL)
     assert re.search("partial_sum.*LeftSemi", crowded, re.DOTALL)
     assert Counter(row.value_count for row in points.collect()) == {2: 999, 1002: 1}
+
+
+@pytest.fixture
+def validate_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "dealt_by_id", partial(cleaning.dealt_by_id, limits=SMALL_TASKS))
+    return lambda source_dir: upkeep.validate_facts(spark, source_dir, str(tmp_path))
+
+
+@pytest.mark.parametrize("size", [1000, 3000])
+def test_facts_are_validated_in_tasks_of_bounded_size(validate_in_small_tasks, tmp_path, size):
+    source_dir = write_sources(
+        tmp_path / "sources",
+        prices=[quote(1, 2010, n % 4) for n in range(size // 2)] * 2,
+        payroll=[wage(None, 2010, n % 4) for n in range(size // 2)] * 2,
+        categories=code_list(1),
+        payroll_value_types=code_list(5958),
+        payroll_calculations=code_list(200),
+        payroll_units=code_list(200),
+    )
+    steps = []
+    with watched_plans(steps.append):
+        rejected = validate_in_small_tasks(source_dir)
+    writes = [plan_text(step) for step in steps if {"id", "loaded_at"} <= set(step.columns)]
+    shuffling = [plan for plan in writes if " Exchange" in plan]
+    assert [stated_tasks(plan, "id") for plan in shuffling] == [[size // 100]] * 4
+    for plan in shuffling:
+        _, before_the_shuffle = plan.split(" Exchange")
+        assert "Filter" in before_the_shuffle.split("Join")[0]
+        assert not re.search("Aggregate|Sort", before_the_shuffle)
+    assert assert_agrees_with_sql(upkeep.validate_facts, rejected, source_dir) == size // 4
+
+
+@pytest.mark.parametrize("copies", [2, 500])
+def test_validation_merges_only_exact_copies(spark, validate_in_small_tasks, tmp_path, copies):
+    resent = [quote(1, 2010, 4, id=1, date_to=None), quote(None, 2010, None, id=2)] * copies
+    alike = [quote(1, 2010, value, id=shared) for shared in (None, 3) for value in (5, 6)]
+    others = [quote(1, 2010, 7, id=n) for n in range(10, 210)]
+    tables = {"prices": resent + alike + others, "categories": code_list(1)}
+    rejected = validate_in_small_tasks(write_sources(tmp_path / "sources", **tables))
+    assert sorted_rows(rejected) == [("prices", 2, copies, "unknown_code")]
+    clean = StoredTable(spark, f"{tmp_path}/clean_prices").read().select("id", "value")
+    odd = [(None, 5), (None, 6), (1, 4), (3, 5), (3, 6)]
+    assert sorted_rows(clean) == odd + [(n, 7) for n in range(10, 210)]

validate_facts: drop copies in tasks of bounded size

Symptom: On large deliveries the tasks that remove copies ran out of memory and spilled to disk.
Evidence: Each scan task kept its whole file split in a hash table, 134 MB on 12 million rows, to remove 1% of them. That table grows with the rows in a split.
Fix: Rows are dealt by id to tasks of about 500,000 rows first. Clean rows then lose their copies in one sort instead of two hash tables. A table in which one id would overfill a task still shrinks before its shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 976 -> 931 s, shuffle 4.00 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.18 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 902 -> 84 MB; at 6 GB of input CPU 4616 -> 4520 s, shuffle 22.54 -> 25.01 GB, spill 4.24 -> 0.00 GB, read 11.37 -> 13.07 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 909 -> 772 MB; with hot keys, at 1 GB of input CPU 994 -> 966 s, shuffle 3.97 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.16 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 898 -> 84 MB.

@@ -55,8 +55,9 @@ def validate_facts(
     }
 
     def split(name: str) -> DataFrame:
-        store(cleaning.passed(checked[name]), folder, f"clean_{name}")
-        quarantine = store(cleaning.rejected(checked[name]), folder, f"quarantined_{name}")
+        by_id = cleaning.dealt_by_id(checked[name], sources[name])
+        store(cleaning.passed(by_id), folder, f"clean_{name}")
+        quarantine = store(cleaning.rejected(by_id), folder, f"quarantined_{name}")
         return quarantine.select(F.lit(name).alias("table_name"), "id", "copies", "reason")
 
     return DataFrame.union(*map_concurrently(spark, split, checked))

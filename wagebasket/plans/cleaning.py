@@ -10,7 +10,14 @@ from wagebasket.folders import pin
 from wagebasket.functions.exact import rounded_mean
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_skewed
-from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, deal_groups
+from wagebasket.operators.ordering import first_in_group
+from wagebasket.operators.sizing import (
+    DEFAULT_LIMITS,
+    Limits,
+    deal_groups,
+    has_overfull_group,
+    tasks_for,
+)
 from wagebasket.plans import facts
 from wagebasket.plans.revisions import revised_quotes
 
@@ -120,9 +127,24 @@ def check_payroll(
     return flagged.select(*payroll.columns, reason.alias("reason"))
 
 
+def dealt_by_id(
+    checked: DataFrame, source: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Bring each id's copies together for `passed` and `rejected`, in tasks of bounded size.
+
+    The ids are measured in the `source` of the checked rows, which needs no joins. If one id would
+    overfill a task, the rows stay where they are, to lose their copies there first.
+    """
+    if has_overfull_group(source, ["id"], limits):
+        return checked
+    return checked.repartition(tasks_for(source, source.count(), limits), "id")
+
+
 def passed(checked: DataFrame) -> DataFrame:
     """The checked rows without a reason for rejection, each id once."""
-    return checked.where(F.col("reason").isNull()).drop("reason").distinct()
+    clean = checked.where(F.col("reason").isNull()).drop("reason")
+    # A sort holds these rows once, where `distinct` would hold them in two hash tables.
+    return first_in_group(clean, clean.columns, ["id"], 1, "_copy").drop("_copy")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
