@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import sorted_rows
+from tests.builders import deliver, quote, sorted_rows, write_sources
 from tests.cross_check import assert_agrees_with_sql
 from tests.plans import largest_share, plan_text, scans_of, watched_plans
 from wagebasket.folders import pin
@@ -16,6 +16,7 @@ from wagebasket.jobs.common import as_report
 from wagebasket.operators.joins import join_skewed
 from wagebasket.operators.ordering import running_total
 from wagebasket.operators.sizing import Limits
+from wagebasket.operators.skew import without_lone_rows
 from wagebasket.plans import marts, quotes, revisions, shifts
 from wagebasket.sources.tables import Sources
 from wagebasket.study import MART_SOURCES
@@ -166,6 +167,36 @@ def test_repeated_keys_take_one_scan_and_no_join(steps_of):
     assert "Join" not in "".join(plans)
 
 
+def test_a_key_with_one_row_takes_only_one_shuffle(steps_of):
+    (plan,) = steps_of("repeated_price_keys")
+    *_, after_the_first_shuffle, before_it = plan.split("Exchange")
+    assert "Filter" in after_the_first_shuffle
+    assert "Aggregate" not in before_it and "loaded_at" not in before_it
+
+
+def test_lone_rows_are_dropped_without_gathering_a_hot_key(spark, like_a_large_run):
+    rows = spark.range(2000, numPartitions=4).selectExpr("if(id % 2 = 0, NULL, id) AS key")
+    kept = without_lone_rows(rows, ["key"])
+    assert kept.collect() == [(None,)] * 1000
+    assert largest_share(kept) < 1 / 3
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_repeated_keys_are_found_across_files_and_batches(spark, settings, tmp_path, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    keys = itertools.product([None, 1, 2], [None, 2010], [None, "", "R1"])
+    source_dir, files = write_sources(tmp_path), ([], [])
+    for n, (food, year, region) in enumerate(keys):
+        first = quote(food, year, 4, region)
+        rows = [first, quote(food, year, None, region), first, quote(food, year, 5, region)]
+        files[0].extend(rows[: n % 5])
+        files[1].extend(rows[: n % 4])
+    for file in files:
+        deliver(source_dir, "prices", file)
+    job = JOBS["repeated_price_keys"]
+    assert assert_agrees_with_sql(job, job(spark, source_dir), source_dir) == 15
+
+
 @pytest.mark.parametrize("name", ["macro_mart", "basket_gaps", "purchasing_power"])
 def test_the_years_of_the_mart_are_found_without_building_it(spark, awkward_dir, monkeypatch, name):
     monkeypatch.delattr(marts, "align_on_year")

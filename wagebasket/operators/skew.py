repeated_price_keys: drop lone quotes after the first shuffle

Symptom: Auditing 8 million quotes (60 MB of Parquet) wrote and read 614 MB of shuffle to report 75,248 keys.
Evidence: The counts by id, by value and by key each moved over 7 million rows (208, 185 and 221 MB). Keys with a single row were dropped only at the end.
Fix: One shuffle by key drops the lone rows first, so only the repeated ones reach the three counts. A small pandas function numbers a key's rows within each input batch; two of them meet in one task and the rest are spread, so a hot key fills no task. There is still one scan, and no join or broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 813 -> 550 s, shuffle 6.86 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 872 -> 705 MB; at 6 GB of input CPU 3824 -> 2174 s, shuffle 41.58 -> 15.71 GB, spill 0.00 -> 0.15 GB, read 3.42 -> 3.42 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 746 -> 621 s, shuffle 6.40 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 872 -> 705 MB.

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.folders import pin
@@ -62,3 +63,25 @@ def split_overfull(
         join_null_safe(rows, overfull, keys, "left_anti"),
         join_null_safe(rows, overfull, keys, "left_semi"),
     )
+
+
+def without_lone_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose `keys` occur only once, in one scan and one shuffle; null equals null.
+
+    Keys are compared by a hash, so a lone row may stay, but a repeated one is never dropped.
+
+    A key's first pair of rows in each input batch is enough to show whether it repeats. Only those
+    meet in one task, while its further pairs are spread out and always kept.
+    """
+
+    @F.pandas_udf("int")
+    def pair_in_batch(digests: pd.Series) -> pd.Series:
+        return digests.groupby(digests, sort=False).cumcount() // 2
+
+    digest = F.xxhash64(*keys)
+    # In a fixed order, a retried task forms the same pairs and sends them to the same tasks.
+    paired = rows.sortWithinPartitions(rows.columns).withColumn("_pair", pair_in_batch(digest))
+    # The window's own shuffle would carry the hash as a column.
+    dealt = paired.repartition(digest, "_pair")
+    met = F.count("*").over(Window.partitionBy(digest, "_pair"))
+    return dealt.withColumn("_met", met).where("_pair > 0 OR _met > 1").select(rows.columns)

@@ -13,6 +13,7 @@ from wagebasket.functions import periods
 from wagebasket.functions.predicates import not_null
 from wagebasket.operators.joins import join_null_safe
 from wagebasket.operators.sizing import DEFAULT_LIMITS, Limits, deal_groups
+from wagebasket.operators.skew import without_lone_rows
 from wagebasket.plans import facts
 
 
@@ -176,10 +177,12 @@ def repeated_price_keys(prices: DataFrame) -> DataFrame:
     """The foods priced more than once for a region and period: resent, agreeing or conflicting.
 
     The rows of an id are copies, so an id has one value. Counting by id, then by value, then by key
-    therefore gives both distinct counts without gathering the rows of any key.
+    therefore gives both distinct counts without gathering the rows of any key. Most keys have a
+    single row, which is dropped before those three shuffles.
     """
     key = ("category_code", "region_code", "date_from")
-    by_id = prices.groupBy(*key, "value", "id").agg(F.count("*").alias("rows"))
+    repeated = without_lone_rows(prices.select("id", *key, "value"), key)
+    by_id = repeated.groupBy(*key, "value", "id").agg(F.count("*").alias("rows"))
     by_value = by_id.groupBy(*key, "value").agg(
         F.sum("rows").alias("rows"), F.count("*").alias("ids")
     )
